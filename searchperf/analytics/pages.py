@@ -44,12 +44,8 @@ def _leader() -> Column:
 
 def rivalries(facts: DataFrame, rival_percent: int = 10) -> DataFrame:
     """The queries whose impressions several pages of a site share, and how often the daily leader changes."""
-    daily = (
-        facts.where(is_usable() & F.col("data_date").isNotNull() & (F.col("impressions") > 0))
-        .groupBy(*SITE_QUERY, "url", "data_date")
-        .agg(*totals("impressions"))
-    )
-    pages = daily.groupBy(*SITE_QUERY, "url").agg(*totals("impressions"))
+    shown = facts.where(is_usable() & F.col("data_date").isNotNull() & (F.col("impressions") > 0))
+    pages = shown.groupBy(*SITE_QUERY, "url").agg(*totals("impressions"))
     shared = (
         pages.groupBy(SITE_QUERY)
         .agg(F.sum("impressions").alias("query_impressions"), F.count("*").alias("pages"))
@@ -62,9 +58,14 @@ def rivalries(facts: DataFrame, rival_percent: int = 10) -> DataFrame:
         .agg(F.count("*").alias("rivals"), _leader().alias("leader"))
         .where(F.col("rivals") > 1)
     )
+    # Few queries are contested, and only theirs have to be looked at day by day.
+    contested = materialize(contested, "contested-queries")
     day_before = F.lag("url").over(Window.partitionBy(SITE_QUERY).orderBy("data_date"))
     switches = (
-        daily.groupBy(*SITE_QUERY, "data_date")
+        shown.join(contested, SITE_QUERY, "left_semi")
+        .groupBy(*SITE_QUERY, "data_date", "url")
+        .agg(*totals("impressions"))
+        .groupBy(*SITE_QUERY, "data_date")
         .agg(_leader()["url"].alias("url"))
         .withColumn("switched", F.col("url") != day_before)
         .groupBy(SITE_QUERY)

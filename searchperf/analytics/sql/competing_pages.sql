@@ -14,5 +14,7 @@ leaders AS (
     SELECT site_id, query, data_date, first(url ORDER BY n DESC, url) AS leader
     FROM (SELECT site_id, query, data_date, url, sum(impressions) AS n FROM shown GROUP BY ALL) GROUP BY ALL
 ),
-changes AS (SELECT *, leader <> lag(leader) OVER (PARTITION BY site_id, query ORDER BY data_date) AS changed FROM leaders)
+changes AS (
+    SELECT *, leader <> lag(leader) OVER (PARTITION BY site_id, query ORDER BY data_date) AS changed FROM leaders
+)
 SELECT c.*, count(*) FILTER (changed) AS switches FROM contested c JOIN changes USING (site_id, query) GROUP BY ALL

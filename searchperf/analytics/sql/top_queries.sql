@@ -1,4 +1,6 @@
-WITH by_url AS (SELECT site_id, query, url, $sums FROM search_fact WHERE query IS NOT NULL AND url IS NOT NULL GROUP BY ALL),
+WITH by_url AS (
+    SELECT site_id, query, url, $sums FROM search_fact WHERE query IS NOT NULL AND url IS NOT NULL GROUP BY ALL
+),
 by_query AS (
     SELECT site_id, query, first(url ORDER BY clicks DESC, impressions DESC, url) AS top_url, $sums
     FROM by_url GROUP BY ALL

@@ -1,6 +1,7 @@
 """Audits of the progress log."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from searchperf.functions.measures import is_true, or_zero, zero_filled
 from searchperf.operators.facts import day_totals
 from searchperf.operators.ordered import with_preceding
 from searchperf.operators.progress import completed_days, dated, has_records, is_completed, shows_progress, state_rank
-from searchperf.operators.pruning import keep_latest
+from searchperf.operators.pruning import RULES, keep_latest
 from searchperf.schemas import SITE_DAY
 
 # The daily run starts at 08:45 in Tokyo and may take three hours.
@@ -62,6 +63,24 @@ def states_changed_by_migration(log: DataFrame) -> DataFrame:
     )
 
 
+def pruning_effects(log: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per site and pruning rule, the rows that it would delete and the completed dates that it would reopen."""
+
+    def counts(rows: DataFrame) -> DataFrame:
+        completed = F.count_distinct(F.when(is_completed(), F.col("data_date")))
+        return rows.groupBy("site_id").agg(F.count("*").alias("rows"), completed.alias("dates"))
+
+    left = [counts(rule(log, cutoff)).withColumn("rule", F.lit(name)) for name, rule in RULES.items()]
+    before = counts(log).toDF("site_id", "log_rows", "completed").withColumn("rule", F.explode(F.lit(list(RULES))))
+    return before.join(reduce(DataFrame.unionByName, left), ["site_id", "rule"], "left").select(
+        "site_id",
+        "rule",
+        "log_rows",
+        (F.col("log_rows") - or_zero("rows")).alias("deleted_rows"),
+        (F.col("completed") - or_zero("dates")).alias("reopened_dates"),
+    )
+
+
 def dates_reopened_by_cleanup(log: DataFrame, facts: DataFrame, cutoff: datetime) -> DataFrame:
     """The completed site-days that the routine clean-up would leave without a completed row, and why."""
     only_at_zero = F.bool_and(F.col("record_position").eqNullSafe(0))

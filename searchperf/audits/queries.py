@@ -32,6 +32,11 @@ def progress_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.states_changed_by_migration(read_table(spark, data_dir, "progress_log"))
 
 
+def cleanup_preview(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """A dry run of every pruning rule: the rows that it would delete and the dates that it would reopen."""
+    return progress.pruning_effects(read_table(spark, data_dir, "progress_log"), run_time - RETENTION)
+
+
 def cleanup_reopened_dates(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The completed dates that the routine clean-up would reopen, with the stored rows at stake."""
     log, stored = read_tables(spark, data_dir, "progress_log", "search_fact")

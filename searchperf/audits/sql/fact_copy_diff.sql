@@ -1,4 +1,5 @@
-SELECT site_id, data_date, count(*) FILTER (kind = 'source') AS source_rows, count(*) FILTER (kind = 'copy') AS copy_rows,
+SELECT site_id, data_date,
+       count(*) FILTER (kind = 'source') AS source_rows, count(*) FILTER (kind = 'copy') AS copy_rows,
        count(*) FILTER (kind = 'missing') AS missing_rows, count(*) FILTER (kind = 'extra') AS extra_rows,
        missing_rows + extra_rows = 0 AS is_equal
 FROM (SELECT *, 'source' AS kind FROM search_fact

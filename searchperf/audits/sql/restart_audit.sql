@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT *, lag(record_position) OVER (PARTITION BY site_id, data_date ORDER BY updated_at, record_position) AS previous
+    SELECT *,
+           lag(record_position) OVER (PARTITION BY site_id, data_date ORDER BY updated_at, record_position) AS previous
     FROM (SELECT DISTINCT site_id, data_date, updated_at, record_position FROM progress_log
           WHERE record_position > 0 AND data_date IS NOT NULL AND updated_at IS NOT NULL)
 )

@@ -5,15 +5,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.functions.clock import tokyo_time
+from searchperf.functions.clock import as_utc, tokyo_time
 from searchperf.functions.measures import is_true, or_zero, total, zero_filled
 from searchperf.operators.pages import (
     distinct_pages,
     is_closing,
     is_usable,
     next_row,
+    packed_pages,
     page_headers,
     page_records,
+    paginate,
     record_count,
     with_progress,
 )
@@ -33,18 +35,14 @@ PAGE_LEDGER = "page_ledger"
 
 
 def fetch_pending_dates(
-    warehouse: Warehouse,
-    landing_folder: str,
-    transport: Transport,
-    run_time: datetime,
-    policy: FetchPolicy = FetchPolicy(),
+    warehouse: Warehouse, transport: Transport, run_time: datetime, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
     """Fetch every site's pending dates, log the calls and land the pages. Returns how far each date got."""
     work = work_list(warehouse.read("sites"), warehouse.read(warehouse.progress_table), run_time)
     pending = work.where(is_pending())
     # The calls are committed by themselves: if landing fails, it can be repeated without spending quota.
     calls = warehouse.append(CALL_LOG, fetch_calls(pending, transport, policy))
-    parsed = land_calls(warehouse, calls, landing_folder).withColumn("record_count", record_count())
+    parsed = land_calls(warehouse, calls).withColumn("record_count", record_count())
     is_landed = F.col("outcome") == "ok"
     days = parsed.groupBy(SITE_DAY).agg(
         F.count("*").alias("calls"),
@@ -57,15 +55,21 @@ def fetch_pending_dates(
     )
 
 
-def land_calls(warehouse: Warehouse, calls: DataFrame, landing_folder: str) -> DataFrame:
+def land_calls(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     """Write the good answers to the landing folder and quarantine the rest. Returns the parsed calls."""
     parsed = materialize(landing.parse_calls(calls), "parsed-calls")
-    landing.write_pages(landing.as_pages(parsed), landing_folder)
+    landing.write_pages(landing.as_pages(parsed), warehouse.landing_folder)
     refused = parsed.where(F.col("outcome") != "ok").drop("response")
     warehouse.append_new(QUARANTINED_CALLS, refused, ["site_id", "call_id"])
     return parsed
 
 
+def land_export(warehouse: Warehouse, records: DataFrame, run_time: datetime) -> None:
+    """Land a flat export as the pages that the source would have served, so that any load can take it in."""
+    pages = packed_pages(paginate(records, warehouse.read("sites")), as_utc(run_time))
+    landing.write_pages(pages, warehouse.landing_folder)
+
+
 def landing_summary(pages: DataFrame, quarantined_calls: DataFrame) -> DataFrame:
     """One row per call: the size and sums of the page that it landed, or why it landed none."""
 

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from searchperf.functions.clock import civil
 from searchperf.jobs import reports
-from searchperf.jobs.maintenance import PruningRule, prune_progress
+from searchperf.jobs.maintenance import prune_progress
 from searchperf.operators.aggregate import PAGE_FACT_KEY, facts_from_pages
 from searchperf.operators.chains import closed_days, follow_chains
 from searchperf.operators.facts import merge_by_key
 from searchperf.operators.pages import latest_fetches, on_dates_of, page_headers, unusable_records, with_progress
 from searchperf.operators.progress import open_days
-from searchperf.operators.pruning import keep_latest
+from searchperf.operators.pruning import PruningRule, keep_latest
 from searchperf.plans.dates import is_pending, work_list
 from searchperf.plans.quota import day_outcomes, pages_to_read
 from searchperf.schemas import FACT, FACT_KEY, OFFSET_KEY, PAGE_KEY, SITE_DAY

@@ -1,6 +1,5 @@
-"""Housekeeping: pruning and merging the progress tables, and cleaning the fact table."""
+"""Housekeeping: site settings, pruning and merging the progress tables, and cleaning the fact table."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,13 +8,28 @@ from pyspark.sql import functions as F
 from searchperf.operators.facts import consolidated, without_copies
 from searchperf.operators.pages import is_usable
 from searchperf.operators.progress import last_written, merge_by_date
-from searchperf.operators.pruning import RETENTION, keep_latest
-from searchperf.sources.warehouse import Warehouse
+from searchperf.operators.pruning import RETENTION, PruningRule, keep_latest
+from searchperf.schemas import SITE_DEFAULTS, SITES
+from searchperf.sources.warehouse import FACT_LAYOUT, Warehouse
 
+CONSOLIDATED_FACTS = "consolidated_facts"
 QUARANTINED_FACTS = "quarantined_facts"
 
-# Takes the log and the time before which rows are old; returns the rows that stay.
-PruningRule = Callable[[DataFrame, datetime], DataFrame]
+
+def set_sites(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Add or change sites. A setting that is null keeps its stored value, or else gets the default."""
+    old, new = warehouse.read("sites").alias("old"), changes.alias("new")
+    settings = [
+        F.coalesce(f"new.{name}", f"old.{name}", F.lit(SITE_DEFAULTS.get(name))).alias(name) for name in SITES.names[1:]
+    ]
+    numbers = F.least("batch_size", "daily_api_limit", "initial_fetch_days", "daily_fetch_days")
+    is_valid = F.col("site_id").isNotNull() & F.col("site_url").isNotNull() & (numbers >= 1)
+    with warehouse.transaction():
+        sites = warehouse.replace("sites", old.join(new, "site_id", "full").select("site_id", *settings))
+        verdicts = sites.groupBy("site_id").agg((F.bool_and(is_valid) & (F.count("*") == 1)).alias("is_valid"))
+        if invalid := verdicts.where(~F.col("is_valid")).first():
+            raise ValueError(f"site {invalid.site_id} needs exactly one row, with a url and numbers of at least 1")
+    return sites
 
 
 def prune_progress(
@@ -40,12 +54,19 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     return distinct
 
 
-def consolidate_facts(warehouse: Warehouse) -> DataFrame:
-    """Bring the fact table to one row per site-day, url and query; rows lacking one are quarantined."""
+def consolidate_facts(warehouse: Warehouse, target: str = CONSOLIDATED_FACTS) -> DataFrame:
+    """Store the facts with one row per site-day, url and query; rows lacking one of these are quarantined.
+
+    The result is a table of its own, because the mean of the pages' means cannot be taken apart again.
+    """
     facts = warehouse.read(warehouse.fact_table, full_scan=True)
     has_key = is_usable() & F.col("data_date").isNotNull()
-    merged = consolidated(facts.where(has_key))
     with warehouse.transaction():
-        warehouse.replace(warehouse.fact_table, merged)
-        warehouse.append(QUARANTINED_FACTS, facts.where(~has_key))
-    return merged
+        warehouse.replace(QUARANTINED_FACTS, facts.where(~has_key))
+        return warehouse.replace(target, consolidated(facts.where(has_key)), FACT_LAYOUT)
+
+
+def compact_tables(warehouse: Warehouse) -> None:
+    """Merge the many small folders that appends leave behind. No row changes."""
+    for name in warehouse.tables:
+        warehouse.compact(name)

@@ -10,20 +10,28 @@ from searchperf.functions.measures import is_true, zero_filled
 from searchperf.jobs import ingest, load, maintenance, migration, reports
 from searchperf.operators import pruning
 from searchperf.operators.facts import day_profiles, day_totals
-from searchperf.operators.pages import page_headers
+from searchperf.operators.pages import is_closing, page_headers
 from searchperf.plans.dates import work_list
 from searchperf.plans.quota import day_outcomes, pages_to_read
-from searchperf.schemas import SITE_DAY
-from searchperf.session import scratch_path
+from searchperf.schemas import OFFSET_KEY, SITE_DAY
 from searchperf.sources.landing import read_pages
 from searchperf.sources.snapshot import SNAPSHOT_TIME, read_table, read_tables, working_copy
 
 
 def parse_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the source's good JSON answers as page files, quarantine the others, and read both back."""
-    warehouse, folder = working_copy(spark, data_dir), scratch_path(spark, "landing")
-    ingest.land_calls(warehouse, read_table(spark, data_dir, "api_calls"), folder)
-    return ingest.landing_summary(read_pages(spark, folder), warehouse.read(ingest.QUARANTINED_CALLS))
+    warehouse = working_copy(spark, data_dir)
+    ingest.land_calls(warehouse, read_table(spark, data_dir, "api_calls"))
+    landed = read_pages(spark, warehouse.landing_folder)
+    return ingest.landing_summary(landed, warehouse.read(ingest.QUARANTINED_CALLS))
+
+
+def land_flat_export(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Turn the flat export into page files that the loads can read; describes each page as read back."""
+    warehouse = working_copy(spark, data_dir, "sites")
+    ingest.land_export(warehouse, read_table(spark, data_dir, "search_raw"), run_time)
+    landed = page_headers(read_pages(spark, warehouse.landing_folder))
+    return landed.select(*OFFSET_KEY, "row_limit", "record_count", is_closing().alias("is_closing"))
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchperf.functions.clock import as_utc, civil, tokyo_time
+from searchperf.functions.ids import derived_id
 from searchperf.functions.measures import total
 from searchperf.schemas import SITE_DAY
 from searchperf.sources.warehouse import Warehouse
@@ -100,7 +101,7 @@ def record_failures(warehouse: Warehouse, outcomes: DataFrame, run_time: datetim
         for name, column in details.items()
     ]
     errors = outcomes.where(F.col("status") == "failed").select(
-        F.shiftrightunsigned(F.xxhash64(*SITE_DAY, civil(run_time)), 1).alias("error_id"),
+        derived_id(*SITE_DAY, civil(run_time)).alias("error_id"),
         "site_id",
         F.lit(as_utc(run_time)).alias("occurred_at"),
         F.lit("Data Processing Error").alias("error_type"),

@@ -27,8 +27,8 @@ SELECT call_id, site_id, outcome,
        if(outcome <> 'bad_request', try_cast(asked ->> 'startRow' AS BIGINT), NULL) AS start_row,
        if(outcome <> 'bad_request', try_cast(asked ->> 'rowLimit' AS BIGINT), NULL) AS row_limit,
        if(outcome = 'ok', len(records), NULL) AS record_count,
-       if(outcome = 'ok', coalesce(list_sum([try_cast(r ->> 'clicks' AS BIGINT) FOR r IN records]), 0), NULL)::BIGINT
-           AS clicks,
-       if(outcome = 'ok', coalesce(list_sum([try_cast(r ->> 'impressions' AS BIGINT) FOR r IN records]), 0), NULL)::BIGINT
-           AS impressions
+       if(outcome = 'ok', coalesce(list_sum([try_cast(r ->> 'clicks' AS BIGINT) FOR r IN records]), 0), NULL)
+           ::BIGINT AS clicks,
+       if(outcome = 'ok', coalesce(list_sum([try_cast(r ->> 'impressions' AS BIGINT) FOR r IN records]), 0), NULL)
+           ::BIGINT AS impressions
 FROM judged

@@ -29,14 +29,19 @@ def slot_bias(facts: DataFrame, iterations: int = 10) -> DataFrame:
 
 
 def _item_profiles(rows: DataFrame) -> DataFrame:
-    """One row per clicked item: its clicks and its impressions in each slot.
+    """The clicks of the items, by the share of their impressions that they had in each slot.
 
-    An item's appeal then follows from its own row, so an iteration is a scan without a join. Items without
-    clicks have no appeal and add nothing to any sum.
+    Appeal then follows from a single row, so an iteration is a scan without a join. The fit cannot tell items
+    with equal shares apart, such as the many that were only ever in one slot, so these make one row.
     """
-    shown = [total(F.when(F.col("slot") == slot, F.col("impressions"))).alias(f"shown_{slot}") for slot in _SLOTS]
-    items = rows.groupBy("site_id", "query", "url").agg(*totals("clicks"), *shown)
-    return items.where(F.col("clicks") > 0).drop("site_id", "query", "url")
+    shares = {
+        f"shown_{slot}": total(F.when(F.col("slot") == slot, F.col("impressions"))) / F.sum("impressions")
+        for slot in _SLOTS
+    }
+    items = rows.groupBy("site_id", "query", "url").agg(
+        *totals("clicks"), *(share.alias(name) for name, share in shares.items())
+    )
+    return items.where(F.col("clicks") > 0).groupBy(*shares).agg(*totals("clicks"))
 
 
 def _exposure(items: DataFrame, bias: list[float]) -> list[float]:

@@ -5,23 +5,21 @@ closing page or at an offset that never landed. Page sizes can differ between fe
 landed may overlap and only some of them lie on the chain.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchperf.functions.measures import is_true, or_zero, zero_filled
+from searchperf.operators.blocks import MAX_STEPS_PER_ROW, block_entries, whole_days
 from searchperf.operators.groups import split_by_group_size
 from searchperf.operators.pages import is_closing, latest_fetches, next_row
 from searchperf.schemas import OFFSET_KEY, SITE_DAY
 from searchperf.session import materialize
 
-# Site-days with up to this many headers, about 400 KB, are walked inside one row.
-MAX_HEADERS_PER_ROW = 10_000
-
-_PAGE_FIELDS = ["start_row", "page_id", "row_limit", "record_count"]
+_HEADER_FIELDS = ["page_id", "row_limit", "record_count"]
 
 
 def follow_chains(
-    headers: DataFrame, starts: DataFrame | None = None, max_headers_per_row: int = MAX_HEADERS_PER_ROW
+    headers: DataFrame, starts: DataFrame | None = None, max_steps_per_row: int = MAX_STEPS_PER_ROW
 ) -> DataFrame:
     """The headers on each site-day's chain, numbered from 0 by `page_index`.
 
@@ -29,66 +27,78 @@ def follow_chains(
     is followed from offset 0.
     """
 
-    def started(part: DataFrame) -> DataFrame:
-        offsets = latest_fetches(part)
+    def as_steps(part: DataFrame) -> DataFrame:
+        steps = latest_fetches(part).select(
+            *OFFSET_KEY,
+            next_row().alias("next_row"),
+            is_closing().alias("closes"),
+            F.lit(1).alias("pages"),
+            *_HEADER_FIELDS,
+        )
         if starts is None:
-            return offsets.withColumn("first_row", F.lit(0).cast("long"))
-        offsets = offsets.join(starts.select(*SITE_DAY, "first_row"), SITE_DAY)
-        return offsets.where(F.col("start_row") >= F.col("first_row"))
+            return steps.withColumn("first_row", F.lit(0).cast("long"))
+        return steps.join(starts.select(*SITE_DAY, "first_row"), SITE_DAY)
+
+    short, long = split_by_group_size(headers, SITE_DAY, max_steps_per_row)
+    chains = _walk_whole_days(as_steps(short.repartition(*SITE_DAY)))
+    if long is not None:
+        steps = materialize(as_steps(long), "long-chains")
+        chains = chains.unionByName(_walk_by_blocks(steps, max_steps_per_row, level=1))
+    return chains.select(*OFFSET_KEY, *_HEADER_FIELDS, "page_index")
+
+
+def _walk_whole_days(steps: DataFrame) -> DataFrame:
+    taken = whole_days(steps).select(*SITE_DAY, F.inline(_path()))
+    return taken.withColumn("page_index", _pages_before(SITE_DAY))
+
 
-    short, long = split_by_group_size(headers, SITE_DAY, max_headers_per_row)
-    chains = _walk_in_row(started(short.repartition(*SITE_DAY)))
-    return chains if long is None else chains.unionByName(_walk_by_doubling(started(long)))
+def _walk_by_blocks(steps: DataFrame, max_steps_per_row: int, level: int) -> DataFrame:
+    """Walk each block from each of its entries, find which of these legs the chain takes, and unpack them."""
+    legs = block_entries(steps, level).select(*SITE_DAY, "first_row", "entry", _path().alias("path"))
+    legs = materialize(legs, "chain-legs").where(F.array_size("path") > 0)
+    last = F.element_at("path", -1)
+    longer_steps = legs.select(
+        *SITE_DAY,
+        "first_row",
+        F.col("entry").alias("start_row"),
+        last.next_row.alias("next_row"),
+        last.closes.alias("closes"),
+        F.aggregate("path.pages", F.lit(0).cast("long"), lambda so_far, pages: so_far + pages).alias("pages"),
+    )
+    short, long = split_by_group_size(longer_steps, SITE_DAY, max_steps_per_row)
+    legs_taken = _walk_whole_days(short)
+    if long is not None:
+        legs_taken = legs_taken.unionByName(_walk_by_blocks(long, max_steps_per_row, level + 1))
+
+    leg_key = [*SITE_DAY, "entry"]
+    taken = legs.join(legs_taken.withColumnRenamed("start_row", "entry"), leg_key)
+    taken = taken.select(*leg_key, "page_index", F.inline("path"))
+    return taken.withColumn("page_index", F.col("page_index") + _pages_before(leg_key)).drop("entry")
 
 
-def _walk_in_row(offsets: DataFrame) -> DataFrame:
-    """Fold each site-day's pages in offset order, noting how far the chain gets and what it steps over."""
+def _path() -> Column:
+    """The `steps` that a walk from `entry` takes: all as far as it gets, but for those that it jumps over."""
 
-    def state(offset: Column, stepped_over: Column) -> Column:
-        return F.struct(offset.alias("offset"), stepped_over.alias("stepped_over"))
+    def state(offset: Column, jumped: Column) -> Column:
+        return F.struct(offset.alias("offset"), jumped.alias("jumped"))
 
-    def step(walk: Column, page: Column) -> Column:
-        moves_on = (page.start_row == walk.offset) & (page.record_count >= page.row_limit)
+    def advance(walk: Column, step: Column) -> Column:
         return (
-            F.when(moves_on, state(walk.offset + page.record_count, walk.stepped_over))
-            .when(page.start_row >= walk.offset, walk)
-            .otherwise(state(walk.offset, F.array_append(walk.stepped_over, page.start_row)))
+            F.when((step.start_row == walk.offset) & ~step.closes, state(step.next_row, walk.jumped))
+            .when(step.start_row < walk.offset, state(walk.offset, F.array_append(walk.jumped, step.start_row)))
+            .otherwise(walk)
         )
 
-    def pages_met(walk: Column) -> Column:
+    def taken(walk: Column) -> Column:
         return F.filter(
-            "pages",
-            lambda page: (page.start_row <= walk.offset) & ~F.array_contains(walk.stepped_over, page.start_row),
+            "steps", lambda step: (step.start_row <= walk.offset) & ~F.array_contains(walk.jumped, step.start_row)
         )
 
-    days = offsets.groupBy(*SITE_DAY, "first_row").agg(
-        F.sort_array(F.collect_list(F.struct(*_PAGE_FIELDS))).alias("pages")
-    )
-    chain = F.aggregate("pages", state(F.col("first_row"), F.array().cast("array<long>")), step, pages_met)
-    numbered = days.select(*SITE_DAY, F.posexplode(chain).alias("page_index", "page"))
-    return numbered.select(*SITE_DAY, "page.*", F.col("page_index").cast("long"))
+    return F.aggregate("steps", state(F.col("entry"), F.array().cast("array<long>")), advance, taken)
 
 
-def _walk_by_doubling(offsets: DataFrame) -> DataFrame:
-    """Follow chains of any length with joins on single offsets: each pass doubles the distance covered."""
-    offsets = materialize(offsets, "long-chains")
-    reached = offsets.where(F.col("start_row") == F.col("first_row")).select(
-        *OFFSET_KEY, F.lit(0).cast("long").alias("page_index")
-    )
-    jumps = offsets.where(~is_closing()).select(*OFFSET_KEY, next_row().alias("target"))
-    distance = 1
-    while True:
-        further = reached.join(jumps, OFFSET_KEY).select(
-            *SITE_DAY, F.col("target").alias("start_row"), (F.col("page_index") + distance).alias("page_index")
-        )
-        further = materialize(further, "chain-reach")
-        if further.isEmpty():
-            return offsets.join(reached, OFFSET_KEY).select(*SITE_DAY, *_PAGE_FIELDS, "page_index")
-        reached = reached.unionByName(further)
-        first_half = jumps.withColumnRenamed("target", "midway")
-        second_half = jumps.withColumnRenamed("start_row", "midway")
-        jumps = materialize(first_half.join(second_half, [*SITE_DAY, "midway"]).drop("midway"), "chain-jumps")
-        distance *= 2
+def _pages_before(path_key: list[str]) -> Column:
+    return F.sum("pages").over(Window.partitionBy(path_key).orderBy("start_row")) - F.col("pages")
 
 
 def closed_days(chains: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ is ready when its last page has landed; the earliest one is a bottleneck shortes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.operators.chains import MAX_HEADERS_PER_ROW
+from searchperf.operators.blocks import MAX_STEPS_PER_ROW, block_entries, leaves_block, whole_days
 from searchperf.operators.groups import split_by_group_size
 from searchperf.operators.pages import is_closing, next_row
 from searchperf.schemas import OFFSET_KEY, SITE_DAY
 from searchperf.session import materialize
 
-_SPAN_KEY = [*OFFSET_KEY, "next_row", "closes"]
+_ENDS = "array<struct<next_row: long, landed_at: timestamp, closes: boolean>>"
 
 
 def page_spans(headers: DataFrame) -> DataFrame:
@@ -21,70 +21,49 @@ def page_spans(headers: DataFrame) -> DataFrame:
     return _earliest(headers.withColumns({"next_row": next_row(), "closes": is_closing()}))
 
 
-def _earliest(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(_SPAN_KEY).agg(F.min("landed_at").alias("landed_at"))
+def first_completions(spans: DataFrame, max_steps_per_row: int = MAX_STEPS_PER_ROW) -> DataFrame:
+    """For each site-day with a full set: when the first was ready, and the records of the smallest such."""
+    outcome = F.struct(F.col("landed_at").alias("completed_at"), F.col("next_row").alias("records"))
+    firsts = _full_sets(spans, max_steps_per_row, level=1).groupBy(SITE_DAY).agg(F.min(outcome).alias("first"))
+    return firsts.select(*SITE_DAY, "first.*")
 
 
-def _outcome(ready_at: Column, records: Column) -> Column:
-    return F.struct(ready_at.alias("completed_at"), records.alias("records"))
+def _earliest(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(*OFFSET_KEY, "next_row", "closes").agg(F.min("landed_at").alias("landed_at"))
 
 
-def first_completions(spans: DataFrame, max_spans_per_row: int = MAX_HEADERS_PER_ROW) -> DataFrame:
-    """For each site-day with a full set: when the first was ready, and the records of the smallest such."""
-    short, long = split_by_group_size(spans, SITE_DAY, max_spans_per_row)
-    outcomes = _sweep_in_row(short)
-    if long is not None:
-        outcomes = outcomes.unionByName(_splice_by_blocks(long))
-    return outcomes
+def _full_sets(spans: DataFrame, max_steps_per_row: int, level: int) -> DataFrame:
+    """Every closing span from offset 0 that the given spans can be spliced into."""
+    short, long = split_by_group_size(spans.withColumn("first_row", F.lit(0).cast("long")), SITE_DAY, max_steps_per_row)
+    sets = _spliced(whole_days(short)).where("closes")
+    if long is None:
+        return sets
+    legs = _spliced(block_entries(long, level)).where(F.col("closes") | leaves_block(level))
+    legs = materialize(_earliest(legs), "spliced-spans")
+    is_full = (F.col("start_row") == 0) & F.col("closes")
+    from_wider_blocks = _full_sets(legs.where(~is_full), max_steps_per_row, level + 1)
+    return sets.unionByName(legs.where(is_full)).unionByName(from_wider_blocks)
 
 
-def _sweep_in_row(spans: DataFrame) -> DataFrame:
-    """Fold a site-day's spans in offset order, keeping the offsets reached that still lie ahead."""
+def _spliced(entries: DataFrame) -> DataFrame:
+    """For each row, the spans from its `entry` to wherever its `steps`, laid end to end, close or run out."""
 
-    def reached(offset: Column, ready_at: Column) -> Column:
-        return F.struct(offset.alias("offset"), ready_at.alias("ready_at"))
+    def end(offset: Column, landed_at: Column, closes: Column) -> Column:
+        return F.struct(offset.alias("next_row"), landed_at.alias("landed_at"), closes.alias("closes"))
 
-    def state(ahead: Column, best: Column) -> Column:
-        return F.struct(ahead.alias("ahead"), best.alias("best"))
+    def state(open_ends: Column, closed_ends: Column) -> Column:
+        return F.struct(open_ends.alias("open_ends"), closed_ends.alias("closed_ends"))
 
-    def step(sweep: Column, span: Column) -> Column:
-        ahead = F.filter(sweep.ahead, lambda entry: entry.offset >= span.start_row)
+    def advance(sweep: Column, step: Column) -> Column:
+        ahead = F.filter(sweep.open_ends, lambda reached: reached.next_row >= step.start_row)
         nearest = F.array_min(ahead)
-        ready_at = F.greatest(nearest.ready_at, span.landed_at)
+        extended = end(step.next_row, F.greatest(nearest.landed_at, step.landed_at), step.closes)
         return (
-            F.when(~nearest.offset.eqNullSafe(span.start_row), sweep)
-            .when(span.closes, state(ahead, F.least(sweep.best, _outcome(ready_at, span.next_row))))
-            .otherwise(state(F.array_append(ahead, reached(span.next_row, ready_at)), sweep.best))
+            F.when(~nearest.next_row.eqNullSafe(step.start_row), sweep)
+            .when(step.closes, state(ahead, F.array_append(sweep.closed_ends, extended)))
+            .otherwise(state(F.array_append(ahead, extended), sweep.closed_ends))
         )
 
-    origin = F.array(reached(F.lit(0), F.lit(None))).cast("array<struct<offset: long, ready_at: timestamp>>")
-    start = state(origin, F.lit(None).cast("struct<completed_at: timestamp, records: long>"))
-    days = spans.groupBy(SITE_DAY).agg(
-        F.sort_array(F.collect_list(F.struct("start_row", "next_row", "closes", "landed_at"))).alias("spans")
-    )
-    found = F.aggregate("spans", start, step, lambda sweep: F.array_compact(F.array(sweep.best)))
-    return days.select(*SITE_DAY, F.inline(found))
-
-
-def _splice_by_blocks(spans: DataFrame) -> DataFrame:
-    """Splice spans end to end within blocks of offsets that double in size, until whole sets are left.
-
-    After the pass for a block size, every open span leaves its block, so one splice per pass is enough.
-    Spans that nothing leads to any more are dropped, which halves the work as the blocks grow.
-    """
-    # The size, as a power of two, of the smallest aligned block that holds both ends of an open span.
-    block_bits = F.when(~F.col("closes"), F.length(F.bin(F.col("start_row").bitwiseXOR(F.col("next_row")))))
-    spans = materialize(_earliest(spans), "spans")
-    while (bits := spans.agg(F.min(block_bits)).first()[0]) is not None:
-        inner = spans.where(block_bits == bits).select(
-            *OFFSET_KEY, F.col("next_row").alias("joint"), F.col("landed_at").alias("first_landed_at")
-        )
-        spliced = inner.join(spans.withColumnRenamed("start_row", "joint"), [*SITE_DAY, "joint"]).select(
-            *_SPAN_KEY, F.greatest("first_landed_at", "landed_at").alias("landed_at")
-        )
-        longer = _earliest(spans.where(~block_bits.eqNullSafe(bits)).unionByName(spliced))
-        entries = longer.where(~F.col("closes")).select(*SITE_DAY, F.col("next_row").alias("start_row"))
-        useful = longer.where(F.col("start_row") == 0).unionByName(longer.join(entries, OFFSET_KEY, "left_semi"))
-        spans = materialize(useful, "spans")
-    best = F.min(_outcome(F.col("landed_at"), F.col("next_row")))
-    return spans.where(F.col("start_row") == 0).groupBy(SITE_DAY).agg(best.alias("best")).select(*SITE_DAY, "best.*")
+    start = state(F.array(end(F.col("entry"), F.lit(None), F.lit(False))).cast(_ENDS), F.array().cast(_ENDS))
+    ends = F.aggregate("steps", start, advance, lambda sweep: F.concat(sweep.open_ends, sweep.closed_ends))
+    return entries.select(*SITE_DAY, F.col("entry").alias("start_row"), F.inline(ends))

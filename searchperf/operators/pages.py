@@ -4,18 +4,16 @@ A page holds up to 25,000 records, so every choice among pages is made on their
 only read once it is known which pages are wanted.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchperf.functions.clock import is_among_dates
+from searchperf.functions.ids import derived_id
 from searchperf.functions.measures import or_zero
 from searchperf.operators.ordered import with_preceding
-from searchperf.schemas import OFFSET_KEY, PAGE_KEY, SITE_DAY
-
-# The largest page that the source serves.
-DEFAULT_PAGE_SIZE = 25_000
+from searchperf.schemas import OFFSET_KEY, PAGE, PAGE_KEY, SITE_DAY, SITE_DEFAULTS
 
 # row_no is unique, so a range of 2**16 numbers holds at most that many rows.
 _ROW_NO_BUCKET_BITS = 16
@@ -116,7 +114,7 @@ def paginate(records: DataFrame, sites: DataFrame) -> DataFrame:
         sums={"source_row": F.lit(1)},
         totals={"day_records": F.lit(1)},
     )
-    row_limit = F.coalesce("batch_size", F.lit(DEFAULT_PAGE_SIZE))
+    row_limit = F.coalesce("batch_size", F.lit(SITE_DEFAULTS["batch_size"]))
     start_row = F.col("source_row") - F.col("source_row") % row_limit
     size = F.least(row_limit, F.col("day_records") - start_row)
     return numbered.join(sites.select("site_id", "batch_size"), "site_id", "left").select(
@@ -126,9 +124,27 @@ def paginate(records: DataFrame, sites: DataFrame) -> DataFrame:
         start_row.alias("start_row"),
         size.alias("page_records"),
         (size < row_limit).alias("is_closing"),
+        "day_records",
     )
 
 
+def packed_pages(paginated: DataFrame, landed_at: datetime) -> DataFrame:
+    """The result of `paginate` as landed pages. A site-day that fills its last page is closed by an empty one."""
+    record = F.struct(F.array("query", "url").alias("keys"), "clicks", "impressions", "position")
+    # The page size bounds the list.
+    in_order = F.sort_array(F.collect_list(F.struct("source_row", record.alias("record"))))
+    filled = paginated.groupBy(*OFFSET_KEY, "row_limit", "day_records").agg(in_order["record"].alias("rows"))
+
+    def page(start_row: Column, rows: Column) -> Column:
+        return F.struct(start_row.alias("start_row"), F.struct(rows.alias("rows")).alias("response"))
+
+    end = F.col("start_row") + F.col("row_limit")
+    closing = F.when(end == F.col("day_records"), page(end, F.slice("rows", 1, 0)))
+    both = F.array_compact(F.array(page(F.col("start_row"), F.col("rows")), closing))
+    pages = filled.select(*SITE_DAY, "row_limit", F.lit(landed_at).alias("landed_at"), F.inline(both))
+    return pages.withColumn("page_id", derived_id(*OFFSET_KEY, "landed_at")).select(PAGE.names)
+
+
 def record_slice(
     records: DataFrame, sites: DataFrame, site_id: int, data_date: date, offset: int, limit: int
 ) -> DataFrame:

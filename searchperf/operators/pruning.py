@@ -1,6 +1,6 @@
 """Rules for pruning the progress log. Each returns the rows that survive, and none touches a young row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -52,3 +52,15 @@ def without_placeholders(
     """Drop the old, dated rows that carry a placeholder position."""
     is_placeholder = F.col("record_position").isin(*positions) & F.col("data_date").between(*PURGED_DATES)
     return log.where(~is_true(is_old(cutoff) & is_placeholder))
+
+
+# Takes the log and the time before which rows are old; returns the rows that stay.
+PruningRule = Callable[[DataFrame, datetime], DataFrame]
+
+RULES: dict[str, PruningRule] = {
+    "keep_latest": keep_latest,
+    "keep_state": keep_state,
+    "zero_rows": without_zero_rows,
+    "superseded_rows": without_superseded_rows,
+    "placeholders": without_placeholders,
+}

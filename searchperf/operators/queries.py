@@ -47,7 +47,7 @@ def explode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exported record's offset and page, so that an offset and a limit select a fixed slice."""
     records = read_table(spark, data_dir, "search_raw").select("row_no", *SITE_DAY)
-    return pages.paginate(records, read_table(spark, data_dir, "sites"))
+    return pages.paginate(records, read_table(spark, data_dir, "sites")).drop("day_records")
 
 
 def page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +60,11 @@ def latest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.current_state(read_table(spark, data_dir, "progress_log"))
 
 
+def completed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site-days that no run will load again: how often each was completed, and when first."""
+    return progress.completed_days(read_table(spark, data_dir, "progress_log"))
+
+
 def last_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each site's loading last stood, by time of writing and by date."""
     return progress.last_positions(read_table(spark, data_dir, "progress_log"))

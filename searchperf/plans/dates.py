@@ -9,17 +9,13 @@ from searchperf.functions.clock import SOURCE_LAG_DAYS, newest_due_date, tokyo_d
 from searchperf.functions.measures import is_true, or_zero
 from searchperf.operators.progress import completed_days, is_completed
 from searchperf.operators.pruning import RETENTION
-from searchperf.schemas import SITE_DAY
-
-# Dates per run for a site without settings of its own.
-DEFAULT_INITIAL_DAYS = 365
-DEFAULT_DAILY_DAYS = 3
+from searchperf.schemas import SITE_DAY, SITE_DEFAULTS
 
 
 def days_per_run() -> Column:
     """The length of a run's window in its mode."""
-    initial = F.coalesce("initial_fetch_days", F.lit(DEFAULT_INITIAL_DAYS))
-    daily = F.coalesce("daily_fetch_days", F.lit(DEFAULT_DAILY_DAYS))
+    initial = F.coalesce("initial_fetch_days", F.lit(SITE_DEFAULTS["initial_fetch_days"]))
+    daily = F.coalesce("daily_fetch_days", F.lit(SITE_DEFAULTS["daily_fetch_days"]))
     return F.when(F.col("initial_run"), initial).otherwise(daily)
 
 

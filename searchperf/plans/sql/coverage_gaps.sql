@@ -1,5 +1,7 @@
 WITH days AS (SELECT site_id, $due_date - unnest(range(initial_fetch_days))::INT AS data_date FROM sites),
-logged AS (SELECT site_id, data_date, count(*) AS log_rows, bool_or(is_date_completed) AS done FROM progress_log GROUP BY ALL),
+logged AS (
+    SELECT site_id, data_date, count(*) AS log_rows, bool_or(is_date_completed) AS done FROM progress_log GROUP BY ALL
+),
 missing AS (
     SELECT *, data_date - (row_number() OVER (PARTITION BY site_id ORDER BY data_date))::INT AS island
     FROM days LEFT JOIN logged USING (site_id, data_date) WHERE done IS NOT TRUE

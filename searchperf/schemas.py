@@ -27,6 +27,15 @@ SITES = _struct(
     daily_fetch_days=_INT,
 )
 
+# The settings of a site that has none of its own. The batch size is also the largest page that the source serves.
+SITE_DEFAULTS = {
+    "batch_size": 25_000,
+    "daily_api_limit": 200,
+    "initial_run": True,
+    "initial_fetch_days": 365,
+    "daily_fetch_days": 3,
+}
+
 # One record of the source's answer; its keys are [query, raw url].
 RECORD = _struct(keys=T.ArrayType(_STRING), clicks=_LONG, impressions=_LONG, position=_DOUBLE)
 RESPONSE = _struct(rows=T.ArrayType(RECORD))

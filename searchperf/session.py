@@ -4,7 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,6 +20,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Without `master`, spark-submit decides where it runs."""
@@ -39,6 +43,12 @@ def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Itera
             spark.conf.set(name, before)
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a path lies on, and the path as that file system takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under the cluster's shared checkpoint folder.
 
@@ -63,4 +73,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
+    if (written := _intermediates.get()) is not None:
+        written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """After the block, remove the folders that `materialize` created within it, and nothing else."""
+    written: list[str] = []
+    token = _intermediates.set(written)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for path in written:
+            file_system, folder = resolve(spark, path)
+            file_system.delete(folder, True)

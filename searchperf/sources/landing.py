@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from searchperf.functions.clock import iso_date
 from searchperf.functions.strict_json import parse_object
@@ -55,12 +56,14 @@ def write_pages(pages: DataFrame, folder: str) -> None:
     files.write_partitioned(pages, folder, "data_date", format="json", mode="append", **_JSON_OPTIONS)
 
 
-def read_pages(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages in a landing folder."""
     with files.batched_listing(spark):
-        return spark.read.load(folder, file_format, PAGE).select(PAGE.names)
+        return spark.read.json(folder, PAGE).select(PAGE.names)
 
 
-def stream_pages(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
+def stream_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages in a landing folder, as they arrive."""
-    return spark.readStream.load(folder, file_format, PAGE, **files.batch_limit(spark)).select(PAGE.names)
+    # Spark moves a folder's column to the end, also in a stream that began before the first folder existed.
+    schema = StructType(sorted(PAGE, key=lambda field: field.name == "data_date"))
+    return spark.readStream.options(**files.batch_limit(spark)).json(folder, schema).select(PAGE.names)

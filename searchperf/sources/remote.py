@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from searchperf.functions.ids import derived_id
 from searchperf.schemas import API_CALL
 
 # The source's quotas, and how often and after how many seconds a failed call is repeated.
@@ -106,7 +107,7 @@ def fetch_calls(pending: DataFrame, transport: Transport, policy: FetchPolicy) -
         F.sort_array(F.collect_list("data_date"), asc=False).alias("dates")
     )
     calls = sites.repartition(policy.tasks, "site_id").mapInArrow(fetch_sites, call_schema)
-    call_id = F.shiftrightunsigned(F.xxhash64("site_id", "request", "called_at", "http_status"), 1)
+    call_id = derived_id("site_id", "request", "called_at", "http_status")
     return calls.withColumn("call_id", call_id).select(API_CALL.names)
 
 

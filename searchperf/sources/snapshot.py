@@ -1,4 +1,8 @@
-"""Snapshots: folders that hold each input table as `<name>.parquet`, a file or a folder of files."""
+"""The input tables of queries, found by name in a data folder.
+
+A data folder is a snapshot, which holds each table as `<name>.parquet` (a file or a folder of files), or the
+root of a warehouse.
+"""
 
 from collections.abc import Collection
 from datetime import datetime
@@ -8,46 +12,75 @@ from pyspark.sql.types import StructType
 
 from searchperf.schemas import TABLES
 from searchperf.session import scratch_path
-from searchperf.sources import files
+from searchperf.sources import files, landing
 from searchperf.sources.warehouse import BY_DATE, FACT_LAYOUT, UNPARTITIONED, Warehouse
 
-# The run time, in Tokyo, that queries over a snapshot use unless they are given another.
+# The run time, in Tokyo, that queries use unless they are given another.
 SNAPSHOT_TIME = datetime(2024, 2, 10, 20, 0, 0)
 
 LAYOUTS = {"search_fact": FACT_LAYOUT, "search_fact_v2": FACT_LAYOUT, "progress_v2": BY_DATE}
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Tables with their declared schemas, in the order named. Those of a warehouse are of one version."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.tables:
+        return [current_table(warehouse, name) for name in names]
+    return [spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet") for name in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a snapshot, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table with its declared schema."""
+    return read_tables(spark, data_dir, name)[0]
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables of a snapshot, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+def current_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """What an input table's name stands for in a warehouse, where migrations may have redirected it."""
+    if name == "landed_pages":
+        return _landed_pages(warehouse)
+    configured = {"search_fact": warehouse.fact_table, "progress_log": warehouse.progress_table}
+    return warehouse.read(configured.get(name, name), full_scan=True)
+
+
+def _landed_pages(warehouse: Warehouse) -> DataFrame:
+    pages = warehouse.read("landed_pages")
+    if files.list_names(warehouse.spark, warehouse.landing_folder):
+        return pages.unionByName(landing.read_pages(warehouse.spark, warehouse.landing_folder))
+    return pages
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, without: Collection[str] = ()) -> DataFrame:
-    """One table of a snapshot as a stream of its files, less the columns named in `without`.
+    """A snapshot's table, or a warehouse's landing folder, as a stream of its files.
 
-    Spark doesn't prune the columns of a file stream by itself.
+    Spark doesn't prune the columns of a file stream by itself; those named in `without` aren't read.
     """
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.tables:
+        if name != "landed_pages":
+            raise ValueError(f"{name} cannot be streamed from a warehouse, whose tables are rewritten")
+        return landing.stream_pages(spark, warehouse.landing_folder)
     schema = StructType([field for field in TABLES[name] if field.name not in without])
     reader = spark.readStream.schema(schema).options(**files.batch_limit(spark))
     # A file stream takes a plain path for a folder; a pattern also matches a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def attach_tables(warehouse: Warehouse, data_dir: str, *names: str) -> None:
-    """Start warehouse tables from those of a snapshot, whose files are neither copied nor changed."""
-    with warehouse.transaction():
-        for name in names:
-            layout = LAYOUTS.get(name, UNPARTITIONED)
-            warehouse.create(name, TABLES[name], layout, origin=f"{data_dir}/{name}.parquet")
+def create_table(warehouse: Warehouse, name: str, origin: str | None = None) -> None:
+    """Create an input table in a warehouse, with its declared schema and usual layout."""
+    warehouse.create(name, TABLES[name], LAYOUTS.get(name, UNPARTITIONED), origin)
 
 
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """A new warehouse in the scratch folder in which a job can change the named tables of a snapshot."""
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    attach_tables(warehouse, data_dir, *names)
-    return warehouse
+    """A new warehouse in the scratch folder, in which a job can change the named tables without harm.
+
+    A snapshot's files aren't copied for this, so the copy costs nothing until it is changed.
+    """
+    source, copy = Warehouse(spark, data_dir), Warehouse(spark, scratch_path(spark, "warehouse"))
+    with copy.transaction():
+        for name in names:
+            if source.tables:
+                create_table(copy, name)
+                copy.append(name, current_table(source, name))
+            else:
+                create_table(copy, name, origin=f"{data_dir}/{name}.parquet")
+    return copy

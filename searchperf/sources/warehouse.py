@@ -14,6 +14,7 @@ one fails when it finds its version number taken.
 import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -89,8 +90,7 @@ class Warehouse:
         try:
             yield
             if self._state != before:
-                files.publish_text(self.spark, self._version_path(self._version + 1), json.dumps(self._state))
-                self._version += 1
+                self._publish()
         except BaseException:
             self._state = before
             raise
@@ -116,6 +116,11 @@ class Warehouse:
         """The table that loads currently keep their progress in."""
         return self.setting("progress_table", "progress_log")
 
+    @property
+    def landing_folder(self) -> str:
+        """Where fetched pages wait to be loaded."""
+        return f"{self.root}/landing"
+
     @property
     def tables(self) -> list[str]:
         return sorted(self._state["tables"])
@@ -198,7 +203,32 @@ class Warehouse:
 
     def rewrite(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that `touched` falls in by `change` of their rows; the others stay unread."""
-        partitions = self._touched_partitions(name, touched)
+        self._rewrite_partitions(name, self._touched_partitions(name, touched), change)
+
+    def replace_rows(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Delete the rows that match a row of `keys` in all its columns, and add `rows` in their place.
+
+        Only partitions that really hold such a row are rewritten, so loading something new is a plain append.
+        """
+
+        def change(stored: DataFrame) -> DataFrame:
+            return stored.join(keys, keys.columns, "left_anti").unionByName(rows.select(stored.columns))
+
+        self.rewrite(name, self.read_touched(name, keys).join(keys, keys.columns, "left_semi"), change)
+
+    def compact(self, name: str, max_folders: int = 1) -> None:
+        """Rewrite each partition that appends have spread over more than `max_folders` folders."""
+        folders = self._table(name)["folders"]
+        if self.layout(name).date_column:
+            counts = Counter(map(_partition_of, folders))
+            if crowded := {partition for partition, count in counts.items() if count > max_folders}:
+                self._rewrite_partitions(name, crowded, lambda stored: stored)
+        elif len(folders) > max_folders:
+            self._rewrite_partitions(name, None, lambda stored: stored)
+
+    def _rewrite_partitions(
+        self, name: str, partitions: set[str] | None, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
         changed = change(self._read_partitions(name, partitions))
         if partitions is None:
             self.replace(name, changed)
@@ -210,13 +240,9 @@ class Warehouse:
             self._update(name, folders=kept, moved=moved)
             self.append(name, changed)
 
-    def replace_rows(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the rows that match a row of `keys` in all its columns, and add `rows` in their place."""
-
-        def change(stored: DataFrame) -> DataFrame:
-            return stored.join(keys, keys.columns, "left_anti").unionByName(rows.select(stored.columns))
-
-        self.rewrite(name, keys, change)
+    def _publish(self) -> None:
+        files.publish_text(self.spark, self._version_path(self._version + 1), json.dumps(self._state))
+        self._version += 1
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"

@@ -2,5 +2,5 @@
 
 Input may come days late and must still count, so no watermark could ever evict state. The state therefore
 lives in tables partitioned by date rather than in the state store: it costs no executor memory, and a batch
-reads and rewrites only the dates that it touches.
+reads and rewrites only the dates that it touches. Only `alerts`, which is of no use late, has a watermark.
 """

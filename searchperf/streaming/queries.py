@@ -9,7 +9,7 @@ from searchperf.operators.progress import completed_days
 from searchperf.session import materialize
 from searchperf.sources.snapshot import read_table, stream_table, working_copy
 from searchperf.sources.warehouse import Warehouse
-from searchperf.streaming import calls, pages, progress, records
+from searchperf.streaming import alerts, calls, pages, progress, records
 from searchperf.streaming.runner import catch_up
 
 
@@ -93,3 +93,11 @@ def stream_error_causes(spark: SparkSession, data_dir: str, warehouse: Warehouse
     catch_up(warehouse, "error_causes", arriving, calls.update_error_causes)
     matched = warehouse.read(calls.ERROR_CAUSES)
     return matched.select("error_id", "site_id", "failed_calls", "last_call_id", "last_status")
+
+
+def stream_failure_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Raise an alert, once, for every ten minutes in which a site's calls kept failing."""
+    warehouse = warehouse or working_copy(spark, data_dir)
+    arriving = stream_table(spark, data_dir, "api_calls", without=["request", "body"])
+    catch_up(warehouse, "failure_alerts", alerts.failure_bursts(arriving), alerts.post_alerts)
+    return warehouse.read(alerts.ALERT_OUTBOX)

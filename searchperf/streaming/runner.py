@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from searchperf.session import discarding_intermediates
 from searchperf.sources.warehouse import Warehouse
 
 Merge = Callable[[Warehouse, DataFrame], None]
@@ -21,7 +22,7 @@ def start(warehouse: Warehouse, name: str, stream: DataFrame, merge: Merge, ever
 
     def merge_once(batch: DataFrame, number: int) -> None:
         if number > warehouse.setting(last_batch, -1):
-            with warehouse.transaction():
+            with discarding_intermediates(warehouse.spark), warehouse.transaction():
                 merge(warehouse, batch)
                 warehouse.configure(last_batch, number)
 

@@ -1,6 +1,7 @@
 WITH RECURSIVE $pages,
 paths AS (
-    SELECT site_id, data_date, landed_at AS completed_at, record_count AS records, record_count < row_limit AS is_full_set
+    SELECT site_id, data_date, landed_at AS completed_at, record_count AS records,
+           record_count < row_limit AS is_full_set
     FROM headers WHERE start_row = 0
     UNION
     SELECT p.site_id, p.data_date, greatest(completed_at, landed_at), records + record_count, record_count < row_limit
