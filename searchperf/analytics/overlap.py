@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchperf.operators.groups import join_per_group
 from searchperf.operators.ordered import with_preceding
 from searchperf.operators.pages import is_usable
 from searchperf.schemas import SITE_PAGE, SITE_QUERY
@@ -54,7 +55,7 @@ def _shared_links(facts: DataFrame) -> DataFrame:
     links = facts.where(is_usable()).select(*SITE_QUERY, "url").distinct()
     queries = links.groupBy(SITE_QUERY).agg(F.count("*").alias("pages")).where(F.col("pages") > 1)
     sizes = links.groupBy(SITE_PAGE).agg(F.count("*").alias("size"))
-    return links.join(queries, SITE_QUERY).join(sizes, SITE_PAGE)
+    return join_per_group(join_per_group(links, queries, SITE_QUERY), sizes, SITE_PAGE)
 
 
 def _with_remaining(links: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def _candidates(links: DataFrame, min_overlap: Fraction, min_shared: int) -> Dat
 
     # A query that many lists begin with is joined block by block, so that its pairs spread over tasks.
     blocks = heads.groupBy(SITE_QUERY).agg(F.ceil(F.count("*") / _PAGES_PER_BLOCK).alias("blocks"))
-    heads = heads.join(blocks, SITE_QUERY)
+    heads = join_per_group(heads, blocks, SITE_QUERY)
     page = F.struct("size", "url", "remaining")
     larger = heads.select(*SITE_QUERY, page.alias("b"), F.pmod(F.xxhash64("url"), "blocks").alias("block"))
     smaller = heads.where(_reaches(remaining, 2 * of_both, size)).select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from searchperf.functions.measures import totals, weighted_position
 from searchperf.operators.components import connected_components
+from searchperf.operators.groups import join_per_group
 from searchperf.operators.ordered import with_preceding, with_range_bucket
 from searchperf.operators.pages import is_usable
 from searchperf.schemas import SITE_PAGE, SITE_QUERY
@@ -52,7 +53,7 @@ def rivalries(facts: DataFrame, rival_percent: int = 10) -> DataFrame:
         .where(F.col("pages") > 1)
     )
     contested = (
-        pages.join(shared, SITE_QUERY)
+        join_per_group(pages, shared, SITE_QUERY)
         .where(F.col("impressions") * 100 >= F.col("query_impressions") * rival_percent)
         .groupBy(*SITE_QUERY, "query_impressions")
         .agg(F.count("*").alias("rivals"), _leader().alias("leader"))
@@ -89,7 +90,7 @@ def topics(facts: DataFrame) -> DataFrame:
     """
     links = facts.where(is_usable() & (F.col("clicks") > 0)).select(*SITE_QUERY, "url").distinct()
     hubs = links.groupBy(SITE_QUERY).agg(F.min("url").alias("hub"))
-    ties = links.join(hubs, SITE_QUERY).groupBy(*SITE_PAGE, "hub").agg(F.count("*").alias("queries"))
+    ties = join_per_group(links, hubs, SITE_QUERY).groupBy(*SITE_PAGE, "hub").agg(F.count("*").alias("queries"))
     ties = materialize(ties, "page-ties")
     is_hub = F.col("url") == F.col("hub")
     edges = ties.where(~is_hub).select("site_id", F.col("url").alias("node"), F.col("hub").alias("neighbour"))
@@ -101,4 +102,5 @@ def topics(facts: DataFrame) -> DataFrame:
     sizes = pages.groupBy("site_id", "component").agg(
         F.min("url").alias("topic_url"), F.count("*").alias("topic_urls"), F.sum("queries").alias("topic_queries")
     )
-    return pages.join(sizes, ["site_id", "component"]).select(*SITE_PAGE, "topic_url", "topic_urls", "topic_queries")
+    sized = join_per_group(pages, sizes, ["site_id", "component"])
+    return sized.select(*SITE_PAGE, "topic_url", "topic_urls", "topic_queries")

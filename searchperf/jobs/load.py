@@ -21,9 +21,9 @@ from searchperf.operators.progress import open_days
 from searchperf.operators.pruning import PruningRule, keep_latest
 from searchperf.plans.dates import is_pending, work_list
 from searchperf.plans.quota import day_outcomes, pages_to_read
-from searchperf.schemas import FACT, FACT_KEY, OFFSET_KEY, PAGE_KEY, SITE_DAY
+from searchperf.schemas import FACT, OFFSET_KEY, PAGE_KEY, SITE_DAY
 from searchperf.session import materialize
-from searchperf.sources.warehouse import FACT_LAYOUT, Warehouse
+from searchperf.sources.warehouse import BY_DATE, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def run_scheduled(
         prune_progress(warehouse, run_time, pruning_rule)
     except Exception:
         logger.exception("the progress log could not be pruned; the load goes on with all of it")
-    with warehouse.transaction():
+    with reports.recording_crash(warehouse, run_time), warehouse.transaction():
         outcomes = _load_windows(warehouse, pages, run_time, "scheduled", F.lit(True))
         reports.record_failures(warehouse, outcomes, run_time)
         _end_backfill(warehouse, outcomes)
@@ -133,7 +133,7 @@ def _append_once(
     with warehouse.transaction():
         new = warehouse.append_new(APPENDED_PAGES, headers, identity)
         facts = facts_from_pages(pages, new, run_time, PAGE_FACT_KEY)
-        warehouse.append(warehouse.fact_table, facts.select(FACT.names), FACT_LAYOUT)
+        warehouse.append(warehouse.fact_table, facts.select(FACT.names), BY_DATE)
         quarantine_records(warehouse, pages, new)
     return facts.drop("page_id")
 
@@ -156,9 +156,10 @@ def upsert_facts(warehouse: Warehouse, pages: DataFrame, run_time: datetime) ->
     """
     chains = materialize(follow_chains(page_headers(pages)), "chains")
     updates = materialize(facts_from_pages(pages, chains, run_time), "fact-updates")
-    before = warehouse.read_touched(warehouse.fact_table, updates)
+    days = materialize(updates.select(SITE_DAY).distinct(), "updated-days")
+    stored = warehouse.read_touched(warehouse.fact_table, days).join(days, SITE_DAY, "left_semi")
+    merged = materialize(merge_by_key(stored, updates), "merged-facts")
     with warehouse.transaction():
-        warehouse.replace_rows(warehouse.fact_table, updates.select(FACT_KEY), updates)
+        warehouse.replace_rows(warehouse.fact_table, days, merged)
         quarantine_records(warehouse, pages, chains)
-    updated_days = updates.select(SITE_DAY).distinct()
-    return merge_by_key(before.join(updated_days, SITE_DAY, "left_semi"), updates)
+    return merged

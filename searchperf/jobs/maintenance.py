@@ -10,7 +10,7 @@ from searchperf.operators.pages import is_usable
 from searchperf.operators.progress import last_written, merge_by_date
 from searchperf.operators.pruning import RETENTION, PruningRule, keep_latest
 from searchperf.schemas import SITE_DEFAULTS, SITES
-from searchperf.sources.warehouse import FACT_LAYOUT, Warehouse
+from searchperf.sources.warehouse import BY_DATE, Warehouse
 
 CONSOLIDATED_FACTS = "consolidated_facts"
 QUARANTINED_FACTS = "quarantined_facts"
@@ -63,7 +63,7 @@ def consolidate_facts(warehouse: Warehouse, target: str = CONSOLIDATED_FACTS) ->
     has_key = is_usable() & F.col("data_date").isNotNull()
     with warehouse.transaction():
         warehouse.replace(QUARANTINED_FACTS, facts.where(~has_key))
-        return warehouse.replace(target, consolidated(facts.where(has_key)), FACT_LAYOUT)
+        return warehouse.replace(target, consolidated(facts.where(has_key)), BY_DATE)
 
 
 def compact_tables(warehouse: Warehouse) -> None:

@@ -13,7 +13,7 @@ from searchperf.operators.facts import compare_copies, day_totals, watermarks
 from searchperf.operators.progress import dated, has_records, migrated_state
 from searchperf.schemas import SITE_DAY
 from searchperf.session import materialize
-from searchperf.sources.warehouse import BY_DATE, FACT_LAYOUT, UNPARTITIONED, Warehouse
+from searchperf.sources.warehouse import BY_DATE, CLUSTERED, UNPARTITIONED, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ PROGRESS_LOG = "progress_log"
 MIGRATED_PROGRESS = "progress_v2"
 REBUILT_PROGRESS = "progress_rebuilt"
 
-GUARDED_FACT_LAYOUT = replace(FACT_LAYOUT, require_date_filter=True)
+MIGRATED_LAYOUT = replace(CLUSTERED, require_date_filter=True)
 
 # The watermark of a site that has no rows in the destination yet.
 NO_WATERMARK = date(1900, 1, 1)
@@ -48,7 +48,7 @@ def migrate_facts(warehouse: Warehouse, source: str = FACTS, target: str = MIGRA
         marks = materialize(watermarks(warehouse.read(target, full_scan=True)), "watermarks")
         rows = rows.join(marks, "site_id", "left").where(F.col("data_date") > _watermark())
     with warehouse.transaction():
-        added = warehouse.append(target, rows, GUARDED_FACT_LAYOUT)
+        added = warehouse.append(target, rows, MIGRATED_LAYOUT)
         warehouse.configure("fact_table", target)
     return added
 

@@ -1,5 +1,9 @@
 """Notification texts for finished runs and for errors. They go to outbox tables for a sender to pick up."""
 
+import logging
+import traceback
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +12,19 @@ from pyspark.sql import functions as F
 from searchperf.functions.clock import as_utc, civil, tokyo_time
 from searchperf.functions.ids import derived_id
 from searchperf.functions.measures import total
-from searchperf.schemas import SITE_DAY
+from searchperf.schemas import ERROR
 from searchperf.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 ERROR_LOG = "error_log"
 RUN_OUTBOX = "run_report_outbox"
 ERROR_OUTBOX = "error_report_outbox"
 
+# The types of the errors that a run logs.
+DATE_FAILED = "Data Processing Error"
+RUN_FAILED = "Main Process Error"
+
 # The wording of the run report.
 RESULTS_HEADING = "**日ごとの処理結果:**\n"
 FETCHED_LINE = "- %s: %s件\n"
@@ -95,19 +105,44 @@ def post_error_reports(warehouse: Warehouse, errors: DataFrame) -> DataFrame:
 
 def record_failures(warehouse: Warehouse, outcomes: DataFrame, run_time: datetime) -> None:
     """Log and report an error for each date of a run whose next page never landed."""
-    details = {"date": "data_date", "start_record": "records", "processed_count": "calls_used"}
-    context = [
-        F.struct(F.lit(name).alias("name"), F.col(column).cast("string").alias("value"))
-        for name, column in details.items()
-    ]
-    errors = outcomes.where(F.col("status") == "failed").select(
-        derived_id(*SITE_DAY, civil(run_time)).alias("error_id"),
+    failures = outcomes.where(F.col("status") == "failed").select(
         "site_id",
-        F.lit(as_utc(run_time)).alias("occurred_at"),
-        F.lit("Data Processing Error").alias("error_type"),
+        F.lit(DATE_FAILED).alias("error_type"),
         F.format_string("no page has landed at offset %s", "records").alias("error_message"),
         F.lit(None).cast("string").alias("traceback"),
-        F.array(*context).alias("context"),
+        _context(date=F.col("data_date"), start_record=F.col("records"), processed_count=F.col("calls_used")),
     )
+    _log_errors(warehouse, failures, run_time)
+
+
+@contextmanager
+def recording_crash(warehouse: Warehouse, run_time: datetime) -> Iterator[None]:
+    """If the block fails, log and report that for every site, since none was loaded, and raise it again."""
+    try:
+        yield
+    except Exception as crash:
+        details = [
+            F.lit(RUN_FAILED).alias("error_type"),
+            F.lit(str(crash).partition("\n")[0]).alias("error_message"),
+            F.lit(traceback.format_exc()).alias("traceback"),
+            _context(application=F.lit(warehouse.spark.sparkContext.applicationId)),
+        ]
+        try:
+            _log_errors(warehouse, warehouse.read("sites").select("site_id", *details), run_time)
+        except Exception:
+            logger.exception("the failure of the run could not be recorded")
+        raise
+
+
+def _context(**details: Column) -> Column:
+    entries = [
+        F.struct(F.lit(name).alias("name"), value.cast("string").alias("value")) for name, value in details.items()
+    ]
+    return F.array(*entries).alias("context")
+
+
+def _log_errors(warehouse: Warehouse, errors: DataFrame, run_time: datetime) -> None:
+    errors = errors.withColumn("occurred_at", F.lit(as_utc(run_time)))
+    errors = errors.withColumn("error_id", derived_id(*errors.columns)).select(ERROR.names)
     with warehouse.transaction():
         post_error_reports(warehouse, warehouse.append_new(ERROR_LOG, errors, ["error_id", "site_id"]))

@@ -9,12 +9,13 @@ model is four tables that grow with the data instead of having to fit on one mac
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.functions.measures import is_plausible, or_zero, totals, zero_filled
+from searchperf.functions.measures import is_plausible, or_zero, totals
 from searchperf.operators.pages import is_usable
 from searchperf.schemas import FACT_KEY, SITE_PAGE
+from searchperf.session import materialize
 from searchperf.sources.warehouse import Warehouse
 
 RANK_CURVE = "ctr_model_ranks"
@@ -97,13 +98,11 @@ def _step() -> Column:
 
 def _rank_curve(rows: DataFrame) -> DataFrame:
     """A rate for every step, also for those without rows."""
-    seen = rows.groupBy(_step()).agg(*totals("clicks", "impressions"))
-    steps = rows.sparkSession.range(0, _LAST_STEP + 1, numPartitions=1).toDF("step").join(seen, "step", "left")
-    steps = steps.select("step", *zero_filled("clicks", "impressions"))
-    all_steps = Window.partitionBy(F.col("step") >= 0)
-    overall = _bounded(F.try_divide(F.sum("clicks").over(all_steps), F.sum("impressions").over(all_steps)))
-    rate = (F.col("clicks") + _PRIOR_IMPRESSIONS * overall) / (F.col("impressions") + _PRIOR_IMPRESSIONS)
-    return steps.select("step", rate.alias("rate"), overall.alias("overall_rate"))
+    seen = materialize(rows.groupBy(_step()).agg(*totals("clicks", "impressions")), "rank-steps")
+    overall = seen.agg(_bounded(F.sum("clicks") / F.sum("impressions"))).first()[0]
+    rate = (or_zero("clicks") + _PRIOR_IMPRESSIONS * overall) / (or_zero("impressions") + _PRIOR_IMPRESSIONS)
+    steps = rows.sparkSession.range(0, _LAST_STEP + 1, numPartitions=1).toDF("step")
+    return steps.join(seen, "step", "left").select("step", rate.alias("rate"), F.lit(overall).alias("overall_rate"))
 
 
 def _with_expected_clicks(rows: DataFrame, curve: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ closing page or at an offset that never landed. Page sizes can differ between fe
 landed may overlap and only some of them lie on the chain.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchperf.functions.measures import is_true, or_zero, zero_filled
 from searchperf.operators.blocks import MAX_STEPS_PER_ROW, block_entries, whole_days
-from searchperf.operators.groups import split_by_group_size
+from searchperf.operators.groups import join_per_group, split_by_group_size
 from searchperf.operators.pages import is_closing, latest_fetches, next_row
 from searchperf.schemas import OFFSET_KEY, SITE_DAY
 from searchperf.session import materialize
@@ -27,7 +29,7 @@ def follow_chains(
     is followed from offset 0.
     """
 
-    def as_steps(part: DataFrame) -> DataFrame:
+    def as_steps(part: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
         steps = latest_fetches(part).select(
             *OFFSET_KEY,
             next_row().alias("next_row"),
@@ -37,12 +39,13 @@ def follow_chains(
         )
         if starts is None:
             return steps.withColumn("first_row", F.lit(0).cast("long"))
-        return steps.join(starts.select(*SITE_DAY, "first_row"), SITE_DAY)
+        return join(steps, starts.select(*SITE_DAY, "first_row"), SITE_DAY)
 
     short, long = split_by_group_size(headers, SITE_DAY, max_steps_per_row)
-    chains = _walk_whole_days(as_steps(short.repartition(*SITE_DAY)))
+    # These site-days are known to be small, so one shuffle by site-day can serve all steps.
+    chains = _walk_whole_days(as_steps(short.repartition(*SITE_DAY), DataFrame.join))
     if long is not None:
-        steps = materialize(as_steps(long), "long-chains")
+        steps = materialize(as_steps(long, join_per_group), "long-chains")
         chains = chains.unionByName(_walk_by_blocks(steps, max_steps_per_row, level=1))
     return chains.select(*OFFSET_KEY, *_HEADER_FIELDS, "page_index")
 

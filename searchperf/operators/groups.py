@@ -1,4 +1,4 @@
-"""The size check that comes before any step that holds a group in one row or task."""
+"""Guards against hot groups: a size check before a group is held in one place, and a join that can split one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,3 +13,13 @@ def split_by_group_size(rows: DataFrame, keys: list[str], limit: int) -> tuple[D
         return rows, None
     large = materialize(large, "large-groups")
     return rows.join(large, keys, "left_anti"), rows.join(large, keys, "left_semi")
+
+
+def join_per_group(rows: DataFrame, per_group: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows with the one row that `per_group` has for their group, such that a hot group can be split.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an aggregate
+    on the join key doesn't. Joining on the key's hash as well gives that side a shuffle of its own.
+    """
+    key_hash = {"_key_hash": F.xxhash64(*keys)}
+    return rows.withColumns(key_hash).join(per_group.withColumns(key_hash), [*key_hash, *keys], how).drop(*key_hash)

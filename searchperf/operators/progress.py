@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchperf.functions.measures import is_true, or_zero
-from searchperf.schemas import PROGRESS, SITE_DAY
+from searchperf.operators.groups import join_per_group
+from searchperf.schemas import SITE_DAY
 
 STATE_COLUMNS = ["record_position", "is_date_completed", "updated_at"]
 
@@ -146,7 +147,11 @@ def recent_rows(log: DataFrame, count: int = 50) -> DataFrame:
 def merge_by_date(target: DataFrame, updates: DataFrame) -> DataFrame:
     """MERGE of one update per site-day: every matching row takes its values, and the others are inserted."""
     changes = updates.select(*SITE_DAY, F.struct(*STATE_COLUMNS).alias("new"))
-    stored = target.select(*SITE_DAY, F.struct(*STATE_COLUMNS).alias("old"))
-    action = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
-    merged = stored.join(changes, SITE_DAY, "full").withColumn("state", F.coalesce("new", "old"))
-    return merged.select(*SITE_DAY, "state.*", action.alias("action")).select(*PROGRESS.names, "action")
+    action = F.when(F.col("new").isNull(), "kept").otherwise("updated")
+    stored = (
+        join_per_group(target, changes, SITE_DAY, "left")
+        .withColumn("state", F.coalesce("new", F.struct(*STATE_COLUMNS)))
+        .select(*SITE_DAY, "state.*", action.alias("action"))
+    )
+    inserted = updates.join(target.select(SITE_DAY).distinct(), SITE_DAY, "left_anti")
+    return stored.unionByName(inserted.withColumn("action", F.lit("inserted")))

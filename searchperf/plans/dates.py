@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from searchperf.functions.clock import SOURCE_LAG_DAYS, newest_due_date, tokyo_date, tokyo_time, typed_date
 from searchperf.functions.measures import is_true, or_zero
+from searchperf.operators.groups import join_per_group
 from searchperf.operators.progress import completed_days, is_completed
 from searchperf.operators.pruning import RETENTION
 from searchperf.schemas import SITE_DAY, SITE_DEFAULTS
@@ -85,7 +86,7 @@ def requested_ranges(requests: DataFrame, log: DataFrame) -> DataFrame:
     day_count = F.greatest(F.datediff(end, start) + 1, F.lit(0)).cast("long")
     done = or_zero(F.array_size(F.filter("completed", lambda day: day.between(start, end))))
     results = {"range_start": start, "range_end": end, "day_count": day_count, "pending_days": day_count - done}
-    return ranges.join(completed, "site_id", "left").select(
+    return join_per_group(ranges, completed, ["site_id"], "left").select(
         "run_id",
         "site_id",
         is_valid.alias("is_valid"),

@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 from searchperf.schemas import TABLES
 from searchperf.session import scratch_path
 from searchperf.sources import files, landing
-from searchperf.sources.warehouse import BY_DATE, FACT_LAYOUT, UNPARTITIONED, Warehouse
+from searchperf.sources.warehouse import BY_DATE, CLUSTERED, UNPARTITIONED, Warehouse
 
 # The run time, in Tokyo, that queries use unless they are given another.
 SNAPSHOT_TIME = datetime(2024, 2, 10, 20, 0, 0)
 
-LAYOUTS = {"search_fact": FACT_LAYOUT, "search_fact_v2": FACT_LAYOUT, "progress_v2": BY_DATE}
+LAYOUTS = {"search_fact": BY_DATE, "search_fact_v2": CLUSTERED, "progress_v2": BY_DATE}
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

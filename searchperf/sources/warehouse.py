@@ -11,7 +11,6 @@ Until that file appears, readers see the old tables, whole. A warehouse has one
 one fails when it finds its version number taken.
 """
 
-import copy
 import json
 import uuid
 from collections import Counter
@@ -63,7 +62,7 @@ class Layout:
 UNPARTITIONED = Layout()
 BY_DATE = Layout("data_date")
 BY_MONTH = Layout("data_date", monthly=True)
-FACT_LAYOUT = Layout("data_date", cluster_by=("url", "query"))
+CLUSTERED = Layout("data_date", cluster_by=("url", "query"))
 
 
 class Warehouse:
@@ -82,20 +81,17 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Make all changes of a block visible together, or none of them if it fails."""
-        if self._in_transaction:
-            yield
-            return
-        before = copy.deepcopy(self._state)
-        self._in_transaction = True
+        before = {part: dict(entries) for part, entries in self._state.items()}
+        is_nested, self._in_transaction = self._in_transaction, True
         try:
             yield
-            if self._state != before:
+            if not is_nested and self._state != before:
                 self._publish()
         except BaseException:
             self._state = before
             raise
         finally:
-            self._in_transaction = False
+            self._in_transaction = is_nested
 
     def setting(self, name: str, default: Any = None) -> Any:
         """A stored setting, such as a configured table or a stream's last batch."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from searchperf.audits.calls import CAUSE_WINDOW, distinct_calls, has_failed, was_throttled, with_causes
 from searchperf.functions.clock import tokyo_date
+from searchperf.operators.groups import join_per_group
 from searchperf.session import materialize
 from searchperf.sources.remote import CALLS_PER_MINUTE
 from searchperf.sources.warehouse import Layout, Warehouse
@@ -34,8 +35,7 @@ def update_call_minutes(warehouse: Warehouse, batch: DataFrame) -> None:
     new = warehouse.append_new(SEEN_CALLS, calls, ["call_id"], _BY_DAY)
     touched = new.select("day", "minute_start").distinct()
     minutes = (
-        warehouse.read_touched(SEEN_CALLS, touched)
-        .join(touched, touched.columns, "left_semi")
+        join_per_group(warehouse.read_touched(SEEN_CALLS, touched), touched, touched.columns, "left_semi")
         .groupBy(touched.columns)
         .agg(
             F.count("*").alias("calls"),
@@ -66,7 +66,7 @@ def update_error_causes(warehouse: Warehouse, batch: DataFrame) -> None:
     new_calls = warehouse.append_new(FAILED_CALLS, _in_slot(calls, "called_at"), ["call_id"], _BY_MONTH)
 
     def stored_in(name: str, slots: DataFrame) -> DataFrame:
-        return warehouse.read_touched(name, slots).join(slots, ["site_id", "slot"], "left_semi")
+        return join_per_group(warehouse.read_touched(name, slots), slots, ["site_id", "slot"], "left_semi")
 
     stale = stored_in(SEEN_ERRORS, _slots(new_errors, 0).unionByName(_slots(new_calls, 0, 1)))
     stale = materialize(stale, "errors-to-match")

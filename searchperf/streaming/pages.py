@@ -8,6 +8,7 @@ from searchperf.functions.measures import total, totals, zero_filled
 from searchperf.jobs.load import quarantine_records
 from searchperf.operators.aggregate import PAGE_FACT_KEY, daily_figures
 from searchperf.operators.completion import first_completions, page_spans
+from searchperf.operators.groups import join_per_group
 from searchperf.operators.pages import (
     distinct_pages,
     first_fetches,
@@ -20,7 +21,7 @@ from searchperf.operators.pages import (
 )
 from searchperf.schemas import OFFSET_KEY, PAGE, PAGE_KEY, PROGRESS, SITE_DAY
 from searchperf.session import materialize
-from searchperf.sources.warehouse import BY_DATE, BY_MONTH, FACT_LAYOUT, Warehouse
+from searchperf.sources.warehouse import BY_DATE, BY_MONTH, Warehouse
 
 PAGE_FACTS = "page_facts"
 LOADED_PAGES = "loaded_pages"
@@ -47,7 +48,7 @@ def load_pages(warehouse: Warehouse, batch: DataFrame) -> None:
     pages = distinct_pages(batch, winners).withColumn("insert_time_japan", landed)
     records = page_records(pages, "insert_time_japan")
     facts = daily_figures(records, [*PAGE_FACT_KEY, "insert_time_japan"])
-    warehouse.create(PAGE_FACTS, facts.schema, FACT_LAYOUT)
+    warehouse.create(PAGE_FACTS, facts.schema, BY_DATE)
     warehouse.replace_rows(PAGE_FACTS, winners.select(OFFSET_KEY), facts)
     quarantine_records(warehouse, batch, winners)
     warehouse.append(warehouse.progress_table, with_progress(winners, landed).select(PROGRESS.names))
@@ -117,6 +118,7 @@ def track_completion(warehouse: Warehouse, headers: DataFrame) -> None:
     """Remember which offsets the arriving headers span, and judge their site-days anew."""
     arrived = warehouse.append(LANDED_SPANS, page_spans(headers), BY_MONTH)
     days = arrived.select(SITE_DAY).distinct()
-    completions = first_completions(warehouse.read_touched(LANDED_SPANS, days).join(days, SITE_DAY, "left_semi"))
+    spans = join_per_group(warehouse.read_touched(LANDED_SPANS, days), days, SITE_DAY, "left_semi")
+    completions = first_completions(spans)
     warehouse.create(COMPLETED_DATES, completions.schema, BY_MONTH)
     warehouse.replace_rows(COMPLETED_DATES, days, completions)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from searchperf.operators.aggregate import merge_sums, sum_records, with_mean_position
 from searchperf.schemas import FACT_KEY
-from searchperf.sources.warehouse import FACT_LAYOUT, Warehouse
+from searchperf.sources.warehouse import BY_DATE, Warehouse
 
 DAILY_SUMS = "daily_sums"
 
@@ -12,7 +12,7 @@ DAILY_SUMS = "daily_sums"
 def add_to_daily_sums(warehouse: Warehouse, batch: DataFrame) -> None:
     """Add a batch to the stored sums. Means aren't stored, because means of batches don't merge."""
     sums = sum_records(batch)
-    warehouse.create(DAILY_SUMS, sums.schema, FACT_LAYOUT)
+    warehouse.create(DAILY_SUMS, sums.schema, BY_DATE)
     warehouse.rewrite(DAILY_SUMS, batch, lambda stored: merge_sums(stored.unionByName(sums)))
 
 

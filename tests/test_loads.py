@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from searchperf.jobs import ingest, load, reports
 from searchperf.operators.pages import distinct_pages, page_records
@@ -102,6 +103,16 @@ def test_a_failed_clean_up_does_not_stop_the_load(scene):
     assert warehouse.read("progress_log").count() == 3 + 5
 
 
+def test_a_crash_loads_nothing_and_is_reported_for_every_site(scene):
+    warehouse, pages = scene
+    before = stored_clicks(warehouse)
+    with pytest.raises(AnalysisException):
+        load.run_scheduled(warehouse, pages.drop("response"), RUN_TIME)
+    assert stored_clicks(warehouse) == before
+    notices = reopened(warehouse).read(reports.ERROR_OUTBOX)
+    assert bag(notices, "site_id", "subtitle") == {(1, reports.RUN_FAILED): 1, (2, reports.RUN_FAILED): 1}
+
+
 def test_a_later_daily_run_replaces_unfinished_dates_and_takes_over_backfilled_sites(scene):
     warehouse, pages = scene
     load.load_recent_dates(warehouse, pages, RUN_TIME)

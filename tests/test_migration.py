@@ -61,7 +61,7 @@ def test_the_progress_migration_creates_a_partitioned_table_and_reports_its_size
 
 
 def test_a_rebuild_ignores_what_an_earlier_one_left(unmigrated):
-    unmigrated.create(migration.REBUILT_PROGRESS, FACT, migration.GUARDED_FACT_LAYOUT)
+    unmigrated.create(migration.REBUILT_PROGRESS, FACT, migration.MIGRATED_LAYOUT)
     first = bag(migration.rebuild_progress(unmigrated))
     migration.rebuild_progress(unmigrated)
     assert reopened(unmigrated).progress_table == migration.REBUILT_PROGRESS

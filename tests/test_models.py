@@ -114,7 +114,8 @@ def test_segments_explain_most_of_the_spread_and_are_stored(spark, warehouse, sa
     found = segments.segment_queries(warehouse, read_table(spark, sample_dir, "search_fact")).toPandas()
     raw = np.column_stack([np.log(found.impressions), found.ctr, np.log(found.position)])
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
-    assert np.array(warehouse.read(segments.SCALING).first()[1:]).T == pytest.approx(np.array([raw.mean(0), raw.std(0)]))
+    means, deviations = zip(*warehouse.read(segments.SCALING).first()[1:])
+    assert means == pytest.approx(raw.mean(axis=0)) and deviations == pytest.approx(raw.std(axis=0))
 
     centres = warehouse.read(segments.CENTRES).orderBy("segment").toPandas()
     assert list(centres.queries) == list(np.bincount(found.segment)) and len(centres) == 6

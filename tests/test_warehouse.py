@@ -9,7 +9,7 @@ import pytest
 
 from searchperf import session
 from searchperf.schemas import FACT, SITE_DAY
-from searchperf.sources.warehouse import BY_DATE, BY_MONTH, FACT_LAYOUT, UNPARTITIONED, DateRangeRequired, Layout
+from searchperf.sources.warehouse import BY_DATE, BY_MONTH, CLUSTERED, UNPARTITIONED, DateRangeRequired, Layout
 from tests.helpers import Stopped, bag, folder_names, reopened
 from tests.made_up import fact, write_snapshot
 
@@ -65,7 +65,7 @@ def test_a_guarded_table_refuses_reads_without_a_range(warehouse, frame):
 
 def test_fact_files_are_sorted_by_url_and_query(warehouse, frame):
     rows = [fact(query, url) for query in "cab" for url in "zxy"]
-    (path,) = warehouse.append("facts", frame(rows, FACT), FACT_LAYOUT).inputFiles()
+    (path,) = warehouse.append("facts", frame(rows, FACT), CLUSTERED).inputFiles()
     stored = [(row["url"], row["query"]) for row in pq.ParquetFile(local(path)).read().to_pylist()]
     assert stored == sorted(row[2:4] for row in rows)
 
