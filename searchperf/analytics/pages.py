@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchperf.functions.measures import totals, weighted_position
+from searchperf.functions.measures import are_known, totals, weighted_position
 from searchperf.operators.components import connected_components
 from searchperf.operators.groups import join_per_group
 from searchperf.operators.ordered import with_preceding, with_range_bucket
@@ -15,7 +15,7 @@ from searchperf.session import materialize
 def click_concentration(facts: DataFrame, core_percent: int = 80) -> DataFrame:
     """Each page's totals, and whether it is among those that bring the first `core_percent` of the clicks."""
     pages = (
-        facts.dropna(subset="url")
+        facts.where(are_known("url"))
         .groupBy(SITE_PAGE)
         .agg(
             *totals("clicks", "impressions"),

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchperf.functions.measures import or_zero, total, totals, weighted_position, zero_filled
+from searchperf.functions.measures import are_known, or_zero, total, totals, weighted_position, zero_filled
 from searchperf.functions.text import distinct_terms
 from searchperf.operators.ordered import fill_calendar
 from searchperf.operators.pages import is_usable
@@ -58,7 +58,7 @@ def compare_periods(facts: DataFrame, last_date: date, days: int = 28) -> DataFr
 def weekly_turnover(facts: DataFrame) -> DataFrame:
     """Per site and week, how many queries are new, kept, won back and lost."""
     week = F.trunc("data_date", "week").alias("week_start")
-    active = facts.dropna(subset=["data_date", "query"]).select(*SITE_QUERY, week).distinct()
+    active = facts.where(are_known("data_date", "query")).select(*SITE_QUERY, week).distinct()
     last_active = F.lag("week_start").over(Window.partitionBy(SITE_QUERY).orderBy("week_start"))
     pause = F.col("pause_days")
     counts = {
@@ -79,7 +79,7 @@ def weekly_turnover(facts: DataFrame) -> DataFrame:
 
 def term_totals(facts: DataFrame, min_queries: int = 2) -> DataFrame:
     """Per site, the figures of each word that several of its queries hold. Each query is split only once."""
-    queries = facts.dropna(subset="query").groupBy(SITE_QUERY).agg(*totals("clicks", "impressions"))
+    queries = facts.where(are_known("query")).groupBy(SITE_QUERY).agg(*totals("clicks", "impressions"))
     return (
         queries.withColumn("term", F.explode(distinct_terms(F.col("query"))))
         .groupBy("site_id", "term")

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchperf.functions.measures import click_rate, is_ranked, rank_slot, totals, weighted_position, zero_filled
+from searchperf.functions.measures import (
+    are_known,
+    click_rate,
+    is_ranked,
+    rank_slot,
+    totals,
+    weighted_position,
+    zero_filled,
+)
 from searchperf.functions.urls import site_section
 from searchperf.operators.ordered import fill_calendar
 from searchperf.operators.progress import dated
@@ -36,7 +44,7 @@ def section_rollup(facts: DataFrame) -> DataFrame:
     levels = ["site_id", "month_start", "section"]
     # Distinct queries don't add up, so every level counts them anew from these already reduced rows.
     per_query = (
-        facts.dropna(subset=["data_date", "url"])
+        facts.where(are_known("data_date", "url"))
         .groupBy("site_id", month_start(), site_section(F.col("url")).alias("section"), "query")
         .agg(*totals("clicks", "impressions"))
     )

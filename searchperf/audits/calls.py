@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchperf.functions.clock import civil, iso_date, seconds_between, tokyo_date, tokyo_time
-from searchperf.functions.measures import is_true, totals
+from searchperf.functions.measures import are_known, is_true, totals
 from searchperf.operators.ordered import with_preceding
 from searchperf.operators.progress import dated, is_completed
 from searchperf.schemas import SITE_DAY
+from searchperf.session import materialize
 from searchperf.sources.remote import CALLS_PER_DAY, CALLS_PER_MINUTE, RETRIES
 
 MINUTE = timedelta(seconds=60)
@@ -42,7 +43,8 @@ def retry_series(calls: DataFrame) -> DataFrame:
     is_retry = ~F.col("previous.http_status").eqNullSafe(200) & (
         F.unix_micros("called_at") - F.unix_micros("previous.called_at") <= _micros(MINUTE)
     )
-    attempts = attempts.withColumn("opening", F.when(~is_true(is_retry), call))
+    attempts = attempts.withColumn("opening", F.when(~is_true(is_retry), call)).drop("previous")
+    attempts = materialize(attempts, "attempts")
     attempts = with_preceding(attempts, keys, minute, order, maxima={"earlier_opening": F.col("opening")})
     first_call_id = F.coalesce("opening", "earlier_opening")["call_id"]
     series = attempts.groupBy(first_call_id.alias("first_call_id"), "site_id").agg(
@@ -104,9 +106,7 @@ def with_causes(errors: DataFrame, failed_calls: DataFrame) -> DataFrame:
         return F.struct(at.alias("micros"), F.lit(sign).alias("sign"))
 
     # At equal times, sign orders a window's start before the calls and its end after them.
-    probes = errors.select(
-        "site_id", "error_id", F.inline(F.array(probe(window_start, -1), probe(micros, 1)))
-    )
+    probes = errors.select("site_id", "error_id", F.inline(F.array(probe(window_start, -1), probe(micros, 1))))
     calls = failed_calls.select(
         "site_id",
         F.unix_micros("called_at").alias("micros"),
@@ -147,7 +147,8 @@ def error_recoveries(errors: DataFrame, log: DataFrame) -> DataFrame:
         tokyo_time(F.col("occurred_at")).alias("moment"),
     )
     failures = dated(failures.distinct())
-    completions = log.where(is_completed()).select(*SITE_DAY, F.col("updated_at").alias("moment")).dropna()
+    completions = log.where(is_completed() & are_known("data_date", "updated_at"))
+    completions = completions.select(*SITE_DAY, F.col("updated_at").alias("moment"))
     age = seconds_between(F.col("moment"), civil(datetime(1970, 1, 1)))
     moments = (
         completions.withColumn("completion", F.struct(age.alias("age"), "moment"))

@@ -65,14 +65,12 @@ def states_changed_by_migration(log: DataFrame) -> DataFrame:
 
 def pruning_effects(log: DataFrame, cutoff: datetime) -> DataFrame:
     """Per site and pruning rule, the rows that it would delete and the completed dates that it would reopen."""
-
-    def counts(rows: DataFrame) -> DataFrame:
-        completed = F.count_distinct(F.when(is_completed(), F.col("data_date")))
-        return rows.groupBy("site_id").agg(F.count("*").alias("rows"), completed.alias("dates"))
-
-    left = [counts(rule(log, cutoff)).withColumn("rule", F.lit(name)) for name, rule in RULES.items()]
-    before = counts(log).toDF("site_id", "log_rows", "completed").withColumn("rule", F.explode(F.lit(list(RULES))))
-    return before.join(reduce(DataFrame.unionByName, left), ["site_id", "rule"], "left").select(
+    counts = [F.count("*").alias("rows"), F.count_distinct(F.when(is_completed(), F.col("data_date"))).alias("dates")]
+    survivors = [rule(log, cutoff).withColumn("rule", F.lit(name)) for name, rule in RULES.items()]
+    after = reduce(DataFrame.unionByName, survivors).groupBy("site_id", "rule").agg(*counts)
+    before = log.groupBy("site_id").agg(*counts).toDF("site_id", "log_rows", "completed")
+    before = before.withColumn("rule", F.explode(F.lit(list(RULES))))
+    return before.join(after, ["site_id", "rule"], "left").select(
         "site_id",
         "rule",
         "log_rows",

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,13 @@ from searchperf.sources.remote import FetchPolicy, HttpTransport
 from searchperf.sources.snapshot import create_table, current_table, read_tables
 from searchperf.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # These exist only while a migration is under way.
 _MIGRATION_TABLES = (migration.MIGRATED_FACTS, migration.MIGRATED_PROGRESS)
 
-_LOADS = {
-    "load-recent": load.load_recent_dates,
-    "backfill": load.backfill_new_sites,
+_WINDOW_LOADS = {"load-recent": load.load_recent_dates, "backfill": load.backfill_new_sites}
+_PAGE_LOADS = {
     "resume": load.resume_open_dates,
     "load-first-pages": load.load_first_pages,
     "append-pages": load.append_pages,
@@ -76,8 +78,22 @@ def _fetch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     def headers() -> dict[str, str]:
         return {"Authorization": f"Bearer {Path(token_file).read_text().strip()}"} if token_file else {}
 
-    transport = HttpTransport(options.endpoint, headers)
-    ingest.fetch_pending_dates(warehouse, transport, options.run_time, FetchPolicy(tasks=options.tasks))
+    transport, policy = HttpTransport(options.endpoint, headers), FetchPolicy(tasks=options.tasks)
+    if options.first_pages:
+        days = ingest.fetch_first_pages(warehouse, transport, policy)
+    elif options.dates:
+        days = ingest.fetch_date_range(warehouse, transport, *options.dates, policy)
+    else:
+        days = ingest.fetch_pending_dates(warehouse, transport, options.run_time, policy)
+    done = days.selectExpr("count(*) days", "count_if(is_complete) whole", "sum(pages_landed) pages").first()
+    logger.info("%d of %d site-days have landed in full", done.whole, done.days)
+    if done.days and not done.pages:
+        raise RuntimeError(f"the source answered no call properly; see the table {ingest.QUARANTINED_CALLS}")
+
+
+def _land_calls(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Land the answers in the call log, without calling the source."""
+    ingest.land_calls(warehouse, warehouse.read(ingest.CALL_LOG))
 
 
 def _land_export(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -114,6 +130,12 @@ def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
         print(f"unused {folder}")
 
 
+def _read(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Show or export a table, such as an outbox or a quarantine, or a range of its dates."""
+    rows = warehouse.read_range(options.table, *options.dates) if options.dates else warehouse.read(options.table)
+    _deliver(rows, options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a snapshot or a warehouse, which it leaves unchanged."""
     query = named_queries()[options.name]
@@ -133,8 +155,21 @@ def _slice(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(wanted.orderBy("source_row"), options)
 
 
-def _pages(warehouse: Warehouse) -> DataFrame:
-    return current_table(warehouse, "landed_pages")
+def _load(job: Callable, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    job(warehouse, _pages(warehouse, options.dates), options.run_time)
+
+
+def _check_pages(job: Callable, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    job(warehouse, _pages(warehouse, options.dates))
+
+
+def _change_tables(job: Callable, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    job(warehouse)
+
+
+def _pages(warehouse: Warehouse, dates: tuple[date, date] | None = None) -> DataFrame:
+    pages = current_table(warehouse, "landed_pages")
+    return pages.where(pages.data_date.between(*dates)) if dates else pages
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -152,6 +187,11 @@ def _table_location(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _date_range(text: str) -> tuple[date, date]:
+    start, _, end = text.partition("..")
+    return date.fromisoformat(start), date.fromisoformat(end or start)
+
+
 def _run_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment.tzinfo or moment.microsecond:
@@ -161,10 +201,12 @@ def _run_time(text: str) -> datetime:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="searchperf", description=__doc__)
+    parser.set_defaults(dates=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    stored, timed, pruned, read, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    stored.add_argument("--warehouse", required=True, help="root folder of the warehouse to change")
+    stored, timed, ranged, pruned, read, shown = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     timed.add_argument("--run-time", type=_run_time, default=now_in_tokyo(), help="Tokyo time; now by default")
+    ranged.add_argument("--dates", type=_date_range, metavar="FIRST[..LAST]", help="work on just these dates")
     pruned.add_argument("--rule", choices=pruning.RULES, default="keep_latest", help="how to prune the log")
     read.add_argument("--data", required=True, help="folder of the snapshot or warehouse to read")
     shown.add_argument("--where", default="true", help="SQL condition on the result")
@@ -186,23 +228,28 @@ def _parser() -> argparse.ArgumentParser:
     init = add_job("init", _init)
     init.add_argument("--table", type=_table_location, action="append", default=[], metavar="NAME=PATH")
     add_job("set-sites", _set_sites).add_argument("file")
-    fetch = add_job("fetch", _fetch, timed)
+    fetch = add_job("fetch", _fetch, timed, ranged)
+    fetch.add_argument("--first-pages", action="store_true", help="just the first page of each site's start_date")
     fetch.add_argument("--endpoint", required=True, help="url to post to; {site} stands for the site's url")
     fetch.add_argument("--token-file", help="file on every executor that holds the current bearer token")
     fetch.add_argument("--tasks", type=int, default=FetchPolicy.tasks, help="sites fetched at the same time")
+    add_job("land-calls", _land_calls)
     add_job("land-export", _land_export, timed)
     add_job("run", _run, timed, pruned)
-    for name, job in _LOADS.items():
-        add_job(name, lambda store, options, job=job: job(store, _pages(store), options.run_time), timed, described=job)
+    for name, job in _WINDOW_LOADS.items():
+        add_job(name, partial(_load, job), timed, described=job)
+    for name, job in _PAGE_LOADS.items():
+        add_job(name, partial(_load, job), timed, ranged, described=job)
     for name, job in _PAGE_CHECKS.items():
-        add_job(name, lambda store, options, job=job: job(store, _pages(store)), described=job)
+        add_job(name, partial(_check_pages, job), ranged, described=job)
     add_job("report-errors", _report_errors)
     add_job("prune", _prune, timed, pruned)
     for name, job in _TABLE_JOBS.items():
-        add_job(name, lambda store, options, job=job: job(store), described=job)
+        add_job(name, partial(_change_tables, job), described=job)
     progress_tables = [migration.MIGRATED_PROGRESS, migration.REBUILT_PROGRESS]
     add_job("swap", _swap, timed).add_argument("--progress", choices=progress_tables, required=True)
     add_job("status", _status)
+    add_job("read", _read, ranged, shown).add_argument("table")
 
     add("query", _query, _query, read, timed, shown).add_argument("name", choices=named_queries(), metavar="NAME")
     add("stream", _stream, _stream, read, stored).add_argument("name", choices=named_queries("streaming"))

@@ -1,5 +1,8 @@
 """Sums and ratios of the search measures, with the library's rules for missing values."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def are_known(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this is pushed down into a scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def is_true(condition: Column | str) -> Column:
     """The condition, with null counting as false."""
     return F.coalesce(condition, F.lit(False))

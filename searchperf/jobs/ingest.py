@@ -1,6 +1,6 @@
 """From the remote source to checked pages: fetch, land, validate and note in the ledger."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +37,35 @@ PAGE_LEDGER = "page_ledger"
 def fetch_pending_dates(
     warehouse: Warehouse, transport: Transport, run_time: datetime, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
-    """Fetch every site's pending dates, log the calls and land the pages. Returns how far each date got."""
+    """Fetch the dates that the next run will want to load."""
     work = work_list(warehouse.read("sites"), warehouse.read(warehouse.progress_table), run_time)
-    pending = work.where(is_pending())
+    return fetch_days(warehouse, work.where(is_pending()), transport, policy)
+
+
+def fetch_date_range(
+    warehouse: Warehouse, transport: Transport, start: date, end: date, policy: FetchPolicy = FetchPolicy()
+) -> DataFrame:
+    """Fetch a range of dates for every site, completed or not, for instance to reload revised figures."""
+    if end < start:
+        raise ValueError(f"the range ends on {end}, before its start on {start}")
+    days = warehouse.read("sites").withColumn("data_date", F.explode(F.sequence(F.lit(start), F.lit(end))))
+    return fetch_days(warehouse, days, transport, policy)
+
+
+def fetch_first_pages(warehouse: Warehouse, transport: Transport, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Fetch just the first page of each site's configured date."""
+    sites = warehouse.read("sites").where(F.col("start_date").isNotNull())
+    days = sites.withColumns({"data_date": F.col("start_date"), "daily_api_limit": F.lit(1)})
+    return fetch_days(warehouse, days, transport, policy)
+
+
+def fetch_days(warehouse: Warehouse, wanted: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
+    """Fetch site-days, given with their site's settings; log the calls and land the pages.
+
+    Returns how far each site-day got.
+    """
     # The calls are committed by themselves: if landing fails, it can be repeated without spending quota.
-    calls = warehouse.append(CALL_LOG, fetch_calls(pending, transport, policy))
+    calls = warehouse.append(CALL_LOG, fetch_calls(wanted, transport, policy))
     parsed = land_calls(warehouse, calls).withColumn("record_count", record_count())
     is_landed = F.col("outcome") == "ok"
     days = parsed.groupBy(SITE_DAY).agg(
@@ -50,7 +74,7 @@ def fetch_pending_dates(
         total("record_count").alias("records"),
         F.bool_or(is_landed & is_closing()).alias("closed"),
     )
-    return pending.join(days, SITE_DAY, "left").select(
+    return wanted.join(days, SITE_DAY, "left").select(
         *SITE_DAY, *zero_filled("calls", "pages_landed", "records"), is_true("closed").alias("is_complete")
     )
 

@@ -16,6 +16,11 @@ from searchperf.plans.quota import day_outcomes, pages_to_read
 from searchperf.schemas import OFFSET_KEY, SITE_DAY
 from searchperf.sources.landing import read_pages
 from searchperf.sources.snapshot import SNAPSHOT_TIME, read_table, read_tables, working_copy
+from searchperf.sources.warehouse import Warehouse
+
+
+def _facts(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(warehouse.fact_table, full_scan=True)
 
 
 def parse_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def scheduled_run(spark: SparkSession, data_dir: str, run_time: datetime = SNAPS
     """The whole scheduled run: each date's outcome, and its rows in both tables afterwards."""
     warehouse = working_copy(spark, data_dir, "sites", "progress_log", "search_fact")
     outcomes = load.run_scheduled(warehouse, read_table(spark, data_dir, "landed_pages"), run_time)
-    facts = day_totals(warehouse.read(warehouse.fact_table))
+    facts = day_totals(_facts(warehouse))
     log = warehouse.read(warehouse.progress_table).groupBy(SITE_DAY).agg(F.count("*").alias("progress_rows"))
     stored = outcomes.join(facts, SITE_DAY, "left").join(log, SITE_DAY, "left")
     return stored.select(*SITE_DAY, "status", "pages_read", "records", *zero_filled("fact_rows", "progress_rows"))
@@ -67,7 +72,7 @@ def initial_backfill(spark: SparkSession, data_dir: str, run_time: datetime = SN
     """The first run of new sites: how far each date got, and what is stored for it."""
     warehouse = working_copy(spark, data_dir, "sites", "progress_log", "search_fact")
     outcomes = load.backfill_new_sites(warehouse, read_table(spark, data_dir, "landed_pages"), run_time)
-    stored = outcomes.join(day_totals(warehouse.read(warehouse.fact_table)), SITE_DAY, "left")
+    stored = outcomes.join(day_totals(_facts(warehouse)), SITE_DAY, "left")
     return stored.where(F.col("pages_read") > 0).select(
         *SITE_DAY,
         "pages_read",
@@ -98,7 +103,7 @@ def idempotent_reload(spark: SparkSession, data_dir: str, run_time: datetime = S
     """Replace every fully landed date; returns the totals of each site-day of the table afterwards."""
     warehouse = working_copy(spark, data_dir, "search_fact")
     days = load.reload_complete_dates(warehouse, read_table(spark, data_dir, "landed_pages"), run_time)
-    stored = day_totals(warehouse.read(warehouse.fact_table)).withColumnRenamed("fact_rows", "row_count")
+    stored = day_totals(_facts(warehouse)).withColumnRenamed("fact_rows", "row_count")
     return stored.join(days.withColumn("reloaded", F.lit(True)), SITE_DAY, "left").select(
         *SITE_DAY, is_true("reloaded").alias("reloaded"), "row_count", "clicks", "impressions"
     )
@@ -160,15 +165,15 @@ def migrate_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first run of the fact migration; describes each site-day of the new table."""
     warehouse = working_copy(spark, data_dir, "search_fact")
     migration.migrate_facts(warehouse)
-    return day_profiles(warehouse.read(warehouse.fact_table, full_scan=True))
+    return day_profiles(_facts(warehouse))
 
 
 def incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A later run of the fact migration, which adds the rows after each site's newest copied date."""
     warehouse = working_copy(spark, data_dir, "search_fact", "search_fact_v2")
-    before = warehouse.read("search_fact_v2")
+    source, before = read_tables(spark, data_dir, "search_fact", "search_fact_v2")
     migration.migrate_facts(warehouse)
-    return migration.backfill_summary(warehouse.read("search_fact"), before, warehouse.read(warehouse.fact_table))
+    return migration.backfill_summary(source, before, _facts(warehouse))
 
 
 def fact_range_scan(

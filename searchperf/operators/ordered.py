@@ -1,6 +1,6 @@
 """Running figures over ordered groups that may be too large for one task, and gap-free calendars."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,12 +19,15 @@ def with_preceding(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
+    look_up: Callable[[DataFrame], DataFrame] = lambda slices: slices,
 ) -> DataFrame:
     """Add `sums` and `maxima` over the rows before each row in its group, and `totals` over the whole group.
 
     A plain window would sort each group in one task. Here `bucket`, which must never decrease along the
     order, cuts a group into slices. Each slice is sorted by `order` on its own, and only one summary row per
     slice is needed to carry the figures from slice to slice. Keys and bucket must not be null.
+
+    `look_up` may join more columns by the keys. It runs on the summaries, which spares the rows a shuffle.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     rows = rows.withColumn(_BUCKET, bucket)
@@ -45,7 +48,7 @@ def with_preceding(
     )
     running = {name: F.col(name) + or_zero(F.sum(value).over(earlier_rows)) for name, value in sums.items()}
     running |= {name: F.greatest(name, F.max(value).over(earlier_rows)) for name, value in maxima.items()}
-    return rows.join(carried, slice_key).withColumns(running).drop(_BUCKET)
+    return rows.join(look_up(carried), slice_key).withColumns(running).drop(_BUCKET)
 
 
 def with_range_bucket(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

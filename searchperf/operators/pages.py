@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from searchperf.functions.clock import is_among_dates
 from searchperf.functions.ids import derived_id
-from searchperf.functions.measures import or_zero
+from searchperf.functions.measures import are_known, or_zero
 from searchperf.operators.ordered import with_preceding
 from searchperf.schemas import OFFSET_KEY, PAGE, PAGE_KEY, SITE_DAY, SITE_DEFAULTS
 
@@ -41,7 +41,7 @@ def is_closing() -> Column:
 
 def is_usable() -> Column:
     """Of a record or fact row: whether it has both a query and a url. Empty text counts."""
-    return F.col("query").isNotNull() & F.col("url").isNotNull()
+    return are_known("query", "url")
 
 
 def on_dates_of(pages: DataFrame, days: DataFrame) -> DataFrame:
@@ -113,11 +113,12 @@ def paginate(records: DataFrame, sites: DataFrame) -> DataFrame:
         order=["row_no"],
         sums={"source_row": F.lit(1)},
         totals={"day_records": F.lit(1)},
+        look_up=lambda slices: slices.join(sites.select("site_id", "batch_size"), "site_id", "left"),
     )
     row_limit = F.coalesce("batch_size", F.lit(SITE_DEFAULTS["batch_size"]))
     start_row = F.col("source_row") - F.col("source_row") % row_limit
     size = F.least(row_limit, F.col("day_records") - start_row)
-    return numbered.join(sites.select("site_id", "batch_size"), "site_id", "left").select(
+    return numbered.select(
         *records.columns,
         "source_row",
         row_limit.alias("row_limit"),

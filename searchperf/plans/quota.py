@@ -7,7 +7,8 @@ from searchperf.functions.measures import is_true, or_zero, zero_filled
 from searchperf.operators.chains import follow_chains
 from searchperf.operators.pages import is_closing, saved_position
 from searchperf.plans.dates import is_pending
-from searchperf.schemas import SITE_DAY
+from searchperf.schemas import OFFSET_KEY, SITE_DAY
+from searchperf.session import materialize
 
 
 def _newest_first() -> WindowSpec:
@@ -22,18 +23,18 @@ def pages_to_read(headers: DataFrame, work: DataFrame) -> DataFrame:
     """
     pending = work.where(is_pending()).select(*SITE_DAY, "daily_api_limit")
     chains = follow_chains(headers, pending.withColumn("first_row", F.lit(0).cast("long")))
-    cost = (F.col("record_count") > 0).cast("long")
-    budgets = (
-        chains.groupBy(SITE_DAY)
+    limit, cost = F.col("daily_api_limit"), (F.col("record_count") > 0).cast("long")
+    in_line = materialize(chains.join(pending, SITE_DAY).where(F.col("page_index") < limit), "pages-in-line")
+    newer = (
+        in_line.groupBy(SITE_DAY)
         .agg(F.sum(cost).alias("calls"))
-        .join(pending, SITE_DAY)
         .withColumn("newer_calls", F.sum("calls").over(_newest_first()) - F.col("calls"))
     )
     calls_before = F.col("newer_calls") + F.col("page_index")
     return (
-        chains.join(budgets, SITE_DAY)
-        .where(calls_before < F.col("daily_api_limit"))
-        .select(*chains.drop("page_index").columns, (calls_before + cost).alias("calls_used"))
+        in_line.join(newer, SITE_DAY)
+        .where(calls_before < limit)
+        .select(*OFFSET_KEY, "page_id", "row_limit", "record_count", (calls_before + cost).alias("calls_used"))
     )
 
 

@@ -38,8 +38,11 @@ def current_table(warehouse: Warehouse, name: str) -> DataFrame:
     """What an input table's name stands for in a warehouse, where migrations may have redirected it."""
     if name == "landed_pages":
         return _landed_pages(warehouse)
-    configured = {"search_fact": warehouse.fact_table, "progress_log": warehouse.progress_table}
-    return warehouse.read(configured.get(name, name), full_scan=True)
+    return warehouse.read(_configured_name(warehouse, name), full_scan=True)
+
+
+def _configured_name(warehouse: Warehouse, name: str) -> str:
+    return {"search_fact": warehouse.fact_table, "progress_log": warehouse.progress_table}.get(name, name)
 
 
 def _landed_pages(warehouse: Warehouse) -> DataFrame:
@@ -73,14 +76,13 @@ def create_table(warehouse: Warehouse, name: str, origin: str | None = None) ->
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """A new warehouse in the scratch folder, in which a job can change the named tables without harm.
 
-    A snapshot's files aren't copied for this, so the copy costs nothing until it is changed.
+    No file is copied for this, so it costs nothing until it is changed.
     """
-    source, copy = Warehouse(spark, data_dir), Warehouse(spark, scratch_path(spark, "warehouse"))
-    with copy.transaction():
+    source, scratch = Warehouse(spark, data_dir), Warehouse(spark, scratch_path(spark, "warehouse"))
+    with scratch.transaction():
         for name in names:
             if source.tables:
-                create_table(copy, name)
-                copy.append(name, current_table(source, name))
+                scratch.copy(_configured_name(source, name), name, holder=source)
             else:
-                create_table(copy, name, origin=f"{data_dir}/{name}.parquet")
-    return copy
+                create_table(scratch, name, origin=f"{data_dir}/{name}.parquet")
+    return scratch

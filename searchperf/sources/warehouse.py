@@ -19,6 +19,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,8 +131,8 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Written folders that no table uses any more, for the storage's retention policy to expire."""
         used = {folder.split("/")[0] for name in self.tables for folder in self._table(name)["folders"]}
-        data = f"{self.root}/data"
-        return [f"{data}/{name}" for name in files.list_names(self.spark, data) if name not in used]
+        written = files.list_names(self.spark, f"{self.root}/data")
+        return [self._full_path(folder) for folder in written if folder.startswith("write=") and folder not in used]
 
     def create(
         self, name: str, schema: StructType, layout: Layout = UNPARTITIONED, origin: str | None = None
@@ -146,9 +147,14 @@ class Warehouse:
                 name, schema=schema.jsonValue(), layout=asdict(layout), origin=origin, moved=[], folders=[]
             )
 
-    def copy(self, source: str, target: str) -> None:
-        """Make `target` a copy of `source`, with its schema and layout. They share their unchanging files."""
-        self._update(target, **self._table(source))
+    def copy(self, source: str, target: str, holder: "Warehouse | None" = None) -> None:
+        """Make `target` a copy of a table here or in `holder`, with its schema and layout.
+
+        The two share their files, which never change, so this takes no time whatever their size.
+        """
+        table = (holder or self)._table(source)
+        folders = [holder._full_path(folder) for folder in table["folders"]] if holder else table["folders"]
+        self._update(target, **{**table, "folders": folders})
 
     def drop(self, name: str) -> None:
         """Forget a table if it exists."""
@@ -274,19 +280,24 @@ class Warehouse:
             parts.append(origin.where(~layout.holds(table["moved"])))
         return reduce(DataFrame.unionByName, parts).where(condition)
 
+    def _full_path(self, folder: str) -> str:
+        return f"{self.root}/data/{folder}" if folder.startswith("write=") else folder
+
     def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
-        schema, data = self.schema(name), f"{self.root}/data"
+        """One scan for all folders of one warehouse: to Spark, `write` is just another partition column."""
+        schema = self.schema(name)
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(nulls).limit(0)
+        by_base = groupby(sorted(map(self._full_path, folders)), lambda path: path.rpartition("/write=")[0])
         with files.batched_listing(self.spark):
-            reader = self.spark.read.schema(schema).option("basePath", data)
-            return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(schema.names)
+            scans = [self.spark.read.schema(schema).option("basePath", base).parquet(*paths) for base, paths in by_base]
+        return reduce(DataFrame.unionByName, scans).select(schema.names)
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         layout, rows = self.layout(name), rows.select(self.schema(name).names)
         folder = f"write={name}-{uuid.uuid4().hex}"
-        path = f"{self.root}/data/{folder}"
+        path = self._full_path(folder)
         if not layout.date_column:
             rows.write.parquet(path)
             return [folder]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from searchperf.audits.calls import CAUSE_WINDOW, distinct_calls, has_failed, was_throttled, with_causes
 from searchperf.functions.clock import tokyo_date
+from searchperf.functions.measures import are_known
 from searchperf.operators.groups import join_per_group
 from searchperf.session import materialize
 from searchperf.sources.remote import CALLS_PER_MINUTE
@@ -60,8 +61,8 @@ def update_error_causes(warehouse: Warehouse, batch: DataFrame) -> None:
 
     Time is cut into slots as long as the window, so a call can only cause errors in its slot and the next.
     """
-    errors = batch.dropna(subset="error_id").select("error_id", "site_id", "occurred_at").distinct()
-    calls = distinct_calls(batch.dropna(subset="call_id"))
+    errors = batch.where(are_known("error_id")).select("error_id", "site_id", "occurred_at").distinct()
+    calls = distinct_calls(batch.where(are_known("call_id")))
     new_errors = warehouse.append_new(SEEN_ERRORS, _in_slot(errors, "occurred_at"), ["error_id"], _BY_MONTH)
     new_calls = warehouse.append_new(FAILED_CALLS, _in_slot(calls, "called_at"), ["call_id"], _BY_MONTH)
 

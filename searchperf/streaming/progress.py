@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from searchperf.audits.progress import RUN_TIME_LIMIT
 from searchperf.functions.clock import civil, seconds_between
+from searchperf.functions.measures import are_known
 from searchperf.operators.progress import current_state, is_completed
 from searchperf.operators.pruning import RETENTION, is_old, keep_latest
 from searchperf.schemas import PROGRESS
@@ -72,7 +73,7 @@ def _run_pieces(rows: DataFrame) -> DataFrame:
     """Reduce rows to at most 16 pieces per site and day: all rows within one gap's length are of one run."""
     period = F.floor(seconds_between(civil(datetime(1970, 1, 1)), F.col("updated_at")) / RUN_GAP.total_seconds())
     return (
-        rows.dropna(subset="updated_at")
+        rows.where(are_known("updated_at"))
         .groupBy("site_id", period.alias("period"))
         .agg(
             F.min("updated_at").alias("run_start"),

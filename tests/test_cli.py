@@ -7,6 +7,7 @@ import pytest
 
 from searchperf.cli import main
 from searchperf.sources.snapshot import read_table
+from searchperf.sources.warehouse import DateRangeRequired
 from tests.helpers import bag, reopened
 from tests.made_up import DUE, fact, write_snapshot
 
@@ -26,9 +27,14 @@ def test_from_an_export_to_a_migrated_warehouse(spark, warehouse, tmp_path, caps
     job("land-export")
     job("run", "--run-time", "2024-02-10 08:45:00")
     job("migrate-facts")
+    with pytest.raises(DateRangeRequired):
+        job("read", "search_fact_v2")
+    job("read", "search_fact_v2", f"--dates={DUE}", "--where", "site_id = 7")
+    assert capsys.readouterr().out.count("tea") == 1
     job("rebuild-progress")
     job("run", "--run-time", "2024-02-11 08:45:00", "--rule", "keep_state")
     job("swap", "--progress", "progress_rebuilt", "--run-time", "2024-02-11 10:00:00")
+    job("reload", f"--dates={DUE}..{next_day}")
     job("compact")
     job("status")
     assert "table search_fact_backup_20240211010000" in capsys.readouterr().out

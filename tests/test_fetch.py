@@ -86,6 +86,17 @@ def test_calls_are_spaced_by_the_rate_limit_and_the_retry_delay(warehouse, fetch
     assert retry > 0.39 and len(others) == 2 and min(others) > 0.09
 
 
+def test_a_range_and_a_first_page_are_fetched_whatever_the_log_says(warehouse, frame):
+    warehouse.append("sites", frame([site(1, start_date=DAYS[4]), site(2, limit=1)], SITES))
+    transport, policy = source([0, 0, 1, 3, 9]), FetchPolicy(calls_per_minute=math.inf)
+    columns = ["site_id", "data_date", "records"]
+    assert bag(ingest.fetch_first_pages(warehouse, transport, policy), *columns) == {(1, DAYS[4], 2): 1}
+    ranged = ingest.fetch_date_range(warehouse, transport, DAYS[3], DAYS[2], policy)
+    assert set(bag(ranged, *columns)) == {(1, DAYS[2], 1), (1, DAYS[3], 3), (2, DAYS[2], 1), (2, DAYS[3], 0)}
+    with pytest.raises(ValueError, match="before its start"):
+        ingest.fetch_date_range(warehouse, transport, DAYS[2], DAYS[3], policy)
+
+
 def test_http_transport_reports_answers_refusals_and_timeouts():
     # The endpoint and token are made up for the test, and no connection is opened.
     transport = HttpTransport("https://source.example/{site}/query", lambda: {"Authorization": "Bearer made-up"})

@@ -3,14 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from searchperf.catalogue import named_queries
 
-QUERIES = named_queries("operators", "plans", "audits", "analytics")
+QUERIES = named_queries("operators", "plans", "audits", "analytics", "models")
 
 
 @pytest.fixture
-def plan_of(spark, awkward_dir, capsys):
+def plan_of(spark, awkward_dir, capsys, monkeypatch):
+    """Gives the plans of a query's result and of everything that it writes on the way."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+
     def explain(name: str) -> str:
         QUERIES[name](spark, awkward_dir).explain("formatted")
         return capsys.readouterr().out

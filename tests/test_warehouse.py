@@ -9,6 +9,7 @@ import pytest
 
 from searchperf import session
 from searchperf.schemas import FACT, SITE_DAY
+from searchperf.sources.snapshot import working_copy
 from searchperf.sources.warehouse import BY_DATE, BY_MONTH, CLUSTERED, UNPARTITIONED, DateRangeRequired, Layout
 from tests.helpers import Stopped, bag, folder_names, reopened
 from tests.made_up import fact, write_snapshot
@@ -100,6 +101,18 @@ def test_a_reader_and_a_copy_keep_their_rows_when_the_table_changes(warehouse, f
     assert warehouse.read("facts").isEmpty()
 
 
+def test_a_working_copy_of_a_warehouse_shares_its_files_and_leaves_it_alone(spark, warehouse, frame):
+    shared = set(warehouse.append("migrated", frame(ROWS, FACT), BY_DATE).inputFiles())
+    warehouse.configure("fact_table", "migrated")
+    scratch = working_copy(spark, warehouse.root, "search_fact")
+    assert set(scratch.read("search_fact").inputFiles()) == shared
+
+    new = frame([fact("new", day=JAN_30)], FACT)
+    scratch.replace_rows("search_fact", new.select(SITE_DAY), new)
+    assert bag(scratch.read("search_fact")) == dict.fromkeys([fact("new", day=JAN_30), *ROWS[1:]], 1)
+    assert bag(reopened(warehouse).read("migrated")) == dict.fromkeys(ROWS, 1)
+
+
 @LAYOUTS
 def test_compaction_merges_folders_and_changes_no_row(warehouse, frame, layout):
     for _ in range(3):
