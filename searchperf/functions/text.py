@@ -9,9 +9,10 @@ def folded(text: Column) -> Column:
     # Spark has no function for normal forms, but it ships the ICU library, which has one.
     composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
     lowered = F.collate(F.lower(F.collate(composed, "UNICODE")), "UTF8_BINARY")
-    return lowered.cast("string")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(lowered.cast("string"))
 
 
 def distinct_terms(query: Column) -> Column:
     """The different words of a query, whatever their case, width or spacing."""
-    return F.array_distinct(F.array_remove(F.split(folded(query), r"\p{IsWhite_Space}+"), ""))
+    return F.array_distinct(F.regexp_extract_all(folded(query), F.lit(r"\P{IsWhite_Space}+"), 0))

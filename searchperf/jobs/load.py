@@ -5,6 +5,8 @@ progress rows. It all becomes visible at once, so a restart finds either everyth
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from searchperf.functions.clock import civil
 from searchperf.jobs import reports
 from searchperf.jobs.maintenance import prune_progress
+from searchperf.jobs.migration import LAST_LOADED_SETTING
 from searchperf.operators.aggregate import PAGE_FACT_KEY, facts_from_pages
 from searchperf.operators.chains import closed_days, follow_chains
 from searchperf.operators.facts import merge_by_key
@@ -79,10 +82,9 @@ def _load_windows(
     pages = on_dates_of(pages, work.where(is_pending()))
     read = materialize(pages_to_read(page_headers(pages), work), "pages-read")
     outcomes = day_outcomes(work, read).withColumns({"job": F.lit(job), "run_time": civil(run_time)})
-    with warehouse.transaction():
-        days_read = read.where(F.col("start_row") == 0).select(SITE_DAY)
-        warehouse.replace_rows(warehouse.fact_table, days_read, facts_from_pages(pages, read, run_time))
-        quarantine_records(warehouse, pages, read)
+    days_read = read.where(F.col("start_row") == 0).select(SITE_DAY)
+    with _loading(warehouse, pages, read) as fact_table:
+        warehouse.replace_rows(fact_table, days_read, facts_from_pages(pages, read, run_time))
         warehouse.append(warehouse.progress_table, with_progress(read, civil(run_time)))
         return warehouse.append(RUN_OUTCOMES, outcomes)
 
@@ -93,6 +95,15 @@ def _end_backfill(warehouse: Warehouse, outcomes: DataFrame) -> None:
     warehouse.replace("sites", sites.withColumn("initial_run", F.col("initial_run") & F.col("ran").isNull()))
 
 
+@contextmanager
+def _loading(warehouse: Warehouse, pages: DataFrame, read: DataFrame) -> Iterator[str]:
+    """The transaction of a load of the pages in `read`. Gives the name of the fact table to write to."""
+    with warehouse.transaction():
+        yield warehouse.fact_table
+        quarantine_records(warehouse, pages, read)
+        warehouse.configure(LAST_LOADED_SETTING, warehouse.fact_table)
+
+
 def quarantine_records(warehouse: Warehouse, pages: DataFrame, read: DataFrame) -> None:
     """Keep the records that a load cannot use, with their page and offset."""
     warehouse.append_new(QUARANTINED_RECORDS, unusable_records(pages, read), [*PAGE_KEY, "source_row"])
@@ -106,9 +117,8 @@ def resume_open_dates(warehouse: Warehouse, pages: DataFrame, run_time: datetime
     facts = facts_from_pages(pages, read, run_time, PAGE_FACT_KEY)
     # Were the new rows older than the saved one, the next resume would start from the old offset again.
     progress = with_progress(read.join(starts, SITE_DAY), F.greatest(civil(run_time), "saved_at"))
-    with warehouse.transaction():
-        warehouse.append(warehouse.fact_table, facts)
-        quarantine_records(warehouse, pages, read)
+    with _loading(warehouse, pages, read) as fact_table:
+        warehouse.append(fact_table, facts)
         warehouse.append(warehouse.progress_table, progress)
     return facts.drop("page_id")
 
@@ -133,8 +143,8 @@ def _append_once(
     with warehouse.transaction():
         new = warehouse.append_new(APPENDED_PAGES, headers, identity)
         facts = facts_from_pages(pages, new, run_time, PAGE_FACT_KEY)
-        warehouse.append(warehouse.fact_table, facts.select(FACT.names), BY_DATE)
-        quarantine_records(warehouse, pages, new)
+        with _loading(warehouse, pages, new) as fact_table:
+            warehouse.append(fact_table, facts.select(FACT.names), BY_DATE)
     return facts.drop("page_id")
 
 
@@ -143,9 +153,8 @@ def reload_complete_dates(warehouse: Warehouse, pages: DataFrame, run_time: date
     chains = materialize(follow_chains(page_headers(pages)), "chains")
     days = closed_days(chains)
     read = chains.join(days, SITE_DAY, "left_semi")
-    with warehouse.transaction():
-        warehouse.replace_rows(warehouse.fact_table, days, facts_from_pages(pages, read, run_time))
-        quarantine_records(warehouse, pages, read)
+    with _loading(warehouse, pages, read) as fact_table:
+        warehouse.replace_rows(fact_table, days, facts_from_pages(pages, read, run_time))
     return days
 
 
@@ -159,7 +168,6 @@ def upsert_facts(warehouse: Warehouse, pages: DataFrame, run_time: datetime) ->
     days = materialize(updates.select(SITE_DAY).distinct(), "updated-days")
     stored = warehouse.read_touched(warehouse.fact_table, days).join(days, SITE_DAY, "left_semi")
     merged = materialize(merge_by_key(stored, updates), "merged-facts")
-    with warehouse.transaction():
-        warehouse.replace_rows(warehouse.fact_table, days, merged)
-        quarantine_records(warehouse, pages, chains)
+    with _loading(warehouse, pages, chains) as fact_table:
+        warehouse.replace_rows(fact_table, days, merged)
     return merged

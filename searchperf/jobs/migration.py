@@ -25,6 +25,9 @@ REBUILT_PROGRESS = "progress_rebuilt"
 
 MIGRATED_LAYOUT = replace(CLUSTERED, require_date_filter=True)
 
+# The setting in which every load notes the fact table that it wrote to.
+LAST_LOADED_SETTING = "last_loaded_table"
+
 # The watermark of a site that has no rows in the destination yet.
 NO_WATERMARK = date(1900, 1, 1)
 
@@ -73,6 +76,8 @@ def backfill_summary(source: DataFrame, before: DataFrame, after: DataFrame) ->
 
 def repair_facts(warehouse: Warehouse, source: str = FACTS, target: str = MIGRATED_FACTS) -> DataFrame:
     """Recopy the site-days up to each site's watermark that differ from the source. Returns what changed."""
+    if warehouse.setting(LAST_LOADED_SETTING) == target:
+        raise RuntimeError(f"{target} has been loaded into since it was copied; a repair from {source} would undo that")
     copy = warehouse.read(target, full_scan=True)
     marks = materialize(watermarks(copy), "watermarks")
     marked = warehouse.read(source, full_scan=True).join(marks, "site_id")
@@ -143,6 +148,7 @@ def swap_in_migrated(
             warehouse.copy(migrated, main)
         warehouse.configure("fact_table", FACTS)
         warehouse.configure("progress_table", PROGRESS_LOG)
+        warehouse.configure(LAST_LOADED_SETTING, FACTS)
         for migrated in swaps.values():
             warehouse.drop(migrated)
 

@@ -38,7 +38,7 @@ def current_table(warehouse: Warehouse, name: str) -> DataFrame:
     """What an input table's name stands for in a warehouse, where migrations may have redirected it."""
     if name == "landed_pages":
         return _landed_pages(warehouse)
-    return warehouse.read(_configured_name(warehouse, name), full_scan=True)
+    return warehouse.read(_configured_name(warehouse, name), full_scan=True).select(TABLES[name].names)
 
 
 def _configured_name(warehouse: Warehouse, name: str) -> str:

@@ -129,23 +129,19 @@ class Warehouse:
         return StructType.fromJson(self._table(name)["schema"])
 
     def unused_folders(self) -> list[str]:
-        """Written folders that no table uses any more, for the storage's retention policy to expire."""
+        """Folders that no table uses, which a retention policy may expire once older than any running job."""
         used = {folder.split("/")[0] for name in self.tables for folder in self._table(name)["folders"]}
         written = files.list_names(self.spark, f"{self.root}/data")
         return [self._full_path(folder) for folder in written if folder.startswith("write=") and folder not in used]
 
-    def create(
-        self, name: str, schema: StructType, layout: Layout = UNPARTITIONED, origin: str | None = None
-    ) -> None:
+    def create(self, name: str, schema: StructType, layout: Layout = UNPARTITIONED, origin: str | None = None) -> None:
         """Create a table unless it exists: empty, or with the rows of the Parquet files at `origin`.
 
         The origin is neither copied nor changed. Each date that a job changes moves to a folder of its own.
         """
         if name not in self.tables:
             origin = origin and files.qualified(self.spark, origin)
-            self._update(
-                name, schema=schema.jsonValue(), layout=asdict(layout), origin=origin, moved=[], folders=[]
-            )
+            self._update(name, schema=schema.jsonValue(), layout=asdict(layout), origin=origin, moved=[], folders=[])
 
     def copy(self, source: str, target: str, holder: "Warehouse | None" = None) -> None:
         """Make `target` a copy of a table here or in `holder`, with its schema and layout.
@@ -185,12 +181,10 @@ class Warehouse:
         with self.transaction():
             self.create(name, rows.schema, layout)
             written = self._write(name, rows)
-            self._update(name, folders=self._table(name)["folders"] + written)
+            self._update(name, folders=[*self._table(name)["folders"], *written])
         return self._read_folders(name, written)
 
-    def append_new(
-        self, name: str, rows: DataFrame, key: list[str], layout: Layout = UNPARTITIONED
-    ) -> DataFrame:
+    def append_new(self, name: str, rows: DataFrame, key: list[str], layout: Layout = UNPARTITIONED) -> DataFrame:
         """Like `append`, but only the rows whose key isn't stored yet, so that it can be repeated."""
         if name in self.tables:
             rows = rows.join(self.read_touched(name, rows), key, "left_anti")
@@ -232,15 +226,13 @@ class Warehouse:
         self, name: str, partitions: set[str] | None, change: Callable[[DataFrame], DataFrame]
     ) -> None:
         changed = change(self._read_partitions(name, partitions))
+        table, written = self._table(name), self._write(name, changed)
         if partitions is None:
-            self.replace(name, changed)
-            return
-        with self.transaction():
-            table = self._table(name)
+            self._update(name, origin=None, moved=[], folders=written)
+        else:
             kept = [folder for folder in table["folders"] if _partition_of(folder) not in partitions]
             moved = sorted({*table["moved"], *partitions}) if table["origin"] else []
-            self._update(name, folders=kept, moved=moved)
-            self.append(name, changed)
+            self._update(name, moved=moved, folders=[*kept, *written])
 
     def _publish(self) -> None:
         files.publish_text(self.spark, self._version_path(self._version + 1), json.dumps(self._state))
@@ -295,7 +287,10 @@ class Warehouse:
         return reduce(DataFrame.unionByName, scans).select(schema.names)
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
-        layout, rows = self.layout(name), rows.select(self.schema(name).names)
+        layout, schema = self.layout(name), self.schema(name)
+        rows = rows.select(schema.names)
+        if rows.schema.simpleString() != schema.simpleString():
+            raise TypeError(f"{name} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         folder = f"write={name}-{uuid.uuid4().hex}"
         path = self._full_path(folder)
         if not layout.date_column:

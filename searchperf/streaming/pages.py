@@ -23,7 +23,6 @@ from searchperf.schemas import OFFSET_KEY, PAGE, PAGE_KEY, PROGRESS, SITE_DAY
 from searchperf.session import materialize
 from searchperf.sources.warehouse import BY_DATE, BY_MONTH, Warehouse
 
-PAGE_FACTS = "page_facts"
 LOADED_PAGES = "loaded_pages"
 PASSED_PAGES = "passed_pages"
 ACCEPTED_PAGES = "accepted_pages"
@@ -48,15 +47,17 @@ def load_pages(warehouse: Warehouse, batch: DataFrame) -> None:
     pages = distinct_pages(batch, winners).withColumn("insert_time_japan", landed)
     records = page_records(pages, "insert_time_japan")
     facts = daily_figures(records, [*PAGE_FACT_KEY, "insert_time_japan"])
-    warehouse.create(PAGE_FACTS, facts.schema, BY_DATE)
-    warehouse.replace_rows(PAGE_FACTS, winners.select(OFFSET_KEY), facts)
+    warehouse.create(warehouse.fact_table, facts.schema, BY_DATE)
+    if "start_row" not in warehouse.schema(warehouse.fact_table).names:
+        raise ValueError("these facts belong to the batch loads; the streaming load needs a warehouse of its own")
+    warehouse.replace_rows(warehouse.fact_table, winners.select(OFFSET_KEY), facts)
     quarantine_records(warehouse, batch, winners)
     warehouse.append(warehouse.progress_table, with_progress(winners, landed).select(PROGRESS.names))
 
 
 def loaded_pages(warehouse: Warehouse) -> DataFrame:
     """For each offset, the page that `load_pages` holds, its progress and the sums of its stored facts."""
-    stored = warehouse.read(PAGE_FACTS).groupBy(OFFSET_KEY)
+    stored = warehouse.read(warehouse.fact_table).groupBy(OFFSET_KEY)
     sums = stored.agg(F.count("*").alias("fact_rows"), *totals("clicks", "impressions"))
     return (
         latest_fetches(warehouse.read(LOADED_PAGES))

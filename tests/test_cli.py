@@ -33,6 +33,8 @@ def test_from_an_export_to_a_migrated_warehouse(spark, warehouse, tmp_path, caps
     assert capsys.readouterr().out.count("tea") == 1
     job("rebuild-progress")
     job("run", "--run-time", "2024-02-11 08:45:00", "--rule", "keep_state")
+    with pytest.raises(RuntimeError, match="would undo"):
+        job("repair-facts")
     job("swap", "--progress", "progress_rebuilt", "--run-time", "2024-02-11 10:00:00")
     job("reload", f"--dates={DUE}..{next_day}")
     job("compact")

@@ -13,7 +13,7 @@ from searchperf.catalogue import named_queries
 from searchperf.plain_sql import plain_sql
 from searchperf.schemas import PAGE, TABLES
 from searchperf.sources import landing
-from searchperf.sources.snapshot import read_table, stream_table
+from searchperf.sources.snapshot import create_table, read_table, stream_table
 from searchperf.sources.warehouse import Warehouse
 from searchperf.streaming import pages, queries, runner
 from tests.comparison import assert_matches_sql
@@ -113,13 +113,19 @@ def test_a_running_load_takes_in_page_files_and_lets_later_fetches_replace_earli
             running.processAllAvailable()
     finally:
         running.stop()
-    facts = warehouse.read(pages.PAGE_FACTS)
+    facts = warehouse.read("search_fact")
     assert bag(facts, "page_id", "query") == {(2, "revised"): 1}
     assert folder_names(facts) == {f"data_date={DUE}"}
     assert bag(warehouse.read("progress_log"), "record_position", "is_date_completed") == {(2, False): 1, (1, True): 1}
     assert bag(warehouse.read("quarantined_records"), "page_id", "source_row") == {(1, 1): 1}
 
 
+def test_the_streaming_load_refuses_the_warehouse_of_the_batch_loads(warehouse, frame):
+    create_table(warehouse, "search_fact")
+    with pytest.raises(ValueError, match="warehouse of its own"):
+        pages.load_pages(warehouse, frame([page(1, [record()])], PAGE))
+
+
 def test_an_alert_waits_for_the_watermark_and_is_raised_once(spark, warehouse, tmp_path):
     def alerts_after(batch: int, calls: list[tuple]) -> list:
         deliver(tmp_path, batch, api_calls=calls)
