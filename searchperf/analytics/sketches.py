@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchperf.analytics.sites import month_start
@@ -22,15 +22,13 @@ _QUANTILE_ACCURACY = 1_000
 
 def daily_sketches(facts: DataFrame) -> DataFrame:
     """Per site-day, its row count and mergeable sketches of its distinct queries and urls."""
-
-    def sketch(name: str) -> Column:
-        # The sketch would skip empty text, but not its hash.
-        return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_BITS)
-
-    return (
-        dated(facts)
-        .groupBy(SITE_DAY)
-        .agg(F.count("*").alias("row_count"), sketch("query").alias("queries"), sketch("url").alias("urls"))
+    texts = {"queries": F.col("query"), "urls": F.col("url")}
+    # A sketch would skip empty text, but not its hash.
+    hashed = dated(facts).select(
+        *SITE_DAY, *(F.when(text.isNotNull(), F.xxhash64(text)).alias(name) for name, text in texts.items())
+    )
+    return hashed.groupBy(SITE_DAY).agg(
+        F.count("*").alias("row_count"), *(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in texts)
     )
 
 

@@ -37,15 +37,15 @@ def distinct_calls(calls: DataFrame, *more_columns: str) -> DataFrame:
 def retry_series(calls: DataFrame) -> DataFrame:
     """The attempts at each request, grouped into series. A success or a minute's silence ends a series."""
     keys, order = ["site_id", "request"], ["called_at", "call_id"]
-    minute = F.floor(F.unix_seconds("called_at") / 60)
+    second = F.unix_seconds("called_at")
     call = F.struct(*order, "http_status")
-    attempts = with_preceding(distinct_calls(calls, "request"), keys, minute, order, maxima={"previous": call})
+    attempts = with_preceding(distinct_calls(calls, "request"), keys, second, order, maxima={"previous": call})
     is_retry = ~F.col("previous.http_status").eqNullSafe(200) & (
         F.unix_micros("called_at") - F.unix_micros("previous.called_at") <= _micros(MINUTE)
     )
     attempts = attempts.withColumn("opening", F.when(~is_true(is_retry), call)).drop("previous")
     attempts = materialize(attempts, "attempts")
-    attempts = with_preceding(attempts, keys, minute, order, maxima={"earlier_opening": F.col("opening")})
+    attempts = with_preceding(attempts, keys, second, order, maxima={"earlier_opening": F.col("opening")})
     first_call_id = F.coalesce("opening", "earlier_opening")["call_id"]
     series = attempts.groupBy(first_call_id.alias("first_call_id"), "site_id").agg(
         F.count("*").alias("attempts"),

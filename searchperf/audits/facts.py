@@ -87,10 +87,11 @@ def duplicates_by_cause(facts: DataFrame) -> DataFrame:
 
 def estimated_duplicates(facts: DataFrame) -> DataFrame:
     """Per date, the rows and an estimate of their distinct keys. Only sketches are shuffled, never rows."""
-    sketch = F.hll_sketch_agg(F.xxhash64("site_id", "query", "url"), _SKETCH_BITS)
+    sketch = F.hll_sketch_agg("key_hash", _SKETCH_BITS)
     dates = (
         dated(facts)
         .where(is_usable())
+        .select("data_date", F.xxhash64("site_id", "query", "url").alias("key_hash"))
         .groupBy("data_date")
         .agg(
             F.count("*").alias("total_rows"),

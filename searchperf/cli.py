@@ -18,7 +18,7 @@ from searchperf.operators.pages import record_slice
 from searchperf.schemas import TABLES
 from searchperf.session import build_session, discarding_intermediates
 from searchperf.sources.remote import FetchPolicy, HttpTransport
-from searchperf.sources.snapshot import create_table, current_table, read_tables
+from searchperf.sources.snapshot import create_table, read_tables
 from searchperf.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -60,6 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Create the tables that a warehouse lacks, empty or starting from existing Parquet files."""
     origins = dict(options.table)
+    if taken := sorted(origins.keys() & warehouse.tables):
+        raise ValueError(f"these tables exist already: {', '.join(taken)}")
     with warehouse.transaction():
         for name in TABLES:
             if name in origins or name not in _MIGRATION_TABLES:
@@ -85,6 +87,7 @@ def _fetch(warehouse: Warehouse, options: argparse.Namespace) -> None:
         days = ingest.fetch_date_range(warehouse, transport, *options.dates, policy)
     else:
         days = ingest.fetch_pending_dates(warehouse, transport, options.run_time, policy)
+    ingest.take_in_pages(warehouse)
     done = days.selectExpr("count(*) days", "count_if(is_complete) whole", "sum(pages_landed) pages").first()
     logger.info("%d of %d site-days have landed in full", done.whole, done.days)
     if done.days and not done.pages:
@@ -94,11 +97,13 @@ def _fetch(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _land_calls(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Land the answers in the call log, without calling the source."""
     ingest.land_calls(warehouse, warehouse.read(ingest.CALL_LOG))
+    ingest.take_in_pages(warehouse)
 
 
 def _land_export(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Cut the flat export into pages and put them in the landing folder."""
     ingest.land_export(warehouse, warehouse.read("search_raw"), options.run_time)
+    ingest.take_in_pages(warehouse)
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -168,7 +173,7 @@ def _change_tables(job: Callable, warehouse: Warehouse, options: argparse.Namesp
 
 
 def _pages(warehouse: Warehouse, dates: tuple[date, date] | None = None) -> DataFrame:
-    pages = current_table(warehouse, "landed_pages")
+    pages = ingest.take_in_pages(warehouse)
     return pages.where(pages.data_date.between(*dates)) if dates else pages
 
 

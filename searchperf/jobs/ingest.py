@@ -23,11 +23,13 @@ from searchperf.operators.validation import violations, with_broken_rules
 from searchperf.plans.dates import is_pending, work_list
 from searchperf.schemas import OFFSET_KEY, PAGE_KEY, PROGRESS, SITE_DAY
 from searchperf.session import materialize
-from searchperf.sources import landing
+from searchperf.sources import files, landing
 from searchperf.sources.remote import FetchPolicy, Transport, fetch_calls
 from searchperf.sources.warehouse import Warehouse
+from searchperf.streaming.runner import catch_up
 
 CALL_LOG = "api_calls"
+LANDED_PAGES = "landed_pages"
 QUARANTINED_CALLS = "quarantined_calls"
 ACCEPTED_RECORDS = "accepted_records"
 REJECTED_RECORDS = "rejected_records"
@@ -94,6 +96,18 @@ def land_export(warehouse: Warehouse, records: DataFrame, run_time: datetime) ->
     landing.write_pages(pages, warehouse.landing_folder)
 
 
+def take_in_pages(warehouse: Warehouse) -> DataFrame:
+    """Add the landing folder's new files to the table of landed pages, and return that table.
+
+    Each JSON file is parsed once in its life. Loads then read Parquet, where headers come without records.
+    """
+    spark, folder = warehouse.spark, warehouse.landing_folder
+    if files.list_names(spark, folder):
+        arriving = landing.stream_pages(spark, folder)
+        catch_up(warehouse, "landing", arriving, lambda store, batch: store.append(LANDED_PAGES, batch))
+    return warehouse.read(LANDED_PAGES)
+
+
 def landing_summary(pages: DataFrame, quarantined_calls: DataFrame) -> DataFrame:
     """One row per call: the size and sums of the page that it landed, or why it landed none."""
 

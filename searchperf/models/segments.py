@@ -16,6 +16,9 @@ CENTRES = "segment_centres"
 # A smaller deviation than this is rounding noise in a constant feature.
 _LEAST_DEVIATION = 1e-12
 
+# In standard deviations. Segments are some twenty times as wide.
+_CELL_WIDTH = 0.1
+
 
 def _features() -> dict[str, Column]:
     return {"demand": F.log("impressions"), "click_rate": F.col("ctr"), "rank": F.log("position")}
@@ -45,11 +48,19 @@ def segment_queries(warehouse: Warehouse, facts: DataFrame, segments: int = 6, s
         scaling = warehouse.replace(SCALING, queries.agg(F.count("*").alias("queries"), *moments)).first()
         point = _standardised(scaling)
         if scaling.queries:
-            points = queries.withColumn("point", array_to_vector(F.array(*point.values())))
-            k_means = KMeans(k=segments, seed=seed, tol=0.01, featuresCol="point", predictionCol="segment")
-            segmented = k_means.fit(points).transform(points).drop("point")
+            segmented = _clustered(queries, list(point.values()), segments, seed)
         else:
             segmented = queries.withColumn("segment", F.lit(0))
         centre = [F.avg(value).alias(name) for name, value in point.items()]
         warehouse.replace(CENTRES, segmented.groupBy("segment").agg(F.count("*").alias("queries"), *centre))
     return segmented
+
+
+def _clustered(queries: DataFrame, point: list[Column], segments: int, seed: int) -> DataFrame:
+    """Fit the centres to counts on a fine grid, so that the iterations don't grow with the number of queries."""
+    cell = F.array(*(F.rint(value / _CELL_WIDTH) * _CELL_WIDTH for value in point)).alias("point")
+    cells = materialize(queries.groupBy(cell).count().orderBy("point"), "segment-cells")
+    k_means = KMeans(k=segments, seed=seed, tol=0.01, featuresCol="point", weightCol="count", predictionCol="segment")
+    # The default block solver fails where there are fewer distinct points than segments.
+    model = k_means.setSolver("row").fit(cells.withColumn("point", array_to_vector("point")))
+    return model.transform(queries.withColumn("point", array_to_vector(F.array(*point)))).drop("point")

@@ -59,7 +59,7 @@ def _walk_by_blocks(steps: DataFrame, max_steps_per_row: int, level: int) -> Dat
     """Walk each block from each of its entries, find which of these legs the chain takes, and unpack them."""
     legs = block_entries(steps, level).select(*SITE_DAY, "first_row", "entry", _path().alias("path"))
     legs = materialize(legs, "chain-legs").where(F.array_size("path") > 0)
-    last = F.element_at("path", -1)
+    last = F.try_element_at("path", F.lit(-1))
     longer_steps = legs.select(
         *SITE_DAY,
         "first_row",

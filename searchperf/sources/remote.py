@@ -59,7 +59,10 @@ class HttpTransport:
 
     def __call__(self, site_url: str, request: str) -> tuple[int | None, str | None]:
         url = self.endpoint.format(site=urllib.parse.quote(site_url, safe=""))
-        post = urllib.request.Request(url, request.encode(), {"Content-Type": "application/json", **self.headers()})
+        post = urllib.request.Request(url, request.encode(), {"Content-Type": "application/json"})
+        for name, value in self.headers().items():
+            # Credentials must not follow a redirect to another host.
+            post.add_unredirected_header(name, value)
         try:
             try:
                 answer = urllib.request.urlopen(post, timeout=self.timeout_seconds)

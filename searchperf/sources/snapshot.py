@@ -18,7 +18,7 @@ from searchperf.sources.warehouse import BY_DATE, CLUSTERED, UNPARTITIONED, Ware
 # The run time, in Tokyo, that queries use unless they are given another.
 SNAPSHOT_TIME = datetime(2024, 2, 10, 20, 0, 0)
 
-LAYOUTS = {"search_fact": BY_DATE, "search_fact_v2": CLUSTERED, "progress_v2": BY_DATE}
+LAYOUTS = {"landed_pages": BY_DATE, "search_fact": BY_DATE, "search_fact_v2": CLUSTERED, "progress_v2": BY_DATE}
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -36,8 +36,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def current_table(warehouse: Warehouse, name: str) -> DataFrame:
     """What an input table's name stands for in a warehouse, where migrations may have redirected it."""
-    if name == "landed_pages":
-        return _landed_pages(warehouse)
     return warehouse.read(_configured_name(warehouse, name), full_scan=True).select(TABLES[name].names)
 
 
@@ -45,13 +43,6 @@ def _configured_name(warehouse: Warehouse, name: str) -> str:
     return {"search_fact": warehouse.fact_table, "progress_log": warehouse.progress_table}.get(name, name)
 
 
-def _landed_pages(warehouse: Warehouse) -> DataFrame:
-    pages = warehouse.read("landed_pages")
-    if files.list_names(warehouse.spark, warehouse.landing_folder):
-        return pages.unionByName(landing.read_pages(warehouse.spark, warehouse.landing_folder))
-    return pages
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, without: Collection[str] = ()) -> DataFrame:
     """A snapshot's table, or a warehouse's landing folder, as a stream of its files.
 

@@ -50,7 +50,8 @@ def load_pages(warehouse: Warehouse, batch: DataFrame) -> None:
     warehouse.create(warehouse.fact_table, facts.schema, BY_DATE)
     if "start_row" not in warehouse.schema(warehouse.fact_table).names:
         raise ValueError("these facts belong to the batch loads; the streaming load needs a warehouse of its own")
-    warehouse.replace_rows(warehouse.fact_table, winners.select(OFFSET_KEY), facts)
+    fetched_again = winners.join(known, OFFSET_KEY, "left_semi").select(OFFSET_KEY)
+    warehouse.replace_rows(warehouse.fact_table, fetched_again, facts)
     quarantine_records(warehouse, batch, winners)
     warehouse.append(warehouse.progress_table, with_progress(winners, landed).select(PROGRESS.names))
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from searchperf.session import discarding_intermediates
 from searchperf.sources.warehouse import Warehouse
 
-Merge = Callable[[Warehouse, DataFrame], None]
+Merge = Callable[[Warehouse, DataFrame], object]
 
 
 def start(warehouse: Warehouse, name: str, stream: DataFrame, merge: Merge, every: str | None = None) -> StreamingQuery:

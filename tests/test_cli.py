@@ -9,7 +9,7 @@ from searchperf.cli import main
 from searchperf.sources.snapshot import read_table
 from searchperf.sources.warehouse import DateRangeRequired
 from tests.helpers import bag, reopened
-from tests.made_up import DUE, fact, write_snapshot
+from tests.made_up import DUE, fact, site, write_snapshot
 
 
 def test_from_an_export_to_a_migrated_warehouse(spark, warehouse, tmp_path, capsys):
@@ -60,6 +60,34 @@ def test_from_an_export_to_a_migrated_warehouse(spark, warehouse, tmp_path, caps
     assert "https://s.example/?1" in shown and shown.count("https://") == 1
 
 
+def test_fetching_with_a_token_and_then_running(spark, warehouse, tmp_path, monkeypatch):
+    # The source and its tokens are made up for the test.
+    def made_up_source(endpoint: str, headers):
+        def answer(site_url: str, request: str) -> tuple[int, str]:
+            body = json.dumps({"rows": [{"keys": ["tea", site_url], "clicks": 4}]})
+            return (200, body) if headers() == {"Authorization": "Bearer right"} else (401, "{}")
+
+        return answer
+
+    monkeypatch.setattr("searchperf.cli.HttpTransport", made_up_source)
+    data, token = write_snapshot(tmp_path, sites=[site(days=1)]), tmp_path / "token"
+    init = ["init", f"--warehouse={warehouse.root}", f"--table=sites={data}/sites.parquet"]
+    common = [f"--warehouse={warehouse.root}", "--run-time=2024-02-10 08:45:00"]
+    fetch = ["fetch", *common, "--endpoint=unused", f"--token-file={token}"]
+    main(init)
+    with pytest.raises(ValueError, match="exist already: sites"):
+        main(init)
+
+    token.write_text("expired\n")
+    with pytest.raises(RuntimeError, match="answered no call"):
+        main(fetch)
+    token.write_text("right\n")
+    main(fetch)
+    main(["run", *common])
+    assert read_table(spark, warehouse.root, "landed_pages").count() == 1
+    assert bag(read_table(spark, warehouse.root, "search_fact"), "data_date", "query", "clicks") == {(DUE, "tea", 4): 1}
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

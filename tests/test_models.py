@@ -123,7 +123,8 @@ def test_segments_explain_most_of_the_spread_and_are_stored(spark, warehouse, sa
     assert ((points - nearest) ** 2).sum() <= 0.35 * (points**2).sum()
 
 
-def test_equal_points_share_a_segment_even_if_there_are_fewer_than_six(warehouse, frame):
-    rows = [fact(query, clicks=0, position=position) for query, position in zip("abcd", [2.0, 2.0, 9.0, 9.0])]
-    found = {row.query: row.segment for row in segments.segment_queries(warehouse, frame(rows, FACT)).collect()}
-    assert found["a"] == found["b"] != found["c"] == found["d"]
+@pytest.mark.parametrize("distinct_points", [1, 2, 5])
+def test_equal_points_share_a_segment_even_if_there_are_fewer_than_six(warehouse, frame, distinct_points):
+    rows = [fact(f"query {n}", clicks=0, position=2.0 ** (n % distinct_points)) for n in range(10)]
+    found = bag(segments.segment_queries(warehouse, frame(rows, FACT)), "position", "segment")
+    assert len(found) == len({segment for _, segment in found}) == distinct_points
