@@ -1,36 +1,43 @@
 """Properties of the physical plans that matter only at scale, and that no result would reveal."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import partialmethod
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from searchperf.catalogue import named_queries
 
-QUERIES = named_queries("operators", "plans", "audits", "analytics", "models")
+QUERIES = named_queries()
+
+
+def explained(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @pytest.fixture
-def plan_of(spark, awkward_dir, capsys, monkeypatch):
-    """Gives the plans of a query's result and of everything that it writes on the way."""
-    write = DataFrameWriter.parquet
+def plan_of(spark, awkward_dir, monkeypatch):
+    """Gives the plans of the queries' results and of everything that they write on the way."""
+    plans = []
 
-    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
-        writer._df.explain("formatted")
-        write(writer, path)
+    def explain_and_write(writer: DataFrameWriter, write, *arguments, **options) -> None:
+        plans.append(explained(writer._df))
+        write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, partialmethod(explain_and_write, getattr(DataFrameWriter, method)))
 
-    def explain(name: str) -> str:
-        QUERIES[name](spark, awkward_dir).explain("formatted")
-        return capsys.readouterr().out
+    def explain(*names: str) -> str:
+        with ThreadPoolExecutor(6) as pool:
+            results = list(pool.map(lambda name: QUERIES[name](spark.newSession(), awkward_dir), names))
+        return "\n".join([*plans, *map(explained, results)])
 
     return explain
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_every_join_has_keys_and_no_python_runs_per_row(plan_of, name):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(name))
+def test_every_join_has_keys_and_no_python_runs_per_row(plan_of):
+    assert re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(*QUERIES)) == []
 
 
 @pytest.mark.parametrize(
