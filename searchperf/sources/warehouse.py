@@ -32,6 +32,9 @@ from searchperf.sources import files
 # Spark's name for the folder of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Every write adds a folder to a partition. Beyond this many they are merged, so that a stream can run for good.
+MAX_FOLDERS_PER_PARTITION = 100
+
 
 class DateRangeRequired(ValueError):
     """A table that may only be read by date was asked for without a date range."""
@@ -182,6 +185,7 @@ class Warehouse:
             self.create(name, rows.schema, layout)
             written = self._write(name, rows)
             self._update(name, folders=[*self._table(name)["folders"], *written])
+            self.compact(name, MAX_FOLDERS_PER_PARTITION)
         return self._read_folders(name, written)
 
     def append_new(self, name: str, rows: DataFrame, key: list[str], layout: Layout = UNPARTITIONED) -> DataFrame:
@@ -199,7 +203,9 @@ class Warehouse:
 
     def rewrite(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that `touched` falls in by `change` of their rows; the others stay unread."""
-        self._rewrite_partitions(name, self._touched_partitions(name, touched), change)
+        with self.transaction():
+            self._rewrite_partitions(name, self._touched_partitions(name, touched), change)
+            self.compact(name, MAX_FOLDERS_PER_PARTITION)
 
     def replace_rows(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the rows that match a row of `keys` in all its columns, and add `rows` in their place.

@@ -122,6 +122,27 @@ def test_compaction_merges_folders_and_changes_no_row(warehouse, frame, layout):
     assert len(warehouse.unused_folders()) == 3
 
 
+@pytest.mark.parametrize("write", ["append", "replace_rows"])
+def test_many_small_writes_do_not_pile_up(warehouse, frame, monkeypatch, write):
+    monkeypatch.setattr("searchperf.sources.warehouse.MAX_FOLDERS_PER_PARTITION", 2)
+    warehouse.create("facts", FACT, BY_DATE)
+    for site_id in range(5):
+        new = frame([fact(site_id=site_id)], FACT)
+        if write == "append":
+            assert bag(warehouse.append("facts", new)) == bag(new)
+        else:
+            warehouse.replace_rows("facts", new.select(SITE_DAY), new)
+        assert len(warehouse.read("facts").inputFiles()) <= 2
+    assert bag(warehouse.read("facts")) == {fact(site_id=site_id): 1 for site_id in range(5)}
+
+
+def test_rows_of_other_types_are_refused(warehouse, frame):
+    warehouse.create("facts", FACT)
+    rows = frame(ROWS, FACT)
+    with pytest.raises(TypeError, match="clicks:double"):
+        warehouse.append("facts", rows.withColumn("clicks", rows.clicks / 2))
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one():
     cluster = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf.get.return_value = "hdfs:///shared/"
