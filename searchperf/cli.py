@@ -83,6 +83,8 @@ def _fetch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     transport, policy = HttpTransport(options.endpoint, headers), FetchPolicy(tasks=options.tasks)
     if options.first_pages:
         days = ingest.fetch_first_pages(warehouse, transport, policy)
+    elif options.resume:
+        days = ingest.fetch_open_dates(warehouse, transport, policy)
     elif options.dates:
         days = ingest.fetch_date_range(warehouse, transport, *options.dates, policy)
     else:
@@ -233,8 +235,11 @@ def _parser() -> argparse.ArgumentParser:
     init = add_job("init", _init)
     init.add_argument("--table", type=_table_location, action="append", default=[], metavar="NAME=PATH")
     add_job("set-sites", _set_sites).add_argument("file")
-    fetch = add_job("fetch", _fetch, timed, ranged)
-    fetch.add_argument("--first-pages", action="store_true", help="just the first page of each site's start_date")
+    fetch = add_job("fetch", _fetch, timed)
+    instead = fetch.add_mutually_exclusive_group()
+    instead.add_argument("--dates", type=_date_range, metavar="FIRST[..LAST]", help="these dates, completed or not")
+    instead.add_argument("--resume", action="store_true", help="the rest of unfinished dates, from their saved offsets")
+    instead.add_argument("--first-pages", action="store_true", help="just the first page of each site's start_date")
     fetch.add_argument("--endpoint", required=True, help="url to post to; {site} stands for the site's url")
     fetch.add_argument("--token-file", help="file on every executor that holds the current bearer token")
     fetch.add_argument("--tasks", type=int, default=FetchPolicy.tasks, help="sites fetched at the same time")

@@ -19,6 +19,7 @@ from searchperf.operators.pages import (
     record_count,
     with_progress,
 )
+from searchperf.operators.progress import open_days
 from searchperf.operators.validation import violations, with_broken_rules
 from searchperf.plans.dates import is_pending, work_list
 from searchperf.schemas import OFFSET_KEY, PAGE_KEY, PROGRESS, SITE_DAY
@@ -44,6 +45,15 @@ def fetch_pending_dates(
     return fetch_days(warehouse, work.where(is_pending()), transport, policy)
 
 
+def fetch_open_dates(warehouse: Warehouse, transport: Transport, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Fetch the rest of each unfinished site-day from its saved offset, for a resuming load to add.
+
+    This is how a date with more pages than one run's limit gets finished.
+    """
+    days = open_days(warehouse.read(warehouse.progress_table)).join(warehouse.read("sites"), "site_id")
+    return fetch_days(warehouse, days, transport, policy)
+
+
 def fetch_date_range(
     warehouse: Warehouse, transport: Transport, start: date, end: date, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from http.client import HTTPException
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -90,6 +91,8 @@ def request_text(day: date, start_row: int, row_limit: int) -> str:
 def fetch_calls(pending: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
     """Page through the site-days of a work list, and return every call made in the schema of `api_calls`.
 
+    A site-day starts at its `first_row` if the list has that column, and else at offset 0.
+
     Each evaluation calls the source again, so store the result before using it. A task that is lost repeats
     its calls, which only read, and just the attempt that finishes is stored.
     """
@@ -106,8 +109,9 @@ def fetch_calls(pending: DataFrame, transport: Transport, policy: FetchPolicy) -
                 held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
+    first_row = F.col("first_row") if "first_row" in pending.columns else F.lit(0).alias("first_row")
     sites = pending.groupBy("site_id", "site_url", "batch_size", "daily_api_limit").agg(
-        F.sort_array(F.collect_list("data_date"), asc=False).alias("dates")
+        F.sort_array(F.collect_list(F.struct("data_date", first_row)), asc=False).alias("days")
     )
     calls = sites.repartition(policy.tasks, "site_id").mapInArrow(fetch_sites, call_schema)
     call_id = derived_id("site_id", "request", "called_at", "http_status")
@@ -128,9 +132,9 @@ class _Caller:
         """Fetch a site's dates. Only non-empty pages use up its limit, and a failure ends only its date."""
         self._calls_left = self._policy.calls_per_site
         pages_left, page_size = site["daily_api_limit"], site["batch_size"]
-        for day in site["dates"]:
-            for start_row in range(0, pages_left * page_size, page_size):
-                records = yield from self._page(site, request_text(day, start_row, page_size))
+        for day in site["days"]:
+            for start_row in islice(count(day["first_row"], page_size), pages_left):
+                records = yield from self._page(site, request_text(day["data_date"], start_row, page_size))
                 pages_left -= bool(records)
                 if records != page_size:
                     break

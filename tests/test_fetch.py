@@ -9,11 +9,11 @@ from unittest import mock
 
 import pytest
 
-from searchperf.jobs import ingest
+from searchperf.jobs import ingest, load
 from searchperf.schemas import PROGRESS, SITES
 from searchperf.sources import landing
 from searchperf.sources.remote import FetchPolicy, HttpTransport
-from searchperf.sources.snapshot import read_table
+from searchperf.sources.snapshot import create_table, read_table
 from tests.helpers import bag, folder_names
 from tests.made_up import CUTOFF, DUE, RUN_TIME, site
 
@@ -97,6 +97,23 @@ def test_a_range_and_a_first_page_are_fetched_whatever_the_log_says(warehouse, f
         ingest.fetch_date_range(warehouse, transport, DAYS[2], DAYS[3], policy)
 
 
+def test_a_date_larger_than_the_limit_is_finished_by_resuming_without_repeating_a_call(warehouse, frame):
+    for name in ("landed_pages", "progress_log", "search_fact"):
+        create_table(warehouse, name)
+    warehouse.append("sites", frame([site(limit=2, days=1)], SITES))
+    transport, policy = source([9]), FetchPolicy(tasks=1, calls_per_minute=math.inf)
+
+    ingest.fetch_pending_dates(warehouse, transport, RUN_TIME, policy)
+    load.load_recent_dates(warehouse, ingest.take_in_pages(warehouse), RUN_TIME)
+    for days_later in (1, 2):
+        ingest.fetch_open_dates(warehouse, transport, policy)
+        load.resume_open_dates(warehouse, ingest.take_in_pages(warehouse), RUN_TIME + timedelta(days_later))
+
+    assert bag(warehouse.read("search_fact"), "query", "clicks") == {(f"query {n}", 1): 1 for n in range(9)}
+    assert ingest.fetch_open_dates(warehouse, transport, policy).isEmpty()
+    assert warehouse.read(ingest.CALL_LOG).count() == 5
+
+
 def test_http_transport_reports_answers_refusals_and_timeouts():
     # The endpoint and token are made up for the test, and no connection is opened.
     transport = HttpTransport("https://source.example/{site}/query", lambda: {"Authorization": "Bearer made-up"})
