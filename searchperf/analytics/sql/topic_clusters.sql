@@ -1,15 +1,15 @@
 WITH RECURSIVE links AS (
     SELECT DISTINCT site_id, url, query FROM search_fact WHERE query IS NOT NULL AND url IS NOT NULL AND clicks > 0
 ),
-edges AS (SELECT DISTINCT site_id, a.url, b.url AS neighbour FROM links a JOIN links b USING (site_id, query)),
 labelled (site_id, url, topic_url) USING KEY (site_id, url) AS (
     SELECT DISTINCT site_id, url, url FROM links
     UNION ALL
-    SELECT e.site_id, e.neighbour, min(l.topic_url)
-    FROM labelled l
-    JOIN edges e ON e.site_id = l.site_id AND e.url = l.url
-    JOIN recurring.labelled known ON known.site_id = e.site_id AND known.url = e.neighbour
-    WHERE l.topic_url < known.topic_url GROUP BY e.site_id, e.neighbour
+    SELECT site_id, url, min(offered)
+    FROM (SELECT site_id, query, min(topic_url) AS offered
+          FROM labelled JOIN links USING (site_id, url) GROUP BY site_id, query)
+    JOIN links USING (site_id, query)
+    JOIN recurring.labelled known USING (site_id, url)
+    WHERE offered < known.topic_url GROUP BY site_id, url
 ),
 sizes AS (
     SELECT site_id, topic_url, count(DISTINCT url) AS topic_urls, count(DISTINCT query) AS topic_queries
