@@ -99,9 +99,7 @@ def repair_facts(warehouse: Warehouse, source: str = FACTS, target: str = MIGRAT
     )
 
 
-def migrate_progress(
-    warehouse: Warehouse, source: str = PROGRESS_LOG, target: str = MIGRATED_PROGRESS
-) -> DataFrame:
+def migrate_progress(warehouse: Warehouse, source: str = PROGRESS_LOG, target: str = MIGRATED_PROGRESS) -> DataFrame:
     """Insert each site-day's best row into a table partitioned by date. Returns the inserted rows.
 
     This is a plain insert, so a second run doubles them; `rebuild_progress` is the repeatable form.
@@ -111,9 +109,7 @@ def migrate_progress(
     return added
 
 
-def rebuild_progress(
-    warehouse: Warehouse, source: str = PROGRESS_LOG, target: str = REBUILT_PROGRESS
-) -> DataFrame:
+def rebuild_progress(warehouse: Warehouse, source: str = PROGRESS_LOG, target: str = REBUILT_PROGRESS) -> DataFrame:
     """Build a table with one row per site-day from scratch, and switch to it if its count is right."""
     log = warehouse.read(source)
     with warehouse.transaction():

@@ -139,9 +139,7 @@ def cleanup_progress_values(spark: SparkSession, data_dir: str, run_time: dateti
     return maintenance.prune_progress(warehouse, run_time, pruning.without_placeholders)
 
 
-def compact_progress_keep_state(
-    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME
-) -> DataFrame:
+def compact_progress_keep_state(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The progress log pruned in the way that never reopens a completed date."""
     return maintenance.prune_progress(working_copy(spark, data_dir, "progress_log"), run_time, pruning.keep_state)
 

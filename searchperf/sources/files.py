@@ -48,9 +48,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def write_partitioned(
-    rows: DataFrame, path: str, column: str, cluster_by: Sequence[str] = (), **options: str
-) -> None:
+def write_partitioned(rows: DataFrame, path: str, column: str, cluster_by: Sequence[str] = (), **options: str) -> None:
     """Write one folder per value of `column`, with files of even size sorted by `cluster_by`.
 
     Rebalancing gives a quiet date one file and spreads a busy one over as many tasks as it needs.

@@ -59,9 +59,7 @@ def stream_latest_progress(spark: SparkSession, data_dir: str, warehouse: Wareho
     return warehouse.read(progress.PROGRESS_STATE)
 
 
-def stream_progress_compaction(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def stream_progress_compaction(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the progress log pruned while it grows, leaving its latest 90 minutes alone."""
     warehouse = warehouse or working_copy(spark, data_dir)
     catch_up(warehouse, "compaction", stream_table(spark, data_dir, "progress_log"), progress.append_and_compact)

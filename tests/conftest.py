@@ -7,7 +7,7 @@ import pytest
 
 from searchperf.session import build_session
 from searchperf.sources.warehouse import Warehouse
-from tests.made_up import as_arrow, awkward_tables, write_snapshot
+from tests.made_up import as_arrow, awkward_tables, blanked, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -35,15 +35,21 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory) -> str:
+    """A snapshot in which every column that may be null is."""
+    return write_snapshot(tmp_path_factory.mktemp("blank"), **blanked(awkward_tables(seed=1)))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """A snapshot without any rows."""
     return write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(params=["sample_dir", "awkward_dir", "blank_dir", "empty_dir"])
 def data_dir(request) -> str:
-    """Each of the three snapshots in turn."""
+    """Each of the four snapshots in turn."""
     return request.getfixturevalue(request.param)
 
 

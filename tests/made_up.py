@@ -60,6 +60,19 @@ TYPED_DATES = [
     "2024-02-08\n", " 2024-02-08", "2024-02-08T00", "２０２４-02-08", "2024-02", "20240208", "2024-002-08",
 ]
 
+_NEVER_NULL = {
+    "sites": set(TABLES["sites"].names) - {"start_date"},
+    "landed_pages": set(TABLES["landed_pages"].names) - {"response"},
+    "api_calls": {"call_id", "site_id", "called_at", "request"},
+    "search_raw": {"row_no", "site_id", "data_date"},
+    "search_fact": {"site_id"},
+    "search_fact_v2": {"site_id", "data_date"},
+    "progress_log": {"site_id"},
+    "progress_v2": {"site_id", "data_date", "record_position"},
+    "error_log": {"error_id", "site_id", "occurred_at", "error_message"},
+    "run_requests": {"run_id", "site_id", "requested_at"},
+}
+
 
 def as_arrow(rows: list[tuple], schema: StructType) -> pa.Table:
     """Rows in the order of the schema's columns as a table."""
@@ -112,6 +125,15 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     }
 
 
+def blanked(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
+    """The same rows with null in every column that may be null."""
+
+    def blank(name: str, row: tuple) -> tuple:
+        return tuple(value if column in _NEVER_NULL[name] else None for column, value in zip(TABLES[name].names, row))
+
+    return {name: [blank(name, row) for row in rows] for name, rows in tables.items()}
+
+
 class _Maker(random.Random):
     def any_of(self, *values):
         return self.choice(values)

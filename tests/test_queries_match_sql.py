@@ -1,4 +1,4 @@
-"""Every query that has plain SQL returns what that SQL returns, on realistic, awkward and empty tables."""
+"""Every query that has plain SQL returns what that SQL returns, on realistic, awkward, blank and empty tables."""
 
 import pytest
 
@@ -11,8 +11,8 @@ QUERIES = named_queries()
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+def comparisons(request, spark, sample_dir, awkward_dir, blank_dir, empty_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "blank": blank_dir, "empty": empty_dir}
 
     def compare(name: str, tables: str) -> int:
         query = QUERIES[name]
@@ -21,11 +21,11 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     return run_side_by_side(request, compare)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "blank", "empty"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if plain_sql(query)])
 def test_query_matches_its_sql(request, comparisons, name, tables):
     rows = comparisons[request.node.nodeid].result()
-    assert rows > 0 or tables == "empty"
+    assert rows > 0 or tables in ("blank", "empty")
 
 
 def test_queries_without_sql_are_those_with_tests_of_their_own():
