@@ -94,7 +94,7 @@ def topics(facts: DataFrame) -> DataFrame:
     ties = materialize(ties, "page-ties")
     is_hub = F.col("url") == F.col("hub")
     edges = ties.where(~is_hub).select("site_id", F.col("url").alias("node"), F.col("hub").alias("neighbour"))
-    components = connected_components(edges).withColumnRenamed("node", "url")
+    components = connected_components(edges, ["site_id"]).withColumnRenamed("node", "url")
     # Each query is counted once, at its first page.
     pages = ties.groupBy(SITE_PAGE).agg(F.sum(F.when(is_hub, F.col("queries"))).alias("queries"))
     pages = pages.join(components, SITE_PAGE, "left").withColumn("component", F.coalesce("component", "url"))

@@ -1,60 +1,50 @@
-"""Connected components of one graph per site.
+"""Connected components by randomised contraction, with joins only.
 
-A graph that is small enough is finished in one task. A larger one is first shrunk with joins, by randomised
-contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): each node merges
-into the neighbour with the least hash, which removes a constant share of the nodes whatever the graph's
-shape, so the number of passes is logarithmic even for one long path.
+The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). Each node merges
+into the node with the least hash within two steps. That removes a constant share of the nodes whatever the graph's
+shape, so a star takes one pass and the number of passes is logarithmic even for one long path.
 """
 
-import pyarrow as pa
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.operators.groups import split_by_group_size
+from searchperf.operators.groups import join_per_group
 from searchperf.session import materialize
 
-MAX_EDGES_PER_TASK = 250_000
 
+def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """For edges (node, neighbour) in one graph per value of `keys`, each node's `component`: one of its members."""
+    edges = materialize(edges.select(*keys, "node", "neighbour"), "edges")
+    passes = []
+    while not passes or not edges.isEmpty():
+        leaders = materialize(_leaders(edges, keys, seed=len(passes)), "leaders")
+        edges = materialize(_contracted(edges, leaders, keys), "edges")
+        passes.append(leaders)
+
+    components = passes.pop().withColumnRenamed("leader", "component")
+    for leaders in reversed(passes):
+        merged = leaders.join(components.withColumnRenamed("node", "leader"), [*keys, "leader"], "left")
+        components = merged.select(*keys, "node", F.coalesce("component", "leader").alias("component"))
+    return components
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK, seed: int = 0) -> DataFrame:
-    """For edges (site_id, node, neighbour) between texts, each node's `component`: one of its members."""
-    small, large = split_by_group_size(edges, ["site_id"], max_edges_per_task)
-    finished = small.groupBy("site_id").applyInArrow(_union_find, "site_id long, node string, component string")
-    if large is None:
-        return finished
 
-    mirrored = large.select("site_id", F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+def _leaders(edges: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
+    both_ways = edges.union(edges.select(*keys, "neighbour", "node"))
     ranked_ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name")) for end in ("node", "neighbour")
     ]
-    leaders = (
-        large.unionByName(mirrored).groupBy("site_id", "node").agg(F.min(F.least(*ranked_ends))["name"].alias("leader"))
-    )
-    leaders = materialize(leaders, "leaders")
-    contracted = (
-        large.join(leaders, ["site_id", "node"])
-        .join(leaders.toDF("site_id", "neighbour", "other"), ["site_id", "neighbour"])
+    nearest = both_ways.groupBy(*keys, "neighbour").agg(F.min(F.least(*ranked_ends)).alias("least"))
+    offers = join_per_group(both_ways, nearest, [*keys, "neighbour"])
+    return offers.groupBy(*keys, "node").agg(F.min("least")["name"].alias("leader"))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (
+        edges.join(leaders, [*keys, "node"])
+        .join(leaders.toDF(*keys, "neighbour", "other"), [*keys, "neighbour"])
         .where(F.col("leader") != F.col("other"))
-        .select("site_id", F.greatest("leader", "other").alias("node"), F.least("leader", "other").alias("neighbour"))
+        .select(*keys, F.greatest("leader", "other").alias("node"), F.least("leader", "other").alias("neighbour"))
         .distinct()
     )
-    merged = connected_components(materialize(contracted, "contracted-edges"), max_edges_per_task, seed + 1)
-    expanded = leaders.join(merged.withColumnRenamed("node", "leader"), ["site_id", "leader"], "left")
-    expanded = expanded.select("site_id", "node", F.coalesce("component", "leader").alias("component"))
-    return materialize(finished.unionByName(expanded), "components")
-
-
-def _union_find(edges: pa.Table) -> pa.Table:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for node, neighbour in zip(edges["node"].to_pylist(), edges["neighbour"].to_pylist()):
-        parents[root(node)] = root(neighbour)
-    nodes = list(parents)
-    site_ids = pa.repeat(edges["site_id"][0], len(nodes))
-    return pa.table({"site_id": site_ids, "node": nodes, "component": [root(node) for node in nodes]})

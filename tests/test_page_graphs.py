@@ -15,8 +15,7 @@ from tests.helpers import bag
 from tests.made_up import fact
 
 
-@pytest.mark.parametrize("max_edges_per_task", [100_000, 150])
-def test_components_of_a_long_path_a_star_and_small_pieces(spark, max_edges_per_task):
+def test_components_of_a_long_path_a_star_and_small_pieces(spark):
     path = [f"path {n}" for n in random.Random(1).sample(range(1_500), 1_500)]
     star = ["hub", *(f"leaf {n}" for n in range(300))]
     pairs = [[f"left {n}", f"right {n}"] for n in range(100)]
@@ -25,7 +24,7 @@ def test_components_of_a_long_path_a_star_and_small_pieces(spark, max_edges_per_
 
     table = spark.createDataFrame(edges, "site_id long, node string, neighbour string")
     members = defaultdict(list)
-    for row in connected_components(table, max_edges_per_task).collect():
+    for row in connected_components(table, ["site_id"]).collect():
         members[row.site_id, row.component].append(row.node)
 
     expected = [(1, nodes) for nodes in [path, star, *pairs]] + [(2, ["hub", "path 0"]), (2, ["", "left 0"])]
