@@ -68,14 +68,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/searchperf-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the scratch folder and read them back.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write `rows` to the scratch folder, with the given Parquet options, and read them back.
 
     The copy outlives lost executors, is computed once however often it is used, and has a true size, from
     which Spark decides whether it is small enough to broadcast.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     if (written := _intermediates.get()) is not None:
         written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
