@@ -5,47 +5,54 @@ In DataFrames, a document's `ids` are binary: little-endian unsigned 32-bit inte
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from searchperf.llm.batches import binary_column, chunks, flat_values, offsets_of
+from searchperf.llm.batches import binary_column, chunks, flat_values
 from searchperf.llm.documents import texts_by_id
 
 ID_TYPE = np.dtype("<u4")
 
 _MAX_CACHE_BYTES = 32 << 20
-_WORDS_PER_CALL = 4096
+
+# Latin and Cyrillic letters that Unicode normalisation leaves alone and that have one lower-case letter each.
+_PLAIN_WORD = "[A-Za-zÀ-ÖØ-öø-įı-žА-я]+"
+
+# Byte-level models write a visible byte as the character of its value, and the others as those from U+0100 on.
+_IS_HIDDEN_BYTE = np.isin(np.arange(256), [*range(0x21), *range(0x7F, 0xA1), 0xAD])
+_BYTE_CHARACTERS = np.where(_IS_HIDDEN_BYTE, 0xFF + np.cumsum(_IS_HIDDEN_BYTE), np.arange(256)).astype("<u2")
 
 # The split pattern of BPE vocabularies that mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Settings (normalizer, pre-tokenizer) under which no token reaches across a word's end or depends on what follows it.
-_WORDWISE_SETTINGS = [
-    (None, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}),
-    (
-        {
-            "type": "Sequence",
-            "normalizers": [
-                {"type": "NFC"},
-                {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-                {"type": "Lowercase"},
-            ],
-        },
-        {
-            "type": "Sequence",
-            "pretokenizers": [
-                {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-                {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-            ],
-        },
-    ),
-]
+# Two pairs of normalizer and pre-tokenizer under which no token reaches across a word's end or depends on what follows.
+_BYTE_LEVEL = (None, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True})
+_LOWER_CASE_WORDS = (
+    {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+)
 
 
 class TextCodec:
@@ -58,11 +65,11 @@ class TextCodec:
     def __init__(self, definition: str):
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._is_wordwise = _works_word_by_word(json.loads(definition))
+        self._prepare = _word_preparation(json.loads(definition))
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._forget()
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode_one(self, text: str) -> np.ndarray:
         """The ids of one text, straight from the library."""
@@ -71,7 +78,7 @@ class TextCodec:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id` if that is given, and the texts' offsets in them."""
         data, text_offsets = flat_values(texts, np.uint8)
-        is_cut = _word_ends(data) if self._is_wordwise else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data) if self._prepare else np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         per_word = self._look_up(binary_column(data, cuts))
@@ -86,47 +93,62 @@ class TextCodec:
 
     def _look_up(self, words: pa.Array) -> pa.LargeListArray:
         if self._words.nbytes + self._ids.nbytes > _MAX_CACHE_BYTES:
-            self._forget()
+            # Common words tend to be among the first that were seen.
+            self._words, self._ids = (column[: len(column) // 4] for column in (self._words, self._ids))
         known = len(self._words)
         # A dictionary lists values in the order in which they first occur, so known words keep their places.
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = coded.dictionary
-        starts = range(known, len(self._words), _WORDS_PER_CALL)
-        added = [self._encode_words(self._words.slice(start, _WORDS_PER_CALL)) for start in starts]
-        self._ids = pa.concat_arrays([self._ids, *added])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:].cast(pa.string()))])
         return self._ids.take(coded.indices[known:])
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        encodings = self.tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        values = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        return pa.LargeListArray.from_arrays(offsets_of(list(map(len, ids))), values)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
-
-
-def _works_word_by_word(settings: dict) -> bool:
-    is_plain = all(
-        not (token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n,."))
+        """Plain words go straight to the tokenizer's model, which skips most of the cost of a call."""
+        plain = self._prepare(words) if self._prepare else pa.repeat("", len(words))
+        data, bounds = flat_values(plain, np.uint8)
+        spelled = _BYTE_CHARACTERS[data].tobytes().decode("utf-16-le")
+        merge, ids, offsets = self.tokenizer.model.tokenize, array("I"), array("q", [0])
+        for place, (start, stop) in enumerate(pairwise(bounds.tolist())):
+            if start < stop:
+                ids.fromlist([token.id for token in merge(spelled[start:stop])])
+            else:
+                ids.fromlist(self.encode_one(words[place].as_py()).tolist())
+            offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids, ID_TYPE))
+
+
+def _word_preparation(settings: dict) -> Callable[[pa.Array], pa.Array] | None:
+    """If a tokenizer works word by word: what its normalizer makes of plain words, and an empty text for others."""
+
+    def byte_level(words: pa.Array) -> pa.Array:
+        return pc.if_else(pc.match_substring_regex(words, f"^ ?{_PLAIN_WORD}$"), words, "")
+
+    def lower_case(words: pa.Array) -> pa.Array:
+        bare = pc.ascii_ltrim_whitespace(words)
+        return pc.if_else(pc.match_substring_regex(bare, f"^{_PLAIN_WORD}$"), pc.utf8_lower(bare), "")
+
+    has_plain_specials = all(
+        re.fullmatch("<[A-Za-z<|>]+", token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
         for token in settings["added_tokens"]
     )
-    is_known = (settings["normalizer"], settings["pre_tokenizer"]) in _WORDWISE_SETTINGS
-    return is_known and is_plain and not settings["model"].get("dropout")
+    if settings["model"].get("dropout") or not has_plain_specials:
+        return None
+    steps = (settings["normalizer"], settings["pre_tokenizer"])
+    return byte_level if steps == _BYTE_LEVEL else lower_case if steps == _LOWER_CASE_WORDS else None
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each place in UTF-8 bytes, whether a word surely ends there.
 
     One does before a space or line end that follows a visible ASCII character or a two-byte character from U+00C0 on,
-    and before a comma or full stop that follows a to z.
+    and between an ASCII letter and a digit or common punctuation.
     """
     is_end = np.zeros(len(data) + 1, bool)
     lead, last, following = data[:-2], data[1:-1], data[2:]
     is_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    is_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_letter = (last | 0x20) - ord("a") < 26
     is_end[2:-1] = is_visible & ((following == ord(" ")) | (following == ord("\n")))
-    is_end[2:-1] |= is_letter & ((following == ord(",")) | (following == ord(".")))
+    is_end[2:-1] |= is_letter & (following < ord("<"))
     return is_end
 
 

@@ -1,5 +1,6 @@
 """Cached encoding and tree concatenation against the tokenizer on whole texts."""
 
+import json
 import random
 from pathlib import Path
 
@@ -33,6 +34,17 @@ def test_cached_words_give_the_ids_of_whole_texts(codec, monkeypatch):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_every_low_character_is_encoded_right_in_and_around_words(codec):
+    text = "".join(f"{own} {own}{own} ab{own}cd {own}e\n{own} " for own in map(chr, range(0x600)))
+    assert codec.encode(pa.array([text]))[0].tolist() == codec.encode_one(text).tolist()
+
+
+def test_a_tokenizer_of_another_kind_is_given_whole_texts(tokenizer_path):
+    settings = json.loads(Path(tokenizer_path).read_text(encoding="utf-8")) | {"pre_tokenizer": None}
+    codec, texts = TextCodec(json.dumps(settings)), ["to get her, now", "", "to get her, now"]
+    assert codec.encode(pa.array(texts))[0].tolist() == codec.encode_one(texts[0]).tolist() * 2
+
+
 def test_joined_halves_give_the_ids_of_the_whole_text(codec):
     rng = random.Random(2)
     unsplit = ["a" * 3001, "ab" * 900 + "a", prose(rng, 900).replace(" ", ""), "a" + "̖" * 700 + "́"]
