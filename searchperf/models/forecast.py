@@ -3,10 +3,11 @@
 Half-loaded and doubled dates and single busy days are common, so both parts are estimated robustly.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchperf.operators.facts import day_totals
@@ -15,8 +16,8 @@ from searchperf.session import materialize
 
 MIN_HISTORY_DAYS = 14
 
-# A site's level is the trimean of this many of its latest dates.
-_LEVEL_DAYS = 28
+# A site's level is the trimean of its latest dates. These are the numbers of dates that are tried.
+LEVEL_DAYS = (7, 14, 28, 56, 112, 365)
 
 
 @dataclass(frozen=True)
@@ -27,11 +28,23 @@ class HeldOutError:
     plain_mean: float | None
 
 
-def forecast_clicks(facts: DataFrame, last_training_date: date, horizon_days: int = 7) -> DataFrame:
-    """For each site with enough history and each date ahead: the forecast, the real clicks and the mean."""
-    last_date = last_training_date + timedelta(horizon_days)
-    days = day_totals(facts.where(F.col("data_date") <= last_date)).select(*SITE_DAY, "clicks")
+def forecast_clicks(
+    facts: DataFrame, last_training_date: date, horizon_days: int = 7, level_days: Sequence[int] = LEVEL_DAYS
+) -> DataFrame:
+    """For each site with enough history and each date ahead: the forecast, the real clicks and the mean.
+
+    Of `level_days`, the length is used that would have forecast the last `horizon_days` of training best.
+    """
+    horizon = timedelta(horizon_days)
+    days = day_totals(facts.where(F.col("data_date") <= last_training_date + horizon)).select(*SITE_DAY, "clicks")
     days = materialize(days, "daily-clicks")
+    trials = _forecasts(days, last_training_date - horizon, last_training_date, level_days)
+    best = trials.groupBy("level_days").agg(_error("forecast_clicks").alias("error")).orderBy("error", "level_days")
+    chosen = next((row.level_days for row in best.take(1)), max(level_days))
+    return _forecasts(days, last_training_date, last_training_date + horizon, [chosen]).drop("level_days")
+
+
+def _forecasts(days: DataFrame, last_training_date: date, last_date: date, level_days: Sequence[int]) -> DataFrame:
     site = Window.partitionBy("site_id")
     history = (
         days.where(F.col("data_date") <= last_training_date)
@@ -47,8 +60,9 @@ def forecast_clicks(facts: DataFrame, last_training_date: date, horizon_days: in
     weekday_effect = F.get(F.lit(_weekday_effects(history)), F.weekday("data_date"))
     quartiles = F.percentile(F.col("clicks") / weekday_effect, [0.25, 0.5, 0.75])
     levels = (
-        history.where(F.col("age") <= _LEVEL_DAYS)
-        .groupBy("site_id", "mean_clicks")
+        history.withColumn("level_days", F.explode(F.lit(list(level_days))))
+        .where(F.col("age") <= F.col("level_days"))
+        .groupBy("site_id", "mean_clicks", "level_days")
         .agg(((quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4).alias("level"))
     )
     ahead = F.explode(F.sequence(F.lit(last_training_date + timedelta(1)), F.lit(last_date)))
@@ -60,6 +74,7 @@ def forecast_clicks(facts: DataFrame, last_training_date: date, horizon_days: in
             (F.col("level") * weekday_effect).alias("forecast_clicks"),
             F.col("clicks").alias("actual_clicks"),
             "mean_clicks",
+            "level_days",
         )
     )
 
@@ -75,8 +90,8 @@ def _weekday_effects(history: DataFrame) -> list[float]:
 
 def held_out_error(forecast: DataFrame) -> HeldOutError:
     """Score a forecast on the dates whose real clicks are known."""
-    errors = [
-        F.avg(F.abs(F.col(guess) - F.col("actual_clicks")) / (F.col("mean_clicks") + 1))
-        for guess in ("forecast_clicks", "mean_clicks")
-    ]
-    return HeldOutError(*forecast.agg(*errors).first())
+    return HeldOutError(*forecast.agg(_error("forecast_clicks"), _error("mean_clicks")).first())
+
+
+def _error(guess: str) -> Column:
+    return F.avg(F.abs(F.col(guess) - F.col("actual_clicks")) / (F.col("mean_clicks") + 1))
