@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchperf.analytics import overlap, pages, search_terms, sites, sketches
+from searchperf.analytics import changes, overlap, pages, search_terms, sites, sketches
 from searchperf.functions.clock import newest_due_date
 from searchperf.sources.snapshot import SNAPSHOT_TIME, read_table, working_copy
 
@@ -54,6 +54,16 @@ def page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.click_concentration(read_table(spark, data_dir, "search_fact"))
 
 
+def click_change_drivers(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Why each page's clicks changed in the latest 28 days: lost queries, demand, rank, click rate or new queries."""
+    return changes.change_drivers(read_table(spark, data_dir, "search_fact"), newest_due_date(run_time))
+
+
+def decaying_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's weekly trend in clicks, which spikes and missing dates don't sway, and whether it falls steadily."""
+    return changes.weekly_trends(read_table(spark, data_dir, "search_fact"))
+
+
 def competing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queries for which pages of one site compete, and how often the lead changes."""
     return pages.rivalries(read_table(spark, data_dir, "search_fact"))

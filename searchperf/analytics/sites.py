@@ -57,16 +57,26 @@ def section_rollup(facts: DataFrame) -> DataFrame:
     )
 
 
+def has_click_rate() -> Column:
+    """Whether a fact row says anything about the click rate at its rank."""
+    return is_ranked() & (F.col("impressions") > 0) & F.col("clicks").isNotNull()
+
+
+def with_overall_click_rate(rows: DataFrame, slotted: DataFrame) -> DataFrame:
+    """Add to rows with a `slot` its `overall_ctr`, from the clicks and impressions of all `slotted` rows."""
+    overall = slotted.groupBy("slot").agg((F.sum("clicks") / F.sum("impressions")).alias("overall_ctr"))
+    # There are 20 slots, whatever the size of the table.
+    return rows.join(F.broadcast(overall), "slot")
+
+
 def click_rate_by_slot(facts: DataFrame) -> DataFrame:
     """Each site's click rate at each rank, and the clicks that the rate of all sites would have given it."""
     slots = (
-        facts.where(is_ranked() & (F.col("impressions") > 0) & F.col("clicks").isNotNull())
+        facts.where(has_click_rate())
         .groupBy("site_id", rank_slot().alias("slot"))
         .agg(*totals("clicks", "impressions"))
     )
-    overall = slots.groupBy("slot").agg((F.sum("clicks") / F.sum("impressions")).alias("overall_ctr"))
-    # There are 20 slots, whatever the size of the table.
-    return slots.join(F.broadcast(overall), "slot").select(
+    return with_overall_click_rate(slots, slots).select(
         *slots.columns,
         click_rate().alias("ctr"),
         "overall_ctr",
