@@ -8,25 +8,31 @@ from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from searchperf.catalogue import named_queries
-from searchperf.functions.clock import now_in_tokyo
-from searchperf.jobs import ingest, load, maintenance, migration, reports
+from searchperf.functions.clock import dates_between, now_in_tokyo
+from searchperf.jobs import daily, ingest, load, maintenance, migration, recovery, reports
+from searchperf.jobs.replay import Replay
 from searchperf.operators import pruning
 from searchperf.operators.pages import record_slice
+from searchperf.plans.stops import LAST_FETCH
 from searchperf.schemas import TABLES
 from searchperf.session import build_session, discarding_intermediates
 from searchperf.sources.remote import FetchPolicy, HttpTransport
-from searchperf.sources.snapshot import create_table, read_tables
-from searchperf.sources.warehouse import Warehouse
+from searchperf.sources.snapshot import create_table, read_tables, site_buckets_for
+from searchperf.sources.warehouse import SITE_BUCKETS_SETTING, Warehouse
 
 logger = logging.getLogger(__name__)
 
 # These exist only while a migration is under way.
 _MIGRATION_TABLES = (migration.MIGRATED_FACTS, migration.MIGRATED_PROGRESS)
 
-_WINDOW_LOADS = {"load-recent": load.load_recent_dates, "backfill": load.backfill_new_sites}
+_PLANNED_LOADS = {
+    "load-recent": load.load_recent_dates,
+    "backfill": load.backfill_new_sites,
+    "recover": recovery.recover,
+}
 _PAGE_LOADS = {
     "resume": load.resume_open_dates,
     "load-first-pages": load.load_first_pages,
@@ -63,6 +69,8 @@ def _init(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if taken := sorted(origins.keys() & warehouse.tables):
         raise ValueError(f"these tables exist already: {', '.join(taken)}")
     with warehouse.transaction():
+        if not warehouse.tables:
+            warehouse.configure(SITE_BUCKETS_SETTING, site_buckets_for(warehouse.spark, origins.values()))
         for name in TABLES:
             if name in origins or name not in _MIGRATION_TABLES:
                 create_table(warehouse, name, origins.get(name))
@@ -75,24 +83,41 @@ def _set_sites(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _fetch(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Fetch every site's pending dates from the source into the landing folder."""
-    token_file = options.token_file
-
-    def headers() -> dict[str, str]:
-        return {"Authorization": f"Bearer {Path(token_file).read_text().strip()}"} if token_file else {}
-
-    transport, policy = HttpTransport(options.endpoint, headers), FetchPolicy(tasks=options.tasks)
+    source, policy = _source(warehouse, options), _policy(options)
     if options.first_pages:
-        days = ingest.fetch_first_pages(warehouse, transport, policy)
+        days = ingest.fetch_first_pages(warehouse, source, policy)
     elif options.resume:
-        days = ingest.fetch_open_dates(warehouse, transport, policy)
+        days = ingest.fetch_open_dates(warehouse, source, policy)
+    elif options.queued:
+        days = recovery.fetch_queued_dates(warehouse, source, policy)
     elif options.dates:
-        days = ingest.fetch_date_range(warehouse, transport, *options.dates, policy)
+        days = ingest.fetch_date_range(warehouse, source, *options.dates, policy)
     else:
-        days = ingest.fetch_pending_dates(warehouse, transport, options.run_time, policy)
+        days = ingest.fetch_pending_dates(warehouse, source, options.run_time, policy)
     ingest.take_in_pages(warehouse)
-    done = days.selectExpr("count(*) days", "count_if(is_complete) whole", "sum(pages_landed) pages").first()
-    logger.info("%d of %d site-days have landed in full", done.whole, done.days)
-    if done.days and not done.pages:
+    _check_fetch(days)
+
+
+def _source(warehouse: Warehouse, options: argparse.Namespace) -> ingest.Source:
+    token_file = options.token_file
+
+    def headers() -> dict[str, str]:
+        return {"Authorization": f"Bearer {Path(token_file).read_text().strip()}"} if token_file else {}
+
+    if options.replay:
+        return Replay(warehouse.read("source_replies"), options.run_time)
+    return HttpTransport(options.endpoint, headers)
+
+
+def _policy(options: argparse.Namespace) -> FetchPolicy:
+    return FetchPolicy(options.tasks, calls_per_day=options.calls_per_day, retry_refusals=options.retry_refusals)
+
+
+def _check_fetch(days: DataFrame) -> None:
+    for cause, count in days.groupBy("cause").count().collect():
+        logger.info("%d site-days %s", count, f"were stopped by: {cause}" if cause else "have landed in full")
+    calls, pages = days.selectExpr("sum(calls)", "sum(pages_landed)").first()
+    if calls and not pages:
         raise RuntimeError(f"the source answered no call properly; see the table {ingest.QUARANTINED_CALLS}")
 
 
@@ -113,6 +138,19 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> None:
     load.run_scheduled(warehouse, _pages(warehouse), options.run_time, pruning.RULES[options.rule])
 
 
+def _daily(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """The whole daily job: prune the log, fetch and load all sites, record failures and write the reports."""
+    source, policy = _source(warehouse, options), _policy(options)
+    daily.fetch_and_load(warehouse, source, options.run_time, policy, pruning.RULES[options.rule])
+    ingest.take_in_pages(warehouse)
+    _check_fetch(warehouse.read(LAST_FETCH))
+
+
+def _set_buckets(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Split each date of the partitioned tables into this many buckets of sites."""
+    maintenance.set_site_buckets(warehouse, options.buckets)
+
+
 def _prune(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Prune the progress log."""
     maintenance.prune_progress(warehouse, options.run_time, pruning.RULES[options.rule])
@@ -146,8 +184,16 @@ def _read(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a snapshot or a warehouse, which it leaves unchanged."""
     query = named_queries()[options.name]
-    timed = {"run_time": options.run_time} if "run_time" in inspect.signature(query).parameters else {}
-    _deliver(query(spark, options.data, **timed), options)
+    parameters, offered = inspect.signature(query).parameters, {"run_time": options.run_time}
+    if options.dates:
+        if not {"dates", "start"} & parameters.keys():
+            raise ValueError(f"{options.name} cannot be limited to some dates")
+        offered |= {"dates": dates_between(*options.dates), "start": options.dates[0], "end": options.dates[1]}
+    if options.output and "observation" in parameters:
+        offered["observation"] = Observation()
+    _deliver(query(spark, options.data, **{name: offered[name] for name in offered.keys() & parameters}), options)
+    if "observation" in offered:
+        logger.info("%s counted %s", options.name, offered["observation"].get)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -210,7 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="searchperf", description=__doc__)
     parser.set_defaults(dates=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    stored, timed, ranged, pruned, read, shown = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    stored, timed, ranged, pruned, read, shown, remote = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     timed.add_argument("--run-time", type=_run_time, default=now_in_tokyo(), help="Tokyo time; now by default")
     ranged.add_argument("--dates", type=_date_range, metavar="FIRST[..LAST]", help="work on just these dates")
@@ -219,6 +265,13 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--where", default="true", help="SQL condition on the result")
     shown.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing it")
     shown.add_argument("--rows", type=int, default=50, help="rows to show")
+    source = remote.add_mutually_exclusive_group(required=True)
+    source.add_argument("--endpoint", help="url to post to; {site} stands for the site's url")
+    source.add_argument("--replay", action="store_true", help="take the answers from the table source_replies")
+    remote.add_argument("--token-file", help="file on every executor that holds the current bearer token")
+    remote.add_argument("--tasks", type=int, default=FetchPolicy.tasks, help="sites fetched at the same time")
+    remote.add_argument("--calls-per-day", type=int, default=FetchPolicy.calls_per_day, help="quota of each site")
+    remote.add_argument("--retry-refusals", action="store_true", help="also repeat calls that got a status like 403")
 
     def add(name: str, command: Callable, described: Callable, *parents: argparse.ArgumentParser):
         summary = inspect.getdoc(described).splitlines()[0].split(" Returns ")[0]
@@ -235,18 +288,18 @@ def _parser() -> argparse.ArgumentParser:
     init = add_job("init", _init)
     init.add_argument("--table", type=_table_location, action="append", default=[], metavar="NAME=PATH")
     add_job("set-sites", _set_sites).add_argument("file")
-    fetch = add_job("fetch", _fetch, timed)
+    fetch = add_job("fetch", _fetch, timed, remote)
     instead = fetch.add_mutually_exclusive_group()
     instead.add_argument("--dates", type=_date_range, metavar="FIRST[..LAST]", help="these dates, completed or not")
     instead.add_argument("--resume", action="store_true", help="the rest of unfinished dates, from their saved offsets")
     instead.add_argument("--first-pages", action="store_true", help="just the first page of each site's start_date")
-    fetch.add_argument("--endpoint", required=True, help="url to post to; {site} stands for the site's url")
-    fetch.add_argument("--token-file", help="file on every executor that holds the current bearer token")
-    fetch.add_argument("--tasks", type=int, default=FetchPolicy.tasks, help="sites fetched at the same time")
+    instead.add_argument("--queued", action="store_true", help="the dates that the last recovery could not reload")
+    add_job("daily", _daily, timed, pruned, remote)
+    add_job("set-buckets", _set_buckets).add_argument("buckets", type=int)
     add_job("land-calls", _land_calls)
     add_job("land-export", _land_export, timed)
     add_job("run", _run, timed, pruned)
-    for name, job in _WINDOW_LOADS.items():
+    for name, job in _PLANNED_LOADS.items():
         add_job(name, partial(_load, job), timed, described=job)
     for name, job in _PAGE_LOADS.items():
         add_job(name, partial(_load, job), timed, ranged, described=job)
@@ -261,7 +314,8 @@ def _parser() -> argparse.ArgumentParser:
     add_job("status", _status)
     add_job("read", _read, ranged, shown).add_argument("table")
 
-    add("query", _query, _query, read, timed, shown).add_argument("name", choices=named_queries(), metavar="NAME")
+    query = add("query", _query, _query, read, timed, ranged, shown)
+    query.add_argument("name", choices=named_queries(), metavar="NAME")
     add("stream", _stream, _stream, read, stored).add_argument("name", choices=named_queries("streaming"))
     sliced = add("slice", _slice, _slice, read, shown)
     for option, kind in {"--site": int, "--date": date.fromisoformat, "--offset": int, "--limit": int}.items():

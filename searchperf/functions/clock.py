@@ -50,6 +50,23 @@ def tokyo_date(instant: Column) -> Column:
     return tokyo_time(instant).cast("date")
 
 
+def tokyo_date_sql(instant: str) -> str:
+    """`tokyo_date` of a column as SQL."""
+    in_utc = f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ'1970-01-01')"
+    return f"date(convert_timezone('UTC', '{TOKYO}', {in_utc}))"
+
+
+def floor_to(instant: str, step: timedelta) -> Column:
+    """The start of the period of whole seconds that an instant lies in."""
+    seconds = F.unix_seconds(instant)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(step // timedelta(seconds=1))))
+
+
+def dates_between(first: date, last: date) -> list[date]:
+    """The dates of a range, both ends included."""
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from one civil time to another."""
     return (end - start).cast("long")

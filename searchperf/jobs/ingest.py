@@ -5,11 +5,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.functions.clock import as_utc, tokyo_time
-from searchperf.functions.measures import is_true, or_zero, total, zero_filled
+from searchperf.functions.clock import as_utc, now_in_tokyo, tokyo_time
+from searchperf.functions.measures import or_zero
+from searchperf.jobs.migration import PROGRESS_LOG
+from searchperf.jobs.replay import Replay
 from searchperf.operators.pages import (
     distinct_pages,
-    is_closing,
     is_usable,
     next_row,
     packed_pages,
@@ -21,12 +22,14 @@ from searchperf.operators.pages import (
 )
 from searchperf.operators.progress import open_days
 from searchperf.operators.validation import violations, with_broken_rules
-from searchperf.plans.dates import is_pending, work_list
-from searchperf.schemas import OFFSET_KEY, PAGE_KEY, PROGRESS, SITE_DAY
+from searchperf.plans.dates import is_pending, with_first_row, work_list
+from searchperf.plans.stops import LAST_FETCH, fetch_outcomes
+from searchperf.schemas import OFFSET_KEY, PAGE_KEY
 from searchperf.session import materialize
 from searchperf.sources import files, landing
 from searchperf.sources.remote import FetchPolicy, Transport, fetch_calls
-from searchperf.sources.warehouse import Warehouse
+from searchperf.sources.snapshot import LAYOUTS, create_table, log_rows
+from searchperf.sources.warehouse import BY_MONTH, Warehouse
 from searchperf.streaming.runner import catch_up
 
 CALL_LOG = "api_calls"
@@ -36,59 +39,66 @@ ACCEPTED_RECORDS = "accepted_records"
 REJECTED_RECORDS = "rejected_records"
 PAGE_LEDGER = "page_ledger"
 
+Source = Transport | Replay
+
 
 def fetch_pending_dates(
-    warehouse: Warehouse, transport: Transport, run_time: datetime, policy: FetchPolicy = FetchPolicy()
+    warehouse: Warehouse, source: Source, run_time: datetime, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
     """Fetch the dates that the next run will want to load."""
     work = work_list(warehouse.read("sites"), warehouse.read(warehouse.progress_table), run_time)
-    return fetch_days(warehouse, work.where(is_pending()), transport, policy)
+    return fetch_days(warehouse, work.where(is_pending()), source, policy)
 
 
-def fetch_open_dates(warehouse: Warehouse, transport: Transport, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+def fetch_open_dates(warehouse: Warehouse, source: Source, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
     """Fetch the rest of each unfinished site-day from its saved offset, for a resuming load to add.
 
     This is how a date with more pages than one run's limit gets finished.
     """
     days = open_days(warehouse.read(warehouse.progress_table)).join(warehouse.read("sites"), "site_id")
-    return fetch_days(warehouse, days, transport, policy)
+    return fetch_days(warehouse, days, source, policy)
 
 
 def fetch_date_range(
-    warehouse: Warehouse, transport: Transport, start: date, end: date, policy: FetchPolicy = FetchPolicy()
+    warehouse: Warehouse, source: Source, start: date, end: date, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
     """Fetch a range of dates for every site, completed or not, for instance to reload revised figures."""
     if end < start:
         raise ValueError(f"the range ends on {end}, before its start on {start}")
     days = warehouse.read("sites").withColumn("data_date", F.explode(F.sequence(F.lit(start), F.lit(end))))
-    return fetch_days(warehouse, days, transport, policy)
+    return fetch_days(warehouse, days, source, policy)
 
 
-def fetch_first_pages(warehouse: Warehouse, transport: Transport, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+def fetch_first_pages(warehouse: Warehouse, source: Source, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
     """Fetch just the first page of each site's configured date."""
     sites = warehouse.read("sites").where(F.col("start_date").isNotNull())
     days = sites.withColumns({"data_date": F.col("start_date"), "daily_api_limit": F.lit(1)})
-    return fetch_days(warehouse, days, transport, policy)
+    return fetch_days(warehouse, days, source, policy)
 
 
-def fetch_days(warehouse: Warehouse, wanted: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
-    """Fetch site-days, given with their site's settings; log the calls and land the pages.
+def fetch_days(warehouse: Warehouse, wanted: DataFrame, source: Source, policy: FetchPolicy) -> DataFrame:
+    """Fetch site-days, given with their site's settings. Returns how far each got, and why no further."""
+    fetch_pages(warehouse, wanted, source, policy)
+    return warehouse.read(LAST_FETCH)
 
-    Returns how far each site-day got.
-    """
+
+def fetch_pages(warehouse: Warehouse, wanted: DataFrame, source: Source, policy: FetchPolicy) -> DataFrame:
+    """Fetch site-days within what is left of the day's quota, log the calls, and land and return the pages."""
+    is_replay = isinstance(source, Replay)
+    today = (source.clock if is_replay else now_in_tokyo()).date()
+    wanted = materialize(_with_calls_left(warehouse, with_first_row(wanted), today, policy), "wanted-days")
+    made = source.calls(wanted, policy) if is_replay else materialize(fetch_calls(wanted, source, policy), "calls")
     # The calls are committed by themselves: if landing fails, it can be repeated without spending quota.
-    calls = warehouse.append(CALL_LOG, fetch_calls(wanted, transport, policy))
-    parsed = land_calls(warehouse, calls).withColumn("record_count", record_count())
-    is_landed = F.col("outcome") == "ok"
-    days = parsed.groupBy(SITE_DAY).agg(
-        F.count("*").alias("calls"),
-        F.count_if(is_landed).alias("pages_landed"),
-        total("record_count").alias("records"),
-        F.bool_or(is_landed & is_closing()).alias("closed"),
-    )
-    return wanted.join(days, SITE_DAY, "left").select(
-        *SITE_DAY, *zero_filled("calls", "pages_landed", "records"), is_true("closed").alias("is_complete")
-    )
+    parsed = land_calls(warehouse, log_rows(warehouse, CALL_LOG, made))
+    warehouse.replace(LAST_FETCH, fetch_outcomes(wanted, parsed, policy))
+    return landing.as_pages(parsed)
+
+
+def _with_calls_left(warehouse: Warehouse, wanted: DataFrame, today: date, policy: FetchPolicy) -> DataFrame:
+    create_table(warehouse, CALL_LOG)
+    used = warehouse.read_dates(CALL_LOG, [today]).groupBy("site_id").agg(F.count_distinct("call_id").alias("used"))
+    calls_left = F.greatest(policy.calls_per_day - or_zero("used"), F.lit(0))
+    return wanted.join(used, "site_id", "left").withColumn("calls_left", calls_left).drop("used")
 
 
 def land_calls(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
@@ -96,7 +106,7 @@ def land_calls(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
     parsed = materialize(landing.parse_calls(calls), "parsed-calls")
     landing.write_pages(landing.as_pages(parsed), warehouse.landing_folder)
     refused = parsed.where(F.col("outcome") != "ok").drop("response")
-    warehouse.append_new(QUARANTINED_CALLS, refused, ["site_id", "call_id"])
+    warehouse.append_new(QUARANTINED_CALLS, refused, ["site_id", "call_id"], LAYOUTS[CALL_LOG])
     return parsed
 
 
@@ -157,6 +167,6 @@ def record_page_progress(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         "updated_at",
     )
     with warehouse.transaction():
-        added = warehouse.append_new(PAGE_LEDGER, entries, PAGE_KEY)
-        warehouse.append(warehouse.progress_table, added.select(PROGRESS.names))
+        added = warehouse.append_new(PAGE_LEDGER, entries, PAGE_KEY, BY_MONTH)
+        log_rows(warehouse, PROGRESS_LOG, added)
     return added

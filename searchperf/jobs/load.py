@@ -5,7 +5,7 @@ progress rows. It all becomes visible at once, so a restart finds either everyth
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -13,20 +13,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchperf.functions.clock import civil
+from searchperf.functions.measures import or_zero
 from searchperf.jobs import reports
 from searchperf.jobs.maintenance import prune_progress
-from searchperf.jobs.migration import LAST_LOADED_SETTING
-from searchperf.operators.aggregate import PAGE_FACT_KEY, facts_from_pages
+from searchperf.jobs.migration import LAST_LOADED_SETTING, PROGRESS_LOG
+from searchperf.operators.aggregate import PAGE_FACT_KEY, figures_and_rejects
 from searchperf.operators.chains import closed_days, follow_chains
 from searchperf.operators.facts import merge_by_key
-from searchperf.operators.pages import latest_fetches, on_dates_of, page_headers, unusable_records, with_progress
-from searchperf.operators.progress import open_days
+from searchperf.operators.pages import (
+    distinct_pages,
+    is_closing,
+    latest_fetches,
+    next_row,
+    on_dates_of,
+    page_headers,
+    page_records,
+    with_progress,
+)
+from searchperf.operators.progress import completed_days, open_days
 from searchperf.operators.pruning import PruningRule, keep_latest
 from searchperf.plans.dates import is_pending, work_list
 from searchperf.plans.quota import day_outcomes, pages_to_read
-from searchperf.schemas import FACT, OFFSET_KEY, PAGE_KEY, SITE_DAY
+from searchperf.plans.stops import LAST_FETCH, with_stop_causes
+from searchperf.schemas import FACT, FACT_KEY, OFFSET_KEY, PAGE_KEY, SITE_DAY
 from searchperf.session import materialize
-from searchperf.sources.warehouse import BY_DATE, Warehouse
+from searchperf.sources.snapshot import log_rows
+from searchperf.sources.warehouse import BY_DATE, BY_MONTH, BY_RUN, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -42,51 +54,76 @@ def run_scheduled(
 
     Returns the outcome of each date in each site's window.
     """
+    return run_planned(warehouse, lambda pending: pages, run_time, pruning_rule)
+
+
+def run_planned(
+    warehouse: Warehouse, pages_for: Callable[[DataFrame], DataFrame], run_time: datetime, pruning_rule: PruningRule
+) -> DataFrame:
+    """`run_scheduled` on the pages that `pages_for` obtains for the pending site-days of the run's plan."""
     try:
         prune_progress(warehouse, run_time, pruning_rule)
     except Exception:
         logger.exception("the progress log could not be pruned; the load goes on with all of it")
-    with reports.recording_crash(warehouse, run_time), warehouse.transaction():
-        outcomes = _load_windows(warehouse, pages, run_time, "scheduled", F.lit(True))
-        reports.record_failures(warehouse, outcomes, run_time)
-        _end_backfill(warehouse, outcomes)
-        reports.post_run_reports(warehouse, outcomes, run_time)
+    with reports.recording_crash(warehouse, run_time):
+        if (earlier := _finished_run(warehouse, "scheduled", run_time)) is not None:
+            return earlier
+        work = _plan(warehouse, run_time, F.lit(True))
+        pages = pages_for(work.where(is_pending()))
+        with warehouse.transaction():
+            outcomes = _load_windows(warehouse, pages, work, "scheduled", run_time)
+            reports.record_failures(warehouse, outcomes, run_time)
+            _end_backfill(warehouse, outcomes)
+            reports.post_run_reports(warehouse, outcomes, run_time)
     return outcomes
 
 
 def load_recent_dates(warehouse: Warehouse, pages: DataFrame, run_time: datetime) -> DataFrame:
     """Load the unfinished dates among the last few, for the sites that are past their backfill."""
-    return _load_windows(warehouse, pages, run_time, "daily", ~F.col("initial_run"))
+    if (earlier := _finished_run(warehouse, "daily", run_time)) is not None:
+        return earlier
+    return _load_windows(warehouse, pages, _plan(warehouse, run_time, ~F.col("initial_run")), "daily", run_time)
 
 
 def backfill_new_sites(warehouse: Warehouse, pages: DataFrame, run_time: datetime) -> DataFrame:
     """Load the long window of the sites whose first run is due, and switch them to daily runs."""
+    if (earlier := _finished_run(warehouse, "backfill", run_time)) is not None:
+        return earlier
+    work = _plan(warehouse, run_time, F.col("initial_run"))
     with warehouse.transaction():
-        outcomes = _load_windows(warehouse, pages, run_time, "backfill", F.col("initial_run"))
+        outcomes = _load_windows(warehouse, pages, work, "backfill", run_time)
         _end_backfill(warehouse, outcomes)
     return outcomes
 
 
-def _load_windows(
-    warehouse: Warehouse, pages: DataFrame, run_time: datetime, job: str, takes_part: Column
-) -> DataFrame:
-    """Replace the facts of each site-day that the run reads a page of. A finished run isn't repeated."""
-    if RUN_OUTCOMES in warehouse.tables:
-        earlier = warehouse.read(RUN_OUTCOMES).where((F.col("job") == job) & (F.col("run_time") == civil(run_time)))
-        if not earlier.isEmpty():
-            logger.info("the %s run of %s has already finished", job, run_time)
-            return earlier
+def _finished_run(warehouse: Warehouse, job: str, run_time: datetime) -> DataFrame | None:
+    """The outcomes of a run if it has finished before, in which case it isn't repeated."""
+    if RUN_OUTCOMES not in warehouse.tables:
+        return None
+    that_day = warehouse.read_dates(RUN_OUTCOMES, [run_time.date()])
+    earlier = that_day.where((F.col("job") == job) & (F.col("run_time") == civil(run_time)))
+    if earlier.isEmpty():
+        return None
+    logger.info("the %s run of %s has already finished", job, run_time)
+    return earlier
 
-    sites = warehouse.read("sites").where(takes_part).drop("site_url", "start_date")
-    work = materialize(work_list(sites, warehouse.read(warehouse.progress_table), run_time), "work-list")
+
+def _plan(warehouse: Warehouse, run_time: datetime, takes_part: Column) -> DataFrame:
+    sites = warehouse.read("sites").where(takes_part).drop("start_date")
+    return materialize(work_list(sites, warehouse.read(warehouse.progress_table), run_time), "work-list")
+
+
+def _load_windows(warehouse: Warehouse, pages: DataFrame, work: DataFrame, job: str, run_time: datetime) -> DataFrame:
+    """Replace the facts of each site-day that the run reads a page of."""
     pages = on_dates_of(pages, work.where(is_pending()))
     read = materialize(pages_to_read(page_headers(pages), work), "pages-read")
-    outcomes = day_outcomes(work, read).withColumns({"job": F.lit(job), "run_time": civil(run_time)})
-    days_read = read.where(F.col("start_row") == 0).select(SITE_DAY)
-    with _loading(warehouse, pages, read) as fact_table:
-        warehouse.replace_rows(fact_table, days_read, facts_from_pages(pages, read, run_time))
-        warehouse.append(warehouse.progress_table, with_progress(read, civil(run_time)))
-        return warehouse.append(RUN_OUTCOMES, outcomes)
+    last_fetch = warehouse.read(LAST_FETCH) if LAST_FETCH in warehouse.tables else None
+    outcomes = with_stop_causes(day_outcomes(work, read), last_fetch)
+    with loading(warehouse, pages, read, civil(run_time)) as facts:
+        warehouse.replace_rows(warehouse.fact_table, read.where(F.col("start_row") == 0).select(SITE_DAY), facts)
+        log_rows(warehouse, PROGRESS_LOG, with_progress(read, civil(run_time)))
+        stamped = outcomes.withColumns({"job": F.lit(job), "run_time": civil(run_time)})
+        return warehouse.append(RUN_OUTCOMES, stamped, BY_RUN)
 
 
 def _end_backfill(warehouse: Warehouse, outcomes: DataFrame) -> None:
@@ -96,55 +133,67 @@ def _end_backfill(warehouse: Warehouse, outcomes: DataFrame) -> None:
 
 
 @contextmanager
-def _loading(warehouse: Warehouse, pages: DataFrame, read: DataFrame) -> Iterator[str]:
-    """The transaction of a load of the pages in `read`. Gives the name of the fact table to write to."""
+def loading(
+    warehouse: Warehouse, pages: DataFrame, read: DataFrame, insert_time: Column, keys: Sequence[str] = FACT_KEY
+) -> Iterator[DataFrame]:
+    """The transaction of a load of the pages whose headers are in `read`. Gives their facts for the block to store.
+
+    The records that a load cannot use are then quarantined, with their page and offset.
+    """
+    timed = distinct_pages(pages, read).withColumn("insert_time_japan", insert_time)
+    facts, rejected = figures_and_rejects(page_records(timed, "insert_time_japan"), [*keys, "insert_time_japan"])
     with warehouse.transaction():
-        yield warehouse.fact_table
-        quarantine_records(warehouse, pages, read)
+        yield facts.select(*keys, "impressions", "clicks", "avg_position", "insert_time_japan")
+        warehouse.append_new(QUARANTINED_RECORDS, rejected, [*PAGE_KEY, "source_row"], BY_MONTH)
         warehouse.configure(LAST_LOADED_SETTING, warehouse.fact_table)
 
 
-def quarantine_records(warehouse: Warehouse, pages: DataFrame, read: DataFrame) -> None:
-    """Keep the records that a load cannot use, with their page and offset."""
-    warehouse.append_new(QUARANTINED_RECORDS, unusable_records(pages, read), [*PAGE_KEY, "source_row"])
-
-
 def resume_open_dates(warehouse: Warehouse, pages: DataFrame, run_time: datetime) -> DataFrame:
     """Continue each unfinished site-day from its saved offset. Returns the added facts, page by page."""
     starts = materialize(open_days(warehouse.read(warehouse.progress_table)), "open-days")
     pages = on_dates_of(pages, starts)
     read = materialize(follow_chains(page_headers(pages), starts), "pages-read")
-    facts = facts_from_pages(pages, read, run_time, PAGE_FACT_KEY)
-    # Were the new rows older than the saved one, the next resume would start from the old offset again.
-    progress = with_progress(read.join(starts, SITE_DAY), F.greatest(civil(run_time), "saved_at"))
-    with _loading(warehouse, pages, read) as fact_table:
-        warehouse.append(fact_table, facts)
-        warehouse.append(warehouse.progress_table, progress)
+    with loading(warehouse, pages, read, civil(run_time), PAGE_FACT_KEY) as facts:
+        warehouse.append(warehouse.fact_table, facts)
+        _log_after_saved(warehouse, read.join(starts, SITE_DAY), run_time)
     return facts.drop("page_id")
 
 
+def _log_after_saved(warehouse: Warehouse, headers: DataFrame, run_time: datetime) -> None:
+    # Were the new rows older than the saved one, the next resume would start from the old offset again.
+    log_rows(warehouse, PROGRESS_LOG, with_progress(headers, F.greatest(civil(run_time), "saved_at")))
+
+
+def _catch_up_log(warehouse: Warehouse, read: DataFrame, run_time: datetime) -> None:
+    """Log the pages that took a site-day further than its progress says, or a resume would add them again."""
+    if warehouse.progress_table in warehouse.tables:
+        log = warehouse.read(warehouse.progress_table)
+        unfinished = read.join(completed_days(log), SITE_DAY, "left_anti").join(open_days(log), SITE_DAY, "left")
+        _log_after_saved(warehouse, unfinished.where(is_closing() | (next_row() > or_zero("first_row"))), run_time)
+
+
 def load_first_pages(warehouse: Warehouse, pages: DataFrame, run_time: datetime) -> DataFrame:
-    """Append the first page of each site's configured date, without progress. Returns the added facts."""
+    """Append the first page of each site's configured date, without progress. Returns the added facts.
+
+    This is a plain append: the rows are added even if the site-day is stored already, also by an earlier call.
+    """
     sites = warehouse.read("sites")
     days = sites.select("site_id", F.col("start_date").alias("data_date")).dropna()
     first_pages = on_dates_of(pages, days).where(F.col("start_row") == 0)
-    headers = latest_fetches(page_headers(first_pages)).join(days, SITE_DAY, "left_semi")
-    return _append_once(warehouse, first_pages, headers, run_time, PAGE_KEY).select(FACT.names)
+    read = materialize(latest_fetches(page_headers(first_pages)).join(days, SITE_DAY, "left_semi"), "pages-read")
+    return _append(warehouse, first_pages, read, run_time).select(FACT.names)
 
 
 def append_pages(warehouse: Warehouse, pages: DataFrame, run_time: datetime) -> DataFrame:
     """Append each offset that wasn't appended before, aggregated by itself. Returns the added facts."""
-    return _append_once(warehouse, pages, latest_fetches(page_headers(pages)), run_time, OFFSET_KEY)
+    with warehouse.transaction():
+        new = warehouse.append_new(APPENDED_PAGES, latest_fetches(page_headers(pages)), OFFSET_KEY, BY_MONTH)
+        return _append(warehouse, pages, new, run_time)
 
 
-def _append_once(
-    warehouse: Warehouse, pages: DataFrame, headers: DataFrame, run_time: datetime, identity: list[str]
-) -> DataFrame:
-    with warehouse.transaction():
-        new = warehouse.append_new(APPENDED_PAGES, headers, identity)
-        facts = facts_from_pages(pages, new, run_time, PAGE_FACT_KEY)
-        with _loading(warehouse, pages, new) as fact_table:
-            warehouse.append(fact_table, facts.select(FACT.names), BY_DATE)
+def _append(warehouse: Warehouse, pages: DataFrame, read: DataFrame, run_time: datetime) -> DataFrame:
+    with loading(warehouse, pages, read, civil(run_time), PAGE_FACT_KEY) as facts:
+        warehouse.append(warehouse.fact_table, facts.select(FACT.names), BY_DATE)
     return facts.drop("page_id")
 
 
@@ -153,8 +202,9 @@ def reload_complete_dates(warehouse: Warehouse, pages: DataFrame, run_time: date
     chains = materialize(follow_chains(page_headers(pages)), "chains")
     days = closed_days(chains)
     read = chains.join(days, SITE_DAY, "left_semi")
-    with _loading(warehouse, pages, read) as fact_table:
-        warehouse.replace_rows(fact_table, days, facts_from_pages(pages, read, run_time))
+    with loading(warehouse, pages, read, civil(run_time)) as facts:
+        warehouse.replace_rows(warehouse.fact_table, days, facts)
+        _catch_up_log(warehouse, read, run_time)
     return days
 
 
@@ -164,10 +214,10 @@ def upsert_facts(warehouse: Warehouse, pages: DataFrame, run_time: datetime) ->
     Returns the rows of the site-days with an update, and what the merge did to each.
     """
     chains = materialize(follow_chains(page_headers(pages)), "chains")
-    updates = materialize(facts_from_pages(pages, chains, run_time), "fact-updates")
-    days = materialize(updates.select(SITE_DAY).distinct(), "updated-days")
-    stored = warehouse.read_touched(warehouse.fact_table, days).join(days, SITE_DAY, "left_semi")
-    merged = materialize(merge_by_key(stored, updates), "merged-facts")
-    with _loading(warehouse, pages, chains) as fact_table:
-        warehouse.replace_rows(fact_table, days, merged)
+    with loading(warehouse, pages, chains, civil(run_time)) as updates:
+        days = materialize(updates.select(SITE_DAY).distinct(), "updated-days")
+        stored = warehouse.read_touched(warehouse.fact_table, days).join(days, SITE_DAY, "left_semi")
+        merged = materialize(merge_by_key(stored, updates), "merged-facts")
+        warehouse.replace_rows(warehouse.fact_table, days, merged)
+        _catch_up_log(warehouse, chains, run_time)
     return merged

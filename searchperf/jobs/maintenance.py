@@ -10,7 +10,7 @@ from searchperf.operators.pages import is_usable
 from searchperf.operators.progress import last_written, merge_by_date
 from searchperf.operators.pruning import RETENTION, PruningRule, keep_latest
 from searchperf.schemas import SITE_DEFAULTS, SITES
-from searchperf.sources.warehouse import BY_DATE, Warehouse
+from searchperf.sources.warehouse import BY_DATE, SITE_BUCKETS_SETTING, Warehouse
 
 CONSOLIDATED_FACTS = "consolidated_facts"
 QUARANTINED_FACTS = "quarantined_facts"
@@ -70,3 +70,15 @@ def compact_tables(warehouse: Warehouse) -> None:
     """Merge the many small folders that appends leave behind. No row changes."""
     for name in warehouse.tables:
         warehouse.compact(name)
+
+
+def set_site_buckets(warehouse: Warehouse, buckets: int) -> None:
+    """Rewrite the partitioned tables with another number of site buckets per date. No row changes."""
+    if buckets < 1:
+        raise ValueError("a warehouse needs at least one bucket")
+    with warehouse.transaction():
+        warehouse.configure(SITE_BUCKETS_SETTING, buckets)
+        for name in warehouse.tables:
+            layout = warehouse.layout(name)
+            if layout.date_column and layout.site_buckets != buckets and "site_id" in warehouse.schema(name).names:
+                warehouse.replace(name, warehouse.read(name, full_scan=True))

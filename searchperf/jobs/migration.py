@@ -1,7 +1,6 @@
 """Moving the fact table and the progress log to new layouts, checking the copies and swapping them in."""
 
 import logging
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +9,12 @@ from pyspark.sql import functions as F
 from searchperf.functions.clock import as_utc
 from searchperf.functions.measures import or_zero, total, totals, zero_filled
 from searchperf.operators.facts import compare_copies, day_totals, watermarks
+from searchperf.operators.pages import on_dates_of
 from searchperf.operators.progress import dated, has_records, migrated_state
 from searchperf.schemas import SITE_DAY
 from searchperf.session import materialize
-from searchperf.sources.warehouse import BY_DATE, CLUSTERED, UNPARTITIONED, Warehouse
+from searchperf.sources.snapshot import last_written_setting
+from searchperf.sources.warehouse import BY_DATE, GUARDED, UNPARTITIONED, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ PROGRESS_LOG = "progress_log"
 MIGRATED_PROGRESS = "progress_v2"
 REBUILT_PROGRESS = "progress_rebuilt"
 
-MIGRATED_LAYOUT = replace(CLUSTERED, require_date_filter=True)
+MIGRATED_LAYOUT = GUARDED
 
 # The setting in which every load notes the fact table that it wrote to.
 LAST_LOADED_SETTING = "last_loaded_table"
@@ -44,14 +45,18 @@ def migrate_facts(warehouse: Warehouse, source: str = FACTS, target: str = MIGRA
     """Copy the dated facts to a partitioned, clustered table and make that the configured one.
 
     If the target exists, only the rows after each site's newest date in it are added; `repair_facts` sees
-    to earlier dates. Returns the added rows.
+    to earlier dates. A later run reads only what has been written to the source since the run before, and no
+    older date of the target than that holds. Returns the added rows.
     """
-    rows = dated(warehouse.read(source, full_scan=True))
-    if target in warehouse.tables:
-        marks = materialize(watermarks(warehouse.read(target, full_scan=True)), "watermarks")
+    migrated_setting = f"migrated_writes.{source}.{target}"
+    migrated = warehouse.setting(migrated_setting) if target in warehouse.tables else None
+    rows = dated(warehouse.read(source, full_scan=True) if migrated is None else warehouse.read_since(source, migrated))
+    if target in warehouse.tables and (first := rows.agg(F.min("data_date")).first()[0]):
+        marks = materialize(watermarks(warehouse.read_range(target, first, date.max)), "watermarks")
         rows = rows.join(marks, "site_id", "left").where(F.col("data_date") > _watermark())
     with warehouse.transaction():
         added = warehouse.append(target, rows, MIGRATED_LAYOUT)
+        warehouse.configure(migrated_setting, warehouse.writes(source))
         warehouse.configure("fact_table", target)
     return added
 
@@ -84,9 +89,11 @@ def repair_facts(warehouse: Warehouse, source: str = FACTS, target: str = MIGRAT
     expected = marked.where(F.col("data_date") <= F.col("watermark")).drop("watermark")
     differing = materialize(compare_copies(expected, copy).where(~F.col("is_equal")), "differing-days")
     days = differing.select(SITE_DAY)
+    # All other site-days have just been found equal, so only these are compared again.
+    expected = on_dates_of(expected, days).join(days, SITE_DAY, "left_semi")
     with warehouse.transaction():
-        warehouse.replace_rows(target, days, expected.join(days, SITE_DAY, "left_semi"))
-        repaired = warehouse.read(target, full_scan=True)
+        warehouse.replace_rows(target, days, expected)
+        repaired = warehouse.read_touched(target, days).join(days, SITE_DAY, "left_semi")
         if not compare_copies(expected, repaired).where(~F.col("is_equal")).isEmpty():
             raise VerificationFailed(f"{target} still differs from {source} after its repair")
     action = F.when(F.col("copy_rows") == 0, "added").when(F.col("fact_rows").isNull(), "removed")
@@ -111,6 +118,8 @@ def migrate_progress(warehouse: Warehouse, source: str = PROGRESS_LOG, target: s
 
 def rebuild_progress(warehouse: Warehouse, source: str = PROGRESS_LOG, target: str = REBUILT_PROGRESS) -> DataFrame:
     """Build a table with one row per site-day from scratch, and switch to it if its count is right."""
+    if warehouse.setting(last_written_setting(PROGRESS_LOG)) == target:
+        raise RuntimeError(f"{target} has been written to since it was built; a rebuild from {source} would undo that")
     log = warehouse.read(source)
     with warehouse.transaction():
         warehouse.drop(target)
@@ -127,7 +136,8 @@ def swap_in_migrated(
 ) -> None:
     """Back up the two main tables, put the migrated ones in their place and drop the migration names.
 
-    No data moves and the steps take effect together. After a finished swap, another does nothing.
+    Rows that a table still reads from outside the warehouse are copied in, so that no backup depends on files that
+    someone else may change. The steps take effect together. After a finished swap, another does nothing.
     """
     swaps = {FACTS: facts, PROGRESS_LOG: progress}
     missing = [migrated for migrated in swaps.values() if migrated not in warehouse.tables]
@@ -139,12 +149,15 @@ def swap_in_migrated(
     with warehouse.transaction():
         for main in swaps:
             if main in warehouse.tables:
+                warehouse.absorb_origin(main)
                 warehouse.copy(main, f"{main}_backup_{as_utc(run_time):%Y%m%d%H%M%S}")
         for main, migrated in swaps.items():
+            warehouse.absorb_origin(migrated)
             warehouse.copy(migrated, main)
         warehouse.configure("fact_table", FACTS)
         warehouse.configure("progress_table", PROGRESS_LOG)
         warehouse.configure(LAST_LOADED_SETTING, FACTS)
+        warehouse.configure(last_written_setting(PROGRESS_LOG), PROGRESS_LOG)
         for migrated in swaps.values():
             warehouse.drop(migrated)
 

@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchperf.functions.measures import is_true, zero_filled
-from searchperf.jobs import ingest, load, maintenance, migration, reports
+from searchperf.jobs import daily, ingest, load, maintenance, migration, recovery, reports
+from searchperf.jobs.replay import Replay
 from searchperf.operators import pruning
 from searchperf.operators.facts import day_profiles, day_totals
 from searchperf.operators.pages import is_closing, page_headers
 from searchperf.plans.dates import work_list
 from searchperf.plans.quota import day_outcomes, pages_to_read
+from searchperf.plans.stops import LAST_FETCH
 from searchperf.schemas import OFFSET_KEY, SITE_DAY
 from searchperf.sources.landing import read_pages
+from searchperf.sources.remote import CALLS_PER_DAY, FetchPolicy
 from searchperf.sources.snapshot import SNAPSHOT_TIME, read_table, read_tables, working_copy
 from searchperf.sources.warehouse import Warehouse
 
@@ -23,6 +26,54 @@ def _facts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(warehouse.fact_table, full_scan=True)
 
 
+def _with_stored_totals(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    """Add what the fact table and the progress log hold for each site-day. No other partition of facts is read."""
+    facts = day_totals(warehouse.read_touched(warehouse.fact_table, days))
+    log = warehouse.read(warehouse.progress_table).groupBy(SITE_DAY).agg(F.count("*").alias("progress_rows"))
+    stored = days.join(facts, SITE_DAY, "left").join(log, SITE_DAY, "left")
+    return stored.select(*days.columns, *zero_filled("fact_rows", "progress_rows", "clicks", "impressions"))
+
+
+def _replayed(spark: SparkSession, data_dir: str, run_time: datetime, calls_per_day: int) -> tuple[Replay, FetchPolicy]:
+    """The snapshot's recorded replies as the source, with every failed call repeated."""
+    source = Replay(read_table(spark, data_dir, "source_replies"), run_time)
+    return source, FetchPolicy(calls_per_day=calls_per_day, retry_refusals=True)
+
+
+def fetch_source_pages(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, calls_per_day: int = CALLS_PER_DAY
+) -> DataFrame:
+    """Fetch and land every site's pending dates; says how far each got, and what stopped it."""
+    warehouse = working_copy(spark, data_dir, "sites", "progress_log", "api_calls")
+    source, policy = _replayed(spark, data_dir, run_time, calls_per_day)
+    fetched = ingest.fetch_pending_dates(warehouse, source, run_time, policy)
+    return fetched.select(*SITE_DAY, "calls", "pages_landed", "records", "is_complete", "cause")
+
+
+def fetch_and_load_run(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, calls_per_day: int = CALLS_PER_DAY
+) -> DataFrame:
+    """The daily job with its calls to the source: each date's outcome, and what is stored for it afterwards."""
+    warehouse = working_copy(spark, data_dir, "sites", "progress_log", "api_calls", "search_fact")
+    source, policy = _replayed(spark, data_dir, run_time, calls_per_day)
+    stored = _with_stored_totals(warehouse, daily.fetch_and_load(warehouse, source, run_time, policy))
+    return stored.join(warehouse.read(LAST_FETCH).select(*SITE_DAY, "calls"), SITE_DAY, "left").select(
+        *SITE_DAY, "status", *zero_filled("calls"), "pages_read", "records", "fact_rows", "progress_rows", "impressions"
+    )
+
+
+def fetch_stop_causes(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, calls_per_day: int = CALLS_PER_DAY
+) -> DataFrame:
+    """Why the daily job leaves each unfinished date so. The job logs and reports the failed ones with their cause."""
+    warehouse = working_copy(spark, data_dir, "sites", "progress_log", "api_calls")
+    source, policy = _replayed(spark, data_dir, run_time, calls_per_day)
+    maintenance.prune_progress(warehouse, run_time)
+    stops = ingest.fetch_pending_dates(warehouse, source, run_time, policy).where("NOT is_complete")
+    reports.record_stops(warehouse, stops, run_time)
+    return stops.select(*SITE_DAY, "start_record", "attempts", "processed_count", "cause", "last_status", "detail")
+
+
 def parse_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the source's good JSON answers as page files, quarantine the others, and read both back."""
     warehouse = working_copy(spark, data_dir)
@@ -54,10 +105,8 @@ def scheduled_run(spark: SparkSession, data_dir: str, run_time: datetime = SNAPS
     """The whole scheduled run: each date's outcome, and its rows in both tables afterwards."""
     warehouse = working_copy(spark, data_dir, "sites", "progress_log", "search_fact")
     outcomes = load.run_scheduled(warehouse, read_table(spark, data_dir, "landed_pages"), run_time)
-    facts = day_totals(_facts(warehouse))
-    log = warehouse.read(warehouse.progress_table).groupBy(SITE_DAY).agg(F.count("*").alias("progress_rows"))
-    stored = outcomes.join(facts, SITE_DAY, "left").join(log, SITE_DAY, "left")
-    return stored.select(*SITE_DAY, "status", "pages_read", "records", *zero_filled("fact_rows", "progress_rows"))
+    stored = _with_stored_totals(warehouse, outcomes)
+    return stored.select(*SITE_DAY, "status", "pages_read", "records", "fact_rows", "progress_rows")
 
 
 def daily_load(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -72,13 +121,8 @@ def initial_backfill(spark: SparkSession, data_dir: str, run_time: datetime = SN
     """The first run of new sites: how far each date got, and what is stored for it."""
     warehouse = working_copy(spark, data_dir, "sites", "progress_log", "search_fact")
     outcomes = load.backfill_new_sites(warehouse, read_table(spark, data_dir, "landed_pages"), run_time)
-    stored = outcomes.join(day_totals(_facts(warehouse)), SITE_DAY, "left")
-    return stored.where(F.col("pages_read") > 0).select(
-        *SITE_DAY,
-        "pages_read",
-        "record_position",
-        "is_date_completed",
-        *zero_filled("fact_rows", "clicks", "impressions"),
+    return _with_stored_totals(warehouse, outcomes.where(F.col("pages_read") > 0)).select(
+        *SITE_DAY, "pages_read", "record_position", "is_date_completed", "fact_rows", "clicks", "impressions"
     )
 
 
@@ -115,6 +159,16 @@ def fact_upsert(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHO
     return load.upsert_facts(warehouse, read_table(spark, data_dir, "landed_pages"), run_time)
 
 
+def recover_dates(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Reload or queue the lost, overfilled and abandoned dates; says what each held before and holds now."""
+    warehouse = working_copy(spark, data_dir, "sites", "progress_log", "search_fact")
+    problems = recovery.recover(warehouse, read_table(spark, data_dir, "landed_pages"), run_time)
+    stored = _with_stored_totals(warehouse, problems)
+    return stored.withColumnsRenamed({"fact_rows": "rows_after", "impressions": "impressions_after"}).select(
+        *SITE_DAY, "problem", "action", "rows_before", "rows_after", "progress_rows", "impressions_after"
+    )
+
+
 def run_report(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Each site's success report for a run, as written to the outbox. It needs only the page headers."""
     sites, log, pages = read_tables(spark, data_dir, "sites", "progress_log", "landed_pages")
@@ -177,9 +231,15 @@ def incremental_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_range_scan(
     spark: SparkSession, data_dir: str, start: date = date(2024, 1, 5), end: date = date(2024, 2, 8)
 ) -> DataFrame:
-    """A range of dates from the partitioned fact table, which refuses to be read without one."""
-    warehouse = working_copy(spark, data_dir, "search_fact")
-    migration.migrate_facts(warehouse)
+    """A range of dates from the partitioned fact table, which refuses to be read without one.
+
+    A warehouse is only read. A snapshot has no partitions, so the dates asked for are first put into some.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.tables:
+        in_range = working_copy(spark, data_dir, "search_fact").read_range("search_fact", start, end)
+        warehouse = working_copy(spark, data_dir)
+        warehouse.append(warehouse.fact_table, in_range, migration.MIGRATED_LAYOUT)
     return warehouse.read_range(warehouse.fact_table, start, end)
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from searchperf.functions.clock import as_utc, civil, tokyo_time
 from searchperf.functions.ids import derived_id
 from searchperf.functions.measures import total
-from searchperf.schemas import ERROR
-from searchperf.sources.warehouse import Warehouse
+from searchperf.plans.stops import LIMITS
+from searchperf.sources.snapshot import log_rows
+from searchperf.sources.warehouse import BY_RUN, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -95,7 +96,7 @@ def error_reports(errors: DataFrame) -> DataFrame:
 def post_run_reports(warehouse: Warehouse, outcomes: DataFrame, run_time: datetime) -> DataFrame:
     """Put a run's reports in the outbox, once. Returns those added."""
     stamped = run_reports(outcomes).withColumn("run_time", civil(run_time))
-    return warehouse.append_new(RUN_OUTBOX, stamped, ["site_id", "run_time"]).drop("run_time")
+    return warehouse.append_new(RUN_OUTBOX, stamped, ["site_id", "run_time"], BY_RUN).drop("run_time")
 
 
 def post_error_reports(warehouse: Warehouse, errors: DataFrame) -> DataFrame:
@@ -104,15 +105,27 @@ def post_error_reports(warehouse: Warehouse, errors: DataFrame) -> DataFrame:
 
 
 def record_failures(warehouse: Warehouse, outcomes: DataFrame, run_time: datetime) -> None:
-    """Log and report an error for each date of a run whose next page never landed."""
-    failures = outcomes.where(F.col("status") == "failed").select(
+    """Log and report an error for each date of a load whose next page never landed, with the cause if it is known."""
+    failed = outcomes.where(F.col("status") == "failed")
+    renamed = failed.withColumnsRenamed({"records": "start_record", "calls_used": "processed_count"})
+    _log_errors(warehouse, _date_errors(renamed), run_time)
+
+
+def record_stops(warehouse: Warehouse, fetched: DataFrame, run_time: datetime) -> None:
+    """Like `record_failures`, for a fetch that no load follows. A limit that was used up is no error."""
+    _log_errors(warehouse, _date_errors(fetched.where(~F.col("cause").isin(*LIMITS))), run_time)
+
+
+def _date_errors(failed: DataFrame) -> DataFrame:
+    message = F.concat_ws(": ", F.format_string("no page has landed at offset %s", "start_record"), "cause", "detail")
+    details = {name: F.col(name) for name in ("start_record", "processed_count", "cause")}
+    return failed.select(
         "site_id",
         F.lit(DATE_FAILED).alias("error_type"),
-        F.format_string("no page has landed at offset %s", "records").alias("error_message"),
+        message.alias("error_message"),
         F.lit(None).cast("string").alias("traceback"),
-        _context(date=F.col("data_date"), start_record=F.col("records"), processed_count=F.col("calls_used")),
+        _context(date=F.col("data_date"), **details),
     )
-    _log_errors(warehouse, failures, run_time)
 
 
 @contextmanager
@@ -135,14 +148,16 @@ def recording_crash(warehouse: Warehouse, run_time: datetime) -> Iterator[None]:
 
 
 def _context(**details: Column) -> Column:
+    """The details that aren't null."""
     entries = [
-        F.struct(F.lit(name).alias("name"), value.cast("string").alias("value")) for name, value in details.items()
+        F.when(value.isNotNull(), F.struct(F.lit(name).alias("name"), value.cast("string").alias("value")))
+        for name, value in details.items()
     ]
-    return F.array(*entries).alias("context")
+    return F.array_compact(F.array(*entries)).alias("context")
 
 
 def _log_errors(warehouse: Warehouse, errors: DataFrame, run_time: datetime) -> None:
     errors = errors.withColumn("occurred_at", F.lit(as_utc(run_time)))
-    errors = errors.withColumn("error_id", derived_id(*errors.columns)).select(ERROR.names)
+    errors = errors.withColumn("error_id", derived_id(*errors.columns))
     with warehouse.transaction():
-        post_error_reports(warehouse, warehouse.append_new(ERROR_LOG, errors, ["error_id", "site_id"]))
+        warehouse.append(ERROR_OUTBOX, error_reports(log_rows(warehouse, ERROR_LOG, errors, ["error_id", "site_id"])))

@@ -10,15 +10,7 @@ judged AS (
                       AND json_type(asked, 'startRow') IN ('BIGINT', 'UBIGINT')
                       AND json_type(asked, 'rowLimit') IN ('BIGINT', 'UBIGINT')) IS NOT TRUE THEN 'bad_request'
                 WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
-                WHEN json_type(answer) IS DISTINCT FROM 'OBJECT'
-                  OR json_type(answer, 'rows') NOT IN ('NULL', 'ARRAY')
-                  OR len(list_filter(records, lambda r:
-                         json_type(r) NOT IN ('NULL', 'OBJECT')
-                         OR json_type(r, 'keys') NOT IN ('NULL', 'ARRAY')
-                         OR json_type(r, 'clicks') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
-                         OR json_type(r, 'impressions') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
-                         OR json_type(r, 'position') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))) > 0
-                THEN 'bad_body'
+                WHEN $is_bad_body THEN 'bad_body'
                 ELSE 'ok' END AS outcome
     FROM calls
 )

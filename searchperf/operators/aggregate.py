@@ -1,27 +1,31 @@
 """The core transformation: records become clicks, impressions and mean position per query and page."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.functions.clock import civil
 from searchperf.functions.measures import total, totals
 from searchperf.functions.urls import normalized_url
-from searchperf.operators.pages import distinct_pages, is_usable, page_records
+from searchperf.operators.pages import is_usable
 from searchperf.schemas import FACT_KEY, OFFSET_KEY, SITE_DAY
+from searchperf.session import materialize
 
 # The grain of facts that are aggregated page by page.
 PAGE_FACT_KEY = [*OFFSET_KEY, "page_id", "url", "query"]
 
 _SUMS = ["impressions", "clicks", "position_sum", "records"]
+_RECORD = ["page_id", "source_row", *OFFSET_KEY, "query", "url", "clicks", "impressions", "position"]
 
 
 def sum_records(records: DataFrame, keys: Sequence[str] = FACT_KEY) -> DataFrame:
     """Sums of the usable records per key, with normalised urls. Unlike means, these can be merged."""
-    usable = records.where(is_usable()).withColumn("url", normalized_url(F.col("url")))
-    return usable.groupBy(*keys).agg(
+    return _sums(records.where(is_usable()), keys)
+
+
+def _sums(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    normalised = records.withColumn("url", normalized_url(F.col("url")))
+    return normalised.groupBy(*keys).agg(
         *totals("impressions", "clicks"), total("position").alias("position_sum"), F.count("*").alias("records")
     )
 
@@ -58,9 +62,8 @@ def figures_by_dimension(records: DataFrame) -> DataFrame:
     return figures.select(*keys, "records", "clicks", "impressions", "avg_position")
 
 
-def facts_from_pages(
-    pages: DataFrame, wanted: DataFrame, run_time: datetime, keys: Sequence[str] = FACT_KEY
-) -> DataFrame:
-    """Fact rows, stamped with the run time, for the pages whose headers are in `wanted`."""
-    records = page_records(distinct_pages(pages, wanted))
-    return daily_figures(records, keys).withColumn("insert_time_japan", civil(run_time))
+def figures_and_rejects(records: DataFrame, keys: Sequence[str] = FACT_KEY) -> tuple[DataFrame, DataFrame]:
+    """The `daily_figures` of pages' records, and the records that lack a query or url, from one pass over them."""
+    marked = records.withColumn("rejected", F.when(~is_usable(), F.struct(_RECORD)))
+    both = materialize(with_mean_position(_sums(marked, [*keys, "rejected"])).drop("records"), "figures")
+    return both.where(is_usable()).drop("rejected"), both.where("rejected IS NOT NULL").select("rejected.*")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from searchperf.functions.clock import is_among_dates
 from searchperf.functions.ids import derived_id
 from searchperf.functions.measures import are_known, or_zero
+from searchperf.operators.membership import sparse_join
 from searchperf.operators.ordered import with_preceding
 from searchperf.schemas import OFFSET_KEY, PAGE, PAGE_KEY, SITE_DAY, SITE_DEFAULTS
 
@@ -77,9 +78,10 @@ def with_progress(headers: DataFrame, updated_at: Column) -> DataFrame:
 
 
 def distinct_pages(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """One delivery of each page, or of each page whose header is in `wanted`."""
-    once = pages.dropDuplicates(PAGE_KEY)
-    return once if wanted is None else once.join(wanted, PAGE_KEY, "left_semi")
+    """One delivery of each page, or of each page whose header is in `wanted`; the others are dropped at the scan."""
+    if wanted is not None:
+        pages = sparse_join(pages, wanted, PAGE_KEY, "left_semi")
+    return pages.dropDuplicates(PAGE_KEY)
 
 
 def page_records(pages: DataFrame, *page_columns: str) -> DataFrame:
@@ -98,12 +100,6 @@ def page_records(pages: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
-def unusable_records(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The records of the wanted pages that lack a query or url. They are picked out before any shuffle."""
-    unusable = page_records(pages).where(~is_usable())
-    return unusable.join(wanted, PAGE_KEY, "left_semi").distinct()
-
-
 def paginate(records: DataFrame, sites: DataFrame) -> DataFrame:
     """Number each site-day's exported records by row_no and cut them into pages of their site's size."""
     numbered = with_preceding(

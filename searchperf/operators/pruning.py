@@ -46,12 +46,16 @@ def keep_state(log: DataFrame, cutoff: datetime) -> DataFrame:
     return log.where(~is_old(cutoff)).unionByName(current_state(log.where(is_old(cutoff))))
 
 
+def is_placeholder(positions: Sequence[int] = PLACEHOLDER_POSITIONS) -> Column:
+    """Whether a dated row carries a placeholder position; never null."""
+    return is_true(F.col("record_position").isin(*positions) & F.col("data_date").between(*PURGED_DATES))
+
+
 def without_placeholders(
     log: DataFrame, cutoff: datetime, positions: Sequence[int] = PLACEHOLDER_POSITIONS
 ) -> DataFrame:
     """Drop the old, dated rows that carry a placeholder position."""
-    is_placeholder = F.col("record_position").isin(*positions) & F.col("data_date").between(*PURGED_DATES)
-    return log.where(~is_true(is_old(cutoff) & is_placeholder))
+    return log.where(~(is_old(cutoff) & is_placeholder(positions)))
 
 
 # Takes the log and the time before which rows are old; returns the rows that stay.

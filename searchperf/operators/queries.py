@@ -1,9 +1,9 @@
 """The core operators, run over a snapshot."""
 
-import logging
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from searchperf.functions.measures import zero_filled
@@ -12,18 +12,19 @@ from searchperf.operators import aggregate, chains, pages, progress
 from searchperf.schemas import SITE_DAY
 from searchperf.sources.snapshot import SNAPSHOT_TIME, read_table, read_tables
 
-logger = logging.getLogger(__name__)
 
+def normalize_url(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Every exported url without query string and fragment.
 
-def normalize_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exported url without query string and fragment. Broken hosts are flagged and counted."""
+    Broken hosts are flagged. Their number is counted along the way, and reported to `observation` and to Spark's
+    query listeners as the metric `bad_urls`.
+    """
     urls = read_table(spark, data_dir, "search_raw").select(
         "row_no",
         normalized_url(F.col("url")).alias("normalized_url"),
         has_broken_host(F.col("url")).alias("bad_url"),
     )
-    logger.info("%d urls have a broken host", urls.where("bad_url").count())
-    return urls
+    return urls.observe(observation or f"urls-{uuid.uuid4().hex}", F.count_if("bad_url").alias("bad_urls"))
 
 
 def aggregate_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def work_list(sites: DataFrame, log: DataFrame, run_time: datetime) -> DataFrame
     return known.select(*days.columns, or_zero("completed_rows").alias("completed_rows"))
 
 
+def with_first_row(days: DataFrame) -> DataFrame:
+    """Site-days with the offset to start them at, which is 0 unless they name one."""
+    return days if "first_row" in days.columns else days.withColumn("first_row", F.lit(0).cast("long"))
+
+
 def in_fetch_order(work: DataFrame) -> DataFrame:
     """The work list with a status, and each site's pending dates numbered from the newest."""
     newest_first = Window.partitionBy("site_id").orderBy(F.desc("data_date"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from searchperf.functions.measures import is_true, or_zero, zero_filled
 from searchperf.operators.chains import follow_chains
 from searchperf.operators.pages import is_closing, saved_position
-from searchperf.plans.dates import is_pending
+from searchperf.plans.dates import is_pending, with_first_row
 from searchperf.schemas import OFFSET_KEY, SITE_DAY
 from searchperf.session import materialize
 
@@ -21,8 +21,8 @@ def pages_to_read(headers: DataFrame, work: DataFrame) -> DataFrame:
     Only non-empty pages use up the limit. As only a chain's last page can be empty, the calls before a page
     are those of the newer dates plus its index in its chain, so a site's dates are sorted but never its pages.
     """
-    pending = work.where(is_pending()).select(*SITE_DAY, "daily_api_limit")
-    chains = follow_chains(headers, pending.withColumn("first_row", F.lit(0).cast("long")))
+    pending = with_first_row(work.where(is_pending())).select(*SITE_DAY, "first_row", "daily_api_limit")
+    chains = follow_chains(headers, pending)
     limit, cost = F.col("daily_api_limit"), (F.col("record_count") > 0).cast("long")
     in_line = materialize(chains.join(pending, SITE_DAY).where(F.col("page_index") < limit), "pages-in-line")
     newer = (

@@ -60,6 +60,17 @@ API_CALL = _struct(
     body=_STRING,
 )
 
+# What the source answers to a request's first, second, ... attempt, recorded so that a run can be replayed.
+SOURCE_REPLY = _struct(
+    reply_id=_LONG,
+    site_id=_LONG,
+    data_date=_DATE,
+    start_row=_LONG,
+    attempt=_INT,
+    http_status=_INT,
+    body=_STRING,
+)
+
 RAW_RECORD = _struct(
     row_no=_LONG,
     site_id=_LONG,
@@ -120,6 +131,13 @@ TABLES = {
     "progress_v2": PROGRESS,
     "error_log": ERROR,
     "run_requests": RUN_REQUEST,
+    "source_replies": SOURCE_REPLY,
+}
+
+# The columns that streams read of the tables with long texts.
+STREAMED_COLUMNS = {
+    "api_calls": ["call_id", "site_id", "called_at", "http_status"],
+    "error_log": ["error_id", "site_id", "occurred_at"],
 }
 
 # The unit of loading, one offset in it, one fetch of a page, and the grain of the daily aggregate.

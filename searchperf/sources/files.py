@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from searchperf.session import resolve, temporary_setting
@@ -17,6 +18,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder; 0 if it doesn't exist."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength() if file_system.exists(hadoop_path) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     file_system, path = resolve(spark, folder)
@@ -25,38 +42,74 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The contents of a small file."""
+def partition_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The innermost folders of a partitioned write, relative to it."""
+    names = [name for name in list_names(spark, path) if "=" in name]
+    if depth == 1:
+        return names
+    return [f"{name}/{inner}" for name in names for inner in partition_folders(spark, f"{path}/{name}", depth - 1)]
+
+
+def read_text(spark: SparkSession, path: str, default: str | None = None) -> str:
+    """The contents of a small file, or `default`, if there is one, when it cannot be read."""
     file_system, source = resolve(spark, path)
-    stream = file_system.open(source)
+    if default is not None and not file_system.exists(source):
+        return default
     try:
-        return bytes(stream.readAllBytes()).decode()
+        stream = file_system.open(source)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+    except Py4JJavaError:
+        if default is None:
+            raise
+        return default
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file. A reader may find it half written."""
+    file_system, target = resolve(spark, path)
+    stream = file_system.create(target, True)
+    try:
+        stream.write(bytearray(text.encode()))
     finally:
         stream.close()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. It must not exist yet."""
-    file_system, target = resolve(spark, path)
-    _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(path)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    _rename(spark, draft, path)
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one of Spark's writes to another folder. It can be repeated after a stop."""
+    make_folder(spark, target)
+    for name in list_names(spark, source):
+        if name.startswith("part-"):
+            _rename(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, new = resolve(spark, target)
+    if file_system.exists(new) or not file_system.rename(resolve(spark, source)[1], new):
+        raise FileExistsError(target)
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str, cluster_by: Sequence[str] = (), **options: str) -> None:
-    """Write one folder per value of `column`, with files of even size sorted by `cluster_by`.
+def write_partitioned(
+    rows: DataFrame, path: str, columns: Sequence[str], cluster_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write one folder per value of `columns`, whose files hold separate, sorted ranges of `cluster_by`.
 
-    Rebalancing gives a quiet date one file and spreads a busy one over as many tasks as it needs.
+    A quiet date gets one file, and a busy one is spread over as many tasks as it needs.
     """
-    arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *cluster_by)
+    dealt = rows.repartitionByRange(*columns, *cluster_by) if cluster_by else rows.hint("rebalance", *columns)
+    arranged = dealt.sortWithinPartitions(*columns, *cluster_by)
     # Opening files dominates a small write over many dates, so it must not be merged into a single task.
     with temporary_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-        arranged.write.partitionBy(column).save(path, **{"format": "parquet", **options})
+        arranged.write.partitionBy(*columns).save(path, **{"format": "parquet", **options})
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager:

@@ -53,7 +53,7 @@ def as_pages(parsed_calls: DataFrame) -> DataFrame:
 
 def write_pages(pages: DataFrame, folder: str) -> None:
     """Add pages to a landing folder. A page written twice is a second delivery, which readers ignore."""
-    files.write_partitioned(pages, folder, "data_date", format="json", mode="append", **_JSON_OPTIONS)
+    files.write_partitioned(pages, folder, ["data_date"], format="json", mode="append", **_JSON_OPTIONS)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,12 +11,11 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 from http.client import HTTPException
-from itertools import count, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +29,12 @@ CALLS_PER_MINUTE = 600
 RETRIES = 3
 RETRY_DELAY_SECONDS = 5
 
+# The statuses with which the source turns a request down, as opposed to being busy or broken.
+REFUSALS = tuple(status for status in range(400, 500) if status != 429)
+
+# The source's request for one page: first and last date, page size and offset.
+REQUEST_FORMAT = '{"startDate": "%s", "endDate": "%s", "dimensions": ["query", "page"], "rowLimit": %d, "startRow": %d}'
+
 # Takes a site's url and a JSON request; returns the HTTP status and the body, both None after a timeout.
 Transport = Callable[[str, str], tuple[int | None, str | None]]
 
@@ -38,13 +43,22 @@ _BATCH_CHARACTERS = 8 << 20
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard the source may be pressed. All `tasks` together stay within `calls_per_minute`."""
+    """How hard the source may be pressed.
+
+    All `tasks` together stay within `calls_per_minute`. A site gets `calls_per_day` calls in a Tokyo day, over all
+    fetches of that day. Repeating a refused call helps only where tokens or permissions are renewed meanwhile.
+    """
 
     tasks: int = 8
     calls_per_minute: float = CALLS_PER_MINUTE
-    calls_per_site: int = CALLS_PER_DAY
+    calls_per_day: int = CALLS_PER_DAY
     retries: int = RETRIES
     retry_delay_seconds: float = RETRY_DELAY_SECONDS
+    retry_refusals: bool = False
+
+    def gives_up_at(self, status: Column) -> Column:
+        """Whether a failed call with this status isn't repeated."""
+        return status.isin(*REFUSALS) & F.lit(not self.retry_refusals)
 
 
 @dataclass(frozen=True)
@@ -75,23 +89,10 @@ class HttpTransport:
             return None, None
 
 
-def request_text(day: date, start_row: int, row_limit: int) -> str:
-    """The source's request for one page of one date."""
-    return json.dumps(
-        {
-            "startDate": day.isoformat(),
-            "endDate": day.isoformat(),
-            "dimensions": ["query", "page"],
-            "rowLimit": row_limit,
-            "startRow": start_row,
-        }
-    )
-
-
 def fetch_calls(pending: DataFrame, transport: Transport, policy: FetchPolicy) -> DataFrame:
     """Page through the site-days of a work list, and return every call made in the schema of `api_calls`.
 
-    A site-day starts at its `first_row` if the list has that column, and else at offset 0.
+    A site-day starts at its `first_row`, and a site makes at most `calls_left` calls.
 
     Each evaluation calls the source again, so store the result before using it. A task that is lost repeats
     its calls, which only read, and just the attempt that finishes is stored.
@@ -109,11 +110,14 @@ def fetch_calls(pending: DataFrame, transport: Transport, policy: FetchPolicy) -
                 held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-    first_row = F.col("first_row") if "first_row" in pending.columns else F.lit(0).alias("first_row")
-    sites = pending.groupBy("site_id", "site_url", "batch_size", "daily_api_limit").agg(
-        F.sort_array(F.collect_list(F.struct("data_date", first_row)), asc=False).alias("days")
+    sites = pending.groupBy("site_id", "site_url", "batch_size", "daily_api_limit", "calls_left").agg(
+        F.sort_array(F.collect_list(F.struct("data_date", "first_row")), asc=False).alias("days")
     )
-    calls = sites.repartition(policy.tasks, "site_id").mapInArrow(fetch_sites, call_schema)
+    return as_logged_calls(sites.repartition(policy.tasks, "site_id").mapInArrow(fetch_sites, call_schema))
+
+
+def as_logged_calls(calls: DataFrame) -> DataFrame:
+    """Calls with an id, in the schema of `api_calls`."""
     call_id = derived_id("site_id", "request", "called_at", "http_status")
     return calls.withColumn("call_id", call_id).select(API_CALL.names)
 
@@ -130,14 +134,16 @@ class _Caller:
 
     def site(self, site: dict) -> Iterator[dict]:
         """Fetch a site's dates. Only non-empty pages use up its limit, and a failure ends only its date."""
-        self._calls_left = self._policy.calls_per_site
+        self._calls_left = site["calls_left"]
         pages_left, page_size = site["daily_api_limit"], site["batch_size"]
         for day in site["days"]:
-            for start_row in islice(count(day["first_row"], page_size), pages_left):
-                records = yield from self._page(site, request_text(day["data_date"], start_row, page_size))
+            data_date, start_row = day["data_date"], day["first_row"]
+            while pages_left:
+                records = yield from self._page(site, REQUEST_FORMAT % (data_date, data_date, page_size, start_row))
                 pages_left -= bool(records)
-                if records != page_size:
+                if records is None or records < page_size:
                     break
+                start_row += records
 
     def _page(self, site: dict, request: str) -> Generator[dict, None, int | None]:
         """Yield the attempts at one page; return its number of records, or None if none succeeded."""
@@ -149,7 +155,7 @@ class _Caller:
             yield dict(site_id=site["site_id"], called_at=called_at, request=request, http_status=status, body=body)
             if status == 200 and (records := _count_records(body)) is not None:
                 return records
-            if status is not None and 400 <= status < 500 and status != 429:
+            if status in REFUSALS and not self._policy.retry_refusals:
                 break
         return None
 
@@ -161,8 +167,19 @@ class _Caller:
 
 
 def _count_records(body: str | None) -> int | None:
+    """The records in a body, or None if landing would refuse it, so that it is worth asking again."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def is_record(row: object) -> bool:
+        kinds = {"keys": [list], "clicks": [int], "impressions": [int], "position": [int, float]}
+        return isinstance(row, dict) and all(row.get(name) is None or type(row[name]) in kinds[name] for name in kinds)
+
     try:
-        rows = json.loads(body).get("rows")
+        rows = json.loads(body, parse_constant=refuse).get("rows")
     except (TypeError, ValueError, AttributeError):
         return None
-    return len(rows or []) if isinstance(rows, list | None) else None
+    if rows is None:
+        return 0
+    return len(rows) if isinstance(rows, list) and all(row is None or is_record(row) for row in rows) else None

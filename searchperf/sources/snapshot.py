@@ -4,29 +4,55 @@ A data folder is a snapshot, which holds each table as `<name>.parquet` (a file
 root of a warehouse.
 """
 
-from collections.abc import Collection
-from datetime import datetime
+import math
+from collections.abc import Collection, Iterable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from searchperf.schemas import TABLES
+from searchperf.functions.clock import is_among_dates, tokyo_date_sql
+from searchperf.schemas import STREAMED_COLUMNS, TABLES
 from searchperf.session import scratch_path
 from searchperf.sources import files, landing
-from searchperf.sources.warehouse import BY_DATE, CLUSTERED, UNPARTITIONED, Warehouse
+from searchperf.sources.warehouse import BY_DATE, GUARDED, SITE_BUCKETS_SETTING, UNPARTITIONED, Layout, Warehouse
 
 # The run time, in Tokyo, that queries use unless they are given another.
 SNAPSHOT_TIME = datetime(2024, 2, 10, 20, 0, 0)
 
-LAYOUTS = {"landed_pages": BY_DATE, "search_fact": BY_DATE, "search_fact_v2": CLUSTERED, "progress_v2": BY_DATE}
+LAYOUTS = {
+    "landed_pages": BY_DATE,
+    "api_calls": Layout(tokyo_date_sql("called_at")),
+    "search_fact": BY_DATE,
+    "search_fact_v2": GUARDED,
+    "progress_v2": BY_DATE,
+    "error_log": Layout(tokyo_date_sql("occurred_at")),
+}
 
+# With about a year of dates, a bucket of this size has partitions of some 10 MB.
+_BYTES_PER_SITE_BUCKET = 4 << 30
+_MAX_SITE_BUCKETS = 256
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Tables with their declared schemas, in the order named. Those of a warehouse are of one version."""
+
+def read_tables(
+    spark: SparkSession, data_dir: str, *names: str, dates: Collection[date] | None = None
+) -> list[DataFrame]:
+    """Tables with their declared schemas, in the order named. Those of a warehouse are of one version.
+
+    With `dates`, only these are read of the tables that have a `data_date`.
+    """
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.tables:
-        return [current_table(warehouse, name) for name in names]
-    return [spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet") for name in names]
+
+    def read(name: str) -> DataFrame:
+        is_cut = dates is not None and "data_date" in TABLES[name].names
+        if not warehouse.tables:
+            rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+            return rows.where(is_among_dates("data_date", map(str, dates))) if is_cut else rows
+        stored = _configured_name(warehouse, name)
+        rows = warehouse.read_dates(stored, dates) if is_cut else warehouse.read(stored, full_scan=True)
+        return rows.select(TABLES[name].names)
+
+    return [read(name) for name in names]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,34 +60,60 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
-def current_table(warehouse: Warehouse, name: str) -> DataFrame:
-    """What an input table's name stands for in a warehouse, where migrations may have redirected it."""
-    return warehouse.read(_configured_name(warehouse, name), full_scan=True).select(TABLES[name].names)
-
-
 def _configured_name(warehouse: Warehouse, name: str) -> str:
+    """What an input table's name stands for in a warehouse, where migrations may have redirected it."""
     return {"search_fact": warehouse.fact_table, "progress_log": warehouse.progress_table}.get(name, name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, without: Collection[str] = ()) -> DataFrame:
-    """A snapshot's table, or a warehouse's landing folder, as a stream of its files.
-
-    Spark doesn't prune the columns of a file stream by itself; those named in `without` aren't read.
-    """
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream. In a warehouse, that is the files it began with and all that jobs have added since."""
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.tables:
-        if name != "landed_pages":
-            raise ValueError(f"{name} cannot be streamed from a warehouse, whose tables are rewritten")
-        return landing.stream_pages(spark, warehouse.landing_folder)
-    schema = StructType([field for field in TABLES[name] if field.name not in without])
-    reader = spark.readStream.schema(schema).options(**files.batch_limit(spark))
+    if not warehouse.tables:
+        return _stream_files(spark, name, f"{data_dir}/{name}.parquet")
+    is_landing = name == "landed_pages"
+    folder = warehouse.landing_folder if is_landing else warehouse.feed_folder(name)
+    files.make_folder(spark, folder)
+    added = landing.stream_pages(spark, folder) if is_landing else _stream_files(spark, name, folder)
+    origin = warehouse.setting(f"origin.{name}")
+    return added.unionByName(_stream_files(spark, name, origin)) if origin else added
+
+
+def _stream_files(spark: SparkSession, name: str, path: str) -> DataFrame:
+    # Spark doesn't prune the columns of a file stream by itself.
+    schema = StructType([TABLES[name][column] for column in STREAMED_COLUMNS.get(name, TABLES[name].names)])
     # A file stream takes a plain path for a folder; a pattern also matches a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, _, last = path.rpartition("/")
+    return spark.readStream.schema(schema).options(**files.batch_limit(spark)).parquet(f"{parent}/{{{last}}}")
 
 
 def create_table(warehouse: Warehouse, name: str, origin: str | None = None) -> None:
     """Create an input table in a warehouse, with its declared schema and usual layout."""
-    warehouse.create(name, TABLES[name], LAYOUTS.get(name, UNPARTITIONED), origin)
+    with warehouse.transaction():
+        warehouse.create(name, TABLES[name], LAYOUTS.get(name, UNPARTITIONED), origin)
+        if origin:
+            warehouse.configure(f"origin.{name}", files.qualified(warehouse.spark, origin))
+
+
+def log_rows(warehouse: Warehouse, name: str, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Add rows, or those with a new `key`, to one of the logs, and pass them on to its streams. Returns them."""
+    table, layout = _configured_name(warehouse, name), LAYOUTS.get(name, UNPARTITIONED)
+    rows = rows.select(TABLES[name].names)
+    with warehouse.transaction():
+        added = warehouse.append_new(table, rows, key, layout) if key else warehouse.append(table, rows, layout)
+        warehouse.announce(name, added.select(STREAMED_COLUMNS.get(name, added.columns)))
+        warehouse.configure(last_written_setting(name), table)
+    return added
+
+
+def last_written_setting(name: str) -> str:
+    """The setting that says which table `log_rows` last wrote a log's rows to."""
+    return f"last_written.{name}"
+
+
+def site_buckets_for(spark: SparkSession, paths: Iterable[str]) -> int:
+    """How many buckets of sites suit a warehouse whose largest table is as large as the largest at `paths`."""
+    largest = max((files.size_of(spark, path) for path in paths), default=0)
+    return min(_MAX_SITE_BUCKETS, max(1, math.ceil(largest / _BYTES_PER_SITE_BUCKET)))
 
 
 def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
@@ -70,7 +122,10 @@ def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     No file is copied for this, so it costs nothing until it is changed.
     """
     source, scratch = Warehouse(spark, data_dir), Warehouse(spark, scratch_path(spark, "warehouse"))
+    large_tables = (f"{data_dir}/{name}.parquet" for name in ("search_fact", "landed_pages", "search_raw"))
+    buckets = source.setting(SITE_BUCKETS_SETTING) or site_buckets_for(spark, large_tables)
     with scratch.transaction():
+        scratch.configure(SITE_BUCKETS_SETTING, buckets)
         for name in names:
             if source.tables:
                 scratch.copy(_configured_name(source, name), name, holder=source)

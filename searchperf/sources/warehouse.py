@@ -4,11 +4,14 @@ Parquet has no DELETE or MERGE, and overwriting a folder that is also being read
 stops halfway. So nothing here overwrites or removes a file. Spark writes every change to a new folder, and
 a small numbered JSON file says which folders make up each table:
 
-    <root>/data/write=search_fact-3f2a.../data_date=2024-02-08/part-....parquet
+    <root>/data/write=search_fact-3f2a.../data_date=2024-02-08/site_bucket=5/part-....parquet
     <root>/versions/0000000012.json
 
 Until that file appears, readers see the old tables, whole. A warehouse has one writer at a time; a second
 one fails when it finds its version number taken.
+
+A partition, the unit that a change reads and rewrites, is one date of one bucket of sites. A small warehouse has
+a single bucket, and no folder for it.
 """
 
 import json
@@ -16,7 +19,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import reduce
 from itertools import groupby
@@ -32,8 +35,15 @@ from searchperf.sources import files
 # Spark's name for the folder of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Every write adds a folder to a partition. Beyond this many they are merged, so that a stream can run for good.
-MAX_FOLDERS_PER_PARTITION = 100
+# Every write adds a folder to a partition. So many of one generation are merged into one of the next, which lets a
+# stream run for good and rewrites a row only a few times in its life.
+MAX_FOLDERS_PER_PARTITION = 32
+
+SITE_BUCKETS_SETTING = "site_buckets"
+_BUCKET_COLUMN = "site_bucket"
+_UNSENT_SETTING = "unsent_announcements"
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 class DateRangeRequired(ValueError):
@@ -42,31 +52,51 @@ class DateRangeRequired(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table lies on disk. Tables with few rows per date go by month, to avoid tiny files."""
+    """How a table lies on disk. Tables with few rows per date go by month, to avoid tiny files.
+
+    `date_column` may also be SQL that derives a date. `site_buckets` is set by the warehouse.
+    """
 
     date_column: str | None = None
     monthly: bool = False
     cluster_by: Sequence[str] = ()
     require_date_filter: bool = False
+    site_buckets: int = 1
 
     @property
-    def folder_column(self) -> str:
-        return "partition_month" if self.monthly else self.date_column
+    def period_sql(self) -> str:
+        return f"trunc({self.date_column}, 'month')" if self.monthly else self.date_column
 
     @property
-    def partition_sql(self) -> str:
-        return f"trunc({self.date_column}, 'month')" if self.monthly else self.date_column
+    def folder_columns(self) -> dict[str, Column]:
+        """The values that name a row's folders, from the outside in."""
+        period = self.date_column if self.date_column.isidentifier() else "partition_date"
+        columns = {"partition_month" if self.monthly else period: F.expr(self.period_sql)}
+        if self.site_buckets > 1:
+            columns[_BUCKET_COLUMN] = F.pmod(F.xxhash64("site_id"), self.site_buckets)
+        return columns
+
+    @property
+    def partition(self) -> Column:
+        """The name of a row's partition: its folders' values, joined by a slash."""
+        values = self.folder_columns.values()
+        return F.concat_ws("/", *(F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)) for value in values))
 
     def holds(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs to one of the named partitions; never null."""
-        listed = is_among_dates(self.partition_sql, set(partitions) - {_NULL_PARTITION})
-        return listed | F.expr(self.partition_sql).isNull() if _NULL_PARTITION in partitions else listed
+        periods = set(map(_period_of, partitions))
+        listed = is_among_dates(self.period_sql, periods - {_NULL_PARTITION})
+        if _NULL_PARTITION in periods:
+            listed |= F.expr(self.period_sql).isNull()
+        return listed & self.partition.isin(*partitions) if self.site_buckets > 1 else listed
 
 
 UNPARTITIONED = Layout()
 BY_DATE = Layout("data_date")
 BY_MONTH = Layout("data_date", monthly=True)
+BY_RUN = Layout("date(run_time)")
 CLUSTERED = Layout("data_date", cluster_by=("url", "query"))
+GUARDED = replace(CLUSTERED, require_date_filter=True)
 
 
 class Warehouse:
@@ -75,10 +105,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        versions = [name for name in files.list_names(spark, f"{self.root}/versions") if name.endswith(".json")]
-        self._version = int(versions[-1].removesuffix(".json")) if versions else 0
+        self._version = self._newest_version()
         self._state = {"tables": {}, "settings": {}}
-        if versions:
+        if self._version:
             self._state = json.loads(files.read_text(spark, self._version_path(self._version)))
         self._in_transaction = False
 
@@ -89,13 +118,15 @@ class Warehouse:
         is_nested, self._in_transaction = self._in_transaction, True
         try:
             yield
-            if not is_nested and self._state != before:
+            if is_committing := not is_nested and self._state != before:
                 self._publish()
         except BaseException:
             self._state = before
             raise
         finally:
             self._in_transaction = is_nested
+        if is_committing:
+            self._spread_news()
 
     def setting(self, name: str, default: Any = None) -> Any:
         """A stored setting, such as a configured table or a stream's last batch."""
@@ -121,6 +152,10 @@ class Warehouse:
         """Where fetched pages wait to be loaded."""
         return f"{self.root}/landing"
 
+    def feed_folder(self, name: str) -> str:
+        """Where the rows announced under a name appear, for streams to read."""
+        return f"{self.root}/feeds/{name}"
+
     @property
     def tables(self) -> list[str]:
         return sorted(self._state["tables"])
@@ -140,12 +175,24 @@ class Warehouse:
     def create(self, name: str, schema: StructType, layout: Layout = UNPARTITIONED, origin: str | None = None) -> None:
         """Create a table unless it exists: empty, or with the rows of the Parquet files at `origin`.
 
-        The origin is neither copied nor changed. Each date that a job changes moves to a folder of its own.
+        The origin is neither copied nor changed. Each partition that a job changes moves to a folder of its own.
         """
         if name not in self.tables:
             origin = origin and files.qualified(self.spark, origin)
+            buckets = self.setting(SITE_BUCKETS_SETTING, 1) if layout.date_column and "site_id" in schema.names else 1
+            layout = replace(layout, site_buckets=buckets)
             self._update(name, schema=schema.jsonValue(), layout=asdict(layout), origin=origin, moved=[], folders=[])
 
+    def has_origin(self, name: str) -> bool:
+        """Whether a table still reads files that someone else owns."""
+        return bool(self._table(name)["origin"])
+
+    def absorb_origin(self, name: str) -> None:
+        """Write out the rows that a table still reads from its origin, so that it no longer depends on that."""
+        if self.has_origin(name):
+            written = self._write(name, self._read_origin(name))
+            self._update(name, origin=None, moved=[], folders=[*self._table(name)["folders"], *written])
+
     def copy(self, source: str, target: str, holder: "Warehouse | None" = None) -> None:
         """Make `target` a copy of a table here or in `holder`, with its schema and layout.
 
@@ -173,19 +220,40 @@ class Warehouse:
         layout = self.layout(name)
         first = start.replace(day=1) if layout.monthly else start
         in_range = F.col(layout.date_column or "data_date").between(start, end)
-        return self._scan(name, lambda partition: first.isoformat() <= partition <= end.isoformat(), in_range)
+        return self._scan(name, lambda partition: str(first) <= _period_of(partition) <= str(end), in_range)
+
+    def read_dates(self, name: str, dates: Collection[date]) -> DataFrame:
+        """The rows of the given dates. No folder of another date is listed."""
+        layout = self.layout(name)
+        periods = {str(day.replace(day=1) if layout.monthly else day) for day in dates}
+        is_chosen = is_among_dates(layout.date_column or "data_date", map(str, dates))
+        return self._scan(name, lambda partition: _period_of(partition) in periods, is_chosen)
 
     def read_touched(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in."""
         return self._read_partitions(name, self._touched_partitions(name, rows))
 
-    def append(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
-        """Add rows to a table, which is created with `layout` if absent. Returns the added rows as stored."""
+    def writes(self, name: str) -> list[str]:
+        """The names of the writes that a table's folders are from."""
+        return sorted(set(map(_write_of, self._table(name)["folders"])))
+
+    def read_since(self, name: str, writes: Collection[str]) -> DataFrame:
+        """The rows that were written or rewritten since a table consisted of `writes`."""
+        known = set(writes)
+        return self._read_folders(name, [path for path in self._table(name)["folders"] if _write_of(path) not in known])
+
+    def append(
+        self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED, fold: Change | None = None
+    ) -> DataFrame:
+        """Add rows to a table, which is created with `layout` if absent. Returns the added rows as stored.
+
+        If the rows are partial results that readers combine, `fold` does the same whenever folders are merged.
+        """
         with self.transaction():
             self.create(name, rows.schema, layout)
             written = self._write(name, rows)
             self._update(name, folders=[*self._table(name)["folders"], *written])
-            self.compact(name, MAX_FOLDERS_PER_PARTITION)
+            self._merge_crowded(name, fold)
         return self._read_folders(name, written)
 
     def append_new(self, name: str, rows: DataFrame, key: list[str], layout: Layout = UNPARTITIONED) -> DataFrame:
@@ -194,18 +262,26 @@ class Warehouse:
             rows = rows.join(self.read_touched(name, rows), key, "left_anti")
         return self.append(name, rows, layout)
 
+    def announce(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a feed, which only ever grows, once the current transaction has been committed."""
+        batch = f"{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/unsent/{batch}")
+        self.configure(_UNSENT_SETTING, [*self.setting(_UNSENT_SETTING, []), [name, batch]])
+
     def replace(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
-        """Make `rows` the whole contents of a table, which keeps its layout if it exists."""
+        """Make `rows` the whole contents of a table, which keeps its schema and layout if it exists."""
         with self.transaction():
             if name in self.tables:
-                self._update(name, origin=None, moved=[], folders=[])
+                schema, layout = self.schema(name), self.layout(name)
+                self.drop(name)
+                self.create(name, schema, layout)
             return self.append(name, rows, layout)
 
-    def rewrite(self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, name: str, touched: DataFrame, change: Change) -> None:
         """Replace the partitions that `touched` falls in by `change` of their rows; the others stay unread."""
         with self.transaction():
             self._rewrite_partitions(name, self._touched_partitions(name, touched), change)
-            self.compact(name, MAX_FOLDERS_PER_PARTITION)
+            self._merge_crowded(name)
 
     def replace_rows(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the rows that match a row of `keys` in all its columns, and add `rows` in their place.
@@ -218,19 +294,23 @@ class Warehouse:
 
         self.rewrite(name, self.read_touched(name, keys).join(keys, keys.columns, "left_semi"), change)
 
-    def compact(self, name: str, max_folders: int = 1) -> None:
-        """Rewrite each partition that appends have spread over more than `max_folders` folders."""
+    def compact(self, name: str) -> None:
+        """Rewrite each partition that appends have spread over several folders."""
+        counts = Counter(map(_partition_of, self._table(name)["folders"]))
+        if spread := {partition for partition, count in counts.items() if count > 1}:
+            self._rewrite_partitions(name, spread if self.layout(name).date_column else None, lambda stored: stored)
+
+    def _merge_crowded(self, name: str, fold: Change | None = None, generation: int = 0) -> None:
         folders = self._table(name)["folders"]
-        if self.layout(name).date_column:
-            counts = Counter(map(_partition_of, folders))
-            if crowded := {partition for partition, count in counts.items() if count > max_folders}:
-                self._rewrite_partitions(name, crowded, lambda stored: stored)
-        elif len(folders) > max_folders:
-            self._rewrite_partitions(name, None, lambda stored: stored)
-
-    def _rewrite_partitions(
-        self, name: str, partitions: set[str] | None, change: Callable[[DataFrame], DataFrame]
-    ) -> None:
+        peers = [folder for folder in folders if _generation_of(folder) == generation]
+        counts = Counter(map(_partition_of, peers))
+        if crowded := {folder for folder in peers if counts[_partition_of(folder)] >= MAX_FOLDERS_PER_PARTITION}:
+            rows = self._read_folders(name, list(crowded))
+            merged = self._write(name, fold(rows) if fold else rows, generation + 1)
+            self._update(name, folders=[*(folder for folder in folders if folder not in crowded), *merged])
+            self._merge_crowded(name, fold, generation + 1)
+
+    def _rewrite_partitions(self, name: str, partitions: set[str] | None, change: Change) -> None:
         changed = change(self._read_partitions(name, partitions))
         table, written = self._table(name), self._write(name, changed)
         if partitions is None:
@@ -244,6 +324,22 @@ class Warehouse:
         files.publish_text(self.spark, self._version_path(self._version + 1), json.dumps(self._state))
         self._version += 1
 
+    def _spread_news(self) -> None:
+        """What follows a commit. If the job stops before it is done, the next commit makes up for that."""
+        files.write_text(self.spark, f"{self.root}/last_version", str(self._version))
+        for name, batch in self._state["settings"].pop(_UNSENT_SETTING, []):
+            files.move_files(self.spark, f"{self.root}/unsent/{batch}", self.feed_folder(name))
+
+    def _newest_version(self) -> int:
+        """Searches on from the version noted last. Only without a usable note are the versions listed."""
+        note = files.read_text(self.spark, f"{self.root}/last_version", default="")
+        if note.isdigit() and files.exists(self.spark, self._version_path(version := int(note))):
+            while files.exists(self.spark, self._version_path(version + 1)):
+                version += 1
+            return version
+        names = files.list_names(self.spark, f"{self.root}/versions")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:010d}.json"
 
@@ -257,12 +353,11 @@ class Warehouse:
             self._state["tables"][name] = {**self._state["tables"].get(name, {}), **fields}
 
     def _touched_partitions(self, name: str, rows: DataFrame) -> set[str] | None:
-        """At most one name per calendar date; None stands for the whole table."""
+        """At most one name per calendar date and bucket; None stands for the whole table."""
         table, layout = self._table(name), self.layout(name)
         if not layout.date_column or not (table["origin"] or table["folders"]):
             return None
-        values = rows.select(F.expr(layout.partition_sql).cast("string")).distinct()
-        return {row[0] or _NULL_PARTITION for row in values.collect()}
+        return {row[0] for row in rows.select(layout.partition).distinct().collect()}
 
     def _read_partitions(self, name: str, partitions: set[str] | None) -> DataFrame:
         if partitions is None:
@@ -272,11 +367,13 @@ class Warehouse:
     def _scan(self, name: str, is_wanted: Callable[[str], bool], condition: Column) -> DataFrame:
         table, layout = self._table(name), self.layout(name)
         folders = [path for path in table["folders"] if not layout.date_column or is_wanted(_partition_of(path))]
-        parts = [self._read_folders(name, folders)]
-        if table["origin"]:
-            origin = self.spark.read.schema(self.schema(name)).parquet(table["origin"])
-            parts.append(origin.where(~layout.holds(table["moved"])))
-        return reduce(DataFrame.unionByName, parts).where(condition)
+        rows = self._read_folders(name, folders)
+        return (rows.unionByName(self._read_origin(name)) if table["origin"] else rows).where(condition)
+
+    def _read_origin(self, name: str) -> DataFrame:
+        table = self._table(name)
+        origin = self.spark.read.schema(self.schema(name)).parquet(table["origin"])
+        return origin.where(~self.layout(name).holds(table["moved"]))
 
     def _full_path(self, folder: str) -> str:
         return f"{self.root}/data/{folder}" if folder.startswith("write=") else folder
@@ -292,20 +389,33 @@ class Warehouse:
             scans = [self.spark.read.schema(schema).option("basePath", base).parquet(*paths) for base, paths in by_base]
         return reduce(DataFrame.unionByName, scans).select(schema.names)
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, generation: int = 0) -> list[str]:
         layout, schema = self.layout(name), self.schema(name)
         rows = rows.select(schema.names)
         if rows.schema.simpleString() != schema.simpleString():
             raise TypeError(f"{name} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        folder = f"write={name}-{uuid.uuid4().hex}"
+        folder = f"write={name}-{uuid.uuid4().hex}{'.merged' * generation}"
         path = self._full_path(folder)
         if not layout.date_column:
             rows.write.parquet(path)
             return [folder]
-        rows = rows.withColumn(layout.folder_column, F.expr(layout.partition_sql))
-        files.write_partitioned(rows, path, layout.folder_column, layout.cluster_by)
-        return [f"{folder}/{child}" for child in files.list_names(self.spark, path) if "=" in child]
+        columns = layout.folder_columns
+        files.write_partitioned(rows.withColumns(columns), path, list(columns), layout.cluster_by)
+        return [f"{folder}/{child}" for child in files.partition_folders(self.spark, path, len(columns))]
+
+
+def _write_of(folder: str) -> str:
+    return folder.rpartition("write=")[2].partition("/")[0]
+
+
+def _generation_of(folder: str) -> int:
+    return _write_of(folder).count(".merged")
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    levels = folder.rpartition("write=")[2].split("/")[1:]
+    return "/".join(level.partition("=")[2] for level in levels)
+
+
+def _period_of(partition: str) -> str:
+    return partition.partition("/")[0]

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables up to date, exactly once.
 
 Input may come days late and must still count, so no watermark could ever evict state. The state therefore
-lives in tables partitioned by date rather than in the state store: it costs no executor memory, and a batch
-reads and rewrites only the dates that it touches. Only `alerts`, which is of no use late, has a watermark.
+lives in partitioned tables rather than in the state store, where it costs no executor memory. Sums and maxima are
+appended batch by batch and combined when they are read. Other state is read and rewritten only in the dates and
+site buckets that a batch touches.
 """

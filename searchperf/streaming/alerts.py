@@ -1,35 +1,50 @@
 """Alerts for sites whose calls keep failing.
 
-An alert is sent once and cannot be taken back, so a period is only judged when a watermark has closed it,
-which also lets Spark forget it. Calls that arrive later still count in the call-rate table.
+A period's failures only ever grow, so its alert is sent as soon as there are too many, however late they come.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.audits.calls import has_failed, was_throttled
+from searchperf.audits.calls import distinct_calls, has_failed, was_throttled
+from searchperf.functions.clock import floor_to, tokyo_date_sql
+from searchperf.functions.measures import totals
 from searchperf.sources.remote import RETRIES
-from searchperf.sources.warehouse import Warehouse
+from searchperf.sources.warehouse import Layout, Warehouse
 
+COUNTED_CALLS = "counted_calls"
+PERIOD_COUNTS = "call_period_counts"
 ALERT_OUTBOX = "failure_alert_outbox"
 
+PERIOD = timedelta(minutes=10)
+
+_SITE_PERIOD = ["site_id", "period_start"]
+_BY_PERIOD = Layout(tokyo_date_sql("period_start"))
+
 
-def failure_bursts(calls: DataFrame, period: str = "10 minutes", patience: str = "90 minutes") -> DataFrame:
-    """The periods of a stream of calls in which a site had more failures than retries can make up for."""
-    return (
-        calls.withWatermark("called_at", patience)
-        .dropDuplicatesWithinWatermark(["call_id"])
-        .groupBy("site_id", F.window("called_at", period))
+def post_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Count the calls not seen before, and alert once for each period with more failures than retries make up for."""
+    calls = distinct_calls(batch).withColumn("period_start", floor_to("called_at", PERIOD))
+    counts = (
+        warehouse.append_new(COUNTED_CALLS, calls, ["call_id"], _BY_PERIOD)
+        .groupBy(_SITE_PERIOD)
         .agg(
             F.count("*").alias("calls"),
             F.count_if(has_failed()).alias("failed"),
             F.count_if(was_throttled()).alias("throttled"),
         )
-        .where(F.col("failed") > RETRIES)
-        .select("site_id", F.col("window.start").alias("period_start"), "calls", "failed", "throttled")
     )
+    added = warehouse.append(PERIOD_COUNTS, counts, _BY_PERIOD, fold=_summed)
+    bursts = _summed(warehouse.read_touched(PERIOD_COUNTS, added.where("failed > 0"))).where(F.col("failed") > RETRIES)
+    warehouse.append_new(ALERT_OUTBOX, bursts, _SITE_PERIOD, _BY_PERIOD)
+
+
+def alerted_periods(warehouse: Warehouse) -> DataFrame:
+    """The periods with an alert, counting also the calls that arrived after it was sent."""
+    return _summed(warehouse.read(PERIOD_COUNTS).join(warehouse.read(ALERT_OUTBOX), _SITE_PERIOD, "left_semi"))
 
 
-def post_alerts(warehouse: Warehouse, bursts: DataFrame) -> None:
-    """Put the periods that a batch has closed in the outbox."""
-    warehouse.append(ALERT_OUTBOX, bursts)
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_SITE_PERIOD).agg(*totals("calls", "failed", "throttled"))

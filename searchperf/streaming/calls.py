@@ -1,10 +1,10 @@
 """Merges for the streams of calls and errors: the call rate, and the calls that caused each error."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.audits.calls import CAUSE_WINDOW, distinct_calls, has_failed, was_throttled, with_causes
-from searchperf.functions.clock import tokyo_date
+from searchperf.audits.calls import CAUSE_WINDOW, MINUTE, distinct_calls, has_failed, was_throttled, with_causes
+from searchperf.functions.clock import floor_to, tokyo_date
 from searchperf.functions.measures import are_known
 from searchperf.operators.groups import join_per_group
 from searchperf.session import materialize
@@ -18,7 +18,6 @@ SEEN_ERRORS = "seen_errors"
 ERROR_CAUSES = "error_causes"
 
 _BY_DAY = Layout("day")
-_BY_MONTH = Layout("day", monthly=True)
 _SLOT_SECONDS = int(CAUSE_WINDOW.total_seconds())
 
 
@@ -26,27 +25,24 @@ def _with_day(rows: DataFrame, instant: str) -> DataFrame:
     return rows.withColumn("day", tokyo_date(F.col(instant)))
 
 
-def _floor_to(instant: str, seconds: int) -> Column:
-    return F.timestamp_seconds(F.unix_seconds(instant) - F.pmod(F.unix_seconds(instant), F.lit(seconds)))
-
-
 def update_call_minutes(warehouse: Warehouse, batch: DataFrame) -> None:
     """Remember the calls not seen before, and count their minutes anew, as distinct sites don't add up."""
-    calls = _with_day(distinct_calls(batch), "called_at").withColumn("minute_start", _floor_to("called_at", 60))
-    new = warehouse.append_new(SEEN_CALLS, calls, ["call_id"], _BY_DAY)
+    calls = _with_day(distinct_calls(batch), "called_at").withColumn("minute_start", floor_to("called_at", MINUTE))
+    # A minute is counted over all sites. Under another name, the site doesn't spread its calls over buckets.
+    new = warehouse.append_new(SEEN_CALLS, calls.withColumnRenamed("site_id", "caller"), ["call_id"], _BY_DAY)
     touched = new.select("day", "minute_start").distinct()
     minutes = (
         join_per_group(warehouse.read_touched(SEEN_CALLS, touched), touched, touched.columns, "left_semi")
         .groupBy(touched.columns)
         .agg(
             F.count("*").alias("calls"),
-            F.count_distinct("site_id").alias("sites"),
+            F.count_distinct("caller").alias("sites"),
             F.count_if(was_throttled()).alias("throttled"),
             F.count_if(has_failed()).alias("failed"),
             (F.count("*") > CALLS_PER_MINUTE).alias("over_limit"),
         )
     )
-    warehouse.create(CALL_MINUTES, minutes.schema, _BY_MONTH)
+    warehouse.create(CALL_MINUTES, minutes.schema, _BY_DAY)
     warehouse.replace_rows(CALL_MINUTES, touched, minutes)
 
 
@@ -63,8 +59,8 @@ def update_error_causes(warehouse: Warehouse, batch: DataFrame) -> None:
     """
     errors = batch.where(are_known("error_id")).select("error_id", "site_id", "occurred_at").distinct()
     calls = distinct_calls(batch.where(are_known("call_id")))
-    new_errors = warehouse.append_new(SEEN_ERRORS, _in_slot(errors, "occurred_at"), ["error_id"], _BY_MONTH)
-    new_calls = warehouse.append_new(FAILED_CALLS, _in_slot(calls, "called_at"), ["call_id"], _BY_MONTH)
+    new_errors = warehouse.append_new(SEEN_ERRORS, _in_slot(errors, "occurred_at"), ["error_id"], _BY_DAY)
+    new_calls = warehouse.append_new(FAILED_CALLS, _in_slot(calls, "called_at"), ["call_id"], _BY_DAY)
 
     def stored_in(name: str, slots: DataFrame) -> DataFrame:
         return join_per_group(warehouse.read_touched(name, slots), slots, ["site_id", "slot"], "left_semi")
@@ -72,12 +68,12 @@ def update_error_causes(warehouse: Warehouse, batch: DataFrame) -> None:
     stale = stored_in(SEEN_ERRORS, _slots(new_errors, 0).unionByName(_slots(new_calls, 0, 1)))
     stale = materialize(stale, "errors-to-match")
     matched = with_causes(stale, stored_in(FAILED_CALLS, _slots(stale, -1, 0))).drop("slot")
-    warehouse.create(ERROR_CAUSES, matched.schema, _BY_MONTH)
-    warehouse.replace_rows(ERROR_CAUSES, stale.select("day", "error_id"), matched)
+    warehouse.create(ERROR_CAUSES, matched.schema, _BY_DAY)
+    warehouse.replace_rows(ERROR_CAUSES, stale.select("day", "site_id", "error_id"), matched)
 
 
 def _in_slot(rows: DataFrame, instant: str) -> DataFrame:
-    return _with_day(rows.withColumn("slot", _floor_to(instant, _SLOT_SECONDS)), "slot")
+    return _with_day(rows.withColumn("slot", floor_to(instant, CAUSE_WINDOW)), "slot")
 
 
 def _slots(rows: DataFrame, *steps: int) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from searchperf.functions.clock import SOURCE_LAG_DAYS, tokyo_date, tokyo_time
 from searchperf.functions.measures import total, totals, zero_filled
-from searchperf.jobs.load import quarantine_records
-from searchperf.operators.aggregate import PAGE_FACT_KEY, daily_figures
+from searchperf.jobs.load import loading
+from searchperf.jobs.migration import PROGRESS_LOG
+from searchperf.operators.aggregate import PAGE_FACT_KEY
 from searchperf.operators.completion import first_completions, page_spans
 from searchperf.operators.groups import join_per_group
 from searchperf.operators.pages import (
@@ -15,13 +16,13 @@ from searchperf.operators.pages import (
     is_closing,
     latest_fetches,
     page_headers,
-    page_records,
     saved_position,
     with_progress,
 )
-from searchperf.schemas import OFFSET_KEY, PAGE, PAGE_KEY, PROGRESS, SITE_DAY
+from searchperf.schemas import OFFSET_KEY, PAGE, PAGE_KEY, SITE_DAY
 from searchperf.session import materialize
-from searchperf.sources.warehouse import BY_DATE, BY_MONTH, Warehouse
+from searchperf.sources.snapshot import log_rows
+from searchperf.sources.warehouse import BY_DATE, Warehouse
 
 LOADED_PAGES = "loaded_pages"
 PASSED_PAGES = "passed_pages"
@@ -38,22 +39,19 @@ def load_pages(warehouse: Warehouse, batch: DataFrame) -> None:
     They are timed at the page's landing, which doesn't depend on when the stream runs.
     """
     arrived = materialize(latest_fetches(page_headers(batch)), "arrived-pages")
-    warehouse.create(LOADED_PAGES, arrived.schema, BY_MONTH)
+    warehouse.create(LOADED_PAGES, arrived.schema, BY_DATE)
     known = warehouse.read_touched(LOADED_PAGES, arrived)
     winners = latest_fetches(known.unionByName(arrived)).join(known, PAGE_KEY, "left_anti")
     winners = warehouse.append(LOADED_PAGES, winners)
 
     landed = tokyo_time(F.col("landed_at"))
-    pages = distinct_pages(batch, winners).withColumn("insert_time_japan", landed)
-    records = page_records(pages, "insert_time_japan")
-    facts = daily_figures(records, [*PAGE_FACT_KEY, "insert_time_japan"])
-    warehouse.create(warehouse.fact_table, facts.schema, BY_DATE)
-    if "start_row" not in warehouse.schema(warehouse.fact_table).names:
-        raise ValueError("these facts belong to the batch loads; the streaming load needs a warehouse of its own")
-    fetched_again = winners.join(known, OFFSET_KEY, "left_semi").select(OFFSET_KEY)
-    warehouse.replace_rows(warehouse.fact_table, fetched_again, facts)
-    quarantine_records(warehouse, batch, winners)
-    warehouse.append(warehouse.progress_table, with_progress(winners, landed).select(PROGRESS.names))
+    with loading(warehouse, batch, winners, landed, PAGE_FACT_KEY) as facts:
+        warehouse.create(warehouse.fact_table, facts.schema, BY_DATE)
+        if "start_row" not in warehouse.schema(warehouse.fact_table).names:
+            raise ValueError("these facts belong to the batch loads; the streaming load needs a warehouse of its own")
+        fetched_again = winners.join(known, OFFSET_KEY, "left_semi").select(OFFSET_KEY)
+        warehouse.replace_rows(warehouse.fact_table, fetched_again, facts)
+        log_rows(warehouse, PROGRESS_LOG, with_progress(winners, landed))
 
 
 def loaded_pages(warehouse: Warehouse) -> DataFrame:
@@ -90,7 +88,7 @@ def gate_pages(warehouse: Warehouse, batch: DataFrame, completed: DataFrame) ->
     is_early = F.col("data_date") > F.date_sub(tokyo_date(landed_at), SOURCE_LAG_DAYS)
     reason = F.when(is_early, "early").when(F.col("completed_at") <= tokyo_time(landed_at), "late")
     warehouse.create(ACCEPTED_PAGES, PAGE, BY_DATE)
-    warehouse.create(DROPPED_PAGES, batch.withColumn("reason", F.lit("")).schema, BY_MONTH)
+    warehouse.create(DROPPED_PAGES, batch.withColumn("reason", F.lit("")).schema, BY_DATE)
 
     unseen = distinct_pages(batch)
     for name in (ACCEPTED_PAGES, DROPPED_PAGES):
@@ -118,9 +116,9 @@ def gate_counts(warehouse: Warehouse) -> DataFrame:
 
 def track_completion(warehouse: Warehouse, headers: DataFrame) -> None:
     """Remember which offsets the arriving headers span, and judge their site-days anew."""
-    arrived = warehouse.append(LANDED_SPANS, page_spans(headers), BY_MONTH)
+    arrived = warehouse.append(LANDED_SPANS, page_spans(headers), BY_DATE)
     days = arrived.select(SITE_DAY).distinct()
     spans = join_per_group(warehouse.read_touched(LANDED_SPANS, days), days, SITE_DAY, "left_semi")
     completions = first_completions(spans)
-    warehouse.create(COMPLETED_DATES, completions.schema, BY_MONTH)
+    warehouse.create(COMPLETED_DATES, completions.schema, BY_DATE)
     warehouse.replace_rows(COMPLETED_DATES, days, completions)

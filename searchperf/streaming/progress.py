@@ -7,54 +7,75 @@ from pyspark.sql import functions as F
 
 from searchperf.audits.progress import RUN_TIME_LIMIT
 from searchperf.functions.clock import civil, seconds_between
-from searchperf.functions.measures import are_known
+from searchperf.functions.measures import are_known, is_true
 from searchperf.operators.progress import current_state, is_completed
-from searchperf.operators.pruning import RETENTION, is_old, keep_latest
+from searchperf.operators.pruning import RETENTION, keep_latest
 from searchperf.schemas import PROGRESS
 from searchperf.session import materialize
-from searchperf.sources.warehouse import BY_MONTH, Layout, Warehouse
+from searchperf.sources.warehouse import BY_DATE, Layout, Warehouse
 
 PROGRESS_STATE = "progress_state"
 COMPACTED_LOG = "compacted_log"
+RECENT_LOG = "recent_log"
 RUNS = "runs"
 
 # A longer silence between two of a site's rows separates two runs.
 RUN_GAP = timedelta(minutes=90)
 
 _CLOCK_SETTING = "compaction_clock"
+_LONGEST_RUN_SETTING = "longest_run_days"
 
 
 def update_state(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Keep the better of each site-day's stored state and its arriving rows."""
-    warehouse.create(PROGRESS_STATE, PROGRESS, BY_MONTH)
-    warehouse.rewrite(PROGRESS_STATE, batch, lambda stored: current_state(stored.unionByName(batch)))
+    """Store the best of each site-day's arriving rows."""
+    warehouse.append(PROGRESS_STATE, current_state(batch), BY_DATE, fold=current_state)
+
+
+def stored_state(warehouse: Warehouse) -> DataFrame:
+    """Each site-day's state after all batches."""
+    return current_state(warehouse.read(PROGRESS_STATE))
 
 
 def append_and_compact(warehouse: Warehouse, batch: DataFrame) -> None:
     """Add a batch to the stored log and prune it by the greatest time seen so far.
 
-    A row that is old stays old, so pruning batch by batch ends where pruning once at the end would.
+    Rows wait in a small table of their own until they are old, and are then pruned with their partition. A row that
+    is old stays old, so pruning batch by batch ends where pruning once at the end would.
     """
-    warehouse.create(COMPACTED_LOG, PROGRESS, BY_MONTH)
+    warehouse.create(COMPACTED_LOG, PROGRESS, BY_DATE)
+    warehouse.create(RECENT_LOG, PROGRESS)
     previous = datetime.fromisoformat(warehouse.setting(_CLOCK_SETTING, (datetime.min + RETENTION).isoformat()))
     latest = batch.agg(F.max("updated_at").cast("string")).first()[0]
     clock = max(previous, datetime.fromisoformat(latest)) if latest else previous
     cutoff = clock - RETENTION
-    aged = warehouse.read(COMPACTED_LOG).where(is_old(cutoff) & ~is_old(previous - RETENTION))
-    warehouse.rewrite(
-        COMPACTED_LOG, batch.unionByName(aged), lambda stored: keep_latest(stored.unionByName(batch), cutoff)
-    )
+    waiting, is_young = warehouse.read(RECENT_LOG).unionByName(batch), is_true(F.col("updated_at") >= civil(cutoff))
+    settled = waiting.where(~is_young)
+    warehouse.rewrite(COMPACTED_LOG, settled, lambda stored: keep_latest(stored.unionByName(settled), cutoff))
+    warehouse.replace(RECENT_LOG, waiting.where(is_young))
     warehouse.configure(_CLOCK_SETTING, clock.isoformat())
 
 
+def compacted_log(warehouse: Warehouse) -> DataFrame:
+    """The log as `append_and_compact` has left it."""
+    return warehouse.read(COMPACTED_LOG).unionByName(warehouse.read(RECENT_LOG))
+
+
 def update_runs(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Extend, start or join up each site's stored runs with the arriving rows."""
+    """Extend, start or join up each site's stored runs with the arriving rows.
+
+    Runs are stored by their first date. The longest so far says how far back one that a row belongs to can start.
+    """
     pieces = materialize(_run_pieces(batch), "run-pieces")
-    warehouse.create(RUNS, pieces.schema, Layout("run_start", monthly=True))
-    reach = pieces.groupBy("site_id").agg((F.min("run_start") - F.lit(RUN_GAP)).alias("reach"))
-    affected = warehouse.read(RUNS).join(reach, "site_id").where(F.col("run_end") >= F.col("reach")).drop("reach")
-    parts = affected.unionByName(pieces)
-    warehouse.replace_rows(RUNS, parts.select("site_id", "run_start"), _joined_up(parts))
+    warehouse.create(RUNS, pieces.schema, Layout("date(run_start)"))
+    longest = warehouse.setting(_LONGEST_RUN_SETTING, 0)
+    first = F.date_sub((F.col("run_start") - F.lit(RUN_GAP)).cast("date"), longest)
+    last = (F.col("run_end") + F.lit(RUN_GAP)).cast("date")
+    starts = pieces.select("site_id", F.explode(F.sequence(first, last)).alias("run_start"))
+    affected = warehouse.read_touched(RUNS, starts).join(pieces, "site_id", "left_semi")
+    runs = materialize(_joined_up(affected.unionByName(pieces)), "runs")
+    warehouse.replace_rows(RUNS, affected.select("site_id", "run_start"), runs)
+    days = F.datediff(F.col("run_end").cast("date"), F.col("run_start").cast("date"))
+    warehouse.configure(_LONGEST_RUN_SETTING, max(longest, runs.agg(F.max(days)).first()[0] or 0))
 
 
 def stored_runs(warehouse: Warehouse) -> DataFrame:

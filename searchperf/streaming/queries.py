@@ -1,4 +1,4 @@
-"""Every stream, run over a snapshot until it has caught up. The result is read from what it stored."""
+"""Every stream, run over a snapshot or a warehouse until it has caught up. The result is read from what it stored."""
 
 from functools import partial
 
@@ -56,14 +56,14 @@ def stream_latest_progress(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Keep a table of each date's current state."""
     warehouse = warehouse or working_copy(spark, data_dir)
     catch_up(warehouse, "progress_state", stream_table(spark, data_dir, "progress_log"), progress.update_state)
-    return warehouse.read(progress.PROGRESS_STATE)
+    return progress.stored_state(warehouse)
 
 
 def stream_progress_compaction(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the progress log pruned while it grows, leaving its latest 90 minutes alone."""
     warehouse = warehouse or working_copy(spark, data_dir)
     catch_up(warehouse, "compaction", stream_table(spark, data_dir, "progress_log"), progress.append_and_compact)
-    return warehouse.read(progress.COMPACTED_LOG)
+    return progress.compacted_log(warehouse)
 
 
 def stream_run_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -76,18 +76,14 @@ def stream_run_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def stream_call_rate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Watch the calls per minute of all sites against the source's limit."""
     warehouse = warehouse or working_copy(spark, data_dir)
-    arriving = stream_table(spark, data_dir, "api_calls", without=["request", "body"])
-    catch_up(warehouse, "call_rate", arriving, calls.update_call_minutes)
+    catch_up(warehouse, "call_rate", stream_table(spark, data_dir, "api_calls"), calls.update_call_minutes)
     return warehouse.read(calls.CALL_MINUTES).drop("day")
 
 
 def stream_error_causes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Match each error with the failed calls that came just before it."""
     warehouse = warehouse or working_copy(spark, data_dir)
-    arriving = calls.errors_and_failures(
-        stream_table(spark, data_dir, "error_log", without=["error_message", "traceback", "context"]),
-        stream_table(spark, data_dir, "api_calls", without=["request", "body"]),
-    )
+    arriving = calls.errors_and_failures(*(stream_table(spark, data_dir, name) for name in ("error_log", "api_calls")))
     catch_up(warehouse, "error_causes", arriving, calls.update_error_causes)
     matched = warehouse.read(calls.ERROR_CAUSES)
     return matched.select("error_id", "site_id", "failed_calls", "last_call_id", "last_status")
@@ -96,6 +92,5 @@ def stream_error_causes(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def stream_failure_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Raise an alert, once, for every ten minutes in which a site's calls kept failing."""
     warehouse = warehouse or working_copy(spark, data_dir)
-    arriving = stream_table(spark, data_dir, "api_calls", without=["request", "body"])
-    catch_up(warehouse, "failure_alerts", alerts.failure_bursts(arriving), alerts.post_alerts)
-    return warehouse.read(alerts.ALERT_OUTBOX)
+    catch_up(warehouse, "failure_alerts", stream_table(spark, data_dir, "api_calls"), alerts.post_alerts)
+    return alerts.alerted_periods(warehouse)

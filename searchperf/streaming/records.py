@@ -11,12 +11,10 @@ DAILY_SUMS = "daily_sums"
 
 def add_to_daily_sums(warehouse: Warehouse, batch: DataFrame) -> None:
     """Add a batch to the stored sums. Means aren't stored, because means of batches don't merge."""
-    sums = sum_records(batch)
-    warehouse.create(DAILY_SUMS, sums.schema, BY_DATE)
-    warehouse.rewrite(DAILY_SUMS, batch, lambda stored: merge_sums(stored.unionByName(sums)))
+    warehouse.append(DAILY_SUMS, sum_records(batch), BY_DATE, fold=merge_sums)
 
 
 def daily_aggregate(warehouse: Warehouse) -> DataFrame:
     """The stored sums as daily figures."""
-    figures = with_mean_position(warehouse.read(DAILY_SUMS))
+    figures = with_mean_position(merge_sums(warehouse.read(DAILY_SUMS)))
     return figures.select(*FACT_KEY, "impressions", "clicks", "avg_position", "records")

@@ -2,4 +2,4 @@ SELECT site_id, to_timestamp(floor(epoch_us(called_at) / 600000000) * 600) AS pe
        count(*) FILTER (http_status IS DISTINCT FROM 200) AS failed, count(*) FILTER (http_status = 429) AS throttled
 FROM (SELECT DISTINCT call_id, site_id, called_at, http_status FROM api_calls)
 GROUP BY site_id, period_start
-HAVING failed > 3 AND period_start + INTERVAL 100 MINUTE <= (SELECT max(called_at) FROM api_calls)
+HAVING failed > 3

@@ -37,10 +37,10 @@ def stopping_before_write_to(table: str) -> Iterator[None]:
     """Expect the block to be cut short just before it writes to `table`."""
     write = Warehouse._write
 
-    def write_or_stop(warehouse: Warehouse, name: str, rows: DataFrame) -> list[str]:
+    def write_or_stop(warehouse: Warehouse, name: str, *arguments) -> list[str]:
         if name == table:
             raise Stopped
-        return write(warehouse, name, rows)
+        return write(warehouse, name, *arguments)
 
     with mock.patch.object(Warehouse, "_write", write_or_stop), pytest.raises(Stopped):
         yield

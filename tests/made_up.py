@@ -7,6 +7,7 @@ boundary cases turn up in every combination.
 import json
 import random
 from datetime import date, datetime, timedelta, timezone
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,6 +48,11 @@ BODIES = [
     '{"rows": [{"clicks": ""}]}', '{"rows": [{}, {"impressions": true}]}', '{"rows": [{"position": "1.5"}]}',
     '{"rows": [{"position": "NaN"}]}',
 ]
+ERROR_BODIES = [
+    '{"error": {"code": 429, "message": "too \\"many\\"\\n\\u00e9"}}', '{"error": {"message": "denied"}}', None,
+    '{"error": {"message": 7}}', '{"error": {"Message": "x"}}', '{"error": "x"}', '{"error": {"message": "cut"}',
+    '{"error": {"message": "x"}} y', "<html></html>",
+]
 BAD_REQUESTS = [
     "", "[]", '{"startDate": "2024-02-0', '{"startDate": "2024-02-30", "startRow": 0, "rowLimit": 5}',
     '{"startDate": "2024-2-3", "startRow": 0, "rowLimit": 5}', '{"startDate": "2024-02-03", "rowLimit": 5}',
@@ -71,6 +77,7 @@ _NEVER_NULL = {
     "progress_v2": {"site_id", "data_date", "record_position"},
     "error_log": {"error_id", "site_id", "occurred_at", "error_message"},
     "run_requests": {"run_id", "site_id", "requested_at"},
+    "source_replies": {"reply_id", "site_id", "data_date", "start_row", "attempt"},
 }
 
 
@@ -122,6 +129,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "progress_v2": maker.with_copies([row for row in maker.progress(60) if None not in row[1:3]]),
         "error_log": maker.with_copies(maker.errors()),
         "run_requests": maker.requests(),
+        "source_replies": maker.replies(),
     }
 
 
@@ -249,3 +257,17 @@ class _Maker(random.Random):
              self.choice(TYPED_DATES[:8] * 2 + TYPED_DATES), self.choice(TYPED_DATES[:8] * 2 + TYPED_DATES))
             for run_id in range(300)
         ]
+
+    def replies(self) -> list[tuple]:
+        def answer() -> tuple:
+            good = json.dumps({"rows": [self.record() for _ in range(self.randrange(4))]})
+            refused = self.any_of(400, 401, 403, 429, 500, 503, None), self.choice(ERROR_BODIES)
+            return self.any_of((200, good), (200, good), (200, self.choice(BODIES)), refused, refused)
+
+        attempts = [
+            (site_id, DUE - timedelta(age), start_row, attempt)
+            for site_id, age, start_row, attempt in product(range(1, 9), range(-1, 12), range(6), range(1, 6))
+            for _ in range(self.any_of(0, 1, 1, 1, 2))
+        ]
+        ids = self.sample(range(99_999), len(attempts))
+        return [(reply_id, *attempt, *answer()) for reply_id, attempt in zip(ids, attempts)]

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+from pyspark.sql import Observation
 
 from searchperf.audits import calls, facts, progress
 from searchperf.audits.queries import inspect_progress
@@ -64,8 +65,7 @@ def test_the_log_summary_is_written_newest_first_and_the_total_reported(spark, t
     assert "holds 40 rows" in caplog.text
 
 
-def test_the_number_of_broken_hosts_is_reported(spark, tmp_path, caplog):
-    caplog.set_level("INFO", "searchperf")
+def test_the_number_of_broken_hosts_is_reported(spark, tmp_path):
     records = [(n, 1, DUE, "q", url, 0, 0, 1.0) for n, url in enumerate(["http://[a", "http://b]", "http://c", None])]
-    normalize_url(spark, write_snapshot(tmp_path, search_raw=records))
-    assert "2 urls have a broken host" in caplog.text
+    normalize_url(spark, write_snapshot(tmp_path, search_raw=records), counted := Observation()).collect()
+    assert counted.get == {"bad_urls": 2}

@@ -4,18 +4,21 @@ import io
 import json
 import math
 import urllib.error
+from collections import Counter
 from datetime import timedelta
 from unittest import mock
 
 import pytest
 
-from searchperf.jobs import ingest, load
+from searchperf.jobs import daily, ingest, load, queries, reports
+from searchperf.jobs.replay import Replay
+from searchperf.plans.stops import LAST_FETCH
 from searchperf.schemas import PROGRESS, SITES
 from searchperf.sources import landing
 from searchperf.sources.remote import FetchPolicy, HttpTransport
-from searchperf.sources.snapshot import create_table, read_table
-from tests.helpers import bag, folder_names
-from tests.made_up import CUTOFF, DUE, RUN_TIME, site
+from searchperf.sources.snapshot import create_table, read_table, working_copy
+from tests.helpers import bag, folder_names, reopened, stopping_before_write_to
+from tests.made_up import CUTOFF, DUE, RUN_TIME, awkward_tables, site, write_snapshot
 
 DAYS = [DUE - timedelta(age) for age in range(5)]
 
@@ -40,12 +43,12 @@ def source(sizes: list[int], troubles: dict[int, list[tuple]] | None = None):
 def fetch(warehouse, frame):
     """Runs the job; gives (calls, pages landed, records, complete) by site and age of the date."""
 
-    def run(transport, sites, log=(), **policy) -> dict:
+    def run(transport, sites=(), log=(), **policy) -> dict:
         warehouse.append("sites", frame(sites, SITES))
         warehouse.append("progress_log", frame(log, PROGRESS))
         policy = FetchPolicy(**{"tasks": 2, "calls_per_minute": math.inf, "retry_delay_seconds": 0, **policy})
         days = ingest.fetch_pending_dates(warehouse, transport, RUN_TIME, policy)
-        return {(row.site_id, DAYS.index(row.data_date)): tuple(row[2:]) for row in days.collect()}
+        return {(row.site_id, DAYS.index(row.data_date)): tuple(row[2:6]) for row in days.collect()}
 
     return run
 
@@ -75,10 +78,65 @@ def test_passing_failures_are_retried_and_a_lost_date_does_not_stop_the_next(war
 
 
 def test_failed_and_empty_calls_count_against_the_daily_quota(fetch):
-    days = fetch(source([0] * 5, {0: [(500, "")]}), [site(days=5)], calls_per_site=3)
+    days = fetch(source([0] * 5, {0: [(500, "")]}), [site(days=5)], calls_per_day=3)
     assert [days[1, age][0] for age in range(5)] == [2, 1, 0, 0, 0]
 
 
+def test_all_fetches_of_a_day_share_one_quota_and_say_when_it_stops_them(warehouse, fetch):
+    fetch(source([0] * 3), [site()], calls_per_day=4)
+    assert bag(warehouse.read(LAST_FETCH), "cause") == {(None,): 3}
+    fetch(source([0] * 3), calls_per_day=4)
+    assert bag(warehouse.read(LAST_FETCH), "cause") == {(None,): 1, ("daily_quota",): 2}
+    assert warehouse.read(ingest.CALL_LOG).count() == 4
+
+
+@pytest.mark.parametrize("calls_per_day, retry_refusals", [(2_000, True), (9, False)])
+def test_a_replay_makes_the_calls_of_a_live_fetch(spark, tmp_path, calls_per_day, retry_refusals):
+    tables = awkward_tables(seed=3)
+    data_dir = write_snapshot(tmp_path, sites=tables["sites"], source_replies=tables["source_replies"])
+    replies = read_table(spark, data_dir, "source_replies")
+    answers = {(site(row.site_id)[1], str(row.data_date), *row[3:5]): row[5:] for row in sorted(replies.collect())}
+    attempts = Counter()
+
+    def recorded(site_url: str, request: str) -> tuple:
+        asked = (site_url, *map(json.loads(request).get, ("startDate", "startRow")))
+        attempts[asked] += 1
+        return answers.get((*asked, attempts[asked]), (None, None))
+
+    def fetched_from(answering) -> tuple:
+        warehouse = working_copy(spark, data_dir, "sites", "progress_log")
+        policy = FetchPolicy(2, math.inf, calls_per_day, retry_delay_seconds=0, retry_refusals=retry_refusals)
+        outcomes = ingest.fetch_pending_dates(warehouse, answering, RUN_TIME, policy)
+        return bag(outcomes), bag(warehouse.read(ingest.CALL_LOG), "site_id", "request", "http_status", "body")
+
+    outcomes, calls = fetched_from(recorded)
+    assert calls.total() > 30 and fetched_from(Replay(replies, RUN_TIME)) == (outcomes, calls)
+    if retry_refusals:
+        assert set(bag(queries.fetch_source_pages(spark, data_dir))) == {(*row[:6], row[9]) for row in outcomes}
+
+
+def test_the_daily_job_names_causes_and_counts_the_calls_of_a_stopped_start(spark, tmp_path):
+    pruned_first = (1, DUE, 0, True, CUTOFF - timedelta(1))
+    data_dir = write_snapshot(tmp_path, sites=[site(initial_run=True)], progress_log=[pruned_first])
+    warehouse = working_copy(spark, data_dir, "sites", "progress_log", "search_fact")
+    transport = source([1, 1, 1], {1: [(403, '{"error": {"message": "no access"}}')]})
+    policy = FetchPolicy(tasks=1, calls_per_minute=math.inf, calls_per_day=5)
+    with stopping_before_write_to(reports.RUN_OUTBOX):
+        daily.fetch_and_load(warehouse, transport, RUN_TIME, policy)
+
+    for _ in range(2):
+        outcomes = daily.fetch_and_load(warehouse := reopened(warehouse), transport, RUN_TIME, policy)
+        assert [tuple(row) for row in outcomes.orderBy("data_date").select("status", "cause").collect()] == [
+            ("deferred", "daily_quota"),
+            ("failed", "forbidden"),
+            ("fetched", None),
+        ]
+    assert bag(warehouse.read("search_fact"), "data_date") == {(DUE,): 1}
+    assert warehouse.read(ingest.CALL_LOG).count() == 5 and not warehouse.read("sites").first().initial_run
+    (notice,) = warehouse.read(reports.ERROR_OUTBOX).collect()
+    assert "offset 0: forbidden: no access" in notice.message and "- cause: forbidden\n" in notice.message
+
+
 def test_calls_are_spaced_by_the_rate_limit_and_the_retry_delay(warehouse, fetch):
     fetch(source([0] * 3, {0: [(429, "")]}), [site()], calls_per_minute=1_200, retry_delay_seconds=0.4)
     times = sorted(row.called_at for row in warehouse.read(ingest.CALL_LOG).collect())

@@ -5,8 +5,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import AnalysisException
 
-from searchperf.jobs import ingest, load, reports
+from searchperf.jobs import ingest, load, migration, recovery, reports
 from searchperf.operators.pages import distinct_pages, page_records
+from searchperf.schemas import PAGE, PROGRESS
 from searchperf.sources.snapshot import read_table, working_copy
 from tests.helpers import bag, folder_names, reopened, stopping_before_write_to
 from tests.made_up import DUE, RUN_TIME, fact, page, record, site, write_snapshot
@@ -136,12 +137,13 @@ def test_resuming_appends_each_page_once(scene, run_time):
     assert stored_clicks(warehouse) - before == {(1, DAY_BEFORE, "c", 1): 1, (1, DAY_BEFORE, "d", 1): 1}
 
 
-def test_first_pages_are_loaded_once_and_without_progress(scene):
+def test_first_pages_are_added_on_every_call_and_without_progress(scene):
     warehouse, pages = scene
     facts, log = stored_clicks(warehouse), bag(warehouse.read("progress_log"))
     load.load_first_pages(warehouse, pages, RUN_TIME)
-    load.load_first_pages(warehouse, pages, LATER)
     assert stored_clicks(warehouse) - facts == {(1, DUE, "tea", 2): 1}
+    load.load_first_pages(warehouse, pages, LATER)
+    assert stored_clicks(warehouse) - facts == {(1, DUE, "tea", 2): 2}
     assert bag(warehouse.read("progress_log")) == log
 
 
@@ -159,6 +161,45 @@ def test_a_stopped_and_a_repeated_job_end_like_a_single_one(scene, job, rows):
     assert once.total() == rows
 
 
+@pytest.mark.parametrize("job", [load.reload_complete_dates, load.upsert_facts])
+@pytest.mark.parametrize("is_closed", [False, True])
+def test_a_resume_adds_nothing_that_a_reload_or_an_upsert_has_stored(scene, frame, job, is_closed):
+    warehouse, pages = scene
+    whole = pages.unionByName(frame([page(8, [record("e")], day=DAY_BEFORE, start_row=4)], PAGE))
+    job(warehouse, whole if is_closed else pages, RUN_TIME)
+    load.resume_open_dates(warehouse, whole, LATER)
+    stored = warehouse.read("search_fact").where(f"site_id = 1 AND data_date = '{DAY_BEFORE}'")
+    assert bag(stored, "query") == {(query,): 1 for query in "abcde"}
+
+
+def test_a_second_rebuild_cannot_throw_away_the_progress_of_a_load(scene):
+    warehouse, pages = scene
+    migration.rebuild_progress(warehouse)
+    assert load.resume_open_dates(warehouse, pages, RUN_TIME).count() == 2
+    with pytest.raises(RuntimeError, match="would undo"):
+        migration.rebuild_progress(reopened(warehouse))
+    assert load.resume_open_dates(reopened(warehouse), pages, LATER).isEmpty()
+
+
+def test_recovery_survives_a_stop_and_leaves_nothing_to_resume(scene, frame):
+    warehouse, pages = scene
+    next_week = RUN_TIME + timedelta(7)
+    warehouse.append("progress_log", frame([(1, DUE, 2, False, YESTERDAY), (2, DUE, 1, True, YESTERDAY)], PROGRESS))
+    before = stored_clicks(warehouse)
+    with stopping_before_write_to(recovery.REFETCH_QUEUE):
+        recovery.recover(warehouse, pages, next_week)
+    assert set(bag(recovery.recover(warehouse, pages, next_week), "site_id", "data_date", "problem", "action")) == {
+        (1, DUE, "abandoned", "reloaded"),
+        (1, DAY_BEFORE, "abandoned", "queued"),
+        (2, DUE, "lost", "reloaded"),
+    }
+    recovery.recover(warehouse, pages, next_week)
+    assert stored_clicks(warehouse) - before == {(1, DUE, "tea", 2): 1, (2, DUE, "tea", 1): 1}
+    assert bag(warehouse.read(recovery.REFETCH_QUEUE)) == {(1, DAY_BEFORE, "abandoned"): 1}
+    assert warehouse.read(load.QUARANTINED_RECORDS).count() == 1
+    assert set(bag(load.resume_open_dates(warehouse, pages, next_week), "data_date")) == {(DAY_BEFORE,)}
+
+
 def test_the_ledger_logs_each_page_once(scene):
     warehouse, pages = scene
     assert ingest.record_page_progress(warehouse, pages).count() == 7

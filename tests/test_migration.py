@@ -6,11 +6,12 @@ from unittest import mock
 import pytest
 
 from searchperf.jobs import migration
+from searchperf.jobs.queries import fact_range_scan
 from searchperf.schemas import FACT
 from searchperf.sources.snapshot import working_copy
 from searchperf.sources.warehouse import DateRangeRequired, Warehouse
 from tests.helpers import Stopped, bag, folder_names, reopened, stopping_before_write_to
-from tests.made_up import RUN_TIME
+from tests.made_up import DUE, RUN_TIME, awkward_tables, fact, write_snapshot
 
 
 @pytest.fixture
@@ -43,11 +44,32 @@ def test_backfill_and_repair_make_the_copy_equal_and_then_do_nothing(half_migrat
     assert not migration.migrate_facts(half_migrated).isEmpty()
     assert not migration.repair_facts(half_migrated).isEmpty()
     dated_source = half_migrated.read("search_fact").dropna(subset="data_date")
-    assert bag(half_migrated.read("search_fact_v2")) == bag(dated_source)
+    assert bag(half_migrated.read("search_fact_v2", full_scan=True)) == bag(dated_source)
     assert migration.migrate_facts(half_migrated).isEmpty()
     assert migration.repair_facts(half_migrated).isEmpty()
 
 
+def test_a_later_backfill_opens_no_old_date_and_keeps_the_guard(half_migrated, frame):
+    migration.migrate_facts(half_migrated)
+    with pytest.raises(DateRangeRequired):
+        half_migrated.read(half_migrated.fact_table)
+
+    later = [fact(day=DUE + timedelta(5)), fact(day=DUE + timedelta(5), site_id=77)]
+    half_migrated.append("search_fact", frame(later, FACT))
+    with mock.patch.object(Warehouse, "_read_folders", autospec=True, side_effect=Warehouse._read_folders) as reads:
+        assert bag(migration.migrate_facts(half_migrated)) == dict.fromkeys(later, 1)
+    assert {path.rpartition("=")[2] for read in reads.call_args_list for path in read.args[2]} == {"2024-02-13"}
+
+    half_migrated.append("search_fact", frame([fact(), fact(site_id=78)], FACT))
+    assert bag(migration.migrate_facts(half_migrated)) == {fact(site_id=78): 1}
+
+
+def test_a_range_of_a_warehouse_is_read_without_writing(spark, unmigrated):
+    migration.migrate_facts(unmigrated)
+    with mock.patch.object(Warehouse, "_write", side_effect=AssertionError):
+        assert folder_names(fact_range_scan(spark, unmigrated.root, DUE, DUE)) == {f"data_date={DUE}"}
+
+
 def test_a_repair_that_leaves_a_difference_is_refused(half_migrated):
     with mock.patch.object(Warehouse, "replace_rows"), pytest.raises(migration.VerificationFailed):
         migration.repair_facts(half_migrated)
@@ -77,7 +99,7 @@ def test_a_rebuild_with_the_wrong_count_is_not_switched_to(unmigrated, monkeypat
 
 
 def test_a_swap_loses_no_table_when_stopped_or_repeated(half_migrated):
-    before = {name: bag(half_migrated.read(name)) for name in half_migrated.tables}
+    before = {name: bag(half_migrated.read(name, full_scan=True)) for name in half_migrated.tables}
     half_migrated.configure("fact_table", "search_fact_v2")
     with mock.patch.object(Warehouse, "drop", side_effect=Stopped), pytest.raises(Stopped):
         migration.swap_in_migrated(half_migrated, RUN_TIME)
@@ -86,7 +108,7 @@ def test_a_swap_loses_no_table_when_stopped_or_repeated(half_migrated):
     migration.swap_in_migrated(reopened(half_migrated), RUN_TIME)
     migration.swap_in_migrated(reopened(half_migrated), RUN_TIME + timedelta(minutes=1))
     swapped = reopened(half_migrated)
-    assert {name: bag(swapped.read(name)) for name in swapped.tables} == {
+    assert {name: bag(swapped.read(name, full_scan=True)) for name in swapped.tables} == {
         "search_fact": before["search_fact_v2"],
         "progress_log": before["progress_v2"],
         "search_fact_backup_20240210110000": before["search_fact"],
@@ -95,6 +117,16 @@ def test_a_swap_loses_no_table_when_stopped_or_repeated(half_migrated):
     assert (swapped.fact_table, swapped.layout("progress_log").date_column) == ("search_fact", "data_date")
 
 
+def test_swapped_tables_and_backups_outlive_the_files_that_they_came_from(spark, tmp_path):
+    names = ["search_fact", "search_fact_v2", "progress_log", "progress_v2"]
+    warehouse = working_copy(spark, write_snapshot(tmp_path, **awkward_tables(seed=1)), *names)
+    migration.swap_in_migrated(warehouse, RUN_TIME)
+    swapped = {name: bag(warehouse.read(name, full_scan=True)) for name in warehouse.tables}
+    write_snapshot(tmp_path)
+    assert len(swapped) == 4 and all(swapped.values())
+    assert {name: bag(reopened(warehouse).read(name, full_scan=True)) for name in swapped} == swapped
+
+
 def test_a_swap_needs_both_migrated_tables(half_migrated):
     half_migrated.drop("progress_v2")
     with pytest.raises(LookupError, match="progress_v2"):

@@ -36,6 +36,7 @@ def test_queries_without_sql_are_those_with_tests_of_their_own():
         "approx_position_quantiles",
         "click_forecast",
         "ctr_model",
+        "fetch_source_pages",
         "query_segments",
         "query_term_report",
         "stream_page_dedup",

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,18 +11,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from searchperf.catalogue import named_queries
+from searchperf.jobs.maintenance import set_site_buckets
 from searchperf.plain_sql import plain_sql
 from searchperf.schemas import PAGE, TABLES
 from searchperf.sources import landing
 from searchperf.sources.snapshot import create_table, read_table, stream_table
 from searchperf.sources.warehouse import Warehouse
-from searchperf.streaming import pages, queries, runner
+from searchperf.streaming import alerts, pages, queries, runner
 from tests.comparison import assert_matches_sql
 from tests.helpers import bag, folder_names, reopened, run_side_by_side
-from tests.made_up import DUE, TOKYO_MIDNIGHT, as_arrow, awkward_tables, call, page, record
+from tests.made_up import CUTOFF, DUE, TOKYO_MIDNIGHT, as_arrow, awkward_tables, call, page, record
 
 STREAMS = named_queries("streaming")
-ORDER_DEPENDENT = ["stream_page_dedup", "stream_failure_alerts"]
+ORDER_DEPENDENT = ["stream_page_dedup"]
 
 
 class DiesAfterCommit(Warehouse):
@@ -42,6 +44,7 @@ def run_with_restarts(spark: SparkSession, stream: Callable, folder: Path) -> Da
     """Deliver shuffled tables in three parts, with a new start for each and a crash in the second."""
     tables = {name: random.Random(8).sample(rows, len(rows)) for name, rows in awkward_tables(seed=2).items()}
     root = str(folder / "warehouse")
+    set_site_buckets(Warehouse(spark, root), 2)
     if stream is queries.stream_closed_date_gate:
         # The gate judges a stream of pages by a log that is there from the start.
         deliver(folder, 0, progress_log=tables.pop("progress_log"))
@@ -126,13 +129,73 @@ def test_the_streaming_load_refuses_the_warehouse_of_the_batch_loads(warehouse,
         pages.load_pages(warehouse, frame([page(1, [record()])], PAGE))
 
 
-def test_an_alert_waits_for_the_watermark_and_is_raised_once(spark, warehouse, tmp_path):
+def test_an_alert_is_raised_at_once_and_once_however_late_its_calls_are(spark, warehouse, tmp_path):
     def alerts_after(batch: int, calls: list[tuple]) -> list:
         deliver(tmp_path, batch, api_calls=calls)
-        return queries.stream_failure_alerts(spark, str(tmp_path), reopened(warehouse)).toArrow().to_pylist()
+        queries.stream_failure_alerts(spark, str(tmp_path), warehouse)
+        return warehouse.read(alerts.ALERT_OUTBOX).orderBy("period_start").toArrow().to_pylist()
 
     failures = [call(call_id, status=429) for call_id in range(4)]
     alert = {"site_id": 1, "period_start": TOKYO_MIDNIGHT, "calls": 4, "failed": 4, "throttled": 4}
+    days_late = [call(call_id, status=429, second=-3 * 86_400) for call_id in range(10, 14)]
     assert alerts_after(0, failures[:3]) == []
-    assert alerts_after(1, [*failures[2:], call(7, second=3 * 3_600)]) == [alert]
-    assert alerts_after(2, failures) == [alert]
+    assert alerts_after(1, failures[2:]) == [alert]
+    assert alerts_after(2, [*failures, call(7, status=500), *days_late]) == [
+        alert | {"period_start": TOKYO_MIDNIGHT - timedelta(3)},
+        alert,
+    ]
+
+
+class NotesFolders(Warehouse):
+    """Notes the partition folders that it reads or writes until its first commit."""
+
+    def __init__(self, *arguments):
+        super().__init__(*arguments)
+        self.touched, self._notes = set(), True
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        self.touched.update(folders * self._notes)
+        return super()._read_folders(name, folders)
+
+    def _write(self, *arguments) -> list[str]:
+        self.touched.update(written := super()._write(*arguments))
+        return written
+
+    def _publish(self) -> None:
+        self._notes = False
+        super()._publish()
+
+
+@pytest.fixture(scope="module")
+def small_batches(request, spark, tmp_path_factory):
+    base = tmp_path_factory.mktemp("batches")
+
+    def rows_for(numbers: range) -> dict[str, list[tuple]]:
+        places = [(n, n % 12, timedelta(2 * (n // 12 % 3))) for n in numbers]
+        noon = TOKYO_MIDNIGHT + timedelta(hours=12)
+        return {
+            "landed_pages": [page(n, [record()], day=DUE - age, site_id=site) for n, site, age in places],
+            "search_raw": [(n, site, DUE - age, "tea", "/", 1, 1, 1.0) for n, site, age in places],
+            "progress_log": [(site, DUE - age, n + 1, False, CUTOFF - age) for n, site, age in places],
+            "api_calls": [(n, site, noon - age, "{}", 500, None) for n, site, age in places],
+            "error_log": [(n, site, noon - age, None, "", None, None) for n, site, age in places],
+        }
+
+    def touched_by_one_row(name: str) -> set[str]:
+        session, folder = spark.newSession(), base / name
+        folder.mkdir()
+        set_site_buckets(warehouse := Warehouse(session, str(folder / "warehouse")), 3)
+        deliver(folder, 0, **rows_for(range(36)))
+        STREAMS[name](session, str(folder), warehouse)
+        deliver(folder, 1, **rows_for(range(48, 49)))
+        STREAMS[name](session, str(folder), watched := NotesFolders(session, warehouse.root))
+        return {path.partition("/")[2] for path in watched.touched} - {""}
+
+    return run_side_by_side(request, touched_by_one_row)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_of_one_row_touches_only_its_own_date_and_bucket(request, small_batches, name):
+    touched = small_batches[request.node.nodeid].result()
+    levels = {tuple(level.split("=")) for path in touched for level in path.split("/")}
+    assert levels and len(levels) == len(dict(levels))

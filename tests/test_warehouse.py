@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from searchperf import session
+from searchperf.jobs.maintenance import set_site_buckets
 from searchperf.schemas import FACT, SITE_DAY
+from searchperf.sources import files
 from searchperf.sources.snapshot import working_copy
 from searchperf.sources.warehouse import BY_DATE, BY_MONTH, CLUSTERED, UNPARTITIONED, DateRangeRequired, Layout
 from tests.helpers import Stopped, bag, folder_names, reopened
@@ -25,7 +27,9 @@ def local(path: str) -> Path:
 
 @LAYOUTS
 @pytest.mark.parametrize("from_origin", [False, True])
-def test_replacing_a_site_day_keeps_all_other_rows(warehouse, frame, tmp_path, layout, from_origin):
+@pytest.mark.parametrize("buckets", [1, 8])
+def test_replacing_a_site_day_keeps_all_other_rows(warehouse, frame, tmp_path, layout, from_origin, buckets):
+    set_site_buckets(warehouse, buckets)
     origin = Path(write_snapshot(tmp_path, search_fact=ROWS)) / "search_fact.parquet"
     untouched = origin.read_bytes()
     warehouse.create("facts", FACT, layout, str(origin) if from_origin else None)
@@ -48,6 +52,18 @@ def test_only_dates_that_hold_a_stale_row_are_rewritten(warehouse, frame):
     assert warehouse.read("facts").count() == len(ROWS) + 1
 
 
+def test_replacing_a_site_day_reads_and_rewrites_only_its_bucket(warehouse, frame):
+    rows = [fact(day=day, site_id=site_id) for day in (JAN_30, JAN_31) for site_id in range(40)]
+    warehouse.append("facts", frame(rows, FACT), BY_DATE)
+    set_site_buckets(warehouse, 4)
+    before = set(warehouse.read("facts").inputFiles())
+    new = frame([fact("revised", day=JAN_30, site_id=0)], FACT)
+    read = set(warehouse.read_touched("facts", new).inputFiles())
+    warehouse.replace_rows("facts", new.select(SITE_DAY), new)
+    assert (len(before), len(read)) == (8, 1) and before - set(warehouse.read("facts").inputFiles()) == read
+    assert bag(reopened(warehouse).read_range("facts", JAN_30, JAN_31)) == dict.fromkeys([*bag(new), *rows[1:]], 1)
+
+
 @LAYOUTS
 def test_a_range_includes_both_ends_and_no_null_date(warehouse, frame, layout):
     warehouse.append("facts", frame(ROWS, FACT), layout)
@@ -136,6 +152,39 @@ def test_many_small_writes_do_not_pile_up(warehouse, frame, monkeypatch, write):
     assert bag(warehouse.read("facts")) == {fact(site_id=site_id): 1 for site_id in range(5)}
 
 
+def test_appends_never_rewrite_the_imported_history(warehouse, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("searchperf.sources.warehouse.MAX_FOLDERS_PER_PARTITION", 3)
+    warehouse.create("facts", FACT, origin=f"{write_snapshot(tmp_path, search_fact=ROWS)}/search_fact.parquet")
+    for number in range(6):
+        if number == 3:
+            merged_once = set(warehouse.read("facts").inputFiles())
+        warehouse.append("facts", frame([fact()], FACT), fold=lambda rows: rows.distinct())
+    assert merged_once < set(warehouse.read("facts").inputFiles())
+    assert warehouse.read("facts").count() == len(ROWS) + 2
+
+
+def test_the_newest_version_is_found_without_a_listing_and_despite_a_bad_note(warehouse):
+    for number in range(5):
+        warehouse.configure("number", number)
+    files.write_text(warehouse.spark, f"{warehouse.root}/last_version", "2")
+    with mock.patch.object(files, "list_names", side_effect=AssertionError):
+        assert reopened(warehouse).setting("number") == 4
+    for note in ("", "99"):
+        local(f"{warehouse.root}/last_version").write_text(note)
+        assert reopened(warehouse).setting("number") == 4
+
+
+def test_a_feed_gets_committed_rows_once_even_after_a_stop(spark, warehouse, frame):
+    with pytest.raises(Stopped), warehouse.transaction():
+        warehouse.announce("facts", frame(ROWS[:1], FACT))
+        raise Stopped
+    with mock.patch.object(files, "move_files", side_effect=Stopped), pytest.raises(Stopped):
+        warehouse.announce("facts", frame(ROWS[1:2], FACT))
+    for row in ROWS[2:]:
+        reopened(warehouse).announce("facts", frame([row], FACT))
+    assert bag(spark.read.parquet(warehouse.feed_folder("facts"))) == dict.fromkeys(ROWS[1:], 1)
+
+
 def test_rows_of_other_types_are_refused(warehouse, frame):
     warehouse.create("facts", FACT)
     rows = frame(ROWS, FACT)
