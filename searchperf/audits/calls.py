@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.functions.clock import civil, iso_date, seconds_between, tokyo_date, tokyo_time
+from searchperf.functions.clock import civil, floor_to, iso_date, seconds_between, tokyo_date, tokyo_time
 from searchperf.functions.measures import are_known, is_true, totals
 from searchperf.operators.ordered import with_preceding
 from searchperf.operators.progress import dated, is_completed
@@ -13,7 +13,7 @@ from searchperf.schemas import SITE_DAY
 from searchperf.session import materialize
 from searchperf.sources.remote import CALLS_PER_DAY, CALLS_PER_MINUTE, RETRIES
 
-MINUTE = timedelta(seconds=60)
+MINUTE, HOUR = timedelta(minutes=1), timedelta(hours=1)
 
 # A failed call this shortly before an error counts as one of its causes.
 CAUSE_WINDOW = timedelta(seconds=120)
@@ -37,15 +37,15 @@ def distinct_calls(calls: DataFrame, *more_columns: str) -> DataFrame:
 def retry_series(calls: DataFrame) -> DataFrame:
     """The attempts at each request, grouped into series. A success or a minute's silence ends a series."""
     keys, order = ["site_id", "request"], ["called_at", "call_id"]
-    second = F.unix_seconds("called_at")
+    hour = floor_to("called_at", HOUR)
     call = F.struct(*order, "http_status")
-    attempts = with_preceding(distinct_calls(calls, "request"), keys, second, order, maxima={"previous": call})
+    attempts = with_preceding(distinct_calls(calls, "request"), keys, hour, order, maxima={"previous": call})
     is_retry = ~F.col("previous.http_status").eqNullSafe(200) & (
         F.unix_micros("called_at") - F.unix_micros("previous.called_at") <= _micros(MINUTE)
     )
     attempts = attempts.withColumn("opening", F.when(~is_true(is_retry), call)).drop("previous")
     attempts = materialize(attempts, "attempts")
-    attempts = with_preceding(attempts, keys, second, order, maxima={"earlier_opening": F.col("opening")})
+    attempts = with_preceding(attempts, keys, hour, order, maxima={"earlier_opening": F.col("opening")})
     first_call_id = F.coalesce("opening", "earlier_opening")["call_id"]
     series = attempts.groupBy(first_call_id.alias("first_call_id"), "site_id").agg(
         F.count("*").alias("attempts"),
@@ -80,7 +80,7 @@ def quota_usage(calls: DataFrame) -> DataFrame:
         F.count_if(is_call).alias("calls"),
         F.count_if(is_call & has_failed()).alias("failed"),
     )
-    running = with_preceding(instants, scope, _second_of("micros"), ["micros"], sums={"before": F.col("change")})
+    running = with_preceding(instants, scope, _minute_of("micros"), ["micros"], sums={"before": F.col("change")})
     dates = (
         running.where(F.col("calls") > 0)
         .groupBy(
@@ -116,7 +116,7 @@ def with_causes(errors: DataFrame, failed_calls: DataFrame) -> DataFrame:
     timeline = with_preceding(
         probes.unionByName(calls, allowMissingColumns=True),
         ["site_id"],
-        bucket=_second_of("micros"),
+        bucket=_minute_of("micros"),
         order=["micros", "sign"],
         sums={"calls_before": (F.col("sign") == 0).cast("long")},
         maxima={"last_call": F.col("call")},
@@ -178,5 +178,5 @@ def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def _second_of(micros: str) -> Column:
-    return F.unix_seconds(F.timestamp_micros(micros))
+def _minute_of(micros: str) -> Column:
+    return F.col(micros) - F.pmod(micros, F.lit(_micros(MINUTE)))

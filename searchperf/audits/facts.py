@@ -1,6 +1,7 @@
 """Audits of the fact table, alone and against the progress log and the source."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from searchperf.functions.clock import SOURCE_LAG_DAYS
 from searchperf.functions.measures import is_true, or_zero, total, zero_filled
 from searchperf.functions.urls import normalized_url
+from searchperf.operators.aggregate import PAGE_FACT_KEY, sum_records
 from searchperf.operators.chains import closed_days, follow_chains
 from searchperf.operators.facts import CONTENT, day_totals
 from searchperf.operators.ordered import fill_calendar
@@ -69,6 +71,38 @@ def fetched_against_saved(facts: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def records_accounted_for(
+    sites: DataFrame, facts: DataFrame, log: DataFrame, pages: DataFrame, dates: Collection[date]
+) -> DataFrame:
+    """For each site and date: how its landed records became its stored rows, and how many rows that doesn't explain.
+
+    A record is rejected if it lacks a query or url, and merged if an earlier one of its page has the same. These
+    figures are null unless all of the site-day's pages have landed.
+    """
+    chains = materialize(follow_chains(page_headers(pages)), "chains")
+    read = chains.join(closed_days(chains), SITE_DAY, "left_semi")
+    landed = read.groupBy(SITE_DAY).agg(F.sum("record_count").alias("landed_records"))
+    loadable = (
+        sum_records(page_records(distinct_pages(pages, read)), PAGE_FACT_KEY)
+        .groupBy(SITE_DAY)
+        .agg(F.sum("records").alias("usable"), F.count("*").alias("expected"))
+    )
+    days = sites.select("site_id", F.explode(F.lit(sorted(set(dates))).cast("array<date>")).alias("data_date"))
+    for figures in (fetched_against_saved(facts, log), best_rows(log), landed, loadable):
+        days = days.join(figures, SITE_DAY, "left")
+    usable, expected, has_landed = or_zero("usable"), or_zero("expected"), F.col("landed_records").isNotNull()
+    return days.select(
+        *SITE_DAY,
+        is_true("is_date_completed").alias("is_completed"),
+        *zero_filled("fetched", "saved", "potential_duplicates"),
+        F.coalesce("conclusion", F.lit("not_saved")).alias("conclusion"),
+        "landed_records",
+        (F.col("landed_records") - usable).alias("rejected_records"),
+        F.when(has_landed, usable - expected).alias("merged_records"),
+        F.when(has_landed, or_zero("saved") - expected).alias("unexplained_rows"),
+    )
+
+
 def duplicates_by_cause(facts: DataFrame) -> DataFrame:
     """Per site-day, the rows that are copies, the rows split over pages, and the pairs that read alike."""
     variants = dated(facts).groupBy(CONTENT).agg(F.count("*").alias("rows"))

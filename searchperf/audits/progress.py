@@ -1,17 +1,16 @@
 """Audits of the progress log."""
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchperf.functions.clock import SOURCE_LAG_DAYS, seconds_between
-from searchperf.functions.measures import is_true, or_zero, zero_filled
+from searchperf.functions.measures import is_true, or_zero, total, zero_filled
 from searchperf.operators.facts import day_totals
 from searchperf.operators.ordered import with_preceding
 from searchperf.operators.progress import completed_days, dated, has_records, is_completed, shows_progress, state_rank
-from searchperf.operators.pruning import RULES, keep_latest
+from searchperf.operators.pruning import RULES, is_old, is_placeholder, keep_latest
 from searchperf.schemas import SITE_DAY
 
 # The daily run starts at 08:45 in Tokyo and may take three hours.
@@ -64,18 +63,51 @@ def states_changed_by_migration(log: DataFrame) -> DataFrame:
 
 
 def pruning_effects(log: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per site and pruning rule, the rows that it would delete and the completed dates that it would reopen."""
-    counts = [F.count("*").alias("rows"), F.count_distinct(F.when(is_completed(), F.col("data_date"))).alias("dates")]
-    survivors = [rule(log, cutoff).withColumn("rule", F.lit(name)) for name, rule in RULES.items()]
-    after = reduce(DataFrame.unionByName, survivors).groupBy("site_id", "rule").agg(*counts)
-    before = log.groupBy("site_id").agg(*counts).toDF("site_id", "log_rows", "completed")
-    before = before.withColumn("rule", F.explode(F.lit(list(RULES))))
-    return before.join(after, ["site_id", "rule"], "left").select(
-        "site_id",
-        "rule",
-        "log_rows",
-        (F.col("log_rows") - or_zero("rows")).alias("deleted_rows"),
-        (F.col("completed") - or_zero("dates")).alias("reopened_dates"),
+    """Per site and pruning rule, the rows that it would delete and the completed dates that it would reopen.
+
+    The log is read once. Its rows are counted per site-day and time, with all young rows as one time, and each rule
+    then says which of these counts it would keep.
+    """
+
+    def tally(among: Column) -> Column:
+        return F.struct(F.count_if(among).alias("rows"), F.count_if(among & is_completed()).alias("completed"))
+
+    def summed(name: str, among: Column) -> Column:
+        return F.struct(*(total(F.when(among, F.col(name)[part])).alias(part) for part in ("rows", "completed")))
+
+    old, is_dated = F.col("old_time").isNotNull(), F.col("data_date").isNotNull()
+
+    def latest(name: str) -> Column:
+        return F.max_by(name, F.when(is_dated & (F.col(name)["rows"] > 0), F.col("old_time")))
+
+    times = log.groupBy(*SITE_DAY, F.when(is_old(cutoff), F.col("updated_at")).alias("old_time")).agg(
+        tally(F.lit(True)).alias("all"),
+        tally(~F.col("record_position").eqNullSafe(0)).alias("not_zero"),
+        tally(~is_placeholder()).alias("real"),
+        tally(shows_progress()).alias("heeded"),
+    )
+    heeded = summed("heeded", old & is_dated)
+    kept_old_rows = {
+        "keep_latest": latest("not_zero"),
+        "keep_state": F.struct(F.least(heeded["rows"], F.lit(1)).alias("rows"), heeded["completed"].alias("completed")),
+        "zero_rows": summed("not_zero", old),
+        "superseded_rows": latest("all"),
+        "placeholders": summed("real", old),
+    }
+    days = times.groupBy(SITE_DAY).agg(
+        summed("all", old).alias("old"),
+        summed("all", ~old).alias("young"),
+        F.map_from_arrays(F.lit(list(RULES)), F.array([kept_old_rows[rule] for rule in RULES])).alias("by_rule"),
+    )
+    is_reopened = (F.col("old.completed") > 0) & (F.col("young.completed") + or_zero("kept.completed") == 0)
+    return (
+        days.select("*", F.explode("by_rule").alias("rule", "kept"))
+        .groupBy("site_id", "rule")
+        .agg(
+            F.sum(F.col("old.rows") + F.col("young.rows")).alias("log_rows"),
+            F.sum(F.col("old.rows") - or_zero("kept.rows")).alias("deleted_rows"),
+            F.count_if(is_dated & is_reopened).alias("reopened_dates"),
+        )
     )
 
 

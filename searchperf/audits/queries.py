@@ -1,25 +1,31 @@
 """The audits, run over a snapshot."""
 
 import logging
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from searchperf.audits import calls, facts, progress
+from searchperf.functions.measures import total
 from searchperf.operators.facts import compare_copies
 from searchperf.operators.pruning import RETENTION
 from searchperf.sources.snapshot import SNAPSHOT_TIME, read_table, read_tables, working_copy
 
 logger = logging.getLogger(__name__)
 
+# The dates that are audited in detail unless others are chosen: a busy one, a settled one and the newest due.
+AUDITED_DATES = (date(2024, 1, 15), date(2024, 2, 4), date(2024, 2, 8))
+
 
 def inspect_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, the kinds of rows in the progress log and its state; written with the newest dates first."""
-    log = read_table(spark, data_dir, "progress_log")
-    logger.info("the progress log holds %d rows", log.count())
-    summary = progress.log_summary(log).orderBy("site_id", F.desc("data_date"))
-    return working_copy(spark, data_dir).replace("progress_summary", summary)
+    summary = progress.log_summary(read_table(spark, data_dir, "progress_log")).orderBy("site_id", F.desc("data_date"))
+    counted = summary.observe(size := Observation(), total("row_count").alias("rows"))
+    stored = working_copy(spark, data_dir).replace("progress_summary", counted)
+    logger.info("the progress log holds %d rows", size.get["rows"])
+    return stored
 
 
 def reconcile_progress_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +59,25 @@ def restart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.restarts(read_table(spark, data_dir, "progress_log"))
 
 
-def date_health(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """For every date, whether rows are stored and what the progress log says."""
-    return facts.date_status(*read_tables(spark, data_dir, "sites", "search_fact", "progress_log"), run_time)
+def date_health(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, dates: Collection[date] | None = None
+) -> DataFrame:
+    """For every date, or just the given ones, whether rows are stored and what the progress log says."""
+    tables = read_tables(spark, data_dir, "sites", "search_fact", "progress_log", dates=dates)
+    status = facts.date_status(*tables, run_time)
+    return status if dates is None else status.where(F.col("data_date").isin(*dates))
+
+
+def fetch_vs_saved(spark: SparkSession, data_dir: str, dates: Collection[date] | None = None) -> DataFrame:
+    """For all or the given dates, why fewer rows were saved than fetched, and how many may be duplicates."""
+    return facts.fetched_against_saved(*read_tables(spark, data_dir, "search_fact", "progress_log", dates=dates))
 
 
-def fetch_vs_saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, why fewer rows were saved than fetched, and how many may be duplicates."""
-    return facts.fetched_against_saved(*read_tables(spark, data_dir, "search_fact", "progress_log"))
+def audit_chosen_dates(spark: SparkSession, data_dir: str, dates: date | Collection[date] = AUDITED_DATES) -> DataFrame:
+    """For one date or several, whether rejecting and merging the landed records explains the number of stored rows."""
+    dates = [dates] if isinstance(dates, date) else dates
+    tables = read_tables(spark, data_dir, "sites", "search_fact", "progress_log", "landed_pages", dates=dates)
+    return facts.records_accounted_for(*tables, dates)
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,20 @@
 """A warehouse's life from the command line: set up, load, audit, migrate and load again."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
+from searchperf.catalogue import named_queries
 from searchperf.cli import main
+from searchperf.plain_sql import plain_sql
+from searchperf.schemas import TABLES
 from searchperf.sources.snapshot import read_table
-from searchperf.sources.warehouse import DateRangeRequired
+from searchperf.sources.warehouse import DateRangeRequired, Warehouse
+from tests.comparison import assert_matches_sql
 from tests.helpers import bag, reopened
 from tests.made_up import DUE, fact, site, write_snapshot
 
@@ -88,6 +95,46 @@ def test_fetching_with_a_token_and_then_running(spark, warehouse, tmp_path, monk
     assert bag(read_table(spark, warehouse.root, "search_fact"), "data_date", "query", "clicks") == {(DUE, "tea", 4): 1}
 
 
+def test_every_monitor_follows_what_the_jobs_write_to_a_warehouse(spark, warehouse, awkward_dir, tmp_path):
+    def job(name: str, *arguments: str) -> None:
+        main([name, "--warehouse", warehouse.root, *arguments])
+
+    def caught_up(name: str) -> DataFrame:
+        session = spark.newSession()
+        return monitors[name](session, warehouse.root, Warehouse(session, str(tmp_path / name)))
+
+    monitors = {name: query for name, query in named_queries("streaming").items() if "gate" not in name}
+    imported = [name for name in TABLES if "v2" not in name]
+    job("init", *(f"--table={name}={awkward_dir}/{name}.parquet" for name in imported))
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(caught_up, monitors))
+        job("fetch", "--replay", "--run-time=2024-02-10 19:00:00")
+        job("run", "--run-time=2024-02-10 19:00:30")
+        job("daily", "--replay", "--retry-refusals", "--run-time=2024-02-10 19:30:30")
+        results = dict(zip(monitors, pool.map(caught_up, monitors)))
+
+    history = {name: read_table(spark, warehouse.root, name) for name in imported}
+    # The runs have pruned the log, but a stream has seen every row that was ever in it.
+    added = history["progress_log"].where("second(updated_at) = 30")
+    history["progress_log"] = read_table(spark, awkward_dir, "progress_log").union(added)
+    for name, rows in history.items():
+        pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
+    for name in ("api_calls", "landed_pages", "progress_log", "error_log"):
+        assert history[name].count() > read_table(spark, awkward_dir, name).count()
+    for name, result in results.items():
+        if sql := plain_sql(monitors[name]):
+            assert_matches_sql(result, sql, str(tmp_path))
+
+
+def test_a_query_reports_what_it_counted_and_takes_dates(spark, awkward_dir, tmp_path, caplog):
+    main(["query", "normalize_url", "--data", awkward_dir, f"--output={tmp_path}/urls"])
+    assert f"'bad_urls': {spark.read.parquet(f'{tmp_path}/urls').where('bad_url').count()}" in caplog.text
+    main(["query", "date_health", "--data", awkward_dir, f"--dates={DUE}", f"--output={tmp_path}/health"])
+    assert set(bag(spark.read.parquet(f"{tmp_path}/health"), "data_date")) == {(DUE,)}
+    with pytest.raises(ValueError, match="cannot be limited"):
+        main(["query", "top_queries", "--data", awkward_dir, f"--dates={DUE}"])
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -1,14 +1,19 @@
 """A key that holds a third of all rows is spread over tasks. Spark's size thresholds are scaled down for this."""
 
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchperf.audits import calls
 from searchperf.operators.groups import join_per_group, split_by_group_size
-from searchperf.sources.warehouse import BY_DATE, Warehouse
+from searchperf.operators.membership import sparse_join, split_by_membership
+from searchperf.sources.warehouse import BY_DATE, CLUSTERED, Warehouse
+from tests.helpers import bag
 from tests.made_up import DUE
 
 ROWS = 90_000
@@ -48,3 +53,29 @@ def test_only_groups_above_the_limit_are_set_apart(skewed):
     small, large = split_by_group_size(skewed, ["key"], ROWS // 3 - 1)
     assert (small.count(), large.count()) == (ROWS * 2 // 3, ROWS // 3)
     assert split_by_group_size(skewed, ["key"], ROWS // 3)[1] is None
+
+
+def test_the_files_of_a_busy_date_hold_separate_ranges_of_urls(skewed, tmp_path):
+    rows = skewed.select(F.lit(DUE).alias("data_date"), F.hex("value").alias("url"), F.hex("key").alias("query"))
+    written = Warehouse(rows.sparkSession, str(tmp_path)).append("rows", rows, CLUSTERED)
+    by_file = written.withColumn("file", F.input_file_name()).groupBy("file").agg(F.min("url"), F.max("url"))
+    ranges = sorted(row[1:] for row in by_file.collect())
+    assert len(ranges) >= 4 and all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
+
+
+def test_the_calls_of_a_hot_request_are_sorted_in_few_slices(skewed):
+    hot = skewed.sparkSession.range(ROWS).selectExpr(
+        "id call_id", "1L site_id", "timestamp_seconds(5 * id) called_at", "'{}' request", "429 http_status"
+    )
+    with mock.patch.object(calls, "with_preceding", side_effect=calls.with_preceding) as sliced:
+        assert bag(calls.retry_series(hot), "first_call_id", "attempts") == {(0, ROWS): 1}
+    rows, _, bucket, _ = sliced.call_args.args
+    assert 50 < rows.select(bucket).distinct().count() < ROWS / 500
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_is_a_plain_one_that_shuffles_few_rows(spark, how):
+    rows = spark.range(20_000).selectExpr("int(nullif(id % 10000, 3)) AS key", "id AS word")
+    few = spark.range(0, 12_000, 100).selectExpr("id - id % 200 AS key", "id AS bits")
+    assert bag(sparse_join(rows, few, ["key"], how)) == bag(rows.join(few, "key", how))
+    assert 100 <= split_by_membership(rows, few.select("key"))[0].count() < 110

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from searchperf.catalogue import named_queries
+from tests.made_up import DUE
 
 QUERIES = named_queries()
 
@@ -28,9 +29,15 @@ def plan_of(spark, awkward_dir, monkeypatch):
     for method in ("parquet", "save"):
         monkeypatch.setattr(DataFrameWriter, method, partialmethod(explain_and_write, getattr(DataFrameWriter, method)))
 
-    def explain(*names: str) -> str:
+    def run(name: str, broadcasts: bool, **arguments) -> DataFrame:
+        session = spark.newSession()
+        if not broadcasts:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return QUERIES[name](session, awkward_dir, **arguments)
+
+    def explain(*names: str, broadcasts: bool = True, **arguments) -> str:
         with ThreadPoolExecutor(6) as pool:
-            results = list(pool.map(lambda name: QUERIES[name](spark.newSession(), awkward_dir), names))
+            results = list(pool.map(lambda name: run(name, broadcasts, **arguments), names))
         return "\n".join([*plans, *map(explained, results)])
 
     return explain
@@ -66,3 +73,25 @@ def test_top_rows_are_cut_before_the_shuffle(plan_of, name):
 
 def test_periods_are_pushed_into_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(data_date,2023-12-15\)", plan_of("period_comparison"))
+
+
+@pytest.mark.parametrize("name", ["date_health", "fetch_vs_saved", "audit_chosen_dates"])
+def test_the_audit_of_one_date_filters_every_scan_of_a_dated_table(plan_of, name):
+    plan = plan_of(name, dates=[DUE])
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*(?:record_position|query|response)", plan)
+    assert scans and all("EqualTo(data_date,2024-02-08)" in filters for filters in scans)
+
+
+@pytest.mark.parametrize("name", ["scheduled_run", "resume_load", "append_page_aggregates"])
+def test_a_load_explodes_its_records_once_and_filters_pages_before_their_shuffle(plan_of, name):
+    (plan,) = [plan for plan in plan_of(name, broadcasts=False).split("== Physical Plan ==") if "keys:array" in plan]
+    assert plan.count("posexplode(") == plan.count("keys:array") == 1
+    assert re.search(r"Exchange \(\d+\)\n[ :]+\+- BroadcastHashJoin LeftSemi", plan)
+
+
+def test_the_pruning_preview_scans_the_log_once(plan_of):
+    assert plan_of("cleanup_preview").count("ReadSchema") == 1
+
+
+def test_topics_need_no_python(plan_of):
+    assert not re.search("Arrow|Python|Pandas", plan_of("topic_clusters"))
