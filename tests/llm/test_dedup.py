@@ -33,7 +33,8 @@ def test_lines_stay_only_in_their_first_document(documents):
     edges = ["123456789", "1234567890", " 123456789\t", "🍵" * 9, "🍵" * 10, "École Normale", "école normale"]
     pool = [*edges, "\x0bÉCOLE NORMALE\r", " 1234567890", "", *(prose(rng, 4) for _ in range(1500))]
     texts = [*ODD_TEXTS, "all rights reserved\n" * 3]
-    texts += ["\n".join([*rng.choices(pool[:10], k=2), "All rights reserved", *rng.choices(pool, k=4)]) for _ in range(600)]
+    for _ in range(600):
+        texts.append("\n".join([*rng.choices(pool[:10], k=2), "All rights reserved", *rng.choices(pool, k=4)]))
     texts.append("all rights reserved")
 
     owners, expected = {}, {}

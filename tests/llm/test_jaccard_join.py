@@ -22,7 +22,7 @@ def by_all_pairs(texts: list[str | None], threshold: str) -> list[tuple[int, int
     sets = [{tuple(split[at : at + 5]) for at in range(max(1, len(split) - 4))} - {()} for split in splits]
     groups = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if groups[a] != groups[b] and sets[a] and len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b]):
+        if sets[a] and len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b]):
             low, high = sorted((groups[a], groups[b]))
             groups = [low if group == high else group for group in groups]
     return list(zip(range(len(texts)), map(len, sets), groups))

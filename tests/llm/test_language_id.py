@@ -39,7 +39,7 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, sample_di
     assert judged.where("held_out").selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98
     assert predicted.where("score BETWEEN 0 AND 1").count() == 1000
 
-    relabelled = judged.select("doc_id", "text", F.when(~F.col("held_out"), F.col("lang")).otherwise("xx").alias("lang"))
+    relabelled = judged.selectExpr("doc_id", "text", "if(held_out, 'xx', lang) AS lang")
     relabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(language_predictions(spark, str(tmp_path))) == bag(predicted)
 

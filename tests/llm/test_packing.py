@@ -46,7 +46,9 @@ def test_sequences_give_the_documents_back(documents, tokenizer_path):
     for row in packed.orderBy("piece").collect():
         assert row.start == 64 * row.piece == len(restored[row.doc_id])
         restored[row.doc_id] += sequences[row.sequence_id][row.offset :][: row.length].tolist()
-    assert restored == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for n, text in texts.items()}
+    assert restored == {
+        doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for doc_id, text in texts.items()
+    }
     assert max(fills(packed)) <= 64
 
 
