@@ -1,5 +1,7 @@
 """Session set-up and the shared scratch folder that intermediate results are written to."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -56,14 +58,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path under the cluster's shared checkpoint folder.
 
     Only a local session may leave that folder unset: on a cluster, a folder of one machine would be
-    invisible to the others and vanish with it.
+    invisible to the others and vanish with it. A local session then gets a new folder, which goes when Python exits.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="searchperf-"))
+        own_folder = tempfile.mkdtemp(prefix="searchperf-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/searchperf-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
