@@ -18,11 +18,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from searchperf.llm import parity_sketch
-from searchperf.llm.batches import binary_column, chunks, flat_values, places_within, run_offsets
+from searchperf.llm.batches import binary_column, chunks, flat_values, run_offsets
 from searchperf.llm.documents import texts_by_id, without_documents
 from searchperf.llm.parity_sketch import BAND_MASK, Similarity
 from searchperf.operators.components import connected_components
@@ -35,11 +37,24 @@ Batches = Iterator[pa.RecordBatch]
 _KEYS_PER_SHARD = 1 << 20
 _SHARDS_PER_PARTITION = 4
 
+# The keys of one set in so many are counted to find the hot ones, which would fill a good part of a shard.
+_SETS_PER_SAMPLE = 1024
+_HOT_SIGHTINGS = 4
+_MAX_HOT_KEYS = 1 << 20
+
 # A tile compares two slices of a bucket. A slice has at most so many members, and about so many bytes of sketches.
 _SLICE_MEMBERS = 512
 _SLICE_BYTES = 1 << 21
 
-_BANDS = pa.list_(pa.struct({"band": pa.int64(), "keys": pa.int64(), "needed": pa.int64()}))
+_SETS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "n_shingles": pa.int64(),
+        "digest": pa.binary(),
+        "bands": pa.list_(pa.struct({"band": pa.int64(), "keys": pa.int64(), "needed": pa.int64()})),
+        "sampled_keys": pa.list_(pa.list_(pa.int64())),
+    }
+)
 
 
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
@@ -54,8 +69,7 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5
         raise ValueError(f"a threshold must be above 0 and at most 1, not {threshold}")
     rule = Similarity.at_least(threshold, words)
     texts = texts_by_id(docs).select("doc_id", F.col("text").cast("binary"))
-    set_schema = "doc_id long, n_shingles long, digest binary, bands array<struct<band long, keys long, needed long>>"
-    sets = materialize(texts.mapInArrow(partial(_describe_sets, rule), set_schema), "shingle-sets")
+    sets = materialize(texts.mapInArrow(partial(_describe_sets, rule), from_arrow_schema(_SETS)), "shingle-sets")
     copies = materialize(_copies(sets), "equal-sets")
 
     shared_keys = _shared_keys(sparse_join(texts, copies, ["doc_id"], "left_anti"), sets, rule)
@@ -89,20 +103,19 @@ def _hashed_sets(chunk: pa.RecordBatch, rule: Similarity) -> list[np.ndarray]:
 
 
 def _describe_sets(rule: Similarity, batches: Batches) -> Batches:
+    def describe(doc_id: int, hashes: np.ndarray) -> dict:
+        bands, digest = parity_sketch.block_keys(hashes, rule), xxhash.xxh3_128_digest(hashes)
+        return {
+            "doc_id": doc_id,
+            "n_shingles": len(hashes),
+            "digest": digest,
+            "bands": [(band, len(keys), needed) for band, keys, needed in bands],
+            "sampled_keys": [] if int.from_bytes(digest) % _SETS_PER_SAMPLE else [band.keys for band in bands],
+        }
+
     for chunk in chunks(batches):
-        sets = _hashed_sets(chunk, rule)
-        bands = [
-            [(band, len(keys), needed) for band, keys, needed in parity_sketch.block_keys(hashes, rule)]
-            for hashes in sets
-        ]
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_shingles": list(map(len, sets)),
-                "digest": list(map(xxhash.xxh3_128_digest, sets)),
-                "bands": pa.array(bands, _BANDS),
-            }
-        )
+        rows = map(describe, chunk["doc_id"].to_pylist(), _hashed_sets(chunk, rule))
+        yield pa.RecordBatch.from_pylist(list(rows), _SETS)
 
 
 def _copies(sets: DataFrame) -> DataFrame:
@@ -114,14 +127,36 @@ def _copies(sets: DataFrame) -> DataFrame:
 
 
 def _shared_keys(texts: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """(key, doc_id) for the keys of several documents. Most keys are of one, so they travel packed in arrays."""
+    """(key, doc_id) for the keys of several documents. Most keys are of one, so they travel packed in arrays.
+
+    Hot keys are known to be shared, so they needn't meet and are spread over the shards by document.
+    """
+    hot = texts.sparkSession.sparkContext.broadcast(_hot_keys(sets))
+
+    def repeated_keys(shard: pa.Table) -> pa.Table:
+        keys, doc_ids = (flat_values(shard[name].combine_chunks(), np.int64)[0] for name in ("keys", "doc_ids"))
+        order = np.argsort(keys)
+        counts = np.diff(run_offsets(keys[order]))
+        repeated = order[np.repeat(counts > 1, counts) | _is_among(keys[order], hot.value)]
+        return pa.table({"key": keys[repeated], "doc_id": doc_ids[repeated]})
+
     total = sets.select(F.inline("bands")).agg(F.sum("keys")).first()[0] or 0
     shards = max(total // _KEYS_PER_SHARD, _SHARDS_PER_PARTITION * shuffle_partitions(texts.sparkSession))
-    dealt = texts.mapInArrow(partial(_deal_keys, rule, shards), "shard long, keys binary, doc_ids binary")
-    return materialize(dealt.groupBy("shard").applyInArrow(_repeated_keys, "key long, doc_id long"), "shared-keys")
+    dealt = texts.mapInArrow(partial(_deal_keys, rule, shards, hot), "shard long, keys binary, doc_ids binary")
+    return materialize(dealt.groupBy("shard").applyInArrow(repeated_keys, "key long, doc_id long"), "shared-keys")
+
+
+def _hot_keys(sets: DataFrame) -> np.ndarray:
+    sampled = sets.select("digest", F.explode(F.flatten("sampled_keys")).alias("key")).distinct()
+    hot = sampled.groupBy("key").count().where(F.col("count") >= _HOT_SIGHTINGS)
+    return np.sort(hot.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).toArrow()["key"].to_numpy())
+
 
+def _is_among(keys: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ascending, keys, "left") < np.searchsorted(ascending, keys, "right")
 
-def _deal_keys(rule: Similarity, shard_count: int, batches: Batches) -> Batches:
+
+def _deal_keys(rule: Similarity, shard_count: int, hot: Broadcast, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         per_band = [
             (doc_id, band.keys)
@@ -132,7 +167,7 @@ def _deal_keys(rule: Similarity, shard_count: int, batches: Batches) -> Batches:
             continue
         owners, key_lists = zip(*per_band)
         keys, doc_ids = np.concatenate(key_lists), np.repeat(owners, list(map(len, key_lists)))
-        shards = (keys // (BAND_MASK + 1) + _salts(keys)) % shard_count
+        shards = np.where(_is_among(keys, hot.value), keys + doc_ids, keys // (BAND_MASK + 1)) % shard_count
         order = np.argsort(shards.astype(np.min_scalar_type(shard_count)), kind="stable")
         offsets = run_offsets(shards[order])
         yield pa.record_batch(
@@ -144,23 +179,6 @@ def _deal_keys(rule: Similarity, shard_count: int, batches: Batches) -> Batches:
         )
 
 
-def _salts(keys: np.ndarray) -> np.ndarray:
-    """Numbers that spread the repeats of a hot key over shards in twos, so that each shard still sees a repeat."""
-    order = np.argsort(keys)
-    counts = np.diff(run_offsets(keys[order]))
-    salts = np.empty_like(keys)
-    salts[order] = np.minimum(places_within(counts) // 2, np.repeat(np.maximum(0, counts // 2 - 1), counts))
-    return salts
-
-
-def _repeated_keys(shard: pa.Table) -> pa.Table:
-    keys, doc_ids = (flat_values(shard[name].combine_chunks(), np.int64)[0] for name in ("keys", "doc_ids"))
-    order = np.argsort(keys)
-    counts = np.diff(run_offsets(keys[order]))
-    repeated = order[np.repeat(counts > 1, counts)]
-    return pa.table({"key": keys[repeated], "doc_id": doc_ids[repeated]})
-
-
 def _band() -> Column:
     return F.col("key").bitwiseAND(BAND_MASK)
 

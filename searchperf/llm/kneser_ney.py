@@ -13,7 +13,6 @@ back most n-grams that the model lacks. The others travel compressed. As the cor
 each meet their own copy of the shards, so that no n-gram is hot.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import pairwise
@@ -22,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -221,6 +220,8 @@ class _Grid(NamedTuple):
 
 def _requests(order: int, words: Broadcast, grid: _Grid, batches: Batches) -> Batches:
     """For each chunk of texts and shard, the n-grams to look up and which text each is from."""
+    # A task that is run again may get its rows in another order, and must still send each to the same place.
+    corpus_slice = TaskContext.get().partitionId() % grid.slices
     for chunk in chunks(batches):
         ids, offsets = _word_ids(chunk["text"], words.value, order)
         # Of the start marks, only the last ends a context that a word is predicted from.
@@ -231,7 +232,6 @@ def _requests(order: int, words: Broadcast, grid: _Grid, batches: Batches) -> Ba
         wanted = np.flatnonzero(grid.bloom.value[bits >> 6] >> (bits & 63) & 1)
         wanted = wanted[np.lexsort((grams[wanted], bits[wanted] % grid.shards))]
         grams, rows, shards = grams[wanted], rows[wanted], bits[wanted] % grid.shards
-        corpus_slice = int(offsets.sum()) % grid.slices
         for start, stop in pairwise(run_offsets(shards)):
             is_asking = np.bincount(rows[start:stop], minlength=len(chunk)) > 0
             request = {

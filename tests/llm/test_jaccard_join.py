@@ -50,6 +50,8 @@ def test_sets_at_the_threshold_share_enough_keys_even_with_crowded_hashes(shared
 @pytest.mark.parametrize("threshold", ["0.8", "0.5"])
 def test_no_link_is_lost_or_made_up(documents, monkeypatch, threshold):
     monkeypatch.setattr(jaccard_join, "_SLICE_MEMBERS", 4)
+    monkeypatch.setattr(jaccard_join, "_SETS_PER_SAMPLE", 2)
+    monkeypatch.setattr(jaccard_join, "_KEYS_PER_SHARD", 500)
     rng, lists = random.Random(1), []
     for length in (3, 5, 8, 9, 14, 36, 40, 68, 104, 132, 600):
         base = words(rng, length)
