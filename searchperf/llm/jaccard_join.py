@@ -7,13 +7,14 @@
 4. Each bucket's members are compared with its most typical one. That links a group of near copies in linear work.
 5. Members that are still in different groups are compared by Hamming distance, in tiles of bounded size.
 
-A pair is linked only after its shingles themselves were compared. Pairs that are already connected are skipped, so
-the result is the connected components of all links, and not the links.
+A pair is linked only after its shingles themselves were compared. To find groups, pairs that are already connected
+are skipped; to list all links, step 4 is.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -65,39 +66,62 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5
     than `words` words is one shingle. A null text or one without words has none and is linked with nothing. Rows
     without an id are left out, and a repeated id counts once.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"a threshold must be above 0 and at most 1, not {threshold}")
-    rule = Similarity.at_least(threshold, words)
-    texts = texts_by_id(docs).select("doc_id", F.col("text").cast("binary"))
-    sets = materialize(texts.mapInArrow(partial(_describe_sets, rule), from_arrow_schema(_SETS)), "shingle-sets")
-    copies = materialize(_copies(sets), "equal-sets")
-
-    shared_keys = _shared_keys(sparse_join(texts, copies, ["doc_id"], "left_anti"), sets, rule)
-    members = materialize(_buckets(_rarest_keys(shared_keys, sets)), "buckets")
-    suspects = sparse_join(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    suspects = suspects.mapInArrow(partial(_add_sketches, rule), "doc_id long, text binary, size long, sketch binary")
-    suspects = materialize(suspects, "suspects")
-
+    sets, copies, members, suspects, rule = _find_candidates(docs, Similarity.at_least(threshold, words))
     others = members.where("doc_id != pivot")
     groups = _components(_verified(others.select("pivot", "doc_id"), suspects, rule))
-    more_links = materialize(_verified(_pairs_across_groups(others, groups, suspects, rule), suspects, rule), "links")
+    grouped = others.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
+    more_links = materialize(_verified(_pairs_across_groups(grouped, suspects, rule), suspects, rule), "links")
     if not more_links.isEmpty():
-        groups = _components(more_links.union(groups))
-
-    representative = F.coalesce("representative", "doc_id").alias("representative")
+        groups = _components(more_links.drop("jaccard").union(groups))
     return (
-        sets.join(copies, "doc_id", "left")
-        .select("doc_id", "n_shingles", representative)
+        _membership(sets, copies)
         .join(groups.withColumnRenamed("doc_id", "representative"), "representative", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "representative").alias("component_id"))
     )
 
 
+def similar_pairs(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> tuple[DataFrame, DataFrame]:
+    """All links of `find_near_duplicates`, which takes far less work where many texts are nearly the same.
+
+    Gives (first_id, second_id, jaccard) for the links between different sets, and (doc_id, n_shingles,
+    representative) for each document: the first one with its set, which stands for it in the links.
+    """
+    sets, copies, members, suspects, rule = _find_candidates(docs, Similarity.at_least(threshold, words))
+    pairs = _pairs_across_groups(members.withColumn("group", F.col("doc_id")), suspects, rule)
+    return _verified(pairs, suspects, rule).toDF("first_id", "second_id", "jaccard"), _membership(sets, copies)
+
+
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """The document with the smallest id of each group of `find_near_duplicates`, with all its columns."""
     return without_documents(docs, find_near_duplicates(docs, threshold, words).where("doc_id != component_id"))
 
 
+class _Candidates(NamedTuple):
+    """Every document's set, the documents that repeat one, the buckets, and the texts and sketches of their members."""
+
+    sets: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    suspects: DataFrame
+    rule: Similarity
+
+
+def _find_candidates(docs: DataFrame, rule: Similarity) -> _Candidates:
+    texts = texts_by_id(docs).select("doc_id", F.col("text").cast("binary"))
+    sets = materialize(texts.mapInArrow(partial(_describe_sets, rule), from_arrow_schema(_SETS)), "shingle-sets")
+    copies = materialize(_copies(sets), "equal-sets")
+    shared_keys = _shared_keys(sparse_join(texts, copies, ["doc_id"], "left_anti"), sets, rule)
+    members = materialize(_buckets(_rarest_keys(shared_keys, sets)), "buckets")
+    suspects = sparse_join(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    suspects = suspects.mapInArrow(partial(_add_sketches, rule), "doc_id long, text binary, size long, sketch binary")
+    return _Candidates(sets, copies, members, materialize(suspects, "suspects"), rule)
+
+
+def _membership(sets: DataFrame, copies: DataFrame) -> DataFrame:
+    representative = F.coalesce("representative", "doc_id").alias("representative")
+    return sets.join(copies, "doc_id", "left").select("doc_id", "n_shingles", representative)
+
+
 def _hashed_sets(chunk: pa.RecordBatch, rule: Similarity) -> list[np.ndarray]:
     return [parity_sketch.shingle_hashes(text, rule.words) for text in chunk["text"].to_pylist()]
 
@@ -226,19 +250,21 @@ def _add_sketches(rule: Similarity, batches: Batches) -> Batches:
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, rule: Similarity) -> DataFrame:
-    """Those of the pairs of ids that are similar, as (node, neighbour)."""
+    """Those of the pairs of ids that are similar, as (node, neighbour, jaccard)."""
 
-    def is_similar(first: dict, second: dict) -> bool:
+    def similarity(first: dict, second: dict) -> float | None:
         sketches = parity_sketch.aligned([first["sketch"], second["sketch"]])
         if not parity_sketch.may_be_similar(sketches, np.array([first["size"], second["size"]]), 0, slice(1, 2), rule):
-            return False
+            return None
         one, other = (parity_sketch.shingles(side["text"], rule.words) for side in (first, second))
-        return len(one ^ other) <= rule.max_difference(len(one) + len(other))
+        shared = len(one & other)
+        either = len(one) + len(other) - shared
+        return shared / either if shared * rule.of >= either * rule.shared else None
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
-            similar = [is_similar(one.as_py(), other.as_py()) for one, other in zip(batch["first"], batch["second"])]
-            yield batch.select(["node", "neighbour"]).filter(similar)
+            found = [similarity(one.as_py(), other.as_py()) for one, other in zip(batch["first"], batch["second"])]
+            yield batch.select(["node", "neighbour"]).append_column("jaccard", pa.array(found, "double")).drop_null()
 
     sides = suspects.select("doc_id", F.struct("size", "sketch", "text"))
     return (
@@ -246,7 +272,7 @@ def _verified(pairs: DataFrame, suspects: DataFrame, rule: Similarity) -> DataFr
         .distinct()
         .join(sides.toDF("node", "first"), "node")
         .join(sides.toDF("neighbour", "second"), "neighbour")
-        .mapInArrow(verify, "node long, neighbour long")
+        .mapInArrow(verify, "node long, neighbour long, jaccard double")
     )
 
 
@@ -258,14 +284,13 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(named, "groups")
 
 
-def _pairs_across_groups(members: DataFrame, groups: DataFrame, suspects: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs in a bucket that aren't connected yet and whose sketches are close.
+def _pairs_across_groups(members: DataFrame, suspects: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs in a bucket that differ in their `group` and whose sketches are close.
 
     The members outside a bucket's largest group are its strays, and fill its first slices. Every tile has a slice of
     strays on one side, so a large group is never compared with itself.
     """
-    members = members.join(groups, "doc_id", "left")
-    members = members.select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("group"))
+    members = members.select("key", "doc_id", "group")
     per_slice = F.least(F.lit(_SLICE_MEMBERS), F.ceil(_SLICE_BYTES / F.pow(2, _band())))
     mixed = (
         members.groupBy("key", "group")

@@ -17,15 +17,18 @@ from tests.llm.texts import ODD_TEXTS, words
 RULE = Similarity.at_least(0.8, 5)
 
 
-def by_all_pairs(texts: list[str | None], threshold: str) -> list[tuple[int, int, int]]:
+def by_all_pairs(texts: list[str | None], threshold: str) -> tuple[list, list]:
+    """Each text's number, size and group, and the links between the first texts of different sets."""
     splits = [re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()) for text in texts]
     sets = [{tuple(split[at : at + 5]) for at in range(max(1, len(split) - 4))} - {()} for split in splits]
-    groups = list(range(len(texts)))
+    groups, links = list(range(len(texts))), []
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b]):
+        if sets[a] and (jaccard := Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) >= Fraction(threshold):
             low, high = sorted((groups[a], groups[b]))
             groups = [low if group == high else group for group in groups]
-    return list(zip(range(len(texts)), map(len, sets), groups))
+            if (sets.index(sets[a]), sets.index(sets[b])) == (a, b):
+                links.append((a, b, float(jaccard)))
+    return list(zip(range(len(texts)), map(len, sets), groups)), links
 
 
 def edited(rng: random.Random, text: list[str], edits: int) -> list[str]:
@@ -62,8 +65,9 @@ def test_no_link_is_lost_or_made_up(documents, monkeypatch, threshold):
     lists += [template + words(rng, rng.randint(8, 14)) for _ in range(60)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(rng.choice([" ", "\n", " \t"]).join(split) for split in lists)]
     rng.shuffle(texts)
-    found = jaccard_join.find_near_duplicates(documents(enumerate(texts)), float(threshold))
-    assert sorted(map(tuple, found.collect())) == by_all_pairs(texts, threshold)
+    docs, (groups, links) = documents(enumerate(texts)), by_all_pairs(texts, threshold)
+    assert sorted(map(tuple, jaccard_join.find_near_duplicates(docs, float(threshold)).collect())) == groups
+    assert sorted(map(tuple, jaccard_join.similar_pairs(docs, float(threshold))[0].collect())) == links
 
 
 def test_a_large_group_and_a_common_passage_take_linear_work(documents, monkeypatch):
