@@ -31,29 +31,33 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id", content: str = "t
 
 
 def texts_by_id(docs: DataFrame, *other_columns: Column) -> DataFrame:
-    """One row (doc_id, text) per document, with an empty text for a null one."""
-    text = F.coalesce("text", F.lit("")).alias("text")
+    """One row (doc_id, text) per document, with an empty text for a null one and U+FFFD for broken UTF-8."""
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
     return one_row_per_id(docs).select(F.col("doc_id").cast("long"), text, *other_columns)
 
 
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not in `dropped`, with all their columns. Few of them are shuffled."""
     dropped = materialize(dropped.select("doc_id"), "dropped-ids")
-    return _with_columns_of(docs, sparse_join(one_row_per_id(docs), dropped, ["doc_id"], "left_anti"))
+    return _in_order(sparse_join(one_row_per_id(docs), dropped, ["doc_id"], "left_anti"), docs.columns)
 
 
 def with_edited_texts(docs: DataFrame, edits: DataFrame, apply: Callable[[Column, Column], Column]) -> DataFrame:
-    """The documents with all their columns, and `apply(text, edit)` as text where `edits` has (doc_id, edit)."""
+    """The documents with all their columns, and `apply(text, edit)` as text where `edits` has (doc_id, edit).
+
+    Further columns of `edits` are added, null for the other documents, and replace any of the same name.
+    """
     name = "edit"
     while name in map(str.lower, docs.columns):
         name += "_"
-    joined = sparse_join(one_row_per_id(docs), edits.toDF("doc_id", name), ["doc_id"], "left")
-    text, edit = F.col("text"), F.col(name)
-    return _with_columns_of(docs, joined.withColumn("text", F.when(edit.isNull(), text).otherwise(apply(text, edit))))
+    docs = docs.drop(*edits.columns[2:])
+    joined = sparse_join(one_row_per_id(docs), edits.toDF("doc_id", name, *edits.columns[2:]), ["doc_id"], "left")
+    text = F.when(F.isnull(name), F.col("text")).otherwise(apply(F.make_valid_utf8("text"), F.col(name)))
+    return _in_order(joined.withColumn("text", text), [*docs.columns, *edits.columns[2:]])
 
 
-def _with_columns_of(model: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.select(["`" + name.replace("`", "``") + "`" for name in model.columns])
+def _in_order(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(["`" + name.replace("`", "``") + "`" for name in columns])
 
 
 def sample_per_language(docs: DataFrame, max_documents: int) -> DataFrame:
@@ -71,7 +75,7 @@ def sample_per_language(docs: DataFrame, max_documents: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = likely.withColumn("place", place).where(F.col("place") <= max_documents).select("lang", "draw")
     texts = sparse_join(usable, materialize(chosen, "sample"), ["lang", "draw"], "left_semi")
-    return texts.select("lang", "text").distinct()
+    return texts.select("lang", F.make_valid_utf8("text").alias("text")).distinct()
 
 
 def lower_ascii(text: Column) -> Column:

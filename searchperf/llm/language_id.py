@@ -77,7 +77,7 @@ def language_of(text: Column, model: Broadcast) -> Column:
         automata = [Automaton(*fields) for fields in model.value]
         return pa.concat_arrays([_predict(texts[rows], automata) for rows in chunk_slices(texts)])
 
-    return cross_parse(text)
+    return cross_parse(F.make_valid_utf8(text))
 
 
 def keep_identified(docs: DataFrame, model: Broadcast, min_score: float = 0.5) -> DataFrame:

@@ -60,8 +60,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with surrogates in place of personal data and secrets."""
-    return pii.pseudonymize(_read(spark, data_dir, "documents").select("doc_id", "text"), surrogate_key(spark))
+    """Each document's text with surrogates in place of personal data and secrets, and how many there were."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    replacements = pii.find_replacements(docs, surrogate_key(spark))
+    counted = replacements.withColumn("n_replaced", F.size("spans").cast("long"))
+    return pii.apply_replacements(docs, counted).fillna({"n_replaced": 0})
 
 
 def token_stream_index(spark: SparkSession, data_dir: str) -> DataFrame:

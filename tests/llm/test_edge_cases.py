@@ -43,9 +43,13 @@ def test_odd_tables_have_defined_results(spark, documents, name):
     messy = documents([*tidy, *tidy[::2], (None, "same old text", "en"), (tidy[-1][0], None, None)])
     messy = messy.withColumns(dict.fromkeys(CLASHING, F.lit("kept")))
     tables = [documents(tidy), messy, documents([]), documents([(1, None, None), (None, None, None)])]
-    with ThreadPoolExecutor(len(tables)) as pool:
+    # These texts are corrupted on purpose: they end in bytes that aren't UTF-8.
+    broken = documents(tidy[-4:-1]).withColumn("text", F.concat("text", F.lit(b" \xff\xe2").cast("string")))
+    with ThreadPoolExecutor(len(tables) + 1) as pool:
+        of_broken = pool.submit(lambda: STEPS[name](spark, broken, "").collect())
         of_tidy, of_messy, of_none, of_nulls = pool.map(lambda docs: STEPS[name](spark, docs, "").toArrow(), tables)
 
+    assert of_broken.result()
     assert of_none.num_rows == 0 and of_none.column_names == of_tidy.column_names
     assert of_nulls["doc_id"].to_pylist() == ([] if name == "language_id" else [1])
     expected, got = (sorted(map(repr, table.select(of_tidy.column_names).to_pylist())) for table in (of_tidy, of_messy))
