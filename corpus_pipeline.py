@@ -4,12 +4,15 @@ Each stage takes the session, the documents that the stage before it kept, and t
 as Parquet to the shared scratch folder, so a lost executor never costs more than the current stage.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchperf.llm import exact_dedup, jaccard_join, language_id, pii
-from searchperf.llm.queries import packing_layout, surrogate_key
-from searchperf.session import discarding_intermediates, scratch_path
+from searchperf.llm import exact_dedup, jaccard_join, language_id, packing, pii
+from searchperf.llm.queries import default_tokenizer, packing_layout, surrogate_key
+from searchperf.session import build_session, discarding_intermediates, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +52,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder."""
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
+    """Apply the stages to the `documents` of a data folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    for name, stage in stages:
         path = scratch_path(spark, name)
         with discarding_intermediates(spark):
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like `run`, but write the sequences with their ids instead of returning where each piece lies."""
+    pieces = packing.cut_into_pieces(run(spark, sf_dir, STAGES[:-1]), default_tokenizer(), end_id=0)
+    with discarding_intermediates(spark):
+        packing.assemble_sequences(packing.pack_pieces(pieces)).write.parquet(output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    write_sequences(build_session(), options.data, options.output)

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from searchperf.llm import queries
+from searchperf.llm.__main__ import main
 from searchperf.plain_sql import plain_sql
 from tests.helpers import bag
 from tests.llm.texts import prose
@@ -46,3 +47,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, documents, tmp_path):
     assert kept == [[2, 3, 4, 5, 6], [3, 4, 5, 6], [3, 4, 6], [3, 4, 6]]
     assert {row.doc_id for row in docs.collect() if row.text != texts[row.doc_id]} == {6}
     assert bag(corpus_pipeline.run(spark, str(tmp_path))) == bag(queries.packing_layout(docs))
+
+
+def test_commands_in_a_row_give_the_sequences_of_the_pipeline(spark, documents, tmp_path):
+    documents({1: "the same text", 2: "The same text", 3: "another one"}).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["drop-copies", f"--data={tmp_path}", f"--output={tmp_path}/kept/documents.parquet"])
+    main(["pack", f"--data={tmp_path}/kept", f"--output={tmp_path}/by_commands"])
+    corpus_pipeline.write_sequences(spark, str(tmp_path), f"{tmp_path}/by_pipeline")
+    (sequence,) = spark.read.parquet(f"{tmp_path}/by_commands").collect()
+    assert sequence.doc_ids == [2, 3] and spark.read.parquet(f"{tmp_path}/by_pipeline").collect() == [sequence]
