@@ -30,13 +30,12 @@ from searchperf.llm.documents import texts_by_id, without_documents
 from searchperf.llm.parity_sketch import BAND_MASK, Similarity
 from searchperf.operators.components import connected_components
 from searchperf.operators.groups import join_per_group
-from searchperf.operators.membership import sparse_join
+from searchperf.operators.membership import sparse_join, split_by_membership
 from searchperf.session import materialize, shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
-_KEYS_PER_SHARD = 1 << 20
-_SHARDS_PER_PARTITION = 4
+_KEYS_PER_SHARD = 1 << 18
 
 # The keys of one set in so many are counted to find the hot ones, which would fill a good part of a shard.
 _SETS_PER_SAMPLE = 1024
@@ -165,9 +164,10 @@ def _shared_keys(texts: DataFrame, sets: DataFrame, rule: Similarity) -> DataFra
         return pa.table({"key": keys[repeated], "doc_id": doc_ids[repeated]})
 
     total = sets.select(F.inline("bands")).agg(F.sum("keys")).first()[0] or 0
-    shards = max(total // _KEYS_PER_SHARD, _SHARDS_PER_PARTITION * shuffle_partitions(texts.sparkSession))
-    dealt = texts.mapInArrow(partial(_deal_keys, rule, shards, hot), "shard long, keys binary, doc_ids binary")
-    return materialize(dealt.groupBy("shard").applyInArrow(repeated_keys, "key long, doc_id long"), "shared-keys")
+    shards = total // _KEYS_PER_SHARD + 1
+    dealt = texts.mapInArrow(partial(_deal_keys, rule, shards, hot), "shard int, keys binary, doc_ids binary")
+    by_shard = dealt.repartitionById(min(shards, shuffle_partitions(texts.sparkSession)), "shard").groupBy("shard")
+    return materialize(by_shard.applyInArrow(repeated_keys, "key long, doc_id long"), "shared-keys")
 
 
 def _hot_keys(sets: DataFrame) -> np.ndarray:
@@ -196,7 +196,7 @@ def _deal_keys(rule: Similarity, shard_count: int, hot: Broadcast, batches: Batc
         offsets = run_offsets(shards[order])
         yield pa.record_batch(
             {
-                "shard": shards[order[offsets[:-1]]],
+                "shard": shards[order[offsets[:-1]]].astype(np.int32),
                 "keys": binary_column(keys[order], offsets),
                 "doc_ids": binary_column(doc_ids[order], offsets),
             }
@@ -266,14 +266,12 @@ def _verified(pairs: DataFrame, suspects: DataFrame, rule: Similarity) -> DataFr
             found = [similarity(one.as_py(), other.as_py()) for one, other in zip(batch["first"], batch["second"])]
             yield batch.select(["node", "neighbour"]).append_column("jaccard", pa.array(found, "double")).drop_null()
 
+    pairs = materialize(pairs.toDF("node", "neighbour").distinct(), "candidates")
     sides = suspects.select("doc_id", F.struct("size", "sketch", "text"))
-    return (
-        pairs.toDF("node", "neighbour")
-        .distinct()
-        .join(sides.toDF("node", "first"), "node")
-        .join(sides.toDF("neighbour", "second"), "neighbour")
-        .mapInArrow(verify, "node long, neighbour long, jaccard double")
-    )
+    firsts, _ = split_by_membership(sides.toDF("node", "first"), pairs.select("node"))
+    seconds, _ = split_by_membership(sides.toDF("neighbour", "second"), pairs.select("neighbour"))
+    with_texts = pairs.join(firsts, "node").join(seconds, "neighbour")
+    return with_texts.mapInArrow(verify, "node long, neighbour long, jaccard double")
 
 
 def _components(links: DataFrame) -> DataFrame:
