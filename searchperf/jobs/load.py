@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from searchperf.plans.dates import is_pending, work_list
 from searchperf.plans.quota import day_outcomes, pages_to_read
 from searchperf.plans.stops import LAST_FETCH, with_stop_causes
 from searchperf.schemas import FACT, FACT_KEY, OFFSET_KEY, PAGE_KEY, SITE_DAY
-from searchperf.session import materialize
+from searchperf.session import materialize, meanwhile
 from searchperf.sources.snapshot import log_rows
 from searchperf.sources.warehouse import BY_DATE, BY_MONTH, BY_RUN, Warehouse
 
@@ -61,6 +62,12 @@ def run_planned(
     warehouse: Warehouse, pages_for: Callable[[DataFrame], DataFrame], run_time: datetime, pruning_rule: PruningRule
 ) -> DataFrame:
     """`run_scheduled` on the pages that `pages_for` obtains for the pending site-days of the run's plan."""
+
+    def conclude(outcomes: DataFrame) -> None:
+        reports.record_failures(warehouse, outcomes, run_time)
+        _end_backfill(warehouse, outcomes)
+        reports.post_run_reports(warehouse, outcomes, run_time)
+
     try:
         prune_progress(warehouse, run_time, pruning_rule)
     except Exception:
@@ -69,13 +76,7 @@ def run_planned(
         if (earlier := _finished_run(warehouse, "scheduled", run_time)) is not None:
             return earlier
         work = _plan(warehouse, run_time, F.lit(True))
-        pages = pages_for(work.where(is_pending()))
-        with warehouse.transaction():
-            outcomes = _load_windows(warehouse, pages, work, "scheduled", run_time)
-            reports.record_failures(warehouse, outcomes, run_time)
-            _end_backfill(warehouse, outcomes)
-            reports.post_run_reports(warehouse, outcomes, run_time)
-    return outcomes
+        return _load_windows(warehouse, pages_for(work.where(is_pending())), work, "scheduled", run_time, conclude)
 
 
 def load_recent_dates(warehouse: Warehouse, pages: DataFrame, run_time: datetime) -> DataFrame:
@@ -90,10 +91,7 @@ def backfill_new_sites(warehouse: Warehouse, pages: DataFrame, run_time: datetim
     if (earlier := _finished_run(warehouse, "backfill", run_time)) is not None:
         return earlier
     work = _plan(warehouse, run_time, F.col("initial_run"))
-    with warehouse.transaction():
-        outcomes = _load_windows(warehouse, pages, work, "backfill", run_time)
-        _end_backfill(warehouse, outcomes)
-    return outcomes
+    return _load_windows(warehouse, pages, work, "backfill", run_time, partial(_end_backfill, warehouse))
 
 
 def _finished_run(warehouse: Warehouse, job: str, run_time: datetime) -> DataFrame | None:
@@ -113,17 +111,33 @@ def _plan(warehouse: Warehouse, run_time: datetime, takes_part: Column) -> DataF
     return materialize(work_list(sites, warehouse.read(warehouse.progress_table), run_time), "work-list")
 
 
-def _load_windows(warehouse: Warehouse, pages: DataFrame, work: DataFrame, job: str, run_time: datetime) -> DataFrame:
-    """Replace the facts of each site-day that the run reads a page of."""
+def _load_windows(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    work: DataFrame,
+    job: str,
+    run_time: datetime,
+    conclude: Callable[[DataFrame], None] = lambda outcomes: None,
+) -> DataFrame:
+    """Replace the facts of each site-day that the run reads a page of, and `conclude` in the same transaction.
+
+    The outcomes follow from the headers, so their small writes don't wait for the large one of the facts.
+    """
     pages = on_dates_of(pages, work.where(is_pending()))
     read = materialize(pages_to_read(page_headers(pages), work), "pages-read")
-    last_fetch = warehouse.read(LAST_FETCH) if LAST_FETCH in warehouse.tables else None
-    outcomes = with_stop_causes(day_outcomes(work, read), last_fetch)
-    with loading(warehouse, pages, read, civil(run_time)) as facts:
-        warehouse.replace_rows(warehouse.fact_table, read.where(F.col("start_row") == 0).select(SITE_DAY), facts)
-        log_rows(warehouse, PROGRESS_LOG, with_progress(read, civil(run_time)))
+
+    def store_outcomes() -> DataFrame:
+        last_fetch = warehouse.read(LAST_FETCH) if LAST_FETCH in warehouse.tables else None
+        outcomes = with_stop_causes(day_outcomes(work, read), last_fetch)
         stamped = outcomes.withColumns({"job": F.lit(job), "run_time": civil(run_time)})
-        return warehouse.append(RUN_OUTCOMES, stamped, BY_RUN)
+        conclude(stored := warehouse.append(RUN_OUTCOMES, stamped, BY_RUN))
+        return stored
+
+    with warehouse.transaction(), meanwhile(warehouse.spark, store_outcomes) as stored_outcomes:
+        with loading(warehouse, pages, read, civil(run_time)) as facts:
+            warehouse.replace_rows(warehouse.fact_table, read.where(F.col("start_row") == 0).select(SITE_DAY), facts)
+            log_rows(warehouse, PROGRESS_LOG, with_progress(read, civil(run_time)))
+    return stored_outcomes.result()
 
 
 def _end_backfill(warehouse: Warehouse, outcomes: DataFrame) -> None:

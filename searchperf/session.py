@@ -3,12 +3,15 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,6 +30,10 @@ _DEFAULTS = {
 
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
+# By session and setting: its own value, followed by those of the blocks that are changing it.
+_setting_values: dict[tuple[int, str], list[str | None]] = {}
+_setting_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Without `master`, spark-submit decides where it runs."""
@@ -36,16 +43,31 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change one SQL setting for the duration of a block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
+    """Change one SQL setting for the duration of a block. Blocks of several threads may overlap."""
+    with _setting_lock:
+        values = _setting_values.setdefault((id(spark), name), [spark.conf.get(name, None)])
+        values.append(str(value))
+        spark.conf.set(name, values[-1])
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _setting_lock:
+            del values[values.index(str(value), 1)]
+            if values[-1] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, values[-1])
+            if len(values) == 1:
+                del _setting_values[id(spark), name]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[Future]:
+    """Do `work` in another thread during the block, which ends only when both have ended, and fails if either does."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(copy_context().run, inheritable_thread_target(spark)(work))
+        yield future
+        future.result()
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

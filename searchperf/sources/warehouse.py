@@ -41,7 +41,7 @@ MAX_FOLDERS_PER_PARTITION = 32
 
 SITE_BUCKETS_SETTING = "site_buckets"
 _BUCKET_COLUMN = "site_bucket"
-_UNSENT_SETTING = "unsent_announcements"
+_UNSENT = "unsent/"
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -113,7 +113,10 @@ class Warehouse:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Make all changes of a block visible together, or none of them if it fails."""
+        """Make all changes of a block visible together, or none of them if it fails.
+
+        Within the block, several threads may each change tables of their own.
+        """
         before = {part: dict(entries) for part, entries in self._state.items()}
         is_nested, self._in_transaction = self._in_transaction, True
         try:
@@ -264,9 +267,9 @@ class Warehouse:
 
     def announce(self, name: str, rows: DataFrame) -> None:
         """Add rows to a feed, which only ever grows, once the current transaction has been committed."""
-        batch = f"{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/unsent/{batch}")
-        self.configure(_UNSENT_SETTING, [*self.setting(_UNSENT_SETTING, []), [name, batch]])
+        folder = f"{_UNSENT}{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{folder}")
+        self.configure(folder, name)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
         """Make `rows` the whole contents of a table, which keeps its schema and layout if it exists."""
@@ -327,8 +330,10 @@ class Warehouse:
     def _spread_news(self) -> None:
         """What follows a commit. If the job stops before it is done, the next commit makes up for that."""
         files.write_text(self.spark, f"{self.root}/last_version", str(self._version))
-        for name, batch in self._state["settings"].pop(_UNSENT_SETTING, []):
-            files.move_files(self.spark, f"{self.root}/unsent/{batch}", self.feed_folder(name))
+        settings = self._state["settings"]
+        for folder in [name for name in settings if name.startswith(_UNSENT)]:
+            files.move_files(self.spark, f"{self.root}/{folder}", self.feed_folder(settings[folder]))
+            del settings[folder]
 
     def _newest_version(self) -> int:
         """Searches on from the version noted last. Only without a usable note are the versions listed."""

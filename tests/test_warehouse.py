@@ -206,3 +206,11 @@ def test_only_intermediates_of_the_block_are_discarded(spark):
     with session.discarding_intermediates(spark):
         (within,) = session.materialize(spark.range(1, numPartitions=1), "within").inputFiles()
     assert local(before).exists() and not local(within).parent.exists()
+
+
+def test_overlapping_changes_of_a_setting_leave_it_as_it_was(spark):
+    first, second = (session.temporary_setting(spark, "spark.sql.shuffle.partitions", value) for value in (3, 5))
+    first.__enter__(), second.__enter__(), first.__exit__(None, None, None)
+    assert session.shuffle_partitions(spark) == 5
+    second.__exit__(None, None, None)
+    assert session.shuffle_partitions(spark) == 8
