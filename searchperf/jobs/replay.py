@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from searchperf.functions.clock import as_utc
 from searchperf.functions.strict_json import parse_object
-from searchperf.operators.membership import sparse_join
+from searchperf.operators.membership import sparse_join, split_by_membership
 from searchperf.operators.pages import record_count
 from searchperf.plans.quota import day_outcomes, pages_to_read
 from searchperf.schemas import OFFSET_KEY, RESPONSE, SITE_DAY
@@ -57,7 +57,8 @@ class Replay:
 
     def _answers(self, wanted: DataFrame, policy: FetchPolicy) -> DataFrame:
         """The reply that holds for each attempt, its records if it is good, and whether it ends the attempts."""
-        asked = self.replies.where(F.col("attempt").between(1, 1 + policy.retries))
+        within_retries = self.replies.where(F.col("attempt").between(1, 1 + policy.retries))
+        asked, _ = split_by_membership(within_retries, wanted.select(SITE_DAY))
         response = F.when(F.col("http_status") == 200, parse_object(F.col("body"), RESPONSE))
         is_good = F.col("response").isNotNull()
         is_final = is_good | policy.gives_up_at(F.col("http_status"))

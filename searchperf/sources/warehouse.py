@@ -237,13 +237,15 @@ class Warehouse:
         return self._read_partitions(name, self._touched_partitions(name, rows))
 
     def writes(self, name: str) -> list[str]:
-        """The names of the writes that a table's folders are from."""
-        return sorted(set(map(_write_of, self._table(name)["folders"])))
+        """The names of the writes that a table's folders are from, and one for the present state of its origin."""
+        return sorted({*map(_write_of, self._table(name)["folders"]), self._origin_state(name)})
 
     def read_since(self, name: str, writes: Collection[str]) -> DataFrame:
         """The rows that were written or rewritten since a table consisted of `writes`."""
         known = set(writes)
-        return self._read_folders(name, [path for path in self._table(name)["folders"] if _write_of(path) not in known])
+        rows = self._read_folders(name, [path for path in self._table(name)["folders"] if _write_of(path) not in known])
+        is_origin_new = self.has_origin(name) and self._origin_state(name) not in known
+        return rows.unionByName(self._read_origin(name)) if is_origin_new else rows
 
     def append(
         self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED, fold: Change | None = None
@@ -380,6 +382,10 @@ class Warehouse:
         origin = self.spark.read.schema(self.schema(name)).parquet(table["origin"])
         return origin.where(~self.layout(name).holds(table["moved"]))
 
+    def _origin_state(self, name: str) -> str:
+        origin = self._table(name)["origin"]
+        return f"origin of {files.size_of(self.spark, origin) if origin else 0} bytes"
+
     def _full_path(self, folder: str) -> str:
         return f"{self.root}/data/{folder}" if folder.startswith("write=") else folder
 

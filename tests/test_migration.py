@@ -64,6 +64,14 @@ def test_a_later_backfill_opens_no_old_date_and_keeps_the_guard(half_migrated, f
     assert bag(migration.migrate_facts(half_migrated)) == {fact(site_id=78): 1}
 
 
+def test_a_later_backfill_sees_rows_that_were_added_to_the_imported_files(spark, tmp_path):
+    rows = [fact(day=DUE - timedelta(1)), fact("a later query")]
+    warehouse = working_copy(spark, write_snapshot(tmp_path, search_fact=rows[:1]), "search_fact")
+    migration.migrate_facts(warehouse)
+    write_snapshot(tmp_path, search_fact=rows)
+    assert bag(migration.migrate_facts(warehouse)) == {rows[1]: 1}
+
+
 def test_a_range_of_a_warehouse_is_read_without_writing(spark, unmigrated):
     migration.migrate_facts(unmigrated)
     with mock.patch.object(Warehouse, "_write", side_effect=AssertionError):
