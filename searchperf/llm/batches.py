@@ -6,10 +6,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Tasks take texts in chunks of about this size, which bounds their working memory whatever Spark's batch size.
 CHUNK_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about a chunk at a time, unless the session has chosen a size itself.
+
+    By default a batch of texts is many times larger, and both the JVM and Python keep several buffers of that size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, CHUNK_BYTES)
+
 
 def offsets_of(sizes: Iterable[int] | np.ndarray) -> np.ndarray:
     """Where each of a series of parts starts, followed by where the last one ends."""
@@ -39,6 +51,8 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
     """The rows of `batches` in chunks, by the size of one column."""
     for batch in batches:
         yield from (batch[rows] for rows in chunk_slices(batch[column]))
+    # The worker lives on, and the next task may need its memory outside Arrow.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_values(column: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from searchperf.llm import parity_sketch
-from searchperf.llm.batches import binary_column, chunks, flat_values, run_offsets
+from searchperf.llm.batches import binary_column, chunks, flat_values, run_offsets, use_small_batches
 from searchperf.llm.documents import texts_by_id, without_documents
 from searchperf.llm.parity_sketch import BAND_MASK, Similarity
 from searchperf.operators.components import connected_components
@@ -106,6 +106,7 @@ class _Candidates(NamedTuple):
 
 
 def _find_candidates(docs: DataFrame, rule: Similarity) -> _Candidates:
+    use_small_batches(docs.sparkSession)
     texts = texts_by_id(docs).select("doc_id", F.col("text").cast("binary"))
     sets = materialize(texts.mapInArrow(partial(_describe_sets, rule), from_arrow_schema(_SETS)), "shingle-sets")
     copies = materialize(_copies(sets), "equal-sets")

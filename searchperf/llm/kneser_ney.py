@@ -25,7 +25,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.llm.batches import chunks, offsets_of, places_within, run_offsets
+from searchperf.llm.batches import chunks, offsets_of, places_within, run_offsets, use_small_batches
 from searchperf.operators.membership import single_bit
 from searchperf.session import materialize
 
@@ -96,6 +96,7 @@ def log_probabilities(texts: DataFrame, model: Model) -> DataFrame:
 
     The end of a text counts as a token.
     """
+    use_small_batches(texts.sparkSession)
     word_weights = texts.sparkSession.sparkContext.broadcast(_word_weights(model))
     order, words, others = model.order, model.words, texts.drop("text")
 

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.llm.batches import chunk_slices, flat_values, offsets_of, places_within
+from searchperf.llm.batches import chunk_slices, flat_values, offsets_of, places_within, use_small_batches
 from searchperf.llm.documents import UNDETERMINED, sample_per_language
 from searchperf.session import materialize
 
@@ -58,6 +58,7 @@ def train_language_model(labelled: DataFrame, max_documents: int = 400, referenc
         automaton = Automaton(texts["lang"][0].as_py(), len(reference), suffix_automaton(reference).tobytes())
         return pa.Table.from_pylist([automaton._asdict()])
 
+    use_small_batches(labelled.sparkSession)
     sample = materialize(sample_per_language(labelled, max_documents), "labelled-texts")
     if sample.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from searchperf.llm.batches import binary_column, chunks, flat_values
+from searchperf.llm.batches import binary_column, chunks, flat_values, use_small_batches
 from searchperf.llm.documents import texts_by_id
 
 ID_TYPE = np.dtype("<u4")
@@ -157,6 +157,7 @@ def shared_codec(spark: SparkSession, tokenizer_path: str) -> Callable[[], TextC
 
     The codec is kept with the broadcast file, so a worker's tasks share one cache and it goes when the job ends.
     """
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def codec() -> TextCodec:
