@@ -1,7 +1,7 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Each language has a reference text, held as a suffix automaton. A text is cut greedily into phrases, each the longest
-match in the reference. A phrase costs the bits that say where it is and how long, so the phrases per byte, weighted
+Each language has an exemplar text, held as a suffix automaton. A text is cut greedily into phrases, each the longest
+match in the exemplar. A phrase costs the bits that say where it is and how long, so the phrases per byte, weighted
 by that cost, estimate the text's cross-entropy. The language with the lowest wins.
 
 Automata are built in tasks, one per language, and have a bounded size. Prediction is one scan without a shuffle.
@@ -34,35 +34,35 @@ _PADDING = 0
 
 
 class Automaton(NamedTuple):
-    """The transitions of the suffix automaton of one language's reference text. State 0 is the start."""
+    """The transitions of the suffix automaton of one language's exemplar text. State 0 is the start."""
 
     lang: str
-    reference_bytes: int
+    exemplar_bytes: int
     transitions: bytes
 
     @property
     def bits_per_phrase(self) -> float:
-        return math.log2(self.reference_bytes) + _LENGTH_BITS
+        return math.log2(self.exemplar_bytes) + _LENGTH_BITS
 
 
-def train_language_model(labelled: DataFrame, max_documents: int = 400, reference_bytes: int = 1 << 16) -> Broadcast:
+def train_language_model(labelled: DataFrame, max_documents: int = 400, exemplar_bytes: int = 1 << 16) -> Broadcast:
     """Learn one automaton per `lang` from the `text` of labelled rows.
 
-    A reference holds at most `reference_bytes` from all over at most `max_documents` different texts of its
+    An exemplar holds at most `exemplar_bytes` from all over at most `max_documents` different texts of its
     language, and its automaton takes at most 36 bytes for each of them. Rows without a language or a letter are
     ignored; if none is left, the model knows no language.
     """
 
     def build(texts: pa.Table) -> pa.Table:
-        reference = _reference(texts["text"].combine_chunks(), reference_bytes)
-        automaton = Automaton(texts["lang"][0].as_py(), len(reference), suffix_automaton(reference).tobytes())
+        exemplar = _exemplar(texts["text"].combine_chunks(), exemplar_bytes)
+        automaton = Automaton(texts["lang"][0].as_py(), len(exemplar), suffix_automaton(exemplar).tobytes())
         return pa.Table.from_pylist([automaton._asdict()])
 
     use_small_batches(labelled.sparkSession)
     sample = materialize(sample_per_language(labelled, max_documents), "labelled-texts")
     if sample.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    automata = sample.groupBy("lang").applyInArrow(build, "lang string, reference_bytes long, transitions binary")
+    automata = sample.groupBy("lang").applyInArrow(build, "lang string, exemplar_bytes long, transitions binary")
     return labelled.sparkSession.sparkContext.broadcast(sorted(map(tuple, automata.collect())))
 
 
@@ -89,10 +89,10 @@ def keep_identified(docs: DataFrame, model: Broadcast, min_score: float = 0.5) -
     return docs.where(language_of(F.col("text"), model)["score"] >= min_score)
 
 
-def suffix_automaton(reference: bytes) -> np.ndarray:
-    """Rows (state, byte, next state) of the smallest automaton whose paths spell the substrings of `reference`."""
+def suffix_automaton(exemplar: bytes) -> np.ndarray:
+    """Rows (state, byte, next state) of the smallest automaton whose paths spell the substrings of `exemplar`."""
     moves, links, depths, last = [{}], [-1], [0], 0
-    for symbol in reference:
+    for symbol in exemplar:
         state, added = last, len(moves)
         moves.append({})
         links.append(0)
@@ -163,7 +163,7 @@ def _letters(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pM]{2,}|[^\pL\pM ]", " ")
 
 
-def _reference(texts: pa.Array, max_bytes: int) -> bytes:
+def _exemplar(texts: pa.Array, max_bytes: int) -> bytes:
     """Different passages, taken from the texts in turn so that no long text crowds out the others."""
     by_text = [
         sorted((text[start : start + _PASSAGE_BYTES] for start in range(0, len(text), _PASSAGE_BYTES)), key=zlib.crc32)

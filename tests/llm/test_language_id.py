@@ -14,11 +14,11 @@ from tests.helpers import bag
 from tests.llm.texts import prose
 
 
-def phrases_by_search(text: bytes, reference: bytes) -> int:
+def phrases_by_search(text: bytes, exemplar: bytes) -> int:
     count, phrase = 0, None
     for place in range(len(text)):
         symbol = text[place : place + 1]
-        if place % SEGMENT_BYTES and phrase + symbol in reference:
+        if place % SEGMENT_BYTES and phrase + symbol in exemplar:
             phrase += symbol
         else:
             count, phrase = count + 1, symbol
@@ -26,10 +26,10 @@ def phrases_by_search(text: bytes, reference: bytes) -> int:
 
 
 @given(st.text("abé", min_size=1, max_size=60), st.lists(st.text("abcé", max_size=40), min_size=1), st.integers(1, 40))
-def test_phrases_are_the_longest_matches(reference, texts, repeats):
-    reference, texts = reference.encode(), [text * repeats for text in texts]
-    automaton = Automaton("x", len(reference), suffix_automaton(reference).tobytes())
-    expected = [[phrases_by_search(text.encode(), reference)] for text in texts]
+def test_phrases_are_the_longest_matches(exemplar, texts, repeats):
+    exemplar, texts = exemplar.encode(), [text * repeats for text in texts]
+    automaton = Automaton("x", len(exemplar), suffix_automaton(exemplar).tobytes())
+    expected = [[phrases_by_search(text.encode(), exemplar)] for text in texts]
     assert count_phrases(pa.array(texts), [automaton]).tolist() == expected
 
 
@@ -44,7 +44,7 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, sample_di
     assert bag(language_predictions(spark, str(tmp_path))) == bag(predicted)
 
 
-def test_the_whole_text_decides_and_a_tiny_reference_has_no_advantage(documents):
+def test_the_whole_text_decides_and_a_tiny_exemplar_has_no_advantage(documents):
     rng = random.Random(3)
     labelled = [(1, prose(rng, 3000), "en"), (2, prose(rng, 3000, "дежзик"), "ru"), (3, "et", "la"), (4, "zz", None)]
     model = language_id.train_language_model(documents(labelled))
