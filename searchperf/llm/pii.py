@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from searchperf.llm import surrogates
 from searchperf.llm.documents import computed_once, texts_by_id, with_edited_texts
 from searchperf.llm.entities import ALL_GIVEN_NAMES, find_mentions
+from searchperf.operators.membership import split_by_membership
 from searchperf.session import discarding_intermediates, materialize, scratch_path
 
 _MAX_ATTEMPTS = 64
@@ -76,7 +77,9 @@ def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     is_free = (F.col("kind") == "given_name") | (is_first & ~is_reserved)
     for attempt in range(_MAX_ATTEMPTS):
         proposed = pending.withColumn("attempt", F.lit(attempt)).select("kind", "value", proposal.alias("surrogate"))
-        claims = proposed.unionByName(taken, allowMissingColumns=True).withColumn("is_free", is_free)
+        # Later passes have few proposals, so most of what is taken needn't be shuffled again.
+        rivals = split_by_membership(taken, proposed.select("surrogate"))[0] if attempt else taken
+        claims = proposed.unionByName(rivals, allowMissingColumns=True).withColumn("is_free", is_free)
         decided = materialize(claims.where("kind IS NOT NULL"), "surrogates")
         accepted.append(decided.where("is_free").drop("is_free"))
         pending, taken = decided.where("NOT is_free"), taken.union(accepted[-1].select("surrogate"))

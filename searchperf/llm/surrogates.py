@@ -57,7 +57,7 @@ def propose(kind: Column, value: Column, attempt: Column, key: bytes) -> Column:
             .when(kind == "name", _invented_name(value, seed, extra))
             .when(kind == "email", _email(value, seed, extra, key))
             .when(kind == "ipv4", _ipv4(value, seed, extra))
-            .when(kind == "ipv6", _scrambled_hex(value, seed))
+            .when(kind == "ipv6", _scrambled_hex(digits, seed))
             .when(kind == "card", computed_once(_scrambled_after(digits, r"\d", seed), _with_luhn_digit))
             .when(kind == "iban", computed_once(_scrambled_after(digits, "..", seed), _with_iban_digits))
             .when(kind.isin("phone", "ssn"), _scrambled_after(digits, r"\+\d", seed))
