@@ -60,14 +60,16 @@ def _in_order(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(["`" + name.replace("`", "``") + "`" for name in columns])
 
 
-def sample_per_language(docs: DataFrame, max_documents: int) -> DataFrame:
+def sample_per_language(docs: DataFrame, max_documents: int, among: DataFrame | None = None) -> DataFrame:
     """Up to `max_documents` different texts that hold a letter for each non-null `lang`, as (lang, text).
 
     They are the texts with the least hashes, so neither ids nor copies nor the order of rows affect the choice.
+    `among` limits it to the documents with one of its ids. Only the chosen texts are shuffled.
     """
-    usable = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    draws = materialize(usable.select("lang", "draw").distinct(), "draws")
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = usable.select("doc_id", "lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"))
+    allowed = usable if among is None else materialize(usable.drop("text"), "draws").join(among, "doc_id", "left_semi")
+    draws = materialize(allowed.select("lang", "draw").distinct(), "draws")
     # Hashes are uniform, so the least ones lie in a known range, and only that range has to be sorted.
     likely = join_per_group(draws, draws.groupBy("lang").count(), ["lang"]).where(
         F.col("draw") / 2.0**63 * F.col("count") <= 2 * max_documents + 100

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from searchperf.llm import bpe, exact_dedup, jaccard_join, language_id, line_dedup, packing, pii, quality, token_files
 from searchperf.llm.tokens import ID_TYPE
 from searchperf.llm.vector_search import quantize, top_k
-from searchperf.operators.membership import sparse_join
 from searchperf.session import scratch_path
 
 SURROGATE_KEY_SETTING = "spark.searchperf.surrogates.secret"
@@ -104,10 +103,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity and verdict, under a model of the documents labelled good and not toxic."""
-    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    trusted_ids = _read(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    model = quality.train_quality_model(sparse_join(docs, trusted_ids, ["doc_id"], "left_semi"))
-    return quality.classify_quality(docs, model)
+    docs = _read(spark, data_dir, "documents")
+    trusted = _read(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    return quality.classify_quality(docs, quality.train_quality_model(docs, trusted))
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
