@@ -52,12 +52,13 @@ def test_sequences_give_the_documents_back(documents, tokenizer_path):
     assert max(fills(packed)) <= 64
 
 
-@pytest.mark.parametrize("length, group_size, slack", [("1", 16, 1), ("1 + pmod(hash(id), 1500)", 512, 1.01)])
-def test_few_sequences_whatever_the_partitioning(spark, length, group_size, slack):
+@pytest.mark.parametrize("length, group_size", [("1", 16), ("1 + pmod(hash(id), 1500)", 512)])
+def test_few_sequences_whatever_the_partitioning(spark, length, group_size):
+    """Merged sequences are never split again, which can cost one more than the tokens need."""
     pieces = spark.range(4096).selectExpr("id AS doc_id", "0 AS piece", f"bigint({length}) AS length")
     packed = packing.pack_pieces(pieces, group_size=group_size)
     sizes = fills(packed)
-    assert max(sizes) <= 2048 and len(sizes) <= slack * -(-sum(sizes) // 2048)
+    assert max(sizes) <= 2048 and len(sizes) <= 1.01 * sum(sizes) / 2048 + 1
     assert bag(packing.pack_pieces(pieces.repartitionByRange(5, "length"), group_size=group_size)) == bag(packed)
 
 
