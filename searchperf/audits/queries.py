@@ -74,7 +74,10 @@ def fetch_vs_saved(spark: SparkSession, data_dir: str, dates: Collection[date] |
 
 
 def audit_chosen_dates(spark: SparkSession, data_dir: str, dates: date | Collection[date] = AUDITED_DATES) -> DataFrame:
-    """For one date or several, whether rejecting and merging the landed records explains the number of stored rows."""
+    """Whether rejecting and merging the landed records explains the number of stored rows.
+
+    `dates` is one date, a list, or a range from `dates_between`. No other date is read.
+    """
     dates = [dates] if isinstance(dates, date) else dates
     tables = read_tables(spark, data_dir, "sites", "search_fact", "progress_log", "landed_pages", dates=dates)
     return facts.records_accounted_for(*tables, dates)

@@ -68,19 +68,19 @@ class Layout:
         return f"trunc({self.date_column}, 'month')" if self.monthly else self.date_column
 
     @property
-    def folder_columns(self) -> dict[str, Column]:
-        """The values that name a row's folders, from the outside in."""
+    def folder_columns(self) -> dict[str, str]:
+        """SQL for the values that name a row's folders, from the outside in."""
         period = self.date_column if self.date_column.isidentifier() else "partition_date"
-        columns = {"partition_month" if self.monthly else period: F.expr(self.period_sql)}
+        columns = {"partition_month" if self.monthly else period: self.period_sql}
         if self.site_buckets > 1:
-            columns[_BUCKET_COLUMN] = F.pmod(F.xxhash64("site_id"), self.site_buckets)
+            columns[_BUCKET_COLUMN] = f"pmod(xxhash64(bigint(site_id)), {self.site_buckets})"
         return columns
 
     @property
-    def partition(self) -> Column:
+    def partition_sql(self) -> str:
         """The name of a row's partition: its folders' values, joined by a slash."""
-        values = self.folder_columns.values()
-        return F.concat_ws("/", *(F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)) for value in values))
+        values = ", ".join(f"coalesce(string({value}), '{_NULL_PARTITION}')" for value in self.folder_columns.values())
+        return f"concat_ws('/', {values})"
 
     def holds(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs to one of the named partitions; never null."""
@@ -88,7 +88,9 @@ class Layout:
         listed = is_among_dates(self.period_sql, periods - {_NULL_PARTITION})
         if _NULL_PARTITION in periods:
             listed |= F.expr(self.period_sql).isNull()
-        return listed & self.partition.isin(*partitions) if self.site_buckets > 1 else listed
+        if self.site_buckets > 1 and partitions:
+            listed &= F.expr(f"{self.partition_sql} IN ({', '.join(map(repr, partitions))})")
+        return listed
 
 
 UNPARTITIONED = Layout()
@@ -222,7 +224,7 @@ class Warehouse:
             raise DateRangeRequired(f"a range of {name} needs both a start and an end")
         layout = self.layout(name)
         first = start.replace(day=1) if layout.monthly else start
-        in_range = F.col(layout.date_column or "data_date").between(start, end)
+        in_range = F.expr(layout.date_column or "data_date").between(start, end)
         return self._scan(name, lambda partition: str(first) <= _period_of(partition) <= str(end), in_range)
 
     def read_dates(self, name: str, dates: Collection[date]) -> DataFrame:
@@ -364,7 +366,7 @@ class Warehouse:
         table, layout = self._table(name), self.layout(name)
         if not layout.date_column or not (table["origin"] or table["folders"]):
             return None
-        return {row[0] for row in rows.select(layout.partition).distinct().collect()}
+        return {row[0] for row in rows.selectExpr(layout.partition_sql).distinct().collect()}
 
     def _read_partitions(self, name: str, partitions: set[str] | None) -> DataFrame:
         if partitions is None:
@@ -410,7 +412,7 @@ class Warehouse:
         if not layout.date_column:
             rows.write.parquet(path)
             return [folder]
-        columns = layout.folder_columns
+        columns = {column: F.expr(value) for column, value in layout.folder_columns.items()}
         files.write_partitioned(rows.withColumns(columns), path, list(columns), layout.cluster_by)
         return [f"{folder}/{child}" for child in files.partition_folders(self.spark, path, len(columns))]
 

@@ -9,12 +9,12 @@ import pytest
 
 from searchperf import session
 from searchperf.jobs.maintenance import set_site_buckets
-from searchperf.schemas import FACT, SITE_DAY
+from searchperf.schemas import API_CALL, FACT, SITE_DAY
 from searchperf.sources import files
-from searchperf.sources.snapshot import working_copy
+from searchperf.sources.snapshot import log_rows, working_copy
 from searchperf.sources.warehouse import BY_DATE, BY_MONTH, CLUSTERED, UNPARTITIONED, DateRangeRequired, Layout
 from tests.helpers import Stopped, bag, folder_names, reopened
-from tests.made_up import fact, write_snapshot
+from tests.made_up import call, fact, write_snapshot
 
 JAN_30, JAN_31, FEB_1 = date(2024, 1, 30), date(2024, 1, 31), date(2024, 2, 1)
 ROWS = [fact(day=JAN_30), fact(day=JAN_31), fact(day=JAN_31, site_id=2), fact(day=FEB_1), fact(day=None)]
@@ -71,6 +71,12 @@ def test_a_range_includes_both_ends_and_no_null_date(warehouse, frame, layout):
     assert warehouse.read_range("facts", FEB_1, JAN_30).isEmpty()
 
 
+def test_calls_are_stored_and_read_by_their_date_in_tokyo(warehouse, frame):
+    log_rows(warehouse, "api_calls", frame([call(1, second=-1), call(2)], API_CALL))
+    after_midnight = warehouse.read_range("api_calls", date(2024, 2, 10), date(2024, 2, 10))
+    assert (bag(after_midnight, "call_id"), folder_names(after_midnight)) == ({(2,): 1}, {"partition_date=2024-02-10"})
+
+
 def test_a_guarded_table_refuses_reads_without_a_range(warehouse, frame):
     warehouse.append("facts", frame(ROWS, FACT), Layout("data_date", require_date_filter=True))
     with pytest.raises(DateRangeRequired):
