@@ -59,7 +59,10 @@ def train_language_model(labelled: DataFrame, max_documents: int = 400, exemplar
         return pa.Table.from_pylist([automaton._asdict()])
 
     use_small_batches(labelled.sparkSession)
-    sample = materialize(sample_per_language(labelled, max_documents), "labelled-texts")
+    # No text can give more than a whole exemplar, so a stretch of that length bounds what a task holds.
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - exemplar_bytes, F.lit(1))).cast("int") + 1
+    stretch = F.substring("text", start, exemplar_bytes)
+    sample = materialize(sample_per_language(labelled, max_documents).withColumn("text", stretch), "labelled-texts")
     if sample.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     automata = sample.groupBy("lang").applyInArrow(build, "lang string, exemplar_bytes long, transitions binary")
