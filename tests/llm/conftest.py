@@ -2,9 +2,13 @@
 
 import pyarrow as pa
 import pytest
+from hypothesis import settings
 
 from searchperf.llm.queries import default_tokenizer
 
+settings.register_profile("repeatable", deadline=None, derandomize=True)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def documents(spark):
