@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchperf.operators.groups import join_per_group, split_by_group_size
-from searchperf.operators.membership import sparse_join
+from searchperf.operators.membership import sparse_join, split_by_membership
 from searchperf.session import materialize
 
 UNDETERMINED = "und"
@@ -51,7 +51,10 @@ def with_edited_texts(docs: DataFrame, edits: DataFrame, apply: Callable[[Column
     while name in map(str.lower, docs.columns):
         name += "_"
     docs = docs.drop(*edits.columns[2:])
-    joined = sparse_join(one_row_per_id(docs), edits.toDF("doc_id", name, *edits.columns[2:]), ["doc_id"], "left")
+    edited, others = split_by_membership(one_row_per_id(docs), edits.select("doc_id"))
+    # Edits grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    edits = edits.toDF("doc_id", name, *edits.columns[2:]).hint("shuffle_hash")
+    joined = edited.join(edits, "doc_id", "left").unionByName(others, allowMissingColumns=True)
     text = F.when(F.isnull(name), F.col("text")).otherwise(apply(F.make_valid_utf8("text"), F.col(name)))
     return _in_order(joined.withColumn("text", text), [*docs.columns, *edits.columns[2:]])
 
