@@ -1 +1,5 @@
-"""Operators that turn a large collection of texts into training data for language models."""
+"""Operators that turn a large collection of texts into training data for language models.
+
+All of them take texts of any length whole, return no rows for an empty table, and are unaffected by further columns
+of any name. Each says what it does with nulls, empty texts, ties and repeated rows.
+"""

@@ -40,9 +40,9 @@ def encode_documents(
 ) -> DataFrame:
     """(doc_id, ids) for each document, as the tokenizer gives them without special tokens added.
 
-    Texts of up to `leaf_chars` characters are a single leaf and aren't shuffled. A null or empty text has no ids.
-    Rows without an id are left out, and a repeated id counts once. `with_decoded` adds the column of
-    `decode_documents` in the same tasks.
+    Texts of up to `leaf_chars` characters are a single leaf and aren't shuffled. A null or empty text has no ids. Rows
+    without an id are left out, and a repeated id counts once. `with_decoded` adds the column of `decode_documents` in
+    the same tasks. Other columns are ignored, and an empty table gives no rows.
     """
     codec, texts = shared_codec(docs.sparkSession, tokenizer_path), texts_by_id(docs)
 

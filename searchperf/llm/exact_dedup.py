@@ -29,9 +29,9 @@ _LOWEST_COUNTER_BITS = int("1" * _CELLS_PER_LANE, 16)
 def find_exact_duplicates(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, digest) for each document.
 
-    Texts are equal if they are after lower-casing A to Z, and `digest` is the SHA-256 of that form. Of equal texts,
-    the one with the largest id stays. Null and empty texts are equal. Rows without an id are left out, and a
-    repeated id counts once.
+    Texts are equal if they are after lower-casing A to Z, and `digest` is the SHA-256 of that form. Of equal texts, the
+    one with the largest id stays. Null and empty texts are equal. Rows without an id are left out, and a repeated id
+    counts once. Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     digest = F.unhex(F.sha2(lower_ascii(F.col("text")), 256)).alias("digest")
     digests = materialize(texts_by_id(docs).select("doc_id", digest), "digests")

@@ -60,10 +60,11 @@ _SETS = pa.schema(
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each document: the smallest id that it reaches through links.
 
-    Two documents are linked if the Jaccard index of their sets of shingles is at least `threshold`. The result is
-    exact for any threshold above 0, but below about 0.7 the blocks no longer keep unlike sets apart. A text of fewer
-    than `words` words is one shingle. A null text or one without words has none and is linked with nothing. Rows
-    without an id are left out, and a repeated id counts once.
+    Two documents are linked if the Jaccard index of their sets of shingles is at least `threshold`. The result is exact
+    for any threshold above 0, but below about 0.7 the blocks no longer keep unlike sets apart. A text of fewer than
+    `words` words is one shingle. A null text or one without words has none and is linked with nothing. Rows without an
+    id are left out, and a repeated id counts once. Texts of any length count whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     sets, copies, members, suspects, rule = _find_candidates(docs, Similarity.at_least(threshold, words))
     others = members.where("doc_id != pivot")

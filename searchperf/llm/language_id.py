@@ -87,7 +87,8 @@ def language_of(text: Column, model: Broadcast) -> Column:
 def keep_identified(docs: DataFrame, model: Broadcast, min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose language is known with at least `min_score`, which must exceed 0.
 
-    Each row is judged by its text alone, so null and repeated ids pass like any other.
+    Each row is judged by its text alone, so null and repeated ids pass like any other. Null and empty texts go, and an
+    empty table gives no rows.
     """
     return docs.where(language_of(F.col("text"), model)["score"] >= min_score)
 

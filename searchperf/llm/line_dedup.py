@@ -22,10 +22,10 @@ _SIGHTINGS = 32
 def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     """(doc_id, n_lines, n_dropped, keep_runs) for each document; `keep_runs` lists the runs (start, length) of 1s.
 
-    Lines end at line feeds and are compared without white space at their ends and with A to Z in lower case. A line
-    of at least `min_chars` characters stays only in the document with the smallest id that holds it, however often
-    it occurs there. A null or empty text is one empty line. Rows without an id are left out, and a repeated id
-    counts once.
+    Lines end at line feeds and are compared without white space at their ends and with A to Z in lower case. A line of
+    at least `min_chars` characters stays only in the document with the smallest id that holds it, however often it
+    occurs there. A null or empty text is one empty line. Rows without an id are left out, and a repeated id counts
+    once. Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     lines = materialize(_hashed_lines(docs, min_chars), "line-hashes")
     dropped = _later_occurrences(lines.where("hash IS NOT NULL").select("hash", "doc_id", "position"))

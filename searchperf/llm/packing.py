@@ -31,7 +31,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """Each document's ids and `end_id` in pieces (doc_id, piece, start, length, ids) of at most `capacity`.
 
     Only the last piece of a document can be shorter. A null or empty text gives one piece of `end_id` alone. Rows
-    without an id are left out, and a repeated id counts once.
+    without an id are left out, and a repeated id counts once. Other columns are ignored, and an empty table gives no
+    rows.
     """
     codec = shared_codec(docs.sparkSession, tokenizer_path)
 

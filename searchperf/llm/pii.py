@@ -25,7 +25,8 @@ def find_replacements(docs: DataFrame, key: bytes) -> DataFrame:
     """(doc_id, spans) for the documents with personal data. Nothing that holds an original value is left behind.
 
     `spans` lists (start, end, kind, surrogate) in order, with offsets in the text's UTF-8 bytes. Null and empty texts
-    have none. Rows without an id are left out, and a repeated id counts once.
+    have none. Rows without an id are left out, and a repeated id counts once. Texts of any length count whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "replacements")
     span = F.struct(

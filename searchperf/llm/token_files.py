@@ -45,8 +45,8 @@ _BLOCK_OPTIONS = {
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
     """Write the ids of all documents, each followed by `end_id`, to a folder that must not hold such files yet.
 
-    A null or empty text is `end_id` alone. Rows without an id are left out, and a repeated id counts once. No
-    documents give files that read as no rows.
+    A null or empty text is `end_id` alone. Rows without an id are left out, and a repeated id counts once. No documents
+    give files that read as no rows. A very long document makes its block larger, and other columns are ignored.
     """
     spark, id_type = docs.sparkSession, narrowest_id_type(tokenizer_path, end_id)
     with discarding_intermediates(spark):

@@ -37,7 +37,7 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """(vec_id, vector) with floor(scale * x), as far as a long reaches, for each component x of `embedding`.
 
     Rows without an id, and vectors that are null or hold a null or non-finite component, take no part. Of rows that
-    share an id, the greatest vector counts.
+    share an id, the greatest vector counts. Other columns are ignored, and an empty table gives no rows.
     """
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     usable = one_row_per_id(embeddings.select("vec_id", "embedding").where(is_finite), "vec_id", "embedding")
