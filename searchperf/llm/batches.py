@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 # Tasks take texts in chunks of about this size, which bounds their working memory whatever Spark's batch size.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -51,8 +51,8 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
     """The rows of `batches` in chunks, by the size of one column."""
     for batch in batches:
         yield from (batch[rows] for rows in chunk_slices(batch[column]))
-    # The worker lives on, and the next task may need its memory outside Arrow.
-    pa.default_memory_pool().release_unused()
+        # Arrow would keep what it has freed, on top of what numpy and the worker's later tasks need.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_values(column: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:

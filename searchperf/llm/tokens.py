@@ -22,7 +22,7 @@ from searchperf.llm.documents import texts_by_id
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHE_BYTES = 32 << 20
+_MAX_CACHE_BYTES = 12 << 20
 
 # Latin and Cyrillic letters that Unicode normalisation leaves alone and that have one lower-case letter each.
 _PLAIN_WORD = "[A-Za-zÀ-ÖØ-öø-įı-žА-я]+"
