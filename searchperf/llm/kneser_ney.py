@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from searchperf.llm.batches import chunks, offsets_of, places_within, run_offsets, use_small_batches
 from searchperf.operators.membership import single_bit
-from searchperf.session import materialize
+from searchperf.session import discarding_intermediates, materialize, scratch_path
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -58,10 +58,19 @@ def train(texts: DataFrame, order: int = 3, max_vocabulary: int = 1 << 19) -> Mo
     """
     if not 2 <= order <= 5:
         raise ValueError(f"the order must be from 2 to 5, not {order}")
+    spark, path = texts.sparkSession, scratch_path(texts.sparkSession, "model-weights")
+    with discarding_intermediates(spark):
+        texts = materialize(texts.select(F.coalesce("text", F.lit("")).alias("text")), "training-texts")
+        capacity = (1 << _bits_per_word(order)) - _FIRST_WORD
+        vocabulary, left_out = _most_frequent_words(texts, min(max_vocabulary, capacity))
+        words = spark.sparkContext.broadcast(vocabulary)
+        _estimate(texts, words, left_out, order).write.parquet(path, compression="zstd")
+    return Model(order, words, spark.read.parquet(path))
+
+
+def _estimate(texts: DataFrame, words: Broadcast, left_out: int, order: int) -> DataFrame:
+    """The weights of a model whose vocabulary lacks `left_out` of the texts' words, from the shortest n-grams up."""
     spark, bits = texts.sparkSession, _bits_per_word(order)
-    texts = materialize(texts.select(F.coalesce("text", F.lit("")).alias("text")), "training-texts")
-    vocabulary, left_out = _most_frequent_words(texts, min(max_vocabulary, (1 << bits) - _FIRST_WORD))
-    words = spark.sparkContext.broadcast(vocabulary)
 
     def longest_grams(batches: Batches) -> Batches:
         for chunk in chunks(batches):
@@ -73,7 +82,7 @@ def train(texts: DataFrame, order: int = 3, max_vocabulary: int = 1 << 19) -> Mo
         continuations = counts[0].groupBy((F.col("gram") % (1 << bits * length)).alias("gram")).count()
         counts.insert(0, materialize(continuations, "counts"))
 
-    uniform = 1 / (len(vocabulary) + 2)
+    uniform = 1 / (len(words.value) + 2)
     constants = spark.createDataFrame(pa.table({"gram": [0, _UNKNOWN], "factor": [uniform, 1 / (left_out + 1)]}))
     weights, shorter = [constants.select("gram", _weight(F.col("factor")))], None
     for length, own in enumerate(counts, 1):
@@ -83,12 +92,12 @@ def train(texts: DataFrame, order: int = 3, max_vocabulary: int = 1 << 19) -> Mo
         else:
             grams = grams.withColumn("suffix", F.col("gram") % (1 << bits * (length - 1))).join(shorter, "suffix")
         backed_off = F.col("backoff") * F.col("lower")
-        probability = F.col("kept") / F.col("total") + backed_off
+        probability = F.col("kept") + backed_off
         level = grams.select("gram", _weight(probability / backed_off), probability.alias("lower"))
         level = materialize(level if length < order else level.drop("lower"), "grams")
         shorter = level.drop("weight").withColumnRenamed("gram", "suffix")
         weights += [level.select("gram", "weight"), contexts.select("context", _weight(F.col("backoff")))]
-    return Model(order, words, reduce(DataFrame.union, weights))
+    return reduce(DataFrame.union, weights)
 
 
 def log_probabilities(texts: DataFrame, model: Model) -> DataFrame:
@@ -141,7 +150,7 @@ def _most_frequent_words(texts: DataFrame, limit: int) -> tuple[pa.Array, int]:
 
 
 def _discounted(counts: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
-    """The n-grams with the count that each has `kept`, and their contexts with `total` count and `backoff` share."""
+    """The n-grams with the share that each has `kept`, and their contexts with the `backoff` share of the rest."""
     amounts = discounts(dict(counts.where("count <= 4").groupBy("count").agg(F.count("*")).collect()))
     tier = F.least("count", F.lit(3)).cast("int")
     counts = counts.withColumn("context", F.shiftright("gram", bits))
@@ -149,7 +158,7 @@ def _discounted(counts: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
     contexts = counts.groupBy("context").agg(F.sum("count").alias("total"), (taken / F.sum("count")).alias("backoff"))
     contexts = materialize(contexts, "contexts")
     kept = F.col("count") - F.element_at(F.lit(list(amounts)), tier)
-    return counts.join(contexts, "context").withColumn("kept", kept), contexts
+    return counts.join(contexts, "context").withColumn("kept", kept / F.col("total")), contexts
 
 
 def _word_ids(texts: pa.Array, vocabulary: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
