@@ -152,13 +152,13 @@ def loading(
 ) -> Iterator[DataFrame]:
     """The transaction of a load of the pages whose headers are in `read`. Gives their facts for the block to store.
 
-    The records that a load cannot use are then quarantined, with their page and offset.
+    The records that a load cannot use are quarantined meanwhile, with their page and offset.
     """
     timed = distinct_pages(pages, read).withColumn("insert_time_japan", insert_time)
     facts, rejected = figures_and_rejects(page_records(timed, "insert_time_japan"), [*keys, "insert_time_japan"])
-    with warehouse.transaction():
+    quarantine = partial(warehouse.append_new, QUARANTINED_RECORDS, rejected, [*PAGE_KEY, "source_row"], BY_MONTH)
+    with warehouse.transaction(), meanwhile(warehouse.spark, quarantine):
         yield facts.select(*keys, "impressions", "clicks", "avg_position", "insert_time_japan")
-        warehouse.append_new(QUARANTINED_RECORDS, rejected, [*PAGE_KEY, "source_row"], BY_MONTH)
         warehouse.configure(LAST_LOADED_SETTING, warehouse.fact_table)
 
 

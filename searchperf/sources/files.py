@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchperf.session import resolve, temporary_setting
 
@@ -105,7 +106,9 @@ def write_partitioned(
 
     A quiet date gets one file, and a busy one is spread over as many tasks as it needs.
     """
-    dealt = rows.repartitionByRange(*columns, *cluster_by) if cluster_by else rows.hint("rebalance", *columns)
+    # Ranges follow the folders' hashes, or one task would have to open the files of a whole run of quiet dates.
+    by_range = [F.xxhash64(*columns), *cluster_by]
+    dealt = rows.repartitionByRange(*by_range) if cluster_by else rows.hint("rebalance", *columns)
     arranged = dealt.sortWithinPartitions(*columns, *cluster_by)
     # Opening files dominates a small write over many dates, so it must not be merged into a single task.
     with temporary_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
