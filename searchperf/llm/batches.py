@@ -55,6 +55,14 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         pa.default_memory_pool().release_unused()
 
 
+def places_in(known: pa.Array, different: pa.Array) -> np.ndarray:
+    """Where each of some different values is in a longer array, or -1. Only the shorter needs a hash table."""
+    found = pc.index_in(known, different)
+    places = np.full(len(different), -1)
+    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    return places
+
+
 def flat_values(column: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column as one array of `dtype`, and the rows' offsets in it."""
     column = column.cast(pa.large_binary())

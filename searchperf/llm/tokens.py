@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from searchperf.llm.batches import binary_column, chunks, flat_values, use_small_batches
+from searchperf.llm.batches import binary_column, chunks, flat_values, places_in, use_small_batches
 from searchperf.llm.documents import texts_by_id
 
 ID_TYPE = np.dtype("<u4")
@@ -95,12 +95,13 @@ class TextCodec:
         if self._words.nbytes + self._ids.nbytes > _MAX_CACHE_BYTES:
             # Common words tend to be among the first that were seen.
             self._words, self._ids = (column[: len(column) // 4] for column in (self._words, self._ids))
-        known = len(self._words)
-        # A dictionary lists values in the order in which they first occur, so known words keep their places.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:].cast(pa.string()))])
-        return self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        places = places_in(self._words, coded.dictionary)
+        new_words = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words.cast(pa.string()))])
+        return self._ids.take(places[coded.indices.to_numpy()])
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Plain words go straight to the tokenizer's model, which skips most of the cost of a call."""
