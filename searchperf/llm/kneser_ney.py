@@ -25,7 +25,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchperf.llm.batches import chunks, offsets_of, places_within, run_offsets, use_small_batches
+from searchperf.llm.batches import chunks, offsets_of, places_in, places_within, run_offsets, use_small_batches
 from searchperf.operators.membership import single_bit
 from searchperf.session import discarding_intermediates, materialize, scratch_path
 
@@ -165,12 +165,14 @@ def _word_ids(texts: pa.Array, vocabulary: pa.Array, order: int) -> tuple[np.nda
     """The ids of all texts, each between `order - 1` start marks and an end mark, and the texts' offsets."""
     split = pc.ascii_split_whitespace(texts)
     is_word = pc.not_equal(split.flatten(), "")
-    places = pc.index_in(split.flatten(), vocabulary).filter(is_word).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
+    coded = split.flatten().dictionary_encode()
+    places = places_in(vocabulary, coded.dictionary)
+    words = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD)[coded.indices.filter(is_word).to_numpy()]
     sizes = np.bincount(pc.list_parent_indices(split).filter(is_word).to_numpy(), minlength=len(texts))
     offsets = offsets_of(sizes + order)
     ids = np.full(offsets[-1], _START)
     ids[offsets[1:] - 1] = _END
-    ids[np.repeat(offsets[:-1] + order - 1, sizes) + places_within(sizes)] = places + _FIRST_WORD
+    ids[np.repeat(offsets[:-1] + order - 1, sizes) + places_within(sizes)] = words
     return ids, offsets
 
 
