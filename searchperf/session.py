@@ -66,8 +66,10 @@ def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[Futur
     """Do `work` in another thread during the block, which ends only when both have ended, and fails if either does."""
     with ThreadPoolExecutor(1) as pool:
         future = pool.submit(copy_context().run, inheritable_thread_target(spark)(work))
-        yield future
-        future.result()
+        try:
+            yield future
+        finally:
+            future.result()
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
