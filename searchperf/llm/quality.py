@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchperf.llm import kneser_ney
-from searchperf.llm.documents import UNDETERMINED, sample_per_language, texts_by_id
+from searchperf.llm.documents import UNDETERMINED, texts_by_id
+from searchperf.operators.membership import sparse_join
 from searchperf.operators.ordered import with_preceding
 from searchperf.session import materialize
 
@@ -16,14 +17,15 @@ from searchperf.session import materialize
 _BINS_PER_NAT = 1000
 
 
-def train_quality_model(
-    docs: DataFrame, trusted: DataFrame | None = None, max_documents: int = 1000, order: int = 3
-) -> kneser_ney.Model:
-    """Learn from the whole texts of at most `max_documents` different documents of each non-null `lang`.
+def train_quality_model(docs: DataFrame, trusted: DataFrame | None = None, *, order: int = 3) -> kneser_ney.Model:
+    """Learn from the whole text of every document whose doc_id is in `trusted`, or of all if that isn't given.
 
-    They are chosen among those whose doc_id is in `trusted`, or among all if that isn't given.
+    Copies of a text count once in each language. Texts without a letter or with a null `lang` are no examples.
     """
-    return kneser_ney.train(sample_per_language(docs, max_documents, trusted), order)
+    if trusted is not None:
+        docs = sparse_join(docs.select("doc_id", "lang", "text"), trusted.select("doc_id"), ["doc_id"], "left_semi")
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    return kneser_ney.train(usable.select("lang", F.make_valid_utf8("text").alias("text")).distinct(), order)
 
 
 def classify_quality(docs: DataFrame, model: kneser_ney.Model, keep_quantile: float = 0.9) -> DataFrame:

@@ -71,6 +71,36 @@ def test_joined_weights_give_the_recursive_probability(documents, monkeypatch, o
     assert [row.log_probability for row in scored] == pytest.approx(expected, abs=1e-3)
 
 
+@pytest.mark.parametrize("order, listed_words", [(2, 10), (3, 0), (3, 10), (4, 10), (5, 1000)])
+def test_rare_words_keep_their_own_counts(documents, monkeypatch, order, listed_words):
+    monkeypatch.setattr(kneser_ney, "_LISTED_WORDS", listed_words)
+    monkeypatch.setattr(kneser_ney, "_WEIGHTS_PER_SHARD", 1000)
+    monkeypatch.setattr(kneser_ney, "_WORDS_PER_JOIN_TASK", 500)
+    rng = random.Random(order)
+    training = [" ".join(f"rare{number}" for number in range(5000)), "", *(zipf_text(rng) for _ in range(150))]
+    plain = PlainModel(training, order, 10**9)
+
+    texts = [*ODD_TEXTS, *training[:5], *(zipf_text(rng) for _ in range(60))]
+    model = kneser_ney.train(documents(enumerate(training)), order)
+    docs = documents([((number - 30) << 55, text) for number, text in enumerate(texts)])
+    scored = kneser_ney.log_probabilities(texts_by_id(docs), model).orderBy("doc_id").collect()
+    expected = [plain.log_probability(text or "") / len(plain.grams(text or "")) for text in texts]
+    assert [row.log_probability / row.n_tokens for row in scored] == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("trusted_count", [1300, None])
+def test_every_trusted_document_is_learned(documents, trusted_count):
+    rng = random.Random(7)
+    texts = [f"text{number} {zipf_text(rng)}" for number in range(1500)]
+    plain = PlainModel(texts[:trusted_count], 3, 10**9)
+
+    docs = documents([(-1, texts[0]), *enumerate(texts)])
+    trusted = None if trusted_count is None else docs.where(f"doc_id < {trusted_count}")
+    judged = quality.classify_quality(docs, quality.train_quality_model(docs, trusted)).orderBy("doc_id").collect()
+    expected = [math.exp(-plain.log_probability(text) / len(plain.grams(text))) for text in [texts[0], *texts]]
+    assert [row.perplexity for row in judged] == pytest.approx(expected, rel=1e-5)
+
+
 def test_junk_goes_and_clean_documents_stay(spark, sample_dir, sample_documents):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     model = quality.train_quality_model(sample_documents.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id"))
