@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from searchperf.llm import kneser_ney, quality
@@ -101,6 +102,17 @@ def test_every_trusted_document_is_learned(documents, trusted_count):
     assert [row.perplexity for row in judged] == pytest.approx(expected, rel=1e-5)
 
 
+def test_looking_up_words_takes_no_work_for_each_listed_word(documents):
+    listed = 50_000
+    vocabulary = kneser_ney.train(documents({0: " ".join(f"w{number}" for number in range(listed))})).words.value
+    texts, pool = pa.array(["w0 w1 w0"]), pa.default_memory_pool()
+    allocated = pool.total_bytes_allocated()
+    ids, _ = kneser_ney._word_ids(texts, vocabulary, 2)
+    assert pool.total_bytes_allocated() - allocated < listed / 10
+    first = kneser_ney._FIRST_WORD
+    assert ids.tolist() == [kneser_ney._START, first, first + 1, first, kneser_ney._END]
+
+
 def test_junk_goes_and_clean_documents_stay(spark, sample_dir, sample_documents):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     model = quality.train_quality_model(sample_documents.join(labels.where("quality = 1 AND doc_id % 2 = 0"), "doc_id"))
