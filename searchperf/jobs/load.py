Find and merge the stored rows of fact_upsert once

Symptom: fact_upsert scanned the fact table four times and shuffled both the stored rows and the updates twice.
Evidence: On 0.08 GB it read 15,449,539 rows and shuffled 686 MB in 24 exchanges. Each of the merge's two joins looked up the stored site-days for itself, and the rewrite searched for them a third time.
Fix: Count the stored site-days once from two columns, use that list for the merge and the rewrite, and merge in one pass over both sides. If a stored site-day exceeds a million rows, the merge keeps the joins, which can split a hot key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1074 -> 868 s, shuffle 4.77 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.54 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 510 -> 510 MB; at 6 GB of input CPU 3949 -> 3016 s, shuffle 48.91 -> 25.67 GB, spill 0.00 -> 0.00 GB, read 23.28 -> 18.61 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 655 -> 411 MB; with hot keys, at 1 GB of input CPU 935 -> 905 s, shuffle 4.00 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.32 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 440 -> 440 MB.

@@ -47,6 +47,9 @@ RUN_OUTCOMES = "run_outcomes"
 QUARANTINED_RECORDS = "quarantined_records"
 APPENDED_PAGES = "appended_pages"
 
+# About the 64 MB of a shuffle that Spark gives to one task.
+_ROWS_PER_TASK = 1_000_000
+
 
 def run_scheduled(
     warehouse: Warehouse, pages: DataFrame, run_time: datetime, pruning_rule: PruningRule = keep_latest
@@ -230,8 +233,12 @@ def upsert_facts(warehouse: Warehouse, pages: DataFrame, run_time: datetime) ->
     chains = materialize(follow_chains(page_headers(pages)), "chains")
     with loading(warehouse, pages, chains, civil(run_time)) as updates:
         days = materialize(updates.select(SITE_DAY).distinct(), "updated-days")
-        stored = warehouse.read_touched(warehouse.fact_table, days).join(days, SITE_DAY, "left_semi")
-        merged = materialize(merge_by_key(stored, updates), "merged-facts")
-        warehouse.replace_rows(warehouse.fact_table, days, merged)
+        # Two small columns tell which partitions have rows to merge, and how many rows a key can have at most.
+        sizes = warehouse.read_touched(warehouse.fact_table, days).groupBy(SITE_DAY).count()
+        stored_days = materialize(sizes.join(days, SITE_DAY, "left_semi"), "stored-days")
+        has_small_keys = stored_days.where(F.col("count") > _ROWS_PER_TASK).isEmpty()
+        stored = warehouse.read_touched(warehouse.fact_table, stored_days).join(stored_days, SITE_DAY, "left_semi")
+        merged = materialize(merge_by_key(stored, updates, has_small_keys), "merged-facts")
+        warehouse.replace_rows(warehouse.fact_table, stored_days.select(SITE_DAY), merged, are_keys_stored=True)
         _catch_up_log(warehouse, chains, run_time)
     return merged

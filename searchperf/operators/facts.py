@@ -1,9 +1,9 @@
 """Operators on fact rows: counting, removing copies, merging and comparing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchperf.functions.measures import or_zero, totals
+from searchperf.functions.measures import are_known, or_zero, totals
 from searchperf.operators.progress import dated
 from searchperf.schemas import FACT, FACT_KEY, SITE_DAY
 
@@ -46,8 +46,18 @@ def consolidated(facts: DataFrame) -> DataFrame:
     )
 
 
-def merge_by_key(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each update replaces all stored rows with its key; `action` says what happened to every row."""
+def merge_by_key(stored: DataFrame, updates: DataFrame, has_small_keys: bool = False) -> DataFrame:
+    """Each update replaces all stored rows with its key; `action` says what happened to every row.
+
+    If the rows of every key are known to fit in a task, `has_small_keys` has both sides read and shuffled once.
+    Otherwise they are read twice, by joins that can split a hot key. A key with a null matches nothing.
+    """
+    if has_small_keys:
+        both = stored.withColumn("is_update", F.lit(False)).unionByName(updates.withColumn("is_update", F.lit(True)))
+        is_update, same_key = F.col("is_update"), Window.partitionBy(FACT_KEY)
+        matches = are_known(*FACT_KEY) & F.bool_or(is_update).over(same_key) & F.bool_or(~is_update).over(same_key)
+        action = F.when(is_update & matches, "updated").when(is_update, "inserted").when(~matches, "kept")
+        return both.withColumn("action", action).where(are_known("action")).drop("is_update")
     known = stored.select(FACT_KEY).distinct().withColumn("action", F.lit("updated"))
     applied = updates.join(known, FACT_KEY, "left").fillna({"action": "inserted"})
     kept = stored.join(updates, FACT_KEY, "left_anti").withColumn("action", F.lit("kept"))

@@ -290,16 +290,18 @@ class Warehouse:
             self._rewrite_partitions(name, self._touched_partitions(name, touched), change)
             self._merge_crowded(name)
 
-    def replace_rows(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_rows(self, name: str, keys: DataFrame, rows: DataFrame, are_keys_stored: bool = False) -> None:
         """Delete the rows that match a row of `keys` in all its columns, and add `rows` in their place.
 
         Only partitions that really hold such a row are rewritten, so loading something new is a plain append.
+        If every key is known to match, `are_keys_stored` spares the scan that looks for these partitions.
         """
 
         def change(stored: DataFrame) -> DataFrame:
             return stored.join(keys, keys.columns, "left_anti").unionByName(rows.select(stored.columns))
 
-        self.rewrite(name, self.read_touched(name, keys).join(keys, keys.columns, "left_semi"), change)
+        matching = keys if are_keys_stored else self.read_touched(name, keys).join(keys, keys.columns, "left_semi")
+        self.rewrite(name, matching, change)
 
     def compact(self, name: str) -> None:
         """Rewrite each partition that appends have spread over several folders."""

@@ -1,13 +1,15 @@
 """What the loads store besides their result, and that a stop or a rerun never stores anything twice."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from searchperf.jobs import ingest, load, migration, recovery, reports
+from searchperf.operators.facts import merge_by_key
 from searchperf.operators.pages import distinct_pages, page_records
-from searchperf.schemas import PAGE, PROGRESS
+from searchperf.schemas import FACT, PAGE, PROGRESS
 from searchperf.sources.snapshot import read_table, working_copy
 from tests.helpers import bag, folder_names, reopened, stopping_before_write_to
 from tests.made_up import DUE, RUN_TIME, fact, page, record, site, write_snapshot
@@ -172,6 +174,41 @@ def test_a_resume_adds_nothing_that_a_reload_or_an_upsert_has_stored(scene, fram
     assert bag(stored, "query") == {(query,): 1 for query in "abcde"}
 
 
+@pytest.mark.parametrize("has_small_keys", [False, True])
+def test_a_merge_replaces_all_rows_of_a_key_keeps_other_repeats_and_matches_no_null(frame, has_small_keys):
+    keyless = [fact(None), fact(url=None), fact(day=None), fact(site_id=None)]
+    replaced, kept = [fact(), fact(), fact(clicks=None), fact("", "")], [fact("Tea"), *keyless] * 2
+    updated, inserted = [fact(clicks=5), fact("", "")], [fact("new"), fact("new"), *keyless]
+
+    def merged(stored: list[tuple], updates: list[tuple]) -> Counter:
+        return bag(merge_by_key(frame(stored, FACT), frame(updates, FACT), has_small_keys))
+
+    def labelled(**actions: list[tuple]) -> Counter:
+        return Counter((*row, action) for action, rows in actions.items() for row in rows)
+
+    assert merged(replaced + kept, updated + inserted) == labelled(kept=kept, updated=updated, inserted=inserted)
+    assert merged(kept, []) == labelled(kept=kept)
+    assert merged([], inserted) == labelled(inserted=inserted)
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 100])
+def test_an_upsert_rewrites_only_the_dates_with_stored_rows_to_merge(scene, frame, monkeypatch, rows_per_task):
+    monkeypatch.setattr(load, "_ROWS_PER_TASK", rows_per_task)
+    warehouse, pages = scene
+    warehouse.append("search_fact", frame([fact(site_id=4), fact(site_id=4, day=DAY_BEFORE)], FACT))
+    before = set(warehouse.read("search_fact").inputFiles())
+    assert bag(load.upsert_facts(warehouse, pages, RUN_TIME), "action") == {
+        ("kept",): 1,
+        ("updated",): 2,
+        ("inserted",): 6,
+    }
+    stored = reopened(warehouse).read("search_fact")
+    (rewritten,) = before - set(stored.inputFiles())
+    assert f"data_date={DAY_BEFORE}" in rewritten
+    untouched = [fact(site_id=3), fact(site_id=4), fact(site_id=4, day=DAY_BEFORE)]
+    assert bag(stored.where("site_id > 2")) == dict.fromkeys(untouched, 1) and stored.count() == 9 + 3
+
+
 def test_a_second_rebuild_cannot_throw_away_the_progress_of_a_load(scene):
     warehouse, pages = scene
     migration.rebuild_progress(warehouse)

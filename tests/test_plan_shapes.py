@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from searchperf.catalogue import named_queries
+from searchperf.jobs import load
 from tests.made_up import DUE
 
 QUERIES = named_queries()
@@ -89,6 +90,17 @@ def test_a_load_explodes_its_records_once_and_filters_pages_before_their_shuffle
     assert re.search(r"Exchange \(\d+\)\n[ :]+\+- BroadcastHashJoin LeftSemi", plan)
 
 
+def test_an_upsert_merges_from_one_scan_of_each_side(plan_of):
+    (plan,) = [plan for plan in plan_of("fact_upsert").split("== Physical Plan ==") if "inserted" in plan]
+    assert len(re.findall("ReadSchema: .*query", plan)) == 2
+
+
+def test_an_upsert_gathers_no_key_in_one_task_if_a_stored_site_day_is_large(plan_of, monkeypatch):
+    monkeypatch.setattr(load, "_ROWS_PER_TASK", 1)
+    (plan,) = [plan for plan in plan_of("fact_upsert").split("== Physical Plan ==") if "inserted" in plan]
+    assert "Window" not in plan
+
+
 def test_the_pruning_preview_scans_the_log_once(plan_of):
     assert plan_of("cleanup_preview").count("ReadSchema") == 1
 
