Search for overlapping_pages on numbers instead of text

Symptom: overlapping_pages shuffled several times its input, as every step of the search carried whole urls and queries.
Evidence: On 0.05 GB it wrote 288 MB of shuffle and read 424 MB. The 67 MB of distinct links were fetched three times.
Fix: Store the distinct links once, number the pages and queries as they are counted, search on the numbers, and join the urls back to the pairs found. The search gives a task fewer bytes, so that its narrower rows don't raise memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 668 -> 538 s, shuffle 2.93 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.16 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1964 -> 1484 s, shuffle 17.53 -> 12.42 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 6.90 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 802 -> 698 s, shuffle 4.47 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.38 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -5,6 +5,9 @@ queries from the rarest to the most common. Two pages that share enough must fir
 many still to come on both lists, so only the heads of the lists are joined (prefix and position filters:
 Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). A page's most
 common query is never joined on, and no pair is missed.
+
+Urls and queries are long, so they are numbered once they are counted. The search shuffles only these numbers, and
+the pairs that it finds get their urls back at the end.
 """
 
 from fractions import Fraction
@@ -16,58 +19,80 @@ from searchperf.operators.groups import join_per_group
 from searchperf.operators.ordered import with_preceding
 from searchperf.operators.pages import is_usable
 from searchperf.schemas import SITE_PAGE, SITE_QUERY
-from searchperf.session import materialize
+from searchperf.session import materialize, smaller_tasks
 
 _LINKS_PER_SLICE = 100_000
 _PAGES_PER_BLOCK = 500
 
+# A url and a query take about this many times the bytes of their numbers.
+_TEXT_TO_NUMBER_BYTES = 4
+
 
 def similar_pages(facts: DataFrame, min_overlap: Fraction = Fraction(1, 5), min_shared: int = 2) -> DataFrame:
     """All pairs of a site's pages with `min_shared` queries in common that make up `min_overlap` of theirs."""
-    links = materialize(_shared_links(facts), "shared-links")
+    links, pages = _shared_links(facts, min_shared)
+    with smaller_tasks(facts.sparkSession, _TEXT_TO_NUMBER_BYTES):
+        pairs = materialize(_similar_pairs(links, min_overlap, min_shared), "similar-pairs")
+    named = pairs.join(pages.alias("a"), F.col("smaller") == F.col("a.page_no"))
+    return named.join(pages.alias("b"), F.col("larger") == F.col("b.page_no")).select(
+        "a.site_id",
+        F.least("a.url", "b.url").alias("url_a"),
+        F.greatest("a.url", "b.url").alias("url_b"),
+        "shared_queries",
+        "all_queries",
+        (F.col("shared_queries") / F.col("all_queries")).alias("overlap"),
+    )
+
+
+def _similar_pairs(links: DataFrame, min_overlap: Fraction, min_shared: int) -> DataFrame:
+    """The qualifying pairs of page numbers (smaller, larger), with the sizes of their intersection and union."""
     pairs = _candidates(_with_remaining(links), min_overlap, min_shared)
-    of_smaller = links.select(*SITE_QUERY, F.col("url").alias("smaller"))
-    of_larger = links.select(*SITE_QUERY, F.col("url").alias("larger"))
+    of_smaller = links.select("query_no", F.col("page_no").alias("smaller"))
+    of_larger = links.select("query_no", F.col("page_no").alias("larger"))
     counted = (
-        pairs.join(of_smaller, ["site_id", "smaller"])
-        .join(of_larger, [*SITE_QUERY, "larger"], "left_semi")
+        pairs.join(of_smaller, "smaller")
+        .join(of_larger, ["query_no", "larger"], "left_semi")
         .groupBy(pairs.columns)
         .agg(F.count("*").alias("shared_queries"))
     )
     shared = F.col("shared_queries")
     either = F.col("sizes") - shared
-    return counted.where((shared >= min_shared) & _reaches(shared, min_overlap, either)).select(
-        "site_id",
-        F.least("smaller", "larger").alias("url_a"),
-        F.greatest("smaller", "larger").alias("url_b"),
-        shared,
-        either.alias("all_queries"),
-        (shared / either).alias("overlap"),
-    )
+    similar = counted.where((shared >= min_shared) & _reaches(shared, min_overlap, either))
+    return similar.select("smaller", "larger", shared, either.alias("all_queries"))
 
 
 def _reaches(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _shared_links(facts: DataFrame) -> DataFrame:
-    """The links of queries with several pages, with the query's number of `pages` and the page's `size`."""
-    links = facts.where(is_usable()).select(*SITE_QUERY, "url").distinct()
+def _numbered(rows: DataFrame, name: str, label: str) -> DataFrame:
+    """Add a unique number. It depends on the order of rows, so they are stored for all steps to see the same."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), label)
+
+
+def _shared_links(facts: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """The links that a pair can share, with the query's number of `pages` and the page's `size`, and the pages.
+
+    A link is a `query_no` and a `page_no`. Sites have no numbers in common, so links need no site.
+    """
+    links = materialize(facts.where(is_usable()).select(*SITE_QUERY, "url").distinct(), "links")
     queries = links.groupBy(SITE_QUERY).agg(F.count("*").alias("pages")).where(F.col("pages") > 1)
-    sizes = links.groupBy(SITE_PAGE).agg(F.count("*").alias("size"))
-    return join_per_group(join_per_group(links, queries, SITE_QUERY), sizes, SITE_PAGE)
+    pages = links.groupBy(SITE_PAGE).agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    queries, pages = _numbered(queries, "query_no", "queries"), _numbered(pages, "page_no", "pages")
+    shared = join_per_group(join_per_group(links, queries, SITE_QUERY), pages, SITE_PAGE)
+    return materialize(shared.select("query_no", "page_no", "pages", "size"), "shared-links"), pages
 
 
 def _with_remaining(links: DataFrame) -> DataFrame:
     """Add how many links are left on the page's list from each link on."""
     # Equally common queries are ordered by hash, so a huge page can be sliced by ranges of the hash.
-    spread = F.hash("query") / 2.0**32 + 0.5
+    spread = F.hash("query_no") / 2.0**32 + 0.5
     part = F.floor(spread * F.ceil(F.col("size") / _LINKS_PER_SLICE))
     listed = with_preceding(
         links,
-        SITE_PAGE,
+        ["page_no"],
         bucket=F.struct("pages", part.alias("part")),
-        order=[spread, "query"],
+        order=[spread, "query_no"],
         sums={"before": F.lit(1)},
         totals={"listed": F.lit(1)},
     )
@@ -80,20 +105,20 @@ def _candidates(links: DataFrame, min_overlap: Fraction, min_shared: int) -> Dat
     of_both = min_overlap / (1 + min_overlap)
     remaining, size = F.col("remaining"), F.col("size")
     heads = links.where((remaining >= min_shared) & _reaches(remaining, min_overlap, size))
-    heads = materialize(heads.select(*SITE_QUERY, "size", "url", "remaining"), "list-heads")
+    heads = materialize(heads.select("query_no", "size", "page_no", "remaining"), "list-heads")
 
     # A query that many lists begin with is joined block by block, so that its pairs spread over tasks.
-    blocks = heads.groupBy(SITE_QUERY).agg(F.ceil(F.count("*") / _PAGES_PER_BLOCK).alias("blocks"))
-    heads = join_per_group(heads, blocks, SITE_QUERY)
-    page = F.struct("size", "url", "remaining")
-    larger = heads.select(*SITE_QUERY, page.alias("b"), F.pmod(F.xxhash64("url"), "blocks").alias("block"))
+    blocks = heads.groupBy("query_no").agg(F.ceil(F.count("*") / _PAGES_PER_BLOCK).alias("blocks"))
+    heads = join_per_group(heads, blocks, ["query_no"])
+    page = F.struct("size", "page_no", "remaining")
+    larger = heads.select("query_no", page.alias("b"), F.pmod(F.xxhash64("page_no"), "blocks").alias("block"))
     smaller = heads.where(_reaches(remaining, 2 * of_both, size)).select(
-        *SITE_QUERY, page.alias("a"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+        "query_no", page.alias("a"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     )
     sizes = F.col("a.size") + F.col("b.size")
     return (
-        smaller.join(larger, [*SITE_QUERY, "block"])
+        smaller.join(larger, ["query_no", "block"])
         .where((F.col("a") < F.col("b")) & _reaches(F.least("a.remaining", "b.remaining"), of_both, sizes))
-        .select("site_id", F.col("a.url").alias("smaller"), F.col("b.url").alias("larger"), sizes.alias("sizes"))
+        .select(F.col("a.page_no").alias("smaller"), F.col("b.page_no").alias("larger"), sizes.alias("sizes"))
         .distinct()
     )

@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 
 from py4j.java_gateway import JavaObject
@@ -28,6 +28,12 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+)
+
 _intermediates: ContextVar[list[str] | None] = ContextVar("intermediates", default=None)
 
 # By session and setting: its own value, followed by those of the blocks that are changing it.
@@ -61,6 +67,16 @@ def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Itera
                 del _setting_values[id(spark), name]
 
 
+@contextmanager
+def smaller_tasks(spark: SparkSession, divisor: int) -> Iterator[None]:
+    """Within the block, divide the bytes that Spark gives to a task. Of very narrow rows, it would get too many."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with ExitStack() as settings:
+        for name in _TASK_SIZE_SETTINGS:
+            settings.enter_context(temporary_setting(spark, name, max(1, as_bytes(spark.conf.get(name)) // divisor)))
+        yield
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[Future]:
     """Do `work` in another thread during the block, which ends only when both have ended, and fails if either does."""

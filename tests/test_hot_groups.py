@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from searchperf.audits import calls
 from searchperf.operators.groups import join_per_group, split_by_group_size
 from searchperf.operators.membership import sparse_join, split_by_membership
+from searchperf.session import smaller_tasks
 from searchperf.sources.warehouse import BY_DATE, CLUSTERED, Warehouse
 from tests.helpers import bag
 from tests.made_up import DUE
@@ -49,6 +50,18 @@ def test_a_busy_date_is_written_by_several_tasks_and_a_quiet_one_by_one(skewed,
     assert files[f"data_date={DUE}"] >= 4 and min(files.values()) == 1
 
 
+def test_tasks_are_smaller_only_within_the_block(skewed):
+    def tasks() -> int:
+        return skewed.repartition("value").rdd.getNumPartitions()
+
+    skewed.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    skewed.sparkSession.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k")
+    usual = tasks()
+    with smaller_tasks(skewed.sparkSession, 4):
+        assert tasks() > 2 * usual
+    assert tasks() == usual
+
+
 def test_only_groups_above_the_limit_are_set_apart(skewed):
     small, large = split_by_group_size(skewed, ["key"], ROWS // 3 - 1)
     assert (small.count(), large.count()) == (ROWS * 2 // 3, ROWS // 3)

@@ -55,6 +55,15 @@ def test_no_overlapping_pair_is_missed_when_pages_and_queries_are_split(frame, m
     assert bag(found, "url_a", "url_b", "shared_queries", "all_queries") == dict.fromkeys(expected, 1)
 
 
+def test_overlap_ignores_repeats_and_rows_without_a_key_and_keeps_sites_apart(frame):
+    shown = [fact(query, url) for query in ("", "tea", None) for url in ("", "b", None)]
+    elsewhere = [fact(query, url, site_id=None) for query in ("", "tea") for url in "ab"]
+    elsewhere += [fact(query, "c", site_id=2) for query in ("", "tea")] + [fact("tea", "b", site_id=2)]
+    facts = frame([*shown, *shown, fact("Tea", "b", day=None), *elsewhere], FACT)
+    assert bag(overlap.similar_pages(facts)) == {(1, "", "b", 2, 3, 2 / 3): 1}
+    assert overlap.similar_pages(frame([], FACT)).isEmpty()
+
+
 def test_a_query_on_every_page_does_not_pair_them_all(spark):
     """Pairing these 60,000 pages through their common query would make 1.8 billion rows."""
     queries = F.array(F.lit("brand"), F.format_string("twin %d", F.floor(F.col("id") / 2)))

@@ -105,5 +105,11 @@ def test_the_pruning_preview_scans_the_log_once(plan_of):
     assert plan_of("cleanup_preview").count("ReadSchema") == 1
 
 
+def test_the_search_for_overlapping_pages_reads_no_text(plan_of):
+    plans = plan_of("overlapping_pages").split("== Physical Plan ==")
+    schemas = re.findall("ReadSchema: .*", "".join(plan for plan in plans if "remaining" in plan))
+    assert schemas and not any("string" in schema for schema in schemas)
+
+
 def test_topics_need_no_python(plan_of):
     assert not re.search("Arrow|Python|Pandas", plan_of("topic_clusters"))
