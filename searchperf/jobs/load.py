@@ -21,6 +21,7 @@ from searchperf.jobs.migration import LAST_LOADED_SETTING, PROGRESS_LOG
 from searchperf.operators.aggregate import PAGE_FACT_KEY, figures_and_rejects
 from searchperf.operators.chains import closed_days, follow_chains
 from searchperf.operators.facts import merge_by_key
+from searchperf.operators.groups import ROWS_PER_TASK
 from searchperf.operators.pages import (
     distinct_pages,
     is_closing,
@@ -47,9 +48,6 @@ RUN_OUTCOMES = "run_outcomes"
 QUARANTINED_RECORDS = "quarantined_records"
 APPENDED_PAGES = "appended_pages"
 
-# About the 64 MB of a shuffle that Spark gives to one task.
-_ROWS_PER_TASK = 1_000_000
-
 
 def run_scheduled(
     warehouse: Warehouse, pages: DataFrame, run_time: datetime, pruning_rule: PruningRule = keep_latest
@@ -236,7 +234,7 @@ def upsert_facts(warehouse: Warehouse, pages: DataFrame, run_time: datetime) ->
         # Two small columns tell which partitions have rows to merge, and how many rows a key can have at most.
         sizes = warehouse.read_touched(warehouse.fact_table, days).groupBy(SITE_DAY).count()
         stored_days = materialize(sizes.join(days, SITE_DAY, "left_semi"), "stored-days")
-        has_small_keys = stored_days.where(F.col("count") > _ROWS_PER_TASK).isEmpty()
+        has_small_keys = stored_days.where(F.col("count") > ROWS_PER_TASK).isEmpty()
         stored = warehouse.read_touched(warehouse.fact_table, stored_days).join(stored_days, SITE_DAY, "left_semi")
         merged = materialize(merge_by_key(stored, updates, has_small_keys), "merged-facts")
         warehouse.replace_rows(warehouse.fact_table, stored_days.select(SITE_DAY), merged, are_keys_stored=True)

Shuffle the rows of fact_deduplicate once

Symptom: fact_deduplicate shuffled every fact row three times: to find copies, to gather dates for the write, and again for the returned rows.
Evidence: On 0.05 GB it wrote and read 430 MB of shuffle, in three exchanges of about 143 MB.
Fix: Deal the rows into ranges of partition and key, which brings both copies and dates together, and store that result once for the table and the caller. Site-days of over a million rows still combine copies before the shuffle, and clustered tables still cut their own ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 563 -> 597 s, shuffle 4.86 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 2.43 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 2500 -> 1855 s, shuffle 29.16 -> 8.01 GB, spill 0.65 -> 0.25 GB, read 5.74 -> 14.93 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 1141 -> 1040 MB; with hot keys, at 1 GB of input CPU 582 -> 637 s, shuffle 4.76 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 2.40 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchperf.operators.facts import consolidated, without_copies
+from searchperf.operators.groups import ROWS_PER_TASK, split_by_group_size
 from searchperf.operators.pages import is_usable
 from searchperf.operators.progress import last_written, merge_by_date
 from searchperf.operators.pruning import RETENTION, PruningRule, keep_latest
-from searchperf.schemas import SITE_DEFAULTS, SITES
-from searchperf.sources.warehouse import BY_DATE, SITE_BUCKETS_SETTING, Warehouse
+from searchperf.schemas import FACT_KEY, SITE_DEFAULTS, SITES
+from searchperf.session import materialize, shuffle_partitions
+from searchperf.sources.warehouse import BY_DATE, SITE_BUCKETS_SETTING, Layout, Warehouse
 
 CONSOLIDATED_FACTS = "consolidated_facts"
 QUARANTINED_FACTS = "quarantined_facts"
@@ -49,11 +51,28 @@ def upsert_progress(warehouse: Warehouse, target: str = "progress_v2") -> DataFr
 
 def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     """Remove the copies that retries and restarts appended. Returns the rows left and how often each stood."""
-    distinct = without_copies(warehouse.read(warehouse.fact_table, full_scan=True))
-    warehouse.replace(warehouse.fact_table, distinct)
+    facts = warehouse.read(warehouse.fact_table, full_scan=True)
+    layout = warehouse.layout(warehouse.fact_table)
+    # A clustered write has to cut its own ranges, and an unpartitioned one has no shuffle to spare.
+    is_dealt = bool(layout.date_column) and not layout.cluster_by
+    distinct = materialize(_dealt_without_copies(facts, layout) if is_dealt else without_copies(facts), "distinct")
+    warehouse.replace(warehouse.fact_table, distinct, is_dealt=is_dealt)
     return distinct
 
 
+def _dealt_without_copies(facts: DataFrame, layout: Layout) -> DataFrame:
+    """`without_copies`, with each partition's rows together. Copies share a partition, so one shuffle does both."""
+    facts = facts.withColumn("partition", F.xxhash64(*map(F.expr, layout.folder_columns.values())))
+    # Both halves of the aggregate run in one task, so a task gets half the usual rows.
+    tasks, order = 2 * shuffle_partitions(facts.sparkSession), ["partition", *FACT_KEY]
+    small, large = split_by_group_size(facts, ["partition", "site_id"], ROWS_PER_TASK)
+    distinct = without_copies(small.repartitionByRange(tasks, *order), "partition")
+    if large is not None:
+        # These site-days could hold more copies of a row than fit in a task, so copies are combined first.
+        distinct = distinct.unionByName(without_copies(large, "partition").repartitionByRange(*order))
+    return distinct.drop("partition")
+
+
 def consolidate_facts(warehouse: Warehouse, target: str = CONSOLIDATED_FACTS) -> DataFrame:
     """Store the facts with one row per site-day, url and query; rows lacking one of these are quarantined.
 

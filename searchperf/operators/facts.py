@@ -27,9 +27,12 @@ def day_profiles(facts: DataFrame) -> DataFrame:
     )
 
 
-def without_copies(facts: DataFrame) -> DataFrame:
-    """One row per set of copies, with its earliest insert time and the size of the set."""
-    return facts.groupBy(CONTENT).agg(
+def without_copies(facts: DataFrame, *derived_columns: str) -> DataFrame:
+    """One row per set of copies, with its earliest insert time and the size of the set.
+
+    `derived_columns` are kept too. They must be equal among copies.
+    """
+    return facts.groupBy(*CONTENT, *derived_columns).agg(
         F.min("insert_time_japan").alias("insert_time_japan"), F.count("*").alias("copies")
     )
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from searchperf.session import materialize
 
+# About the 64 MB of a shuffle that Spark gives to one task.
+ROWS_PER_TASK = 1_000_000
+
 
 def split_by_group_size(rows: DataFrame, keys: list[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most `limit` rows, and those of larger groups, or None if there are none."""

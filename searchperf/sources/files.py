@@ -100,16 +100,22 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, columns: Sequence[str], cluster_by: Sequence[str] = (), **options: str
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    cluster_by: Sequence[str] = (),
+    is_dealt: bool = False,
+    **options: str,
 ) -> None:
     """Write one folder per value of `columns`, whose files hold separate, sorted ranges of `cluster_by`.
 
-    A quiet date gets one file, and a busy one is spread over as many tasks as it needs.
+    A quiet date gets one file, and a busy one is spread over as many tasks as it needs. `is_dealt` says that the rows
+    already lie that way, so they aren't shuffled.
     """
     # Ranges follow the folders' hashes, or one task would have to open the files of a whole run of quiet dates.
     by_range = [F.xxhash64(*columns), *cluster_by]
     dealt = rows.repartitionByRange(*by_range) if cluster_by else rows.hint("rebalance", *columns)
-    arranged = dealt.sortWithinPartitions(*columns, *cluster_by)
+    arranged = (rows if is_dealt else dealt).sortWithinPartitions(*columns, *cluster_by)
     # Opening files dominates a small write over many dates, so it must not be merged into a single task.
     with temporary_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
         arranged.write.partitionBy(*columns).save(path, **{"format": "parquet", **options})

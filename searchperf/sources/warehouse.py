@@ -250,15 +250,21 @@ class Warehouse:
         return rows.unionByName(self._read_origin(name)) if is_origin_new else rows
 
     def append(
-        self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED, fold: Change | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout = UNPARTITIONED,
+        fold: Change | None = None,
+        is_dealt: bool = False,
     ) -> DataFrame:
         """Add rows to a table, which is created with `layout` if absent. Returns the added rows as stored.
 
         If the rows are partial results that readers combine, `fold` does the same whenever folders are merged.
+        If the rows of each partition already lie together, `is_dealt` spares the shuffle that gathers them.
         """
         with self.transaction():
             self.create(name, rows.schema, layout)
-            written = self._write(name, rows)
+            written = self._write(name, rows, 0, is_dealt)
             self._update(name, folders=[*self._table(name)["folders"], *written])
             self._merge_crowded(name, fold)
         return self._read_folders(name, written)
@@ -275,14 +281,14 @@ class Warehouse:
         rows.write.parquet(f"{self.root}/{folder}")
         self.configure(folder, name)
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED, is_dealt: bool = False) -> DataFrame:
         """Make `rows` the whole contents of a table, which keeps its schema and layout if it exists."""
         with self.transaction():
             if name in self.tables:
                 schema, layout = self.schema(name), self.layout(name)
                 self.drop(name)
                 self.create(name, schema, layout)
-            return self.append(name, rows, layout)
+            return self.append(name, rows, layout, is_dealt=is_dealt)
 
     def rewrite(self, name: str, touched: DataFrame, change: Change) -> None:
         """Replace the partitions that `touched` falls in by `change` of their rows; the others stay unread."""
@@ -404,7 +410,7 @@ class Warehouse:
             scans = [self.spark.read.schema(schema).option("basePath", base).parquet(*paths) for base, paths in by_base]
         return reduce(DataFrame.unionByName, scans).select(schema.names)
 
-    def _write(self, name: str, rows: DataFrame, generation: int = 0) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, generation: int = 0, is_dealt: bool = False) -> list[str]:
         layout, schema = self.layout(name), self.schema(name)
         rows = rows.select(schema.names)
         if rows.schema.simpleString() != schema.simpleString():
@@ -415,7 +421,7 @@ class Warehouse:
             rows.write.parquet(path)
             return [folder]
         columns = {column: F.expr(value) for column, value in layout.folder_columns.items()}
-        files.write_partitioned(rows.withColumns(columns), path, list(columns), layout.cluster_by)
+        files.write_partitioned(rows.withColumns(columns), path, list(columns), layout.cluster_by, is_dealt)
         return [f"{folder}/{child}" for child in files.partition_folders(self.spark, path, len(columns))]
 
 

@@ -193,7 +193,7 @@ def test_a_merge_replaces_all_rows_of_a_key_keeps_other_repeats_and_matches_no_n
 
 @pytest.mark.parametrize("rows_per_task", [1, 100])
 def test_an_upsert_rewrites_only_the_dates_with_stored_rows_to_merge(scene, frame, monkeypatch, rows_per_task):
-    monkeypatch.setattr(load, "_ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(load, "ROWS_PER_TASK", rows_per_task)
     warehouse, pages = scene
     warehouse.append("search_fact", frame([fact(site_id=4), fact(site_id=4, day=DAY_BEFORE)], FACT))
     before = set(warehouse.read("search_fact").inputFiles())

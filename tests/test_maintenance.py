@@ -1,16 +1,23 @@
 """Housekeeping jobs store what they return, and a second run changes nothing."""
 
+import re
+from collections import Counter
 from datetime import timedelta
+from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from searchperf.jobs import maintenance
 from searchperf.operators import pruning
 from searchperf.operators.progress import current_state
 from searchperf.schemas import FACT, PROGRESS, SITES
+from searchperf.session import shuffle_partitions
 from searchperf.sources.snapshot import create_table, working_copy
+from searchperf.sources.warehouse import BY_DATE, CLUSTERED, SITE_BUCKETS_SETTING, UNPARTITIONED
 from tests.helpers import bag, folder_names, reopened
-from tests.made_up import CUTOFF, DUE, RUN_TIME, site
+from tests.made_up import CUTOFF, DUE, RUN_TIME, fact, site
 
 
 @pytest.fixture
@@ -57,6 +64,31 @@ def test_the_deduplicated_table_is_stored_by_date_in_the_fact_schema(tables):
     assert bag(maintenance.deduplicate_facts(tables), "copies") == {(1,): distinct.total()}
 
 
+@pytest.mark.parametrize("layout, rows_per_task", [(BY_DATE, 99), (BY_DATE, 2), (CLUSTERED, 99), (UNPARTITIONED, 99)])
+def test_copies_with_nulls_are_found_in_every_layout(warehouse, frame, monkeypatch, layout, rows_per_task):
+    monkeypatch.setattr(maintenance, "ROWS_PER_TASK", rows_per_task)
+    copies = {fact(): 1, fact(clicks=2): 1, fact(None): 2, fact(""): 1, (1, *[None] * 7): 3, fact(site_id=None): 3}
+    retried = [(*fact(site_id=2)[:-1], time) for time in (RUN_TIME, None, CUTOFF)]
+    warehouse.configure(SITE_BUCKETS_SETTING, 2)
+    warehouse.append("search_fact", frame([*Counter(copies).elements(), *retried], FACT), layout)
+    copies[fact(site_id=2)] = 3
+    assert bag(maintenance.deduplicate_facts(warehouse)) == {(*row, times): 1 for row, times in copies.items()}
+    assert bag(reopened(warehouse).read("search_fact")) == dict.fromkeys(copies, 1)
+
+
+def test_one_shuffle_both_finds_the_copies_and_gathers_each_date(tables):
+    with (
+        mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as parquet,
+        mock.patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save) as save,
+    ):
+        result = maintenance.deduplicate_facts(tables)
+    written = [call.args[0]._df for call in parquet.call_args_list + save.call_args_list]
+    plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in [*written, result])
+    assert len(re.findall(r"\bExchange ", plans)) == 1
+    files = Counter(Path(path).parent for path in tables.read("search_fact").inputFiles())
+    assert files.total() < len(files) + 2 * shuffle_partitions(tables.spark)
+
+
 def test_consolidation_quarantines_exactly_the_rows_without_a_key(tables):
     keyless = {row: times for row, times in bag(tables.read("search_fact")).items() if None in row[1:4]}
     maintenance.consolidate_facts(tables)

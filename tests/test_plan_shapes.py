@@ -96,7 +96,7 @@ def test_an_upsert_merges_from_one_scan_of_each_side(plan_of):
 
 
 def test_an_upsert_gathers_no_key_in_one_task_if_a_stored_site_day_is_large(plan_of, monkeypatch):
-    monkeypatch.setattr(load, "_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(load, "ROWS_PER_TASK", 1)
     (plan,) = [plan for plan in plan_of("fact_upsert").split("== Physical Plan ==") if "inserted" in plan]
     assert "Window" not in plan
 
